@@ -148,7 +148,9 @@ def logistic_coefficients(
     counts = class_counts(rows)
     if not all(counts.values()):
         return local_table(rows.sparkSession, [], schema)
-    model = fit_model(rows, "logistic", features, counts, regParam=2 * penalty, tol=1e-10, maxIter=max_iterations)
+    # Spark ML halves its penalty, and by default applies it after rescaling by class-weighted deviations.
+    objective = {"regParam": 2 * penalty, "standardization": False}
+    model = fit_model(rows, "logistic", features, counts, **objective, tol=1e-10, maxIter=max_iterations)
     if model.classifier.summary.totalIterations >= max_iterations:
         raise NotConvergedError(f"The logistic regression did not converge within {max_iterations} iterations")
     n_rows, scaling = sum(counts.values()), model.scaling

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelens.execution import materialize, output_folder
+from rarelens.execution import materialize, output_folder, union_all
 from rarelens.operators import rebalancing, sampling
 from rarelens.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from rarelens.operators.rows import labelled, labelled_ids
 from rarelens.operators.scaling import Scaling
 from rarelens.plans.inputs import features_once, stored_modelling_rows
-from rarelens.schema import FRAUD
+from rarelens.schema import FEATURES, FRAUD
 from rarelens.settings import DEFAULTS
 from rarelens.sources.models import save_scaling
 from rarelens.sources.tables import read_table
-from rarelens.stages.transformation import oversample
+from rarelens.stages.transformation import oversample, transform
+
+
+def transform_training_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split, scale and rebalance the table, and publish the processed sets; returns the train and test rows."""
+    split = sampling.holdout_split(stored_modelling_rows(spark, data_dir))
+    sets = transform(split, output_folder(spark, output, "transform_training_data"))
+    rows = union_all([sets.train, sets.held_out]).fillna({"downsampled": False})
+    return rows.select("id", "class", "split", "weight", "downsampled", *FEATURES)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

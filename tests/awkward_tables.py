@@ -45,7 +45,7 @@ ODD_LINES = [
 
 CSV_CONTENTS = [
     csv_text(*ODD_LINES),
-    "﻿\r\n" + csv_text(record(20), "", record(21, label=1), end="\r\n"),
+    "\ufeff\r\n" + csv_text(record(20), "", record(21, label=1), end="\r\n"),
     csv_text(record(22), header=quoted(HEADER)).rstrip(),
     None,
     "",

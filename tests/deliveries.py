@@ -51,7 +51,7 @@ def members_of(content):
 
 def lines_of(content):
     text = content.decode(errors="replace") if isinstance(content, bytes) else content or ""
-    return [line for line in re.split(r"\r?\n", text.removeprefix("﻿")) if line]
+    return [line for line in re.split(r"\r?\n", text.removeprefix("\ufeff")) if line]
 
 
 def fields_of(line):

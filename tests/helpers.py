@@ -1,12 +1,15 @@
 """Comparing results, and brute-force versions of what the library computes."""
 
+import json
 import math
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from rarelens.schema import FEATURES
 from rarelens.sources.tables import SCHEMAS, table_path
@@ -82,3 +85,41 @@ def distances_between(points, stddevs):
     matrix = np.array([np.sqrt((((values - row) * (1 / varying.to_numpy())) ** 2).sum(axis=1)) for row in values])
     np.fill_diagonal(matrix, np.inf)
     return pd.DataFrame(matrix, points.index, points.index)
+
+
+def read_report(spark, target, name):
+    """A JSON report of the current version. Bare NaN and Infinity fail, as they would in other tools."""
+    return json.loads((published(spark, target) / name).read_text(), parse_constant=pytest.fail)
+
+
+def json_lines(folder):
+    lines = [line for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
+    return [json.loads(line, parse_constant=pytest.fail) for line in lines]
+
+
+def made_up_transactions(n_genuine, n_frauds, features=FEATURES, seed=0):
+    """Complete labelled rows in which frauds are shifted in the first two features."""
+    rng = np.random.default_rng(seed)
+    labels = np.repeat(np.array([0, 1], dtype=np.int32), [n_genuine, n_frauds])
+    rows = pd.DataFrame(rng.normal(size=(len(labels), len(features))), columns=list(features))
+    rows.iloc[:, :2] += 2.0 * labels[:, None]
+    return rows.assign(id=rng.permutation(len(labels)), **{"class": labels})[["id", *features, "class"]]
+
+
+def folder_with_transactions(folder, rows):
+    """Write a data folder that holds only the given transactions."""
+    pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), table_path(folder, "transactions"))
+    return str(folder)
+
+
+def to_spark(spark, frame):
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
+def deliver(folder, contents, suffix, start=0):
+    """Write contents as numbered files, and return them by the path that the library reports."""
+    folder.mkdir(exist_ok=True)
+    paths = {folder / f"{number}{suffix}": content for number, content in enumerate(contents, start)}
+    for path, content in paths.items():
+        path.write_bytes(content.encode() if isinstance(content, str) else content or b"")
+    return {f"file:{path}": content for path, content in paths.items()}
