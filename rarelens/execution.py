@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial, reduce
 from typing import TypeVar
 
@@ -14,10 +16,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rarelens.filesystem import OwnFolder
+from rarelens.filesystem import OwnFolder, file_size
 
 MAX_SUMMARY_ROWS = 200_000
 CONCURRENT_JOBS = 8
+WORTH_SPREADING_BYTES = range(2 * 2**20, 256 * 2**20)
+
+_scratch: ContextVar[list[OwnFolder]] = ContextVar("scratch")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -47,14 +52,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several passes over them.
 
     They go to a Parquet table in the shared folder, which survives the loss of executors, cuts the lineage and lets
-    each pass read only its columns. The table is removed when the application ends.
+    each pass read only its columns. The table is removed when the enclosing `scratch_scope` or the application ends.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/rarelens/scratch", "table")
-    folder.remove_on_exit()
+    scope = _scratch.get(None)
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return write_and_reopen(rows, f"{folder.path}/rows")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside a block or decorated function, as soon as that ends.
+
+    Its results must not depend on them any more: they have to be published or collected.
+    """
+    folders: list[OwnFolder] = []
+    token = _scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share the rows of a small table among all cores before costly work on them; leave a larger one as it is.
+
+    One task reads a whole Parquet row group, so a table that is only a row group or two would keep one core busy.
+    """
+    spark = scan.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    is_small = len(files) < cores and sum(file_size(spark, uri) for uri in files) in WORTH_SPREADING_BYTES
+    return scan.repartition(cores) if is_small else scan
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
     rows.write.parquet(path)
@@ -84,7 +120,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs side by side, so that the short stages of one do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 

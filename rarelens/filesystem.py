@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file that ``DataFrame.inputFiles`` named."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its missing parents."""
     system, location = _locate(spark, folder)

@@ -27,12 +27,14 @@ def _maybe_quoted(pattern: str) -> str:
 
 def text_lines(text: Column) -> Column:
     """The non-empty lines of a text."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"\r(?:\n|\z)", "\n"), "\n"), "")
+    ended = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(ended, "\n"), "")
 
 
 def file_lines(content: Column) -> Column:
     """The non-empty lines of a whole file, without its byte order mark. Null content has none."""
-    return text_lines(F.regexp_replace(F.coalesce(content.cast("string"), F.lit("")), "\\A\ufeff", ""))
+    text = F.coalesce(content.cast("string"), F.lit(""))
+    return text_lines(F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text))
 
 
 def split_fields(line: Column) -> Column:

@@ -6,18 +6,21 @@ for different purposes or seeds are independent of each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rarelens.functions.values import doubles_sql
+
 
 def _draw_sql(purpose: str, seed: int) -> str:
     return f"xxhash64({f'{seed}:{purpose}'!r}, bigint(id))"
 
 
-def _uniform_sql(purpose: str, seed: int) -> str:
-    return f"((shiftrightunsigned({_draw_sql(purpose, seed)}, 12) + 0.5d) / {2**52}d)"
+def _uniform_sql(draw_sql: str) -> str:
+    return f"((shiftrightunsigned({draw_sql}, 12) + 0.5d) / {2**52}d)"
 
 
 def draw(purpose: str, seed: int) -> Column:
@@ -27,13 +30,14 @@ def draw(purpose: str, seed: int) -> Column:
 
 def uniform(purpose: str, seed: int) -> Column:
     """A uniform number strictly between 0 and 1."""
-    return F.expr(_uniform_sql(purpose, seed))
+    return F.expr(_uniform_sql(_draw_sql(purpose, seed)))
 
 
-def gaussian_sql(purpose: str, seed: int) -> str:
-    """SQL for a standard normal number, by the Box-Muller transform."""
-    radius, angle = _uniform_sql(f"{purpose}:radius", seed), _uniform_sql(f"{purpose}:angle", seed)
-    return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
+def gaussians(stddevs: Iterable[float], purpose: str, seed: int) -> Column:
+    """An array of independent normal numbers with mean 0 and the given deviations, by the Box-Muller transform."""
+    radius, angle = (_uniform_sql(f"xxhash64({_draw_sql(purpose, seed)}, 2 * place + {half})") for half in (0, 1))
+    normal = f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
+    return F.expr(f"transform({doubles_sql(stddevs)}, (stddev, place) -> stddev * {normal})")
 
 
 def as_fraction(share: float) -> Fraction:

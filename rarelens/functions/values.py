@@ -1,11 +1,13 @@
 """Expressions on feature values. A null, NaN or infinite value counts as missing everywhere.
 
 Expressions that span all features are assembled as SQL text, which Spark parses in one call; building them operator
-by operator would cost hundreds of calls into the JVM.
+by operator would cost hundreds of calls into the JVM. They are also kept to a few operations per feature, because
+the JVM never compiles a generated method of more than 8 kB. Anything longer loops over an array instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 def double_sql(number: float | None) -> str:
     """SQL for a double that keeps every digit."""
-    return "double(null)" if number is None else f"double('{float(number)!r}')"
+    if number is None:
+        return "double(null)"
+    return f"({float(number)!r}d)" if math.isfinite(number) else f"double('{number}')"
 
 
 def doubles_sql(numbers: Iterable[float | None]) -> str:
@@ -32,14 +36,19 @@ def is_present(column: str) -> Column:
     return F.expr(is_present_sql(column))
 
 
+def present_sql(column: str) -> str:
+    """SQL for the column with every missing value as null."""
+    return f"if(abs(`{column}`) < double('inf'), `{column}`, null)"
+
+
 def present(column: str) -> Column:
     """The column with every missing value as null."""
-    return F.expr(f"if({is_present_sql(column)}, `{column}`, null)")
+    return F.expr(present_sql(column))
 
 
 def is_complete(features: Sequence[str]) -> Column:
-    """True when no feature is missing, else false."""
-    return F.expr(" and ".join(map(is_present_sql, features)))
+    """True when no feature is missing, else false. Zero stays zero only when multiplied by finite numbers."""
+    return F.expr(f"coalesce(0d * {' * '.join(f'`{feature}`' for feature in features)} = 0, false)")
 
 
 def is_labelled_sql(allowed_classes: Sequence[int]) -> str:

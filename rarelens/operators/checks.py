@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rarelens.execution import local_table
 from rarelens.functions.values import is_complete, is_labelled_sql, is_present_sql, names_where
 from rarelens.operators.drift import drift_verdicts, ks_distances
+from rarelens.operators.rows import drop_copies
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.settings import DEFAULTS
 
@@ -66,7 +67,7 @@ def quality_counts(rows: DataFrame, by: Sequence[str], contract: Contract = DEFA
     Rows are reduced to a few flags before copies are dropped, which keeps the shuffle and a stream's state narrow.
     """
     flags = rows.select("id", *by, "class", is_complete(contract.features).alias("complete"))
-    return flags.dropDuplicates(["id"]).groupBy(*by).agg(
+    return drop_copies(flags, ["id"]).groupBy(*by).agg(
         F.expr("count(*) as n_rows"),
         F.expr("count_if(class = 0) as n_genuine"),
         F.expr("count_if(class = 1) as n_frauds"),

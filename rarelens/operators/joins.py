@@ -18,18 +18,29 @@ def broadcast_if_small(table: DataFrame, n_rows: int, max_rows: int = MAX_BROADC
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    n_lookup: int | None = None,
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, without ever sending a hot key to a single task.
 
-    A lookup of at most ``max_rows`` is broadcast. Of a longer one, only the entries of the ``max_rows`` most frequent
-    keys are; the other keys each hold too few rows to matter, and are joined by a shuffle. ``how`` is inner, left,
-    left_semi or left_anti.
+    A lookup of at most ``max_rows`` is broadcast. Of a longer one, only the entries of the most frequent keys are;
+    every other key holds too small a share of the rows to matter, and is joined by a shuffle. ``how`` is inner, left,
+    left_semi or left_anti. The lookup is stored and counted first, unless ``n_lookup`` gives its length.
     """
     keys = list(on)
-    lookup = materialize(lookup)
-    if lookup.count() <= max_rows:
+    if n_lookup is None:
+        lookup = materialize(lookup)
+        n_lookup = lookup.count()
+    if n_lookup <= max_rows:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(materialize(rows.groupBy(keys).count().orderBy(F.desc("count")).limit(max_rows).select(keys)))
+
+    counts = materialize(rows.groupBy(keys).count())
+    n_rows = counts.agg(F.sum("count")).first()[0] or 0
+    at_most_max_rows_keys = counts.where(F.col("count") > n_rows // max_rows).select(keys)
+    hot = F.broadcast(at_most_max_rows_keys)
     frequent = rows.join(hot, keys, "left_semi").join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys, how)
     return frequent.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))

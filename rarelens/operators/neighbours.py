@@ -12,8 +12,9 @@ is the choice for more than some millions of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,14 @@ ROWS_PER_CENTRE = 100
 TILE_SIZE = 500_000
 
 # Allows for the rounding of distances from a matrix product; near misses are then measured directly.
-SLACK = 1e-10
+SLACK = 1e-12
 
 _VISITS = "id bigint, point array<double>, radius double, cells array<int>"
 _MATCHES = "id bigint, neighbour_id bigint, distance double"
 
+# From a tile of rows, their scaled points and the centres to a mask of the cells that each row visits.
+_CellChoice = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -63,8 +67,7 @@ class _Space:
 
     @classmethod
     def of(cls, scaling: Scaling) -> _Space:
-        origin = [mean or 0.0 for mean in scaling.means.values()]
-        return cls(np.array(origin), np.array([1 / stddev if stddev else 0.0 for stddev in scaling.stddevs.values()]))
+        return cls(np.array([mean or 0.0 for mean in scaling.means.values()]), np.array(list(scaling.factors.values())))
 
     def points(self, table: pa.Table) -> np.ndarray:
         return table["point"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.origin))
@@ -100,14 +103,14 @@ def nearest_neighbours(rows: DataFrame, scaling: Scaling, k: int = 5, search: Se
         return _best(matches, k)
 
     centres, stored = _cluster(candidates, space, n_candidates, n_cells, k)
-    first_visits = materialize(_route(points, centres, space, search.probes or 1))
+    first_visits = materialize(_route(points, centres, space, partial(_nearest_cells, search.probes or 1)))
     first = _best(_visit(first_visits, stored, space, k, search), k)
     if search.probes:
         return first
 
     first = materialize(first)
     radii = first.where(F.col("neighbour_rank") == k).select("id", F.col("distance").alias("radius"))
-    further_visits = materialize(_route(points.drop("radius").join(radii, "id"), centres, space, None))
+    further_visits = materialize(_route(first_visits.drop("radius").join(radii, "id"), centres, space, _cells_in_reach))
     return _best(_visit(further_visits, stored, space, k, search).unionByName(first.drop("neighbour_rank")), k)
 
 
@@ -122,43 +125,48 @@ def _cluster(
     vectors = laid_out.select(array_to_vector(space.scaled_column()).alias("features"))
     centres = np.array(KMeans(k=n_cells, initMode="random", maxIter=5, seed=0).fit(vectors).clusterCenters())
 
-    stored = materialize(_route(candidates, centres, space, 1))
+    own_cell = partial(_nearest_cells, 1)
+    stored = materialize(_route(candidates, centres, space, own_cell))
     sizes = stored.groupBy(F.col("cells")[0].alias("cell")).count()
     filled = sorted(row.cell for row in collect_summary(sizes.where(F.col("count") > k)))
     if len(filled) == len(centres):
         return centres, stored
-    return centres[filled], materialize(_route(candidates, centres[filled], space, 1))
+    return centres[filled], materialize(_route(candidates, centres[filled], space, own_cell))
 
 
-def _route(points: DataFrame, centres: np.ndarray, space: _Space, probes: int | None) -> DataFrame:
-    """Add the ``cells`` to visit: the nearest few, or without ``probes`` all others that reach into the radius."""
+def _route(points: DataFrame, centres: np.ndarray, space: _Space, choose: _CellChoice) -> DataFrame:
+    """Set the ``cells`` that each point visits next."""
     shared = points.sparkSession.sparkContext.broadcast(centres)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in _tiles(pa.Table.from_batches([batch]), len(shared.value)):
-                scaled, radii = space.scaled(space.points(tile)), tile["radius"].to_numpy()
-                visitors, cells = np.nonzero(_cells_to_visit(scaled, radii, shared.value, probes))
+                visitors, cells = np.nonzero(choose(tile, space.scaled(space.points(tile)), shared.value))
                 offsets = np.searchsorted(visitors, np.arange(len(tile) + 1))
                 visits = pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
-                yield from tile.append_column("cells", visits).to_batches()
-
-    return points.select("id", "point", "radius").mapInArrow(route, _VISITS)
-
-
-def _cells_to_visit(points: np.ndarray, radii: np.ndarray, centres: np.ndarray, probes: int | None) -> np.ndarray:
-    squared = _squared_distances(points, centres)
-    if probes:
-        chosen = np.zeros(squared.shape, dtype=bool)
-        nearest = np.argpartition(squared, min(probes, len(centres)) - 1, axis=1)[:, :probes]
-        np.put_along_axis(chosen, nearest, True, axis=1)
-        return chosen
-    # Another cell lies beyond the plane halfway between its centre and the point's own.
-    own = np.argpartition(squared, 0, axis=1)[:, :1]
-    between_centres = np.sqrt(np.abs(_squared_distances(centres[own[:, 0]], centres)))
-    excess = squared - np.take_along_axis(squared, own, axis=1)
-    chosen = excess <= 2 * between_centres * radii[:, None] + _rounding(points, centres)[:, None]
-    np.put_along_axis(chosen, own, False, axis=1)
+                yield from tile.select(["id", "point", "radius"]).append_column("cells", visits).to_batches()
+
+    return points.mapInArrow(route, _VISITS)
+
+
+def _nearest_cells(count: int, _: pa.Table, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    nearest = np.argpartition(_squared_distances(points, centres), min(count, len(centres)) - 1, axis=1)[:, :count]
+    chosen = np.zeros((len(points), len(centres)), dtype=bool)
+    np.put_along_axis(chosen, nearest, True, axis=1)
+    return chosen
+
+
+def _cells_in_reach(tile: pa.Table, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cells, besides the one that a point has visited, that may hold a row within its radius.
+
+    All rows of another cell lie beyond the plane halfway between its centre and that of the visited cell.
+    """
+    visited = np.arange(len(points)), tile["cells"].combine_chunks().flatten().to_numpy()
+    squared, rounding = _squared_distances(points, centres), _rounding(points, centres)[:, None]
+    between_centres = np.sqrt(_squared_distances(centres[visited[1]], centres) + rounding)
+    reach = 2 * between_centres * tile["radius"].to_numpy()[:, None]
+    chosen = squared - squared[visited][:, None] <= reach + rounding
+    chosen[visited] = False
     return chosen
 
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.functions.values import double_sql, doubles_sql, feature_name, is_present_sql, names_where, present
+from rarelens.functions.values import double_sql, doubles_sql, feature_name, is_present_sql, present
 from rarelens.operators.joins import join_lookup
-from rarelens.operators.profiling import SKETCH_ACCURACY, Quartiles, quartiles
+from rarelens.operators.profiling import Quartiles, quartiles, sketch_quantiles
 from rarelens.operators.rows import feature_values, labelled, present_values
 from rarelens.schema import FEATURES
 
@@ -25,10 +25,10 @@ def _fences_sql(q1: str, q3: str, k: float) -> tuple[str, str]:
     return f"({q1} - {reach})", f"({q3} + {reach})"
 
 
-def _is_outlier_sql(column: str, q1: str, q3: str, k: float) -> str:
+def _is_outlier(q1: str, q3: str, k: float) -> Column:
     lower, upper = _fences_sql(q1, q3, k)
-    beyond = f"`{column}` < {lower} - {FENCE_MARGIN} or `{column}` > {upper} + {FENCE_MARGIN}"
-    return f"(coalesce({beyond}, false) and {is_present_sql(column)})"
+    beyond = f"value < {lower} - {FENCE_MARGIN} or value > {upper} + {FENCE_MARGIN}"
+    return F.expr(f"coalesce({beyond}, false) and {is_present_sql('value')}")
 
 
 def _fence_columns(k: float) -> list[Column]:
@@ -60,12 +60,7 @@ class Fences:
 
     def is_outlying_value(self) -> Column:
         """True when ``value`` is an outlier for the feature at ``position``, else false."""
-        return F.expr(_is_outlier_sql("value", self.quartile_sql("q1"), self.quartile_sql("q3"), self.k))
-
-    def is_outlier_sql(self, feature: str) -> str:
-        """SQL that is true when the feature's own column holds an outlier, else false."""
-        found = self.quartiles[feature]
-        return _is_outlier_sql(feature, double_sql(found.q1), double_sql(found.q3), self.k) if found else "false"
+        return _is_outlier(self.quartile_sql("q1"), self.quartile_sql("q3"), self.k)
 
 
 def count_outliers(rows: DataFrame, fences: Fences, by: Sequence[str] = ()) -> DataFrame:
@@ -100,28 +95,29 @@ def iqr_outliers_within(
     The quartiles come from a sketch. The counts are exact for the fences that are returned with them.
     """
     keys = [*by, "position"]
-    values = present_values(rows, features, by)
-    sketch = F.percentile_approx("value", [0.25, 0.75], SKETCH_ACCURACY)
-    group_quartiles = values.groupBy(keys).agg(sketch[0].alias("q1"), sketch[1].alias("q3"))
-    counts = join_lookup(values, group_quartiles, keys).groupBy(*keys, "q1", "q3").agg(
-        F.expr("count(*) as n_values"), F.expr(f"count_if({_is_outlier_sql('value', 'q1', 'q3', k)}) as n_outliers")
+    sketched = sketch_quantiles(rows, features, by, [0.25, 0.75])
+    group_quartiles = sketched.selectExpr(*keys, "quantiles[0] as q1", "quantiles[1] as q3")
+    counts = join_lookup(present_values(rows, features, by), group_quartiles, keys).groupBy(*keys, "q1", "q3").agg(
+        F.expr("count(*) as n_values"), F.count_if(_is_outlier("q1", "q3", k)).alias("n_outliers")
     )
     return counts.select(*by, feature_name(features).alias("feature"), "n_values", *_fence_columns(k), "n_outliers")
 
 
-def outlying_rows(rows: DataFrame, fences: Fences) -> DataFrame:
-    """Keep the rows with an outlier, adding ``n_outliers`` and the names of the outlying ``features``."""
-    conditions = {feature: fences.is_outlier_sql(feature) for feature in fences.features}
-    named = rows.where(" or ".join(conditions.values())).withColumn("features", names_where(conditions))
-    return named.withColumn("n_outliers", F.size(F.split("features", ",")))
+def outlying_rows(rows: DataFrame, fences: Fences, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """One row per key that has an outlier: ``n_outliers``, and the outlying ``features`` joined by commas."""
+    outlying = feature_values(rows, fences.features, keys).where(fences.is_outlying_value())
+    in_feature_order = F.sort_array(F.collect_set(F.struct("position", feature_name(fences.features).alias("name"))))
+    found = outlying.groupBy(*keys).agg(in_feature_order["name"].alias("names"))
+    return found.selectExpr(*keys, "size(names) as n_outliers", "array_join(names, ',') as features")
 
 
 def amounts_by_class(rows: DataFrame, k: float = IQR_FACTOR) -> DataFrame:
     """Per class: its rows and their worth, and the same for the rows whose amount is an outlier of the whole table."""
-    is_outlier = Fences.fit(rows, ["amount"], k).is_outlier_sql("amount")
-    return labelled(rows).groupBy("class").agg(
+    fences = Fences.fit(rows, ["amount"], k)
+    amounts = feature_values(labelled(rows), fences.features, ["class"]).withColumn("outlying", fences.is_outlying_value())
+    return amounts.groupBy("class").agg(
         F.expr("count(*) as n_rows"),
-        F.expr(f"sum(if({is_present_sql('amount')}, amount, 0)) as total_amount"),
-        F.expr(f"count_if({is_outlier}) as n_outliers"),
-        F.expr(f"sum(if({is_outlier}, amount, 0)) as outlier_amount"),
+        F.expr(f"sum(if({is_present_sql('value')}, value, 0)) as total_amount"),
+        F.expr("count_if(outlying) as n_outliers"),
+        F.expr("sum(if(outlying, value, 0)) as outlier_amount"),
     )

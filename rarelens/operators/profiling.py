@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rarelens.execution import local_table
-from rarelens.functions.values import feature_name, present, sample_stddev
+from rarelens.functions.values import doubles_sql, feature_name, present, sample_stddev
 from rarelens.operators.order_statistics import Selection, select_ranks
 from rarelens.operators.rows import feature_values, present_values
 from rarelens.schema import FEATURES
@@ -20,6 +20,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # Approximate percentiles are off by at most the inverse of this, as a share of the values.
 SKETCH_ACCURACY = 2000
 
+# One task merges all sketches of a group, so a scan of more tasks than this is packed into this many.
+MAX_SKETCHES_PER_GROUP = 10_000
+
 
 class Quartiles(NamedTuple):
     """Exact quartiles, interpolated linearly at position p * (n - 1) of the sorted values."""
@@ -88,14 +91,19 @@ def column_profile(rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequ
     )
 
 
+def sketch_quantiles(rows: DataFrame, features: Sequence[str], by: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """Per group and feature ``position``: the exact ``n_values``, and an array of approximate ``quantiles``."""
+    sketch = F.expr(f"percentile_approx(value, {doubles_sql(shares)}, {SKETCH_ACCURACY}) as quantiles")
+    values = present_values(rows.coalesce(MAX_SKETCHES_PER_GROUP), features, by)
+    return values.groupBy(*by, "position").agg(F.count("*").alias("n_values"), sketch)
+
+
 def approximate_percentiles(
     rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = (), percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Per feature, group and ``pct``: a value near that percentile, from one scan with a mergeable sketch."""
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], SKETCH_ACCURACY)
-    grouped = present_values(rows, features, by).groupBy(*by, "position")
-    sketched = grouped.agg(F.count("*").alias("n_values"), sketch.alias("values"))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "value")
+    sketched = sketch_quantiles(rows, features, by, (percent / 100 for percent in percents))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("pct", "value")
     return sketched.select("*", by_percent).select(
         feature_name(features).alias("feature"), *by, "pct", "n_values", "value"
     )

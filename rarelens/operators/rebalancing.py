@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarelens.execution import local_table, materialize
 from rarelens.functions.draws import draw, uniform
 from rarelens.functions.values import doubles_sql, feature_array
-from rarelens.operators.joins import broadcast_if_small
+from rarelens.operators.joins import broadcast_if_small, join_lookup
 from rarelens.operators.neighbours import EXACT, Search, nearest_neighbours
 from rarelens.operators.rows import ClassCounts, class_counts
 from rarelens.operators.running_totals import running_totals
@@ -89,7 +89,8 @@ def smote(
 
     k = min(k, n_rare - 1)
     rare_rows = materialize(rows.where(F.col("class") == rare).select("id", *features))
-    pairs = _neighbour_pairs(rare_rows, nearest_neighbours(rare_rows, scaling, k, search), features, seed)
+    neighbours = materialize(nearest_neighbours(rare_rows, scaling, k, search))
+    pairs = _neighbour_pairs(rare_rows, n_rare, neighbours, features, seed)
     wanted = spark.range(n_new).select(
         (-1 - F.col("id")).alias("new_id"),
         (F.col("id") % n_rare + 1).alias("turn"),
@@ -112,10 +113,15 @@ def _rarer_class(counts: ClassCounts) -> int:
     return min(reversed(CLASSES), key=counts.get)
 
 
-def _neighbour_pairs(rare_rows: DataFrame, neighbours: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+def _neighbour_pairs(
+    rare_rows: DataFrame, n_rare: int, neighbours: DataFrame, features: Sequence[str], seed: int
+) -> DataFrame:
     """Each rare row with each neighbour and both their features. ``turn`` numbers the rare rows in random order."""
-    shuffled = rare_rows.select("id", draw("smote:base", seed).alias("draw"), F.lit(1).alias("rows"))
-    turns = running_totals(shuffled, [], "draw", ["rows"]).select("id", F.col("running_rows").alias("turn"))
-    bases = rare_rows.select("id", feature_array(features).alias("base"))
+    shuffled = rare_rows.select(
+        "id", feature_array(features).alias("base"), draw("smote:base", seed).alias("draw"), F.lit(1).alias("rows")
+    )
+    bases = running_totals(shuffled, [], "draw", ["rows"]).selectExpr("id", "base", "running_rows as turn")
     others = rare_rows.select(F.col("id").alias("neighbour_id"), feature_array(features).alias("neighbour"))
-    return neighbours.join(others, "neighbour_id").join(bases, "id").join(turns, "id").withColumnRenamed("id", "base_id")
+    # Rows with equal features all share the same few neighbours, which makes those hot keys.
+    paired = join_lookup(neighbours, others, ["neighbour_id"], max_rows=MAX_BROADCAST_PAIRS, n_lookup=n_rare)
+    return paired.join(bases, "id").withColumnRenamed("id", "base_id")

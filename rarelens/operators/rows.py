@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,20 @@ def usable_scores(scores: DataFrame, *columns: str) -> DataFrame:
     return scores.where(is_usable_score()).select("id", "model", "score", "class", *columns).distinct()
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, of a table or a stream in which rows with equal keys are copies.
+
+    A stream, unlike a table, shuffles every copy to the one task that remembers its key. So copies that arrive
+    together are thinned out first, and a row that is sent again and again cannot flood that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
+
 def class_counts(rows: DataFrame) -> ClassCounts:
     """Count the genuine and the fraudulent rows; an absent class counts 0."""
     return dict.fromkeys(CLASSES, 0) | dict(labelled(rows).groupBy("class").count().collect())

@@ -30,7 +30,8 @@ def running_totals(
     """
     steps = materialize(steps)
     borders = _range_borders(steps, order)
-    ranged = with_cuts_passed(steps, f"double(`{order}`)", doubles_sql(borders), len(borders), "_range")
+    bordered = steps.withColumn("_borders", F.expr(doubles_sql(borders)))
+    ranged = with_cuts_passed(bordered, f"double(`{order}`)", "_borders", len(borders), "_range").drop("_borders")
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
 
     group = Window.partitionBy(*keys)

@@ -66,6 +66,10 @@ class Split:
         """The number of rows in a split."""
         return sum(self.counts[name].values())
 
+    def overall_counts(self) -> ClassCounts:
+        """The number of rows of each class in all splits together."""
+        return total_counts(list(self.counts.values()))
+
     def has_both_classes(self, *names: str) -> bool:
         """Tell whether each named split holds genuine rows and frauds."""
         return all(min(self.counts[name].values()) > 0 for name in names)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rarelens.execution import collect_summary
-from rarelens.functions.values import double_sql, is_present_sql
+from rarelens.functions.values import double_sql, present_sql
 from rarelens.operators.profiling import moments
 from rarelens.schema import FEATURES
 
@@ -28,19 +29,32 @@ class Scaling:
             means[feature], stddevs[feature] = mean, stddev
         return cls(means, stddevs)
 
+    @classmethod
+    def identity(cls, features: Sequence[str] = FEATURES) -> Scaling:
+        """The scaling that leaves features in their own units."""
+        return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+
     @property
     def features(self) -> list[str]:
         """The features that the statistics cover, in order."""
         return list(self.means)
 
-    def scaled_sql(self, feature: str) -> str:
-        """SQL for the standardised feature: null if the value is missing, and 0 if the feature did not vary."""
-        mean, stddev = self.means[feature], self.stddevs[feature]
-        scaled = f"(`{feature}` - {double_sql(mean)}) / {double_sql(stddev)}" if stddev else "0d"
-        return f"if({is_present_sql(feature)}, {scaled}, null)"
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace the features by their standardised values, and keep all other columns."""
-        return rows.selectExpr(
-            *(f"{self.scaled_sql(name)} as `{name}`" if name in self.means else f"`{name}`" for name in rows.columns)
-        )
+    @property
+    def factors(self) -> dict[str, float]:
+        """What each centred feature is multiplied by: one over its deviation, or 0 if it did not vary."""
+        return {feature: 1 / stddev if stddev else 0.0 for feature, stddev in self.stddevs.items()}
+
+    def apply(self, rows: DataFrame, complete: bool = False) -> DataFrame:
+        """Replace the features by their standardised values, and keep all other columns.
+
+        A missing value becomes null. Rows that are known to be ``complete`` are spared that test.
+        """
+        scaled = {name: self._scaled_sql(name, f"`{name}`" if complete else present_sql(name)) for name in self.means}
+        return rows.selectExpr(*(f"{scaled.get(name, f'`{name}`')} as `{name}`" for name in rows.columns))
+
+    def scaled_array(self) -> Column:
+        """The standardised features of a row that misses none, as one array."""
+        return F.expr(f"array({', '.join(self._scaled_sql(name, f'`{name}`') for name in self.means)})")
+
+    def _scaled_sql(self, feature: str, value: str) -> str:
+        return f"({value} - {double_sql(self.means[feature] or 0.0)}) * {double_sql(self.factors[feature])}"

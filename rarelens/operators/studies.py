@@ -1,26 +1,27 @@
 """Studies that fit many models: cross-validation, learning curves, feature importance and imbalance treatments.
 
-The input is a stored table of labelled rows that miss no feature, one per ``id``. Every fit is a distributed Spark ML
-job, and independent fits run side by side. Scaling, weights and resampling always come from a fit's own training rows.
+The input is a stored table of labelled rows that miss no feature, one per ``id``. Scaling, weights and resampling
+always come from a fit's own training rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.execution import local_table, map_concurrently, materialize, union_all
+from rarelens.execution import collect_summary, local_table, materialize, union_all
 from rarelens.functions.draws import share_of
 from rarelens.operators.curves import pr_auc, score_summary
+from rarelens.operators.many_fits import Fit, fit_and_score
 from rarelens.operators.neighbours import APPROXIMATE
-from rarelens.operators.rebalancing import TREATMENTS, downsample, require_treatment, smote, with_synthetic_rows
-from rarelens.operators.rows import ClassCounts, class_counts
+from rarelens.operators.rebalancing import smote, survives_downsampling
+from rarelens.operators.rows import class_counts
 from rarelens.operators.sampling import Split, cut_classes, cut_folds, total_counts
 from rarelens.operators.scaling import Scaling
-from rarelens.operators.training import FraudModel, fit_classifier, fit_model
+from rarelens.operators.training import fit_classifier
 from rarelens.schema import FRAUD
 from rarelens.settings import DEFAULTS, Settings
 
@@ -29,27 +30,27 @@ FOLD_METRICS = ("precision", "recall", "f1", "pr_auc")
 # Below this many rows of a class, a holdout says nothing about the imbalance treatments.
 MIN_CLASS_ROWS = 5
 
+_TREATMENT = "treatment string, n_train long, n_train_frauds long"
+
 
 def out_of_fold_scores(rows: DataFrame, n_repeats: int = 1, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every row once per ``repeat_no``, with a model that was fitted without its ``fold``.
 
     There are no rows when a class is too small to appear in every fold.
     """
-    repeats = cut_folds(rows, settings.n_splits, n_repeats, settings.seed)
-    fold_counts = repeats[0].counts()
-    if not all(fold_counts[-1].values()):
-        return local_table(rows.sparkSession, [], "id bigint, class int, repeat_no int, fold int, score double")
-    folded = [rows.withColumn("fold", cuts.part()) for cuts in repeats]
-
-    def score_fold(fit: tuple[int, int]) -> DataFrame:
-        repeat, fold = fit
-        counts = total_counts(fold_counts[:fold] + fold_counts[fold + 1 :])
-        train, held_out = folded[repeat].where(f"fold != {fold}"), folded[repeat].where(f"fold = {fold}")
-        model = fit_model(train, settings.family, settings.features, counts, settings.seed)
-        return model.score(held_out).selectExpr("id", "class", f"{repeat} as repeat_no", "fold", "score")
-
-    fits = product(range(n_repeats), range(settings.n_splits))
-    return union_all(map_concurrently(rows.sparkSession, score_fold, fits))
+    n_splits = settings.n_splits
+    repeats = cut_folds(rows, n_splits, n_repeats, settings.seed)
+    counts = repeats[0].counts()
+    folded = rows.withColumns({f"fold{repeat}": cuts.part() for repeat, cuts in enumerate(repeats)})
+
+    def without_fold(repeat: int, fold: int) -> Fit:
+        held_out = F.expr(f"fold{repeat} = {fold}")
+        return Fit(~held_out, total_counts(counts[:fold] + counts[fold + 1 :]), held_out)
+
+    fits = list(starmap(without_fold, product(range(n_repeats), range(n_splits)))) if all(counts[-1].values()) else []
+    return fit_and_score(folded, fits, settings).selectExpr(
+        "id", "class", f"int(fit div {n_splits}) as repeat_no", f"fit % {n_splits} as fold", "score"
+    )
 
 
 def fold_metrics(scores: DataFrame, decision_threshold: float = DEFAULTS.decision_threshold) -> DataFrame:
@@ -84,25 +85,17 @@ def learning_curve(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         return [n_test, *(n_test + share_of(size - n_test, fraction) for fraction in fractions)]
 
     (cuts,) = cut_classes(rows, ["split"], borders, settings.seed)
-    stepped = rows.withColumn("step", cuts.part())
-    test_counts, *additions = cuts.counts()
+    test, *additions = cuts.counts()
     samples = {step: total_counts(additions[:step]) for step in range(1, len(fractions) + 1)}
-
-    def score_holdout(step: int) -> DataFrame:
-        sample = stepped.where(f"step between 1 and {step}")
-        model = fit_model(sample, settings.family, settings.features, samples[step], settings.seed)
-        return model.score(stepped.where("step = 0")).selectExpr(f"{step} as step", "class", "score")
-
-    sizes = [
-        (step, round(100 * fractions[step - 1]), sum(counts.values()), counts[FRAUD], sum(test_counts.values()))
-        for step, counts in samples.items()
+    feasible = [step for step, counts in samples.items() if all(counts.values()) and all(test.values())]
+    fits = [Fit(F.expr(f"step between 1 and {step}"), samples[step], F.expr("step = 0")) for step in feasible]
+    measured = pr_auc(fit_and_score(rows.withColumn("step", cuts.part()), fits, settings), ["fit"])
+    quality = {feasible[row.fit]: row.pr_auc for row in collect_summary(measured)}
+    points = [
+        (round(100 * fraction), sum(counts.values()), counts[FRAUD], sum(test.values()), quality.get(step))
+        for fraction, (step, counts) in zip(fractions, samples.items(), strict=True)
     ]
-    curve = local_table(spark, sizes, "step int, train_pct int, n_train bigint, n_train_frauds bigint, n_test bigint")
-    feasible = [step for step, counts in samples.items() if all(counts.values()) and all(test_counts.values())]
-    if not feasible:
-        return curve.drop("step").withColumn("pr_auc", F.lit(None).cast("double"))
-    measured = pr_auc(union_all(map_concurrently(spark, score_holdout, feasible)), ["step"])
-    return curve.join(measured.select("step", "pr_auc"), "step", "left").drop("step")
+    return local_table(spark, points, "train_pct int, n_train long, n_train_frauds long, n_test long, pr_auc double")
 
 
 def feature_importance(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,35 +111,29 @@ def feature_importance(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return local_table(spark, [(name, n_rows, share, rank) for rank, (name, share) in enumerate(ranked, 1)], schema)
 
 
-def treatment_scores(
-    split: Split, settings: Settings = DEFAULTS, treatments: Sequence[str] = TREATMENTS
-) -> DataFrame:
+def treatment_scores(split: Split, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the untouched test rows once per ``treatment`` of the training rows.
 
     ``n_train`` and ``n_train_frauds`` count the training rows after the treatment. There are no rows when a class has
     fewer than `MIN_CLASS_ROWS`.
     """
-    if min(total_counts(list(split.counts.values())).values()) < MIN_CLASS_ROWS:
-        schema = "treatment string, n_train long, n_train_frauds long, id long, class int, amount double, score double"
-        return local_table(split.rows.sparkSession, [], schema)
-    train, features = split.only("train"), settings.features
-    scaling = Scaling.fit(train, features)
-
-    def score_test(treatment: str) -> DataFrame:
-        treated = _resample(train, split.counts["train"], treatment, scaling, settings.seed)
-        counts, weighted = class_counts(treated), treatment == "class_weights"
-        classifier = fit_classifier(scaling.apply(treated), settings.family, features, counts, weighted, settings.seed)
-        return FraudModel(settings.family, scaling, classifier).score(split.only("test")).selectExpr(
-            f"'{treatment}' as treatment",
-            f"{sum(counts.values())}L as n_train",
-            f"{counts[FRAUD]}L as n_train_frauds",
-            "id",
-            "class",
-            "amount",
-            "score",
-        )
-
-    return union_all(map_concurrently(train.sparkSession, score_test, treatments))
+    if min(split.overall_counts().values()) < MIN_CLASS_ROWS:
+        return local_table(split.rows.sparkSession, [], f"{_TREATMENT}, id long, class int, amount double, score double")
+    train, counts, seed = split.only("train"), split.counts["train"], settings.seed
+    synthetic = smote(train, Scaling.fit(train, settings.features), search=APPROXIMATE, counts=counts, seed=seed)
+    added = materialize(synthetic.selectExpr("new_id as id", *settings.features, "class", "'synthetic' as split"))
+    in_train, in_test = F.expr("split = 'train'"), F.expr("split = 'test'")
+    kept = in_train & survives_downsampling(train, counts=counts, seed=seed)
+    fits = {
+        "none": Fit(in_train, counts, in_test, weighted=False),
+        "class_weights": Fit(in_train, counts, in_test),
+        "downsample": Fit(kept, dict.fromkeys(counts, min(counts.values())), in_test, weighted=False),
+        "smote": Fit(~in_test, dict.fromkeys(counts, max(counts.values())), in_test, weighted=False),
+    }
+    sizes = [(n, name, sum(fit.counts.values()), fit.counts[FRAUD]) for n, (name, fit) in enumerate(fits.items())]
+    treatments = local_table(train.sparkSession, sizes, f"fit int, {_TREATMENT}")
+    scores = fit_and_score(union_all([split.rows, added]), list(fits.values()), settings)
+    return F.broadcast(treatments).join(scores.select("fit", "id", "class", "amount", "score"), "fit").drop("fit")
 
 
 def compare_treatments(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,13 +141,3 @@ def compare_treatments(scores: DataFrame, settings: Settings = DEFAULTS) -> Data
     keys = ["treatment", "n_train", "n_train_frauds"]
     summary = score_summary(scores, keys, settings.decision_threshold, settings.fp_cost_eur)
     return summary.selectExpr(*keys, "n_rows as n_test", "tp", "fp", "cost", "pr_auc")
-
-
-def _resample(train: DataFrame, counts: ClassCounts, treatment: str, scaling: Scaling, seed: int) -> DataFrame:
-    require_treatment(treatment)
-    if treatment == "downsample":
-        return materialize(downsample(train, counts=counts, seed=seed))
-    if treatment == "smote":
-        synthetic = smote(train, scaling, search=APPROXIMATE, counts=counts, seed=seed)
-        return with_synthetic_rows(train, materialize(synthetic), scaling.features)
-    return train

@@ -41,9 +41,14 @@ class Family:
     rows_per_task: int
     parameters: dict[str, Any]
 
+    @property
+    def has_trees(self) -> bool:
+        """Whether its models are made of trees, which only compare values and so need no scaling."""
+        return hasattr(self.model, "trees")
+
 
 FAMILIES = {
-    "logistic": Family(LogisticRegression, LogisticRegressionModel, 200_000, {"regParam": 0.001, "tol": 1e-4}),
+    "logistic": Family(LogisticRegression, LogisticRegressionModel, 20_000, {"regParam": 0.001, "tol": 1e-4}),
     "forest": Family(
         RandomForestClassifier,
         RandomForestClassificationModel,
@@ -74,10 +79,11 @@ class FraudModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the chance of fraud, to rows in their own units. It is null when a feature is missing."""
-        features = self.scaling.features
-        scaled = F.expr(f"array({', '.join(f'coalesce({self.scaling.scaled_sql(name)}, 0)' for name in features)})")
-        predicted = self.classifier.transform(rows.select("*", _as_vector(scaled, len(features))))
-        score = F.when(is_complete(features), vector_to_array("probability")[1])
+        n_features = len(self.scaling.features)
+        checked = rows.withColumn("_complete", is_complete(self.scaling.features))
+        scaled = F.when(F.col("_complete"), self.scaling.scaled_array()).otherwise(F.array_repeat(F.lit(0.0), n_features))
+        predicted = self.classifier.transform(checked.select("*", _as_vector(scaled, n_features)))
+        score = F.when(F.col("_complete"), vector_to_array("probability")[1])
         return predicted.select(*rows.columns, score.alias("score"))
 
 
@@ -93,6 +99,7 @@ def fit_model(
     family: str = DEFAULTS.family,
     features: Sequence[str] = FEATURES,
     counts: ClassCounts | None = None,
+    weighted: bool = True,
     seed: int = DEFAULTS.seed,
     **parameters: Any,
 ) -> FraudModel:
@@ -100,14 +107,13 @@ def fit_model(
 
     ``parameters`` go to the Spark ML estimator in place of the family's defaults.
     """
-    find_family(family)
-    scaling = Scaling.fit(rows, features)
-    classifier = fit_classifier(scaling.apply(rows), family, features, counts, seed=seed, **parameters)
-    return FraudModel(family, scaling, classifier)
+    scaling = Scaling.identity(features) if find_family(family).has_trees else Scaling.fit(rows, features)
+    scaled = scaling.apply(rows, complete=True)
+    return FraudModel(family, scaling, fit_classifier(scaled, family, features, counts, weighted, seed, **parameters))
 
 
 def fit_classifier(
-    scaled_rows: DataFrame,
+    rows: DataFrame,
     family: str,
     features: Sequence[str],
     counts: ClassCounts | None = None,
@@ -115,13 +121,13 @@ def fit_classifier(
     seed: int = DEFAULTS.seed,
     **parameters: Any,
 ) -> Model:
-    """Fit a classifier to rows that are already scaled. When ``weighted``, both classes weigh equally in total."""
+    """Fit a classifier to the features as they are. When ``weighted``, both classes weigh equally in total."""
     kind = find_family(family)
-    counts = counts or class_counts(scaled_rows)
+    counts = counts or class_counts(rows)
     if not all(counts.values()):
         raise ValueError(f"Training needs rows of both classes, but their counts are {counts}")
     # Declaring the number of classes and features saves Spark ML two scans to find them out.
-    examples = scaled_rows.select(
+    examples = rows.select(
         _as_vector(feature_array(features), len(features)),
         F.col("class").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         (class_weight(counts) if weighted else F.lit(1.0)).alias("weight"),

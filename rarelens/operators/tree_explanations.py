@@ -8,6 +8,7 @@ pattern of conditions and rows merely look their pattern up.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.functions.values import feature_array, feature_name
+from rarelens.functions.values import feature_array
+from rarelens.operators.reasons import ranked_reasons
 from rarelens.operators.scaling import Scaling
 
 # A leaf's table has a row for each of the 2 ** depth patterns.
@@ -84,21 +86,12 @@ def explain_with_trees(rows: DataFrame, trees: Sequence[Tree], scaling: Scaling)
             found = pa.FixedSizeListArray.from_arrays(_contributions(scaled, leaves).ravel(), len(features))
             yield batch.drop_columns("scaled").append_column("contributions", found.cast(pa.list_(pa.float64())))
 
-    scaled = F.expr(f"array({', '.join(map(scaling.scaled_sql, features))}) as scaled")
+    scaled = scaling.scaled_array().alias("scaled")
     explained = rows.select("id", feature_array(features).alias("values"), scaled).mapInArrow(
         explain, "id bigint, values array<double>, contributions array<double>"
     )
-    by_size = "sort_array(transform(contributions, (part, position) -> struct(-abs(part), position))).position"
-    totals = explained.withColumn("output", F.aggregate("contributions", F.lit(base_value), lambda a, b: a + b))
-    return totals.selectExpr("*", f"posexplode({by_size}) as (place, position)").select(
-        "id",
-        feature_name(features).alias("feature"),
-        F.expr("place + 1 as reason_rank"),
-        F.expr("`values`[position] as value"),
-        F.expr("contributions[position] as contribution"),
-        F.lit(base_value).alias("base_value"),
-        "output",
-    )
+    totals = {"base_value": F.lit(base_value), "output": F.aggregate("contributions", F.lit(base_value), operator.add)}
+    return ranked_reasons(explained.withColumns(totals), features, len(features))
 
 
 def _leaves(tree: Tree, number: int, conditions: dict[int, _Condition]) -> Iterator[_Leaf]:

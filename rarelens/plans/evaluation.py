@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize, output_folder
+from rarelens.execution import materialize, output_folder, scratch_scope
 from rarelens.functions.outcomes import CONFUSION, money, outcome
 from rarelens.operators import curves, decisions
 from rarelens.operators.profiling import moments
@@ -18,6 +18,7 @@ from rarelens.stages.evaluation import evaluate_scores
 _COSTS = ("alarm_cost", "missed_amount", "cost")
 
 
+@scratch_scope()
 def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each model's precision, recall, F1, PR-AUC, business cost and cheapest decision threshold."""
     return evaluate_scores(_scores(spark, data_dir, "amount"), output_folder(spark, output, "evaluation_report"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import output_folder
+from rarelens.execution import output_folder, spread
 from rarelens.operators import correlation, outliers, profiling
 from rarelens.operators.drift import ks_distances
 from rarelens.operators.rows import for_every_feature, labelled
@@ -16,12 +16,12 @@ from rarelens.stages.exploration import explore
 
 def eda_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report class balance, column profiles, outliers and correlations, as JSON and as text."""
-    return explore(read_table(spark, data_dir, "transactions"), output_folder(spark, output, "eda_report"))
+    return explore(_history(spark, data_dir), output_folder(spark, output, "eda_report"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how rare fraud is: count, share and imbalance ratio of every label, overall and by month."""
-    rows = read_table(spark, data_dir, "transactions")
+    rows = _history(spark, data_dir)
     copies = rows.groupBy("id", "class", F.expr("trunc(date(landed_at), 'month') as month")).count()
     months = copies.groupBy("month", "class").agg(F.expr("sum(count) as n_rows"), F.expr("count(*) as n_ids"))
     periods = months.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) as period")
@@ -33,68 +33,71 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each class: how many transactions there are, what they are worth, and how many have an outlying amount."""
-    return outliers.amounts_by_class(read_table(spark, data_dir, "transactions"))
+    return outliers.amounts_by_class(_history(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every feature over the whole table, with exact quartiles."""
-    return profiling.column_profile(read_table(spark, data_dir, "transactions"))
+    return profiling.column_profile(_history(spark, data_dir))
 
 
 def column_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every feature separately for frauds and genuine transactions, with exact quartiles."""
-    return profiling.column_profile(labelled(read_table(spark, data_dir, "transactions")), by=["class"])
+    return profiling.column_profile(labelled(_history(spark, data_dir)), by=["class"])
 
 
 def column_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature per class with approximate percentiles, in a single scan."""
-    return profiling.approximate_percentiles(labelled(read_table(spark, data_dir, "transactions")), by=["class"])
+    return profiling.approximate_percentiles(labelled(spread(_history(spark, data_dir))), by=["class"])
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's distribution per class on common bins, ready to plot."""
-    return profiling.histograms(labelled(read_table(spark, data_dir, "transactions")), by=["class"])
+    return profiling.histograms(labelled(_history(spark, data_dir)), by=["class"])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all features with each other, and mark the pairs that are strong enough to be redundant."""
-    return correlation.correlation_matrix(read_table(spark, data_dir, "transactions"))
+    return correlation.correlation_matrix(_history(spark, data_dir))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List only the redundant pairs of features."""
-    return correlation.correlated_pairs(read_table(spark, data_dir, "transactions"))
+    return correlation.correlated_pairs(_history(spark, data_dir))
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how strongly they correlate with the fraud label."""
-    return correlation.target_correlation(read_table(spark, data_dir, "transactions"))
+    return correlation.target_correlation(_history(spark, data_dir))
 
 
 def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature's distribution differs between the classes, also where correlation sees nothing."""
-    sides = labelled(read_table(spark, data_dir, "transactions")).withColumn("on_right", F.expr("class = 1"))
+    sides = labelled(spread(_history(spark, data_dir))).withColumn("on_right", F.expr("class = 1"))
     distances = for_every_feature(ks_distances(sides), FEATURES, ["n_left", "n_right"])
     return distances.selectExpr("feature", "n_left as n_genuine", "n_right as n_frauds", "distance")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feature's outliers over the whole table."""
-    return outliers.iqr_outliers(read_table(spark, data_dir, "transactions"))
+    return outliers.iqr_outliers(_history(spark, data_dir))
 
 
 def iqr_outliers_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feature's outliers per class, to see whether frauds sit in the tails."""
-    return labelled(outliers.iqr_outliers(read_table(spark, data_dir, "transactions"), by=["class"]))
+    return labelled(outliers.iqr_outliers(_history(spark, data_dir), by=["class"]))
 
 
 def iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feature's outliers within each source, against fences from approximate quartiles."""
-    return outliers.iqr_outliers_within(read_table(spark, data_dir, "transactions"), ["source_id"])
+    return outliers.iqr_outliers_within(spread(_history(spark, data_dir)), ["source_id"])
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions that are outliers, each once, and in which features."""
-    rows = read_table(spark, data_dir, "transactions")
-    found = outliers.outlying_rows(rows, outliers.Fences.fit(rows))
-    return found.select("id", "class", "n_outliers", "features").distinct()
+    rows = _history(spark, data_dir)
+    return outliers.outlying_rows(rows, outliers.Fences.fit(rows), ["id", "class"])
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "transactions")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelens.execution import materialize, output_folder, union_all
+from rarelens.execution import materialize, output_folder, scratch_scope, union_all
 from rarelens.operators import rebalancing, sampling
 from rarelens.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from rarelens.operators.rows import labelled, labelled_ids
@@ -17,6 +17,7 @@ from rarelens.sources.tables import read_table
 from rarelens.stages.transformation import oversample, transform
 
 
+@scratch_scope()
 def transform_training_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split, scale and rebalance the table, and publish the processed sets; returns the train and test rows."""
     split = sampling.holdout_split(stored_modelling_rows(spark, data_dir))
@@ -66,11 +67,13 @@ def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalancing.downsample(stored_modelling_rows(spark, data_dir))
 
 
+@scratch_scope()
 def smote_oversample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Balance the classes with synthetic rows between exact nearest neighbours, and return the synthetic rows."""
     return oversample(stored_modelling_rows(spark, data_dir), output_folder(spark, output, "smote_oversample"), EXACT)
 
 
+@scratch_scope()
 def smote_oversample_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Balance the classes with SMOTE when the rare class is too large for an exact neighbour search."""
     target = output_folder(spark, output, "smote_oversample_approx")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelens.execution import local_table, output_folder
+from rarelens.execution import local_table, output_folder, scratch_scope
 from rarelens.operators import studies, training
 from rarelens.operators.rows import class_counts
 from rarelens.operators.sampling import holdout_split, three_way_split
@@ -36,12 +36,14 @@ def _train(spark: SparkSession, data_dir: str, family: str, output: str | None)
     return train_and_score(split, family, output_folder(spark, output, f"train_{family}"))
 
 
+@scratch_scope()
 def train_and_select_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit logistic, forest and boosted models, and save the one with the best validation PR-AUC."""
     split = three_way_split(stored_modelling_rows(spark, data_dir))
     return train_and_select(split, output_folder(spark, output, "train_and_select_model"))
 
 
+@scratch_scope()
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted logistic model on all rows to convergence, and list its coefficients."""
     return training.logistic_coefficients(stored_modelling_rows(spark, data_dir))
@@ -62,21 +64,26 @@ def save_reload_model(spark: SparkSession, data_dir: str, output: str | None = N
 
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate quality on unseen rows by stratified five-fold cross-validation; publishes the out-of-fold scores."""
-    scores = studies.out_of_fold_scores(stored_modelling_rows(spark, data_dir))
-    return studies.fold_metrics(land_table(scores, output_folder(spark, output, "cross_validate"))).drop("repeat_no")
+    with scratch_scope():
+        scores = studies.out_of_fold_scores(stored_modelling_rows(spark, data_dir))
+        published = land_table(scores, output_folder(spark, output, "cross_validate"))
+    return studies.fold_metrics(published).drop("repeat_no")
 
 
+@scratch_scope()
 def model_stability(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure how quality varies over three repeats of cross-validation; publishes the metrics of every fit."""
     scores = studies.out_of_fold_scores(stored_modelling_rows(spark, data_dir), DEFAULTS.n_repeats)
     return studies.stability(land_table(studies.fold_metrics(scores), output_folder(spark, output, "model_stability")))
 
 
+@scratch_scope()
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether more data would help: the holdout PR-AUC as the training set grows."""
     return studies.learning_curve(stored_modelling_rows(spark, data_dir))
 
 
+@scratch_scope()
 def feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the features by their importance in a random forest of 50 trees, and publish that as a report."""
     ranking = studies.feature_importance(stored_modelling_rows(spark, data_dir))
@@ -88,5 +95,7 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
 
 def compare_imbalance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare no treatment, class weights, downsampling and SMOTE on one holdout; publishes their test scores."""
-    scores = studies.treatment_scores(holdout_split(stored_modelling_rows(spark, data_dir)))
-    return studies.compare_treatments(land_table(scores, output_folder(spark, output, "compare_imbalance")))
+    with scratch_scope():
+        scores = studies.treatment_scores(holdout_split(stored_modelling_rows(spark, data_dir)))
+        published = land_table(scores, output_folder(spark, output, "compare_imbalance"))
+    return studies.compare_treatments(published)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize, output_folder
+from rarelens.execution import materialize, output_folder, scratch_scope
 from rarelens.operators import checks
 from rarelens.operators.rows import labelled
 from rarelens.operators.sampling import three_way_shares, time_split_counts
@@ -15,11 +15,13 @@ from rarelens.stages.model_validation import validate_model
 from rarelens.stages.validation import quarantine, validate
 
 
+@scratch_scope()
 def validation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check row count, labels, missing values, split balance and train-to-test drift, and give one verdict."""
     return validate(_transactions_once(spark, data_dir), output_folder(spark, output, "validation_report"))
 
 
+@scratch_scope()
 def model_validation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the data checks and every model study over the whole table, into one JSON report."""
     return validate_model(_transactions_once(spark, data_dir), output_folder(spark, output, "model_validation_report"))

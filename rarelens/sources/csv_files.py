@@ -21,7 +21,7 @@ from rarelens.functions.csv_text import (
     split_fields,
     typed_field_sql,
 )
-from rarelens.functions.values import present
+from rarelens.functions.values import present_sql
 from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.files import empty_files, readable_path, source_reader
@@ -32,7 +32,11 @@ WRONG_HEADER = "unexpected header"
 
 def header_refusal(header: Column, contract: Contract) -> Column:
     """Why a file with this first line is refused; null if it is accepted."""
-    return F.when(header.isNull(), EMPTY_FILE).when(~is_standard_header(header, contract), WRONG_HEADER)
+    return _refusal(is_standard_header(header, contract))
+
+
+def _refusal(starts_with_header: Column) -> Column:
+    return F.when(starts_with_header.isNull(), EMPTY_FILE).when(~starts_with_header, WRONG_HEADER)
 
 
 def lines_of_contents(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -57,7 +61,7 @@ def lines_of_empty_files(spark: SparkSession, source: str) -> DataFrame:
 
 def text_columns() -> list[Column]:
     """What `lines_of_text` needs from Spark's text source, whether that is read as a batch or as a stream."""
-    return [readable_path(), F.expr("_metadata.file_block_start as block"), F.col("value")]
+    return [F.expr("_metadata.file_path as uri"), F.expr("_metadata.file_block_start as block"), F.col("value")]
 
 
 def lines_of_text(text: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -68,16 +72,26 @@ def lines_of_text(text: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Dat
     are restored from a count that the first scan took.
     """
     line = F.expr(r"nullif(if(endswith(value, '\r'), left(value, length(value) - 1), value), '') as line")
-    lines = text.select("path", "block", line).withColumn("is_header", is_standard_header(F.col("line"), contract))
-    numbered = lines.withColumn("number", F.monotonically_increasing_id())
-    heads = numbered.groupBy("path").agg(
-        F.expr("min_by(line, if(line is null, null, struct(block, number))) as first_line"),
+    lines = text.select("uri", "block", line).withColumn("is_header", is_standard_header(F.col("line"), contract))
+    files = materialize(_judge_files(lines))
+    records = join_lookup(lines.where("not is_header"), files, ["uri"], n_lookup=files.count())
+    copies = files.withColumn("line", F.explode(F.array_repeat(F.lit(",".join(contract.header)), F.col("n_copies"))))
+    return union_all([files, copies, records]).select("path", "refusal", "line")
+
+
+def _judge_files(lines: DataFrame) -> DataFrame:
+    """Per file: its ``refusal``, and how many standard headers it holds besides an accepted first line."""
+    blocks = lines.withColumn("number", F.monotonically_increasing_id()).groupBy("uri", "block").agg(
+        F.expr("min(if(line is not null, number, null)) as first_line"),
+        F.expr("min(if(is_header, number, null)) as first_header"),
         F.expr("count_if(is_header) as n_headers"),
     )
-    files = materialize(heads.select("path", header_refusal(F.col("first_line"), contract).alias("refusal"), "n_headers"))
-    copies = F.array_repeat(F.lit(",".join(contract.header)), F.expr("int(n_headers) - int(refusal is null)"))
-    records = join_lookup(lines.where("not is_header").select("path", "line"), files.drop("n_headers"), ["path"])
-    return union_all([files.drop("n_headers"), files.select("path", "refusal", F.explode(copies).alias("line")), records])
+    files = blocks.groupBy("uri").agg(
+        F.expr("min_by(first_line <=> first_header, if(first_line is null, null, block)) as accepted"),
+        F.expr("int(sum(n_headers)) as n_headers"),
+    )
+    n_copies = F.expr("n_headers - if(accepted, 1, 0) as n_copies")
+    return files.select("uri", readable_path("uri"), _refusal(F.col("accepted")).alias("refusal"), n_copies)
 
 
 def parse_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -110,11 +124,17 @@ def select_features(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) ->
     Files are held in a ``content`` column, and those without an id field are skipped. Every record gives a row. A
     value is null when its column is absent, its record is too short, or it is unusable.
     """
-    keys, types = files.drop("content").columns, contract.column_types
-    fields = _fields_by_name(files, contract).where("fields is not null and positions[0] >= 0")
-    values = (f"{typed_field_sql(f'get(fields, positions[{i}])', types[name])} as {name}" for i, name in enumerate(types))
-    typed = fields.selectExpr(*keys, *values)
-    return typed.withColumns({feature: present(feature) for feature in contract.features})
+    keys, features = files.drop("content").columns, contract.features
+    with_id = F.explode(F.expr("if(positions[0] >= 0, records, null)"))
+    records = _with_fields(_locate_columns(files, contract), with_id)
+    numbers = f"transform(slice(positions, 2, {len(features)}), at -> {typed_field_sql('get(fields, at)', 'double')})"
+    typed = records.selectExpr(
+        *keys,
+        f"{typed_field_sql('get(fields, positions[0])', 'bigint')} as id",
+        f"transform({numbers}, number -> {present_sql('number')}) as numbers",
+        f"{typed_field_sql('get(fields, element_at(positions, -1))', 'int')} as class",
+    )
+    return typed.selectExpr(*keys, "id", *(f"numbers[{i}] as {name}" for i, name in enumerate(features)), "class")
 
 
 def check_schema(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -123,7 +143,7 @@ def check_schema(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Dat
     Files are held in a ``content`` column. A field is unusable when it is lacking, empty or not of its type.
     """
     keys, n_required = files.drop("content").columns, len(contract.header) - 1
-    cells = _fields_by_name(files, contract).selectExpr(
+    cells = _with_fields(_locate_columns(files, contract), F.explode_outer("records")).selectExpr(
         *keys, "fields", f"posexplode(slice(positions, 2, {n_required})) as (required, position)"
     )
     usable = (
@@ -143,16 +163,13 @@ def check_schema(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Dat
     )
 
 
-def _fields_by_name(files: DataFrame, contract: Contract) -> DataFrame:
-    """Each record's ``fields``, and the ``positions`` of the contract's columns among them, -1 for an absent one.
-
-    A file without records gives one row with null fields.
-    """
-    keys = files.drop("content").columns
-    split = files.select(*keys, file_lines(F.col("content")).alias("lines"))
+def _locate_columns(files: DataFrame, contract: Contract) -> DataFrame:
+    """Each file's ``records``, and the ``positions`` of the contract's columns in its header; -1 for an absent one."""
+    split = files.withColumn("lines", file_lines(F.col("content")))
     named = split.withColumn("names", header_names(F.coalesce(F.get("lines", 0), F.lit(""))))
-    positions = F.transform(F.lit(list(contract.header)), lambda name: F.array_position("names", name).cast("int") - 1)
-    records = named.withColumn("positions", positions).selectExpr(
-        *keys, "positions", "explode_outer(slice(lines, 2, size(lines))) as line"
-    )
-    return records.select(*keys, "positions", split_fields(F.col("line")).alias("fields"))
+    positions = ", ".join(f"int(array_position(names, {name!r})) - 1" for name in contract.header)
+    return named.selectExpr("*", f"array({positions}) as positions", "slice(lines, 2, size(lines)) as records")
+
+
+def _with_fields(files: DataFrame, each_record: Column) -> DataFrame:
+    return files.withColumn("line", each_record).withColumn("fields", split_fields(F.col("line")))

@@ -26,12 +26,19 @@ def readable_path(uri: str = "_metadata.file_path") -> Column:
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``path`` and ``content`` of every file of a source. Spark can hold files of up to 2 GB in a value."""
-    filled = source_reader(spark, source).format("binaryFile").load(source).select(readable_path(), "content")
-    return filled.unionByName(empty_files(spark, source).withColumn("content", F.lit(b"")))
+    files = _binary_files(spark, source)
+    return files.select(readable_path(), "content").unionByName(_empty(files).withColumn("content", F.lit(b"")))
 
 
 def empty_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``path`` of every empty file of a source. No file is opened."""
-    files = source_reader(spark, source).format("binaryFile").load(source)
-    listed = local_table(spark, zip(files.inputFiles()), "uri string").select(readable_path("uri"))
+    return _empty(_binary_files(spark, source))
+
+
+def _binary_files(spark: SparkSession, source: str) -> DataFrame:
+    return source_reader(spark, source).format("binaryFile").load(source)
+
+
+def _empty(files: DataFrame) -> DataFrame:
+    listed = local_table(files.sparkSession, zip(files.inputFiles()), "uri string").select(readable_path("uri"))
     return listed.join(files.select(readable_path()), "path", "left_anti")

@@ -59,7 +59,7 @@ def load_trees(spark: SparkSession, target: str) -> tuple[FraudModel, list[Tree]
     """
     folder = current_version(spark, target)
     model = _read_model(spark, folder)
-    if model.family not in ("forest", "boosted"):
+    if not find_family(model.family).has_trees:
         raise ValueError(f"The model at {target} is of family {model.family!r}, which has no trees")
     weights = model.classifier.treeWeights
     trees: list[dict[int, Node]] = [{} for _ in weights]

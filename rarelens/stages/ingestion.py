@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize, union_all
+from rarelens.execution import materialize, scratch_scope, union_all
 from rarelens.filesystem import require_source
 from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
@@ -30,6 +30,7 @@ _ARCHIVE = ["source_id", "file_path"]
 _LANDED_FILE = ["source_id", "file_name"]
 
 
+@scratch_scope()
 def ingest(spark: SparkSession, kind: str, source: str, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
     """Land a source at a target by the route of its kind, and return the landing zone.
 
@@ -43,10 +44,14 @@ def ingest(spark: SparkSession, kind: str, source: str, target: str, contract: C
     require_source(spark, source)
     log = _read_delivery_log(spark, source) if source.rstrip("/").endswith(".parquet") else None
     if kind == "zip":
-        return land_new_archives(read_files(spark, source) if log is None else log, target, contract)
-    lines = lines_of_files(spark, source, contract) if log is None else lines_of_contents(log, contract)
-    land_lines(lines, target, contract)
-    return open_landing(spark, target)
+        land_new_archives(read_files(spark, source) if log is None else log, target, contract)
+    else:
+        lines = lines_of_files(spark, source, contract) if log is None else lines_of_contents(log, contract)
+        land_lines(lines, target, contract)
+    landing = open_landing(spark, target)
+    if n_refused := landing.manifest.where("reason is not null").count():
+        logger.error("The quarantine at %s holds %d refused files, each with its reason", target, n_refused)
+    return landing
 
 
 def _read_delivery_log(spark: SparkSession, source: str) -> DataFrame:
@@ -54,6 +59,7 @@ def _read_delivery_log(spark: SparkSession, source: str) -> DataFrame:
     return log.select(log.columns[0], "content")
 
 
+@scratch_scope()
 def ingest_sources(
     sources: DataFrame, logs: Mapping[str, DataFrame], target: str, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
@@ -89,6 +95,7 @@ def land_new_archives(archives: DataFrame, target: str, contract: Contract = DEF
     return _add_archives(_unfinished(archives, target, keys), target, contract)
 
 
+@scratch_scope()
 def resume_archives(log: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
     """Land each archive of a delivery log once, from its first readable delivery.
 
@@ -134,6 +141,7 @@ def _add(deliveries: DataFrame, lines: DataFrame, target: str, contract: Contrac
     return open_landing(spark, target)
 
 
+@scratch_scope()
 def upsert_csv_files(log: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
     """Apply CSV deliveries, each of which replaces the landed file of the same source and name, whatever it holds.
 

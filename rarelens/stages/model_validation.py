@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rarelens.execution import local_table, materialize, run_concurrently
 from rarelens.functions.outcomes import CONFUSION
@@ -12,10 +13,11 @@ from rarelens.functions.values import is_complete
 from rarelens.operators import studies
 from rarelens.operators.curves import score_summary, threshold_at_recall
 from rarelens.operators.decisions import calibration
+from rarelens.operators.many_fits import Fit, fit_many
 from rarelens.operators.noise import noise_robustness
 from rarelens.operators.rows import labelled
 from rarelens.operators.sampling import cap_rows, holdout_split
-from rarelens.operators.training import fit_model
+from rarelens.operators.scaling import Scaling
 from rarelens.settings import DEFAULTS, Settings
 from rarelens.sources.versions import new_version
 from rarelens.stages.reports import FIGURE_SCHEMA, Figure, figures_of, write_report
@@ -80,13 +82,13 @@ def _holdout(usable: DataFrame, settings: Settings) -> list[Figure]:
     split = holdout_split(usable, settings.test_size, settings.seed)
     if not split.has_both_classes("train", "test"):
         return []
-    model = fit_model(split.only("train"), settings.family, settings.features, split.counts["train"], settings.seed)
-    test = split.only("test")
-    scores = materialize(model.score(test).select("class", "amount", "score"))
+    train, test = split.only("train"), split.only("test")
+    score = fit_many(train, [Fit(F.lit(True), split.counts["train"], F.lit(True))], settings)
+    scores = materialize(score(test).select("class", "amount", "score"))
     summary = score_summary(scores, (), settings.decision_threshold, settings.fp_cost_eur)
     at_recall = threshold_at_recall(scores, (), settings.target_recall)
     bins = materialize(calibration(scores, (), settings.calibration_bins))
-    noise = noise_robustness(test, model.score, model.scaling, settings.noise_sigmas, settings.seed)
+    noise = noise_robustness(test, score, Scaling.fit(train, settings.features), settings.noise_sigmas, settings.seed)
     quality = [*CONFUSION, *studies.FOLD_METRICS, "cost", "best_threshold", "best_cost"]
     overall = ["calibration_error", "brier"]
     return [

@@ -78,5 +78,5 @@ def train_on_processed(sets: ProcessedSets, settings: Settings = DEFAULTS) -> Fr
 
 
 def _fit(split: Split, family: str, settings: Settings) -> FraudModel:
-    model = fit_model(split.only("train"), family, settings.features, split.counts["train"], settings.seed)
+    model = fit_model(split.only("train"), family, settings.features, split.counts["train"], seed=settings.seed)
     return replace(model, threshold=settings.decision_threshold)

@@ -38,20 +38,20 @@ def transform(split: Split, target: str, settings: Settings = DEFAULTS) -> Proce
 
     with new_version(spark, target) as folder:
 
-        def publish(scaled: DataFrame, name: str) -> DataFrame:
-            return write_and_reopen(scaled, f"{folder.path}/{name}")
+        def publish(rows: DataFrame, name: str) -> DataFrame:
+            return write_and_reopen(scaling.apply(rows, complete=True), f"{folder.path}/{name}")
 
         def weigh_and_downsample() -> tuple[DataFrame, DataFrame]:
             kept = survives_downsampling(train, counts=counts, seed=seed)
-            weighted = publish(scaling.apply(class_weights(train, counts).withColumn("downsampled", kept)), "train")
-            return weighted, publish(weighted.where("downsampled").drop("weight", "downsampled"), "train_downsampled")
+            weighted = class_weights(train, counts).withColumn("downsampled", kept)
+            return publish(weighted, "train"), publish(train.where(kept), "train_downsampled")
 
         def synthesise() -> DataFrame:
             synthetic = smote(train, scaling, search=APPROXIMATE, counts=counts, seed=seed)
-            return publish(scaling.apply(with_synthetic_rows(train, synthetic, features)), "train_smote")
+            return publish(with_synthetic_rows(train, synthetic, features), "train_smote")
 
         def hold_out() -> DataFrame:
-            return union_all(publish(scaling.apply(split.only(name)), name) for name in split.counts if name != "train")
+            return union_all(publish(split.only(name), name) for name in split.counts if name != "train")
 
         (weighted, downsampled), balanced, held_out = run_concurrently(spark, weigh_and_downsample, synthesise, hold_out)
         write_scaling(spark, scaling, folder.path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rarelens.execution import collect_summary, local_table, run_concurrently, union_all
 from rarelens.operators.checks import check_split_balance, check_split_drift, check_table, with_faults
 from rarelens.operators.rows import labelled
-from rarelens.operators.sampling import Split, stratified_split, three_way_shares, total_counts
+from rarelens.operators.sampling import Split, stratified_split, three_way_shares
 from rarelens.settings import DEFAULTS, Settings
 from rarelens.sources.versions import new_version, write_parts
 from rarelens.stages.reports import write_report
@@ -43,7 +43,7 @@ def validate(
             lambda: split.rows.select("id", "class", "split").write.parquet(f"{folder.path}/split"),
         )
         verdict = all(check.passed for check in checks)
-        rarer, commoner = sorted(total_counts(list(split.counts.values())).values())
+        rarer, commoner = sorted(split.overall_counts().values())
         write_report(
             spark,
             folder.path,

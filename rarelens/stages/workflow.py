@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelens.execution import local_table, materialize
+from rarelens.execution import local_table, materialize, scratch_scope
 from rarelens.functions.values import is_complete
 from rarelens.operators.rebalancing import require_treatment
 from rarelens.operators.rows import distinct_records, labelled
@@ -26,12 +26,14 @@ from rarelens.stages.validation import validate
 logger = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def ingest_and_validate(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Land the configured source, validate what was written, and return the checks."""
     checks, _ = _validate(_ingest(spark, config), config)
     return checks
 
 
+@scratch_scope()
 def run_all_stages(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Go from delivered files to a saved model with a cost-tuned threshold, and return its figures on each split.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rarelens.operators.linear_models import score_rows
+from rarelens.operators.rows import drop_copies
 from rarelens.schema import FEATURES
 from rarelens.streaming.streams import CATCH_UP, Pace, start
 
@@ -23,7 +24,7 @@ def raise_alerts(
     only the alerts and not every transaction.
     """
     flagged = score_rows(incoming, models, features).where("flagged")
-    alerts = flagged.select("model", "id", "source_id", "amount", "score").dropDuplicates(["model", "id"])
+    alerts = drop_copies(flagged.select("model", "id", "source_id", "amount", "score"), ["model", "id"])
     writer = alerts.writeStream.format("parquet").option("path", f"{target}/alerts")
     return start(incoming.sparkSession, writer, target, pace)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rarelens.execution import scratch_scope
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import lines_of_empty_files, lines_of_text, text_columns
 from rarelens.sources.landing import find_landing, land_lines
@@ -21,6 +22,7 @@ def ingest_incremental(
     version that bears its number, and a batch that is replayed after a failure finds that version and does nothing.
     """
 
+    @scratch_scope()
     def land_batch(text: DataFrame, batch_id: int) -> None:
         session, label = text.sparkSession, f"batch{batch_id}"
         newest = next(newest_first(session, target), None)

@@ -14,6 +14,7 @@ from rarelens.functions.outcomes import CONFUSION, confusion_rates, is_usable_sc
 from rarelens.operators.checks import quality_counts
 from rarelens.operators.decisions import business_cost
 from rarelens.operators.outliers import Fences, count_outliers
+from rarelens.operators.rows import drop_copies
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.settings import DEFAULTS, Settings
 from rarelens.streaming.streams import CATCH_UP, Pace, keep_current
@@ -44,13 +45,14 @@ def watch_cost(
     """
 
     def slide(days: DataFrame) -> DataFrame:
-        starts = days.selectExpr("*", f"explode(sequence(date_sub(scored_on, {window_days - 1}), scored_on)) as window_start")
-        windows = starts.groupBy("model", "window_start").agg(*(F.sum(name).alias(name) for name in (*CONFUSION, "cost")))
-        return windows.withColumns(confusion_rates()).select(
-            "model", "window_start", *CONFUSION, "precision", "recall", money("cost")
-        )
+        starts = F.sequence(F.date_sub("scored_on", window_days - 1), "scored_on")
+        totals = [F.sum(name).alias(name) for name in (*CONFUSION, "cost")]
+        windows = days.withColumn("window_start", F.explode(starts)).groupBy("model", "window_start").agg(*totals)
+        rated = windows.withColumns(confusion_rates())
+        return rated.select("model", "window_start", *CONFUSION, "precision", "recall", money("cost"))
 
-    once = scores.where(is_usable_score()).dropDuplicates(["model", "id"]).withColumn("scored_on", F.to_date("scored_at"))
+    dated = scores.where(is_usable_score()).withColumn("scored_on", F.to_date("scored_at")).drop("scored_at")
+    once = drop_copies(dated, ["model", "id"])
     daily = business_cost(once, ["model", "scored_on"], settings.decision_threshold, settings.fp_cost_eur)
     return keep_current(daily, slide, target, pace)
 
@@ -58,6 +60,6 @@ def watch_cost(
 def watch_outliers(incoming: DataFrame, fences: Fences, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Per day of payment and feature: the present, missing and outlying values. Undated rows are left out."""
     dated = incoming.select("id", *fences.features, F.to_date("occurred_at").alias("occurred_on"))
-    counts = count_outliers(dated.where("occurred_on is not null").dropDuplicates(["id"]), fences, ["occurred_on"])
+    counts = count_outliers(drop_copies(dated.where("occurred_on is not null"), ["id"]), fences, ["occurred_on"])
     columns = ["occurred_on", "feature", "n_values", "n_missing", "n_outliers", "outlier_share"]
     return keep_current(counts, lambda days: days.select(columns), target, pace)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -67,3 +68,22 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_table_that_is_no_summary_is_not_collected(spark):
     with pytest.raises(ValueError, match="group by fewer"):
         execution.collect_summary(spark.range(10**12))
+
+
+def test_a_scope_removes_its_own_intermediate_tables_even_from_other_threads(spark):
+    def stored_file():
+        return Path(urlparse(execution.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with execution.scratch_scope():
+        inside = execution.run_concurrently(spark, stored_file, stored_file)
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
+def test_only_a_table_of_a_few_row_groups_is_spread(spark, tmp_path):
+    def filled_partitions(n_rows):
+        stored = execution.write_and_reopen(spark.range(0, n_rows, 1, 1).selectExpr("rand()"), f"{tmp_path}/a {n_rows}")
+        return execution.spread(stored).selectExpr("spark_partition_id()").distinct().count()
+
+    assert (filled_partitions(100), filled_partitions(400_000)) == (1, spark.sparkContext.defaultParallelism)
