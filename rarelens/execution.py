@@ -13,6 +13,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -87,8 +88,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    is_small = len(files) < cores and sum(file_size(spark, uri) for uri in files) in WORTH_SPREADING_BYTES
-    return scan.repartition(cores) if is_small else scan
+    if len(files) >= cores or sum(file_size(spark, uri) for uri in files) not in WORTH_SPREADING_BYTES:
+        return scan
+    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy_tasks <= cores // 4 else scan
 
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:

@@ -19,10 +19,6 @@ def _draw_sql(purpose: str, seed: int) -> str:
     return f"xxhash64({f'{seed}:{purpose}'!r}, bigint(id))"
 
 
-def _uniform_sql(draw_sql: str) -> str:
-    return f"((shiftrightunsigned({draw_sql}, 12) + 0.5d) / {2**52}d)"
-
-
 def draw(purpose: str, seed: int) -> Column:
     """A random 64-bit integer. The hash is one-to-one on 64-bit ids, so different ids never tie."""
     return F.expr(_draw_sql(purpose, seed))
@@ -30,14 +26,16 @@ def draw(purpose: str, seed: int) -> Column:
 
 def uniform(purpose: str, seed: int) -> Column:
     """A uniform number strictly between 0 and 1."""
-    return F.expr(_uniform_sql(_draw_sql(purpose, seed)))
+    return F.expr(f"(shiftrightunsigned({_draw_sql(purpose, seed)}, 12) + 0.5d) / {2**52}d")
 
 
 def gaussians(stddevs: Iterable[float], purpose: str, seed: int) -> Column:
     """An array of independent normal numbers with mean 0 and the given deviations, by the Box-Muller transform."""
-    radius, angle = (_uniform_sql(f"xxhash64({_draw_sql(purpose, seed)}, 2 * place + {half})") for half in (0, 1))
-    normal = f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
-    return F.expr(f"transform({doubles_sql(stddevs)}, (stddev, place) -> stddev * {normal})")
+    deviations = doubles_sql(stddevs)
+    draws = f"transform({deviations}, (stddev, place) -> xxhash64({_draw_sql(purpose, seed)}, place))"
+    radius = f"sqrt(-2 * ln((shiftrightunsigned(bits, 32) + 0.5d) / {2**32}d))"
+    angle = f"(bits & {2**32 - 1}) * (2 * pi() / {2**32}d)"
+    return F.expr(f"zip_with({deviations}, {draws}, (stddev, bits) -> stddev * {radius} * cos({angle}))")
 
 
 def as_fraction(share: float) -> Fraction:

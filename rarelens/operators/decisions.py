@@ -94,7 +94,7 @@ def compare_models(
     patterns = shared.groupBy("class", "models", "flags", "model", "flagged").agg(
         F.expr("count(*) as n"), F.expr("sum(cost) as cost")
     )
-    facing = patterns.selectExpr("*", "explode(map_from_arrays(models, flags)) as (other, other_flagged)")
+    facing = patterns.selectExpr("*", "inline(arrays_zip(models, flags)) as (other, other_flagged)")
     caught_alone = "class = 1 and flagged and not other_flagged"
     pair = F.expr("least(model, other) as model_a"), F.expr("greatest(model, other) as model_b")
     return facing.where("model != other").groupBy(*pair).agg(

@@ -75,11 +75,10 @@ def ks_distances_to_baseline(
     steps = present_values(both, features, [period]).groupBy("position", "value", period).agg(
         F.expr(f"count_if(`{period}` is null) as n_left"), F.count(period).alias("n_right")
     )
-    with_ties = steps.withColumn("tied", F.sum("n_left").over(Window.partitionBy("position", "value")))
-    placed = running_totals(with_ties, ["position"], "value", ["n_left"]).where("n_right > 0")
+    placed = running_totals(steps, ["position"], "value", ["n_left"]).where("n_right > 0")
     totals = running_totals(placed, [period, "position"], "value", ["n_right"])
-    just_below = "abs(try_divide(running_n_left - tied, total_n_left) - (running_n_right - n_right) / total_n_right)"
-    return _largest_gap(totals, [period, "position"], f"greatest({_GAP}, {just_below})")
+    left_below, right_below = (f"try_divide(running_{n} - tied_{n}, total_{n})" for n in ("n_left", "n_right"))
+    return _largest_gap(totals, [period, "position"], f"greatest({_GAP}, abs({left_below} - {right_below}))")
 
 
 def ks_drift(

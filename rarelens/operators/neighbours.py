@@ -51,7 +51,7 @@ class Search:
 
     probes: int | None
     cell_rows: int
-    block_rows: int = 16_384
+    block_rows: int = 8192
 
 
 EXACT = Search(probes=None, cell_rows=8192)
@@ -213,7 +213,9 @@ def _shortlist(points: np.ndarray, radii: np.ndarray, others: np.ndarray, count:
     squared, rounding = _squared_distances(points, others), _rounding(points, others)
     close = squared <= (np.square(radii) + rounding)[:, None]
     if np.count_nonzero(close) > count * len(points):
-        close &= squared <= (np.partition(squared, count - 1, axis=1)[:, count - 1] + rounding)[:, None]
+        # The closest of each of a few slices give a tight limit at a fraction of the cost of ranking all others.
+        minima = np.minimum.reduceat(squared, np.arange(0, len(others), max(len(others) // (8 * count), 1)), axis=1)
+        close &= squared <= (np.partition(minima, count - 1, axis=1)[:, count - 1] + rounding)[:, None]
     return np.divmod(np.flatnonzero(close), len(others))
 
 

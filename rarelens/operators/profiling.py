@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rarelens.execution import local_table
+from rarelens.execution import local_table, spread
 from rarelens.functions.values import doubles_sql, feature_name, present, sample_stddev
 from rarelens.operators.order_statistics import Selection, select_ranks
 from rarelens.operators.rows import feature_values, present_values
@@ -94,7 +94,7 @@ def column_profile(rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequ
 def sketch_quantiles(rows: DataFrame, features: Sequence[str], by: Sequence[str], shares: Iterable[float]) -> DataFrame:
     """Per group and feature ``position``: the exact ``n_values``, and an array of approximate ``quantiles``."""
     sketch = F.expr(f"percentile_approx(value, {doubles_sql(shares)}, {SKETCH_ACCURACY}) as quantiles")
-    values = present_values(rows.coalesce(MAX_SKETCHES_PER_GROUP), features, by)
+    values = present_values(spread(rows).coalesce(MAX_SKETCHES_PER_GROUP), features, by)
     return values.groupBy(*by, "position").agg(F.count("*").alias("n_values"), sketch)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rarelens.execution import materialize
@@ -23,10 +23,10 @@ BORDER_SAMPLE = 0.02
 def running_totals(
     steps: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str], descending: bool = False
 ) -> DataFrame:
-    """Add ``running_<measure>`` and the group's ``total_<measure>`` for every measure.
+    """Add ``running_<measure>``, ``tied_<measure>`` and ``total_<measure>`` for every measure.
 
-    ``order`` is numeric and never null. Rows of a group that are equal in it enter the running totals together; as
-    they also share a task, aggregate heavy ties first.
+    They sum a group's rows up to this one, those equal to it, and all of them. ``order`` is numeric and never null.
+    Rows that are equal in it enter the running totals together; as they also share a task, aggregate heavy ties first.
     """
     steps = materialize(steps)
     borders = _range_borders(steps, order)
@@ -34,21 +34,25 @@ def running_totals(
     ranged = with_cuts_passed(bordered, f"double(`{order}`)", "_borders", len(borders), "_range").drop("_borders")
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
 
+    def each_measure(template: str, window: WindowSpec, prefix: str) -> list[Column]:
+        return [F.expr(template.format(name)).over(window).alias(prefix + name) for name in measures]
+
     group = Window.partitionBy(*keys)
     earlier = group.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    per_range = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in measures))
+    per_range = ranged.groupBy(*keys, "_range").agg(*(F.expr(f"sum({name}) as {name}") for name in measures))
     carried_in = per_range.select(
-        *keys,
-        "_range",
-        *(F.sum(name).over(earlier).alias(name) for name in measures),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in measures),
+        *keys, "_range", *each_measure("sum({})", earlier, ""), *each_measure("sum({})", group, "total_")
     )
 
+    # The carried-in row has no order value, so it comes first in its range.
     so_far = Window.partitionBy(*keys, "_range").orderBy(direction(order))
-    running = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
-    totals = {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in measures}
-    summed = ranged.unionByName(carried_in, allowMissingColumns=True).withColumns(running | totals)
-    return summed.where(F.col(order).isNotNull()).drop("_range")
+    summed = ranged.unionByName(carried_in, allowMissingColumns=True).select(
+        *steps.columns,
+        *each_measure("sum({})", so_far, "running_"),
+        *each_measure("sum({})", so_far.rangeBetween(Window.currentRow, Window.currentRow), "tied_"),
+        *each_measure("first(total_{})", so_far, "total_"),
+    )
+    return summed.where(F.col(order).isNotNull())
 
 
 def with_cuts_passed(rows: DataFrame, value: str, cuts: str, most_cuts: int, name: str) -> DataFrame:

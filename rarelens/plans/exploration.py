@@ -48,7 +48,7 @@ def column_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature per class with approximate percentiles, in a single scan."""
-    return profiling.approximate_percentiles(labelled(spread(_history(spark, data_dir))), by=["class"])
+    return profiling.approximate_percentiles(labelled(_history(spark, data_dir)), by=["class"])
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def iqr_outliers_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feature's outliers within each source, against fences from approximate quartiles."""
-    return outliers.iqr_outliers_within(spread(_history(spark, data_dir)), ["source_id"])
+    return outliers.iqr_outliers_within(_history(spark, data_dir), ["source_id"])
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

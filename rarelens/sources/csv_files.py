@@ -106,7 +106,7 @@ def parse_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Data
     typed = split.selectExpr("*", *(f"try_cast(fields[{i}] as {types[name]}) as {name}" for i, name in enumerate(types)))
 
     # A value that is spelt well can still be too large for its type.
-    infinite = f"array_contains(array({', '.join(f'abs({name})' for name in contract.features)}), double('inf'))"
+    infinite = f"arrays_overlap(array({', '.join(contract.features)}), array(double('inf'), double('-inf')))"
     overflows = F.expr(f"id is null or (class is null and element_at(fields, -1) != '') or {infinite}")
     reason = (
         F.when(F.col("fields").isNotNull(), F.when(overflows, "value out of range"))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rarelens import filesystem
+from rarelens.execution import union_all
+from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import parse_lines
 from rarelens.sources.versions import REPLACES, live_versions, new_version, write_parts
 
+_PARTS = ("rows", "rejects", "files")
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -29,17 +32,17 @@ class Landing:
     @property
     def rows(self) -> DataFrame:
         """The well-formed records: the columns that identify their file, then those of the schema contract."""
-        return self._read("rows").drop("line", "reason")
+        return self.read_part("rows").drop("line", "reason")
 
     @property
     def manifest(self) -> DataFrame:
         """One row per file that was examined, with the ``reason`` if it was refused."""
-        return self._read("files").select(*self._file_columns, "reason")
+        return self.read_part("files").select(*self._file_columns, "reason")
 
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected ``line`` with its ``reason``. A row with a null line stands for a refused file."""
-        lines = self._read("rejects").select(*self._file_columns, "reason", "line")
+        lines = self.read_part("rejects").select(*self._file_columns, "reason", "line")
         return lines.unionByName(self.manifest.where("reason is not null"), allowMissingColumns=True)
 
     def totals(self, *by: str) -> DataFrame:
@@ -50,13 +53,14 @@ class Landing:
             F.expr("sum(coalesce(amount, 0)) as total_amount"),
         )
 
+    def read_part(self, part: str) -> DataFrame:
+        """The stored rows, rejects or files of all versions, with every stored column."""
+        return self.spark.read.schema(self.schema).parquet(*(f"{version}/part={part}" for version in self.versions))
+
     @property
     def _file_columns(self) -> list[str]:
         return self.schema.names[: self.schema.names.index("id")]
 
-    def _read(self, part: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{version}/part={part}" for version in self.versions))
-
 
 def find_landing(spark: SparkSession, target: str) -> Landing | None:
     """Open the landing zone at a target, if anything has been committed there."""
@@ -80,14 +84,27 @@ def land_lines(lines: DataFrame, target: str, contract: Contract = DEFAULT_CONTR
 
     The default label replaces what the target held; any other adds to it.
     """
-    spark = lines.sparkSession
-    parsed = parse_lines(lines, contract)
-    routed = parsed.withColumns(
-        {
-            "part": F.expr("case when line is null then 'files' when reason is null then 'rows' else 'rejects' end"),
-            "line": F.expr("if(reason is null, null, line)"),
-        }
-    )
+    routing = {
+        "part": F.expr("case when line is null then 'files' when reason is null then 'rows' else 'rejects' end"),
+        "line": F.expr("if(reason is null, null, line)"),
+    }
+    _commit(parse_lines(lines, contract).withColumns(routing), target, label)
+
+
+def compact_landing(spark: SparkSession, target: str, keep: DataFrame | None = None) -> Landing:
+    """Rewrite a landing zone that many runs have added to as one version. No other writer may be running.
+
+    With ``keep``, a table of distinct values of columns that identify files, all other files are left behind.
+    """
+    landing = open_landing(spark, target)
+    parts = union_all(landing.read_part(part).withColumn("part", F.lit(part)) for part in _PARTS)
+    kept = parts if keep is None else join_lookup(parts, keep, keep.columns, "left_semi").select(parts.columns)
+    _commit(kept, target, REPLACES)
+    return open_landing(spark, target)
+
+
+def _commit(parts: DataFrame, target: str, label: str) -> None:
+    spark = parts.sparkSession
     with new_version(spark, target, label) as folder:
-        write_parts(routed, folder.path, "part", ["rows", "rejects", "files"])
-        filesystem.write_text(spark, f"{folder.path}/{_SCHEMA_FILE}", parsed.schema.json())
+        write_parts(parts, folder.path, "part", _PARTS)
+        filesystem.write_text(spark, f"{folder.path}/{_SCHEMA_FILE}", parts.drop("part").schema.json())

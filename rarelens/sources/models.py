@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rarelens.execution import collect_summary
 from rarelens.operators.scaling import Scaling
@@ -52,6 +53,15 @@ def load_model(spark: SparkSession, target: str) -> FraudModel:
     return _read_model(spark, current_version(spark, target))
 
 
+def score_saved_model(rows: DataFrame, target: str) -> DataFrame:
+    """Add the ``score`` of the model at a target, and whether its threshold has the row ``flagged``.
+
+    Both are null for a row that misses a feature. The rows may be a stream.
+    """
+    model = load_model(rows.sparkSession, target)
+    return model.score(rows).withColumn("flagged", F.col("score") >= model.threshold)
+
+
 def load_trees(spark: SparkSession, target: str) -> tuple[FraudModel, list[Tree]]:
     """Load a forest or boosted model together with its trees.
 

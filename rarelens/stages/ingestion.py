@@ -18,7 +18,7 @@ from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.archives import check_archives, lines_of_archives
 from rarelens.sources.csv_files import lines_of_contents, lines_of_files
 from rarelens.sources.files import read_files
-from rarelens.sources.landing import Landing, find_landing, land_lines, open_landing
+from rarelens.sources.landing import Landing, compact_landing, find_landing, land_lines, open_landing
 from rarelens.sources.versions import ADDS
 
 logger = logging.getLogger(__name__)
@@ -163,7 +163,16 @@ def upsert_csv_files(log: DataFrame, target: str, contract: Contract = DEFAULT_C
 def current_files(landing: Landing) -> DataFrame:
     """The table that `upsert_csv_files` maintains: the rows of the winning delivery of every file."""
     rows = landing.rows.drop("delivered_at")
-    return join_lookup(rows, _latest(landing.manifest).select("file_id"), ["file_id"], "left_semi").select(rows.columns)
+    return join_lookup(rows, _winners(landing), ["file_id"], "left_semi").select(rows.columns)
+
+
+def compact_current_files(spark: SparkSession, target: str) -> Landing:
+    """Rewrite the table of `upsert_csv_files` without its replaced deliveries, so that readers no longer scan them."""
+    return compact_landing(spark, target, _winners(open_landing(spark, target)))
+
+
+def _winners(landing: Landing) -> DataFrame:
+    return _latest(landing.manifest).select("file_id")
 
 
 def _latest(deliveries: DataFrame, *details: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rarelens.execution import scratch_scope
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import lines_of_empty_files, lines_of_text, text_columns
 from rarelens.sources.landing import find_landing, land_lines
-from rarelens.sources.versions import newest_first
+from rarelens.sources.versions import REPLACES, newest_first
 from rarelens.streaming.streams import CATCH_UP, Pace, inbox_reader, start
 
 
@@ -25,8 +25,8 @@ def ingest_incremental(
     @scratch_scope()
     def land_batch(text: DataFrame, batch_id: int) -> None:
         session, label = text.sparkSession, f"batch{batch_id}"
-        newest = next(newest_first(session, target), None)
-        if newest is None or newest.label != label:
+        batch_labels = (version.label for version in newest_first(session, target) if version.label != REPLACES)
+        if next(batch_labels, None) != label:
             lines = lines_of_text(text, contract).unionByName(_new_empty_files(session, inbox, target))
             land_lines(lines, target, contract, label)
 

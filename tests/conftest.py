@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
+# Tests run thousands of tiny jobs, whose time goes into generating and compiling code rather than running it.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +24,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "6g")
+        .config(map=QUICK_ON_SMALL_DATA)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

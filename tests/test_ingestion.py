@@ -182,3 +182,12 @@ def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, awkwa
     before = live_versions(spark, target)
     assert_matches_sql(ingestion.current_files(ingestion.upsert_csv_files(log, target)), INGEST_CSV_UPSERT, awkward_dir)
     assert live_versions(spark, target) == before
+
+
+def test_compaction_keeps_the_current_files_and_drops_the_replaced_ones(spark, awkward_dir, target):
+    jobs.ingest_csv_upsert(spark, awkward_dir, target)
+    n_stored = landing.open_landing(spark, target).rows.count()
+    compacted = ingestion.compact_current_files(spark, target)
+    assert len(compacted.versions) == 1 and compacted.rows.count() < n_stored
+    assert_matches_sql(compacted.rows.drop("delivered_at"), INGEST_CSV_UPSERT, awkward_dir)
+    assert ingestion.upsert_csv_files(read_table(spark, awkward_dir, "csv_files"), target) == compacted

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rarelens.execution import local_table
 from rarelens.operators.outliers import Fences
 from rarelens.operators.profiling import Quartiles
-from rarelens.sources.landing import open_landing
+from rarelens.sources.landing import compact_landing, open_landing
 from rarelens.sources.tables import SCHEMAS
 from rarelens.sources.versions import newest_first, read_published
 from rarelens.streaming import monitors, streams
@@ -51,11 +51,12 @@ def feed(spark, tmp_path, target):
     return run
 
 
-def test_each_csv_file_lands_once_across_restarts_and_replays(spark, tmp_path, target):
+def test_each_csv_file_lands_once_across_restarts_replays_and_compaction(spark, tmp_path, target):
     inbox = tmp_path / "in"
     contents = deliver(inbox, CSV_CONTENTS[:4], ".csv")
     ingest_incremental(spark, str(inbox), target, pace=streams.Pace(files_per_batch=3)).awaitTermination()
     forget_last_commit(target)
+    compact_landing(spark, target)
     contents |= deliver(inbox, CSV_CONTENTS, ".csv", start=4)
     for _ in range(2):
         ingest_incremental(spark, str(inbox), target).awaitTermination()

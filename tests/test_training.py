@@ -1,5 +1,7 @@
 """Models reach their held-out quality, learn from training rows only, and survive saving."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from rarelens.operators.sampling import Split, holdout_split
 from rarelens.operators.training import NotConvergedError, fit_model, logistic_coefficients
 from rarelens.plans import training
 from rarelens.schema import FEATURES
-from rarelens.sources.models import load_model, save_model
+from rarelens.sources.models import load_model, save_model, score_saved_model
 from rarelens.stages.training import train_and_score, train_and_select
 from tests.helpers import (
     average_precision,
@@ -118,6 +120,14 @@ def test_a_row_that_misses_a_feature_gets_no_score(spark):
     assert [row.score is None for row in scored.collect()] == [False, True, True]
 
 
+def test_a_saved_model_flags_at_its_own_threshold(spark, target):
+    rows = to_spark(spark, made_up_transactions(50, 10))
+    model = fit_model(rows)
+    third_highest = sorted(row.score for row in model.score(rows).collect())[-3]
+    save_model(spark, replace(model, threshold=third_highest), target)
+    assert score_saved_model(rows, target).where("flagged").count() == 3
+
+
 @pytest.mark.parametrize(
     ("job", "n_frauds"),
     [
