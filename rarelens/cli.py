@@ -10,7 +10,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelens.plans import drift, evaluation, exploration, ingestion, preparation, reports, scoring, training, validation
+from rarelens.plans import (
+    drift,
+    evaluation,
+    exploration,
+    ingestion,
+    preparation,
+    reports,
+    scoring,
+    training,
+    validation,
+)
 from rarelens.settings import load_run_config
 from rarelens.sources.versions import land_table
 from rarelens.stages import workflow

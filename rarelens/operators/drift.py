@@ -94,13 +94,13 @@ def ks_drift(
 
 
 def drift_verdicts(distances: DataFrame, features: Sequence[str], drift_alpha: float) -> DataFrame:
-    """Judge one distance per feature, on its own (``drifted``) and as one of many tests (``drifted_corrected``).
+    """Test one distance per feature, on its own (``drifted``) and as one of many tests (``drifted_corrected``).
 
     The second divides alpha by the number of features. Without that, most runs over 29 stable features raise an alarm.
     """
-    judged = with_drift_flag(for_every_feature(distances, features, ["n_left", "n_right"]), drift_alpha)
+    tested = with_drift_flag(for_every_feature(distances, features, ["n_left", "n_right"]), drift_alpha)
     corrected = critical_distance(drift_alpha / len(features))
-    return judged.withColumns({"critical_corrected": corrected, "drifted_corrected": F.col("distance") > corrected})
+    return tested.withColumns({"critical_corrected": corrected, "drifted_corrected": F.col("distance") > corrected})
 
 
 def with_drift_flag(distances: DataFrame, drift_alpha: float = DEFAULTS.drift_alpha) -> DataFrame:

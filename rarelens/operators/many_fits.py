@@ -54,7 +54,8 @@ def fit_many(rows: DataFrame, fits: Sequence[Fit], settings: Settings = DEFAULTS
         return partial(_score_with_linear_models, fits, _fit_logistic_models(rows, fits, features), features)
 
     def fit_one(fit: Fit) -> FraudModel:
-        return fit_model(rows.where(fit.learns_from), settings.family, features, fit.counts, fit.weighted, settings.seed)
+        own_rows = rows.where(fit.learns_from)
+        return fit_model(own_rows, settings.family, features, fit.counts, fit.weighted, settings.seed)
 
     return partial(_score_with_each_model, fits, map_concurrently(rows.sparkSession, fit_one, fits))
 

@@ -175,7 +175,8 @@ def _visit(visitors: DataFrame, stored: DataFrame, space: _Space, k: int, search
     visitors = visitors.select("id", "point", "radius", F.explode("cells").alias("cell"))
     stored = stored.select("id", "point", F.explode("cells").alias("cell"))
     blocks = F.ceil(F.count("*") / search.block_rows)
-    lanes, shards = visitors.groupBy("cell").agg(blocks.alias("lanes")), stored.groupBy("cell").agg(blocks.alias("shards"))
+    lanes = visitors.groupBy("cell").agg(blocks.alias("lanes"))
+    shards = stored.groupBy("cell").agg(blocks.alias("shards"))
     one_row_per_cell = F.broadcast(lanes.join(shards, "cell"))
 
     def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -38,7 +38,7 @@ def _fence_columns(k: float) -> list[Column]:
 
 @dataclass(frozen=True)
 class Fences:
-    """The exact quartiles of each feature, to judge the same or other rows by. None marks a feature without values."""
+    """The exact quartiles of each feature, to hold the same or other rows to. None marks a feature without values."""
 
     quartiles: dict[str, Quartiles | None]
     k: float = IQR_FACTOR
@@ -114,7 +114,8 @@ def outlying_rows(rows: DataFrame, fences: Fences, keys: Sequence[str] = ("id",)
 def amounts_by_class(rows: DataFrame, k: float = IQR_FACTOR) -> DataFrame:
     """Per class: its rows and their worth, and the same for the rows whose amount is an outlier of the whole table."""
     fences = Fences.fit(rows, ["amount"], k)
-    amounts = feature_values(labelled(rows), fences.features, ["class"]).withColumn("outlying", fences.is_outlying_value())
+    values = feature_values(labelled(rows), fences.features, ["class"])
+    amounts = values.withColumn("outlying", fences.is_outlying_value())
     return amounts.groupBy("class").agg(
         F.expr("count(*) as n_rows"),
         F.expr(f"sum(if({is_present_sql('value')}, value, 0)) as total_amount"),

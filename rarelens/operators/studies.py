@@ -6,7 +6,6 @@ always come from a fit's own training rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
@@ -105,7 +104,8 @@ def feature_importance(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     counts = class_counts(rows)
     if not all(counts.values()):
         return local_table(spark, [], schema)
-    forest = fit_classifier(rows, "forest", features, counts, seed=settings.seed, numTrees=settings.importance_estimators)
+    n_trees = settings.importance_estimators
+    forest = fit_classifier(rows, "forest", features, counts, seed=settings.seed, numTrees=n_trees)
     ranked = sorted(zip(features, forest.featureImportances.toArray(), strict=True), key=lambda pair: -pair[1])
     n_rows = sum(counts.values())
     return local_table(spark, [(name, n_rows, share, rank) for rank, (name, share) in enumerate(ranked, 1)], schema)
@@ -118,7 +118,8 @@ def treatment_scores(split: Split, settings: Settings = DEFAULTS) -> DataFrame:
     fewer than `MIN_CLASS_ROWS`.
     """
     if min(split.overall_counts().values()) < MIN_CLASS_ROWS:
-        return local_table(split.rows.sparkSession, [], f"{_TREATMENT}, id long, class int, amount double, score double")
+        schema = f"{_TREATMENT}, id long, class int, amount double, score double"
+        return local_table(split.rows.sparkSession, [], schema)
     train, counts, seed = split.only("train"), split.counts["train"], settings.seed
     synthetic = smote(train, Scaling.fit(train, settings.features), search=APPROXIMATE, counts=counts, seed=seed)
     added = materialize(synthetic.selectExpr("new_id as id", *settings.features, "class", "'synthetic' as split"))

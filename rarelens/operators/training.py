@@ -81,7 +81,8 @@ class FraudModel:
         """Add ``score``, the chance of fraud, to rows in their own units. It is null when a feature is missing."""
         n_features = len(self.scaling.features)
         checked = rows.withColumn("_complete", is_complete(self.scaling.features))
-        scaled = F.when(F.col("_complete"), self.scaling.scaled_array()).otherwise(F.array_repeat(F.lit(0.0), n_features))
+        stand_in = F.array_repeat(F.lit(0.0), n_features)
+        scaled = F.when(F.col("_complete"), self.scaling.scaled_array()).otherwise(stand_in)
         predicted = self.classifier.transform(checked.select("*", _as_vector(scaled, n_features)))
         score = F.when(F.col("_complete"), vector_to_array("probability")[1])
         return predicted.select(*rows.columns, score.alias("score"))
@@ -164,4 +165,5 @@ def logistic_coefficients(
         (feature, n_rows, scaling.means[feature], scaling.stddevs[feature], coefficient)
         for feature, coefficient in zip(features, model.classifier.coefficients.toArray(), strict=True)
     ]
-    return local_table(rows.sparkSession, [*terms, ("intercept", n_rows, None, None, model.classifier.intercept)], schema)
+    terms.append(("intercept", n_rows, None, None, model.classifier.intercept))
+    return local_table(rows.sparkSession, terms, schema)

@@ -33,15 +33,15 @@ def ks_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = features_once(spark, data_dir, "incoming", "occurred_at")
     weeks = incoming.withColumn("week_start", F.trunc(F.to_date("occurred_at"), "week"))
     distances = drift.ks_distances_to_baseline(features_once(spark, data_dir, "transactions"), weeks, "week_start")
-    return _judge(distances).selectExpr("week_start", "feature", "n_left as n_history", "n_right as n_week", *_VERDICT)
+    return _tested(distances).selectExpr("week_start", "feature", "n_left as n_history", "n_right as n_week", *_VERDICT)
 
 
 def ks_drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out which source drifts, by testing its new transactions against its own history."""
     history, incoming = (features_once(spark, data_dir, name, "source_id") for name in ("transactions", "incoming"))
     distances = drift.ks_distances(drift.two_sides(history, incoming, ["source_id", *FEATURES]), by=["source_id"])
-    return _judge(distances).selectExpr("source_id", "feature", *_SIZES, *_VERDICT)
+    return _tested(distances).selectExpr("source_id", "feature", *_SIZES, *_VERDICT)
 
 
-def _judge(distances: DataFrame) -> DataFrame:
+def _tested(distances: DataFrame) -> DataFrame:
     return drift.with_drift_flag(distances.where("distance is not null")).withColumn("feature", feature_name(FEATURES))

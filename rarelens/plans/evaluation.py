@@ -93,7 +93,8 @@ def optimal_threshold_by_source(spark: SparkSession, data_dir: str) -> DataFrame
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test threshold tuning on unseen data: choose the cheapest threshold on one month and apply it to the next."""
     months = curves.monthly_backtest(materialize(_scores_by_month(spark, data_dir, "amount").drop("id")), ["model"])
-    return months.select("model", "month_start", "threshold", "tp", "fp", "fn", money("tuned_cost"), money("default_cost"))
+    costs = money("tuned_cost"), money("default_cost")
+    return months.select("model", "month_start", "threshold", "tp", "fp", "fn", *costs)
 
 
 def costliest_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,9 @@ WITH chosen AS (
     SELECT model, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, best_threshold AS threshold
     FROM ({_cheapest(_SCORES, "model, month_start")})
 ),
-applied AS (SELECT *, coalesce(score >= threshold, false) AS tuned FROM {_SCORES} JOIN chosen USING (model, month_start))
+applied AS (
+    SELECT *, coalesce(score >= threshold, false) AS tuned FROM {_SCORES} JOIN chosen USING (model, month_start)
+)
 SELECT model, month_start, threshold, count(*) FILTER (tuned AND class = 1) AS tp,
        count(*) FILTER (tuned AND class = 0) AS fp, count(*) FILTER (NOT tuned AND class = 1) AS fn,
        {_cost("tuned")} AS tuned_cost, {_cost()} AS default_cost

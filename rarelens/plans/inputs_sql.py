@@ -2,7 +2,6 @@
 
 from rarelens.schema import FEATURES
 
-FEATURE_LIST = ", ".join(FEATURES)
 COMPLETE = "coalesce(" + " AND ".join(f"isfinite({feature})" for feature in FEATURES) + ", false)"
 
 FEATURE_NAMES = f"(SELECT unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)})) AS place)"

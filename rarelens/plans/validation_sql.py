@@ -35,7 +35,9 @@ GROUP BY id, source_id
 """
 
 CHECK_SPLIT_BALANCE = f"""
-WITH placed AS (SELECT class, rank() OVER (ORDER BY landed_at) - 1 AS earlier, count(*) OVER () AS n FROM {LABELLED_ONCE}),
+WITH placed AS (
+    SELECT class, rank() OVER (ORDER BY landed_at) - 1 AS earlier, count(*) OVER () AS n FROM {LABELLED_ONCE}
+),
 assigned AS (
     SELECT class, CASE WHEN 100 * earlier < 70 * n THEN 'train' WHEN 100 * earlier < 85 * n THEN 'val' ELSE 'test' END
         AS split

@@ -7,8 +7,6 @@ exactly one row with a null ``line`` that stands for the file itself, so files w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +41,9 @@ def lines_of_contents(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -
     """The lines of files that are held whole in a ``content`` column. All other columns identify the file."""
     keys = files.drop("content").columns
     split = files.select(*keys, file_lines(F.col("content")).alias("lines"))
-    judged = split.withColumn("refusal", header_refusal(F.get("lines", 0), contract))
+    checked = split.withColumn("refusal", header_refusal(F.get("lines", 0), contract))
     records = "if(refusal is null, slice(lines, 2, size(lines)), lines)"
-    return judged.selectExpr(*keys, "refusal", f"explode(concat(array(string(null)), {records})) as line")
+    return checked.selectExpr(*keys, "refusal", f"explode(concat(array(string(null)), {records})) as line")
 
 
 def lines_of_files(spark: SparkSession, source: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -73,13 +71,13 @@ def lines_of_text(text: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Dat
     """
     line = F.expr(r"nullif(if(endswith(value, '\r'), left(value, length(value) - 1), value), '') as line")
     lines = text.select("uri", "block", line).withColumn("is_header", is_standard_header(F.col("line"), contract))
-    files = materialize(_judge_files(lines))
+    files = materialize(_file_verdicts(lines))
     records = join_lookup(lines.where("not is_header"), files, ["uri"], n_lookup=files.count())
     copies = files.withColumn("line", F.explode(F.array_repeat(F.lit(",".join(contract.header)), F.col("n_copies"))))
     return union_all([files, copies, records]).select("path", "refusal", "line")
 
 
-def _judge_files(lines: DataFrame) -> DataFrame:
+def _file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file: its ``refusal``, and how many standard headers it holds besides an accepted first line."""
     blocks = lines.withColumn("number", F.monotonically_increasing_id()).groupBy("uri", "block").agg(
         F.expr("min(if(line is not null, number, null)) as first_line"),
@@ -103,7 +101,8 @@ def parse_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Data
     keys, types, line = lines.drop("refusal", "line").columns, contract.column_types, F.col("line")
     readable = F.col("refusal").isNull() & is_spelt_as_record(line, contract)
     split = lines.withColumn("fields", F.when(readable, F.split(F.replace(line, F.lit('"')), ",")))
-    typed = split.selectExpr("*", *(f"try_cast(fields[{i}] as {types[name]}) as {name}" for i, name in enumerate(types)))
+    values = (f"try_cast(fields[{index}] as {types[name]}) as {name}" for index, name in enumerate(types))
+    typed = split.selectExpr("*", *values)
 
     # A value that is spelt well can still be too large for its type.
     infinite = f"arrays_overlap(array({', '.join(contract.features)}), array(double('inf'), double('-inf')))"

@@ -97,8 +97,8 @@ def parse_reports(files: DataFrame, path: str = "path") -> DataFrame:
         "case when reports is null or size(reports) = 0 then 'empty file'"
         " when exists(reports, report -> report is null) then 'not a complete JSON report' end"
     )
-    judged = files.withColumn("reports", reports).drop("content").withColumn("error", error)
-    return judged.withColumn("reports", F.expr("if(error is null, reports, null)"))
+    checked = files.withColumn("reports", reports).drop("content").withColumn("error", error)
+    return checked.withColumn("reports", F.expr("if(error is null, reports, null)"))
 
 
 def report_metrics(parsed: DataFrame) -> DataFrame:

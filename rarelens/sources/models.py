@@ -92,4 +92,5 @@ def _node(stored: Row, weight: float, output: float) -> Node:
     if stored.leftChild < 0:
         return Node(weight, output)
     split = stored["split"]
-    return Node(weight, output, split.featureIndex, split.leftCategoriesOrThreshold[0], stored.leftChild, stored.rightChild)
+    (threshold,) = split.leftCategoriesOrThreshold
+    return Node(weight, output, split.featureIndex, threshold, stored.leftChild, stored.rightChild)

@@ -1,4 +1,4 @@
-"""Evaluation stage: judge scores by precision, recall, PR-AUC and business cost, and tune the decision threshold."""
+"""Evaluation stage: rate scores by precision, recall, PR-AUC and business cost, and tune the decision threshold."""
 
 from __future__ import annotations
 
@@ -31,10 +31,10 @@ def evaluate_scores(scored: DataFrame, target: str, settings: Settings = DEFAULT
     """
     with new_version(scored.sparkSession, target) as folder:
         curves = write_and_reopen(threshold_curve(scored, ["model"], settings.fp_cost_eur), f"{folder.path}/curves")
-        figures = summarise_curve(curves, ["model"], settings.decision_threshold, settings.fp_cost_eur).select(
-            "model", *CONFUSION, "precision", "recall", "f1", money("cost"), "pr_auc", "best_threshold", money("best_cost")
-        )
-        summary = write_and_reopen(figures, f"{folder.path}/summary")
+        figures = summarise_curve(curves, ["model"], settings.decision_threshold, settings.fp_cost_eur)
+        at_threshold = [*CONFUSION, "precision", "recall", "f1", money("cost")]
+        reported = figures.select("model", *at_threshold, "pr_auc", "best_threshold", money("best_cost"))
+        summary = write_and_reopen(reported, f"{folder.path}/summary")
         write_json_lines(summary, f"{folder.path}/metrics")
         write_json_lines(summary.select("model", "best_threshold", "best_cost"), f"{folder.path}/thresholds")
     return summary

@@ -90,7 +90,7 @@ def ingest_sources(
 
 
 def land_new_archives(archives: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
-    """Add the archives that the target has not finished yet. Unreadable ones are reported, and tried again next time."""
+    """Add the archives that the target has not finished yet. Unreadable ones are quarantined and tried again later."""
     keys = archives.drop("content").columns
     return _add_archives(_unfinished(archives, target, keys), target, contract)
 

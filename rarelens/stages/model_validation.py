@@ -90,10 +90,11 @@ def _holdout(usable: DataFrame, settings: Settings) -> list[Figure]:
     bins = materialize(calibration(scores, (), settings.calibration_bins))
     noise = noise_robustness(test, score, Scaling.fit(train, settings.features), settings.noise_sigmas, settings.seed)
     quality = [*CONFUSION, *studies.FOLD_METRICS, "cost", "best_threshold", "best_cost"]
+    operating_point = ["threshold", "fp", "precision", "recall"]
     overall = ["calibration_error", "brier"]
     return [
         *figures_of(summary, "holdout", "test", quality),
-        *figures_of(at_recall, "recall_target", str(settings.target_recall), ["threshold", "fp", "precision", "recall"]),
+        *figures_of(at_recall, "recall_target", str(settings.target_recall), operating_point),
         *figures_of(bins.orderBy("bin"), "calibration", "bin {bin}", ["n_rows", "mean_score", "fraud_rate"]),
         *figures_of(bins.select(overall).distinct(), "calibration", "all", overall),
         *figures_of(noise.orderBy("sigma"), "noise", "sigma {sigma}", ["noisy_pr_auc", "pr_auc_drop"]),

@@ -53,9 +53,9 @@ def transform(split: Split, target: str, settings: Settings = DEFAULTS) -> Proce
         def hold_out() -> DataFrame:
             return union_all(publish(split.only(name), name) for name in split.counts if name != "train")
 
-        (weighted, downsampled), balanced, held_out = run_concurrently(spark, weigh_and_downsample, synthesise, hold_out)
+        train_sets, balanced, held_out = run_concurrently(spark, weigh_and_downsample, synthesise, hold_out)
         write_scaling(spark, scaling, folder.path)
-    return ProcessedSets(scaling, weighted, downsampled, balanced, held_out)
+    return ProcessedSets(scaling, *train_sets, balanced, held_out)
 
 
 def oversample(rows: DataFrame, target: str, search: Search, settings: Settings = DEFAULTS) -> DataFrame:

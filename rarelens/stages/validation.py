@@ -64,10 +64,10 @@ def quarantine(rows: DataFrame, target: str, settings: Settings = DEFAULTS) -> D
     says what is wrong with a row.
     """
     spark = rows.sparkSession
-    judged = with_faults(rows, settings.contract).withColumn("status", F.expr("if(n_bad = 0, 'valid', 'quarantined')"))
+    checked = with_faults(rows, settings.contract).withColumn("status", F.expr("if(n_bad = 0, 'valid', 'quarantined')"))
     with new_version(spark, target) as folder:
-        write_parts(judged, folder.path, "status", ["valid", "quarantined"])
-    return spark.read.schema(judged.drop("status").schema).parquet(f"{folder.path}/status=quarantined")
+        write_parts(checked, folder.path, "status", ["valid", "quarantined"])
+    return spark.read.schema(checked.drop("status").schema).parquet(f"{folder.path}/status=quarantined")
 
 
 def trial_split(records: DataFrame, settings: Settings) -> Split:
@@ -91,4 +91,5 @@ def run_checks(rows: DataFrame, split: Split, settings: Settings) -> list[Row]:
 
 def _entry(check: Row) -> dict:
     value, limit = (check.distance, check.critical) if check.check_name == "drift" else (check.observed, check.expected)
-    return {"name": check.check_name, "subject": check.subject, "value": value, "against": limit, "passed": check.passed}
+    figures = {"value": value, "against": limit, "passed": check.passed}
+    return {"name": check.check_name, "subject": check.subject, **figures}

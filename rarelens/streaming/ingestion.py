@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rarelens.execution import scratch_scope
+from rarelens.execution import local_table, scratch_scope
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import lines_of_empty_files, lines_of_text, text_columns
 from rarelens.sources.landing import find_landing, land_lines
@@ -31,6 +31,9 @@ def ingest_incremental(
             land_lines(lines, target, contract, label)
 
     text = inbox_reader(spark, inbox, pace).text(inbox, lineSep="\n").select(*text_columns())
+    if find_landing(spark, target) is None:
+        # Readers can then open the landing zone before the first file has arrived.
+        land_lines(local_table(spark, [], "path string, refusal string, line string"), target, contract)
     return start(spark, text.writeStream.foreachBatch(land_batch), target, pace)
 
 

@@ -25,7 +25,7 @@ def watch_quality(
 ) -> StreamingQuery:
     """Per day of landing: the rows, the fraud rate, and how many rows have a bad label or miss a feature."""
 
-    def judge(days: DataFrame) -> DataFrame:
+    def rate(days: DataFrame) -> DataFrame:
         return days.selectExpr(
             *days.drop("n_genuine").columns,
             "try_divide(n_frauds, n_frauds + n_genuine) as fraud_rate",
@@ -33,7 +33,7 @@ def watch_quality(
         )
 
     dated = transactions.withColumn("landed_on", F.to_date("landed_at"))
-    return keep_current(quality_counts(dated, ["landed_on"], contract), judge, target, pace)
+    return keep_current(quality_counts(dated, ["landed_on"], contract), rate, target, pace)
 
 
 def watch_cost(

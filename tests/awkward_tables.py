@@ -34,7 +34,7 @@ ODD_LINES = [
     record(10, v1="٣"),
     record(11, amount='"12,50"'),
     record(12) + ",0",
-    record(13) + " ",
+    record(13) + "\u2028",
     record(14, label='"0'),
     "15,1.0",
     "   ",
@@ -170,14 +170,17 @@ def awkward_tables():
         "csv_files": _log("file_id", CSV_CONTENTS),
         "zip_archives": _log("archive_id", ARCHIVES),
         "report_files": [row | {"file_path": name} for row, (name, _) in zip(reports, REPORTS * 3, strict=True)],
-        "sources": [{"source_id": id_, "source_name": kind and f"made/up{id_}", "kind": kind} for id_, kind in kinds.items()],
+        "sources": [
+            {"source_id": id_, "source_name": kind and f"made/up{id_}", "kind": kind} for id_, kind in kinds.items()
+        ],
         "saved_models": _models(rng),
     }
     return {name: _with_int_class(pa.Table.from_pylist(rows)) for name, rows in tables.items()}
 
 
 def _with_int_class(table):
-    return table.cast(pa.schema(field.with_type(pa.int32()) if field.name == "class" else field for field in table.schema))
+    fields = (field.with_type(pa.int32()) if field.name == "class" else field for field in table.schema)
+    return table.cast(pa.schema(fields))
 
 
 def write_awkward_tables(folder):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import local_table
 from rarelens.operators.joins import join_lookup
-from rarelens.operators.order_statistics import select_ranks
+from rarelens.operators.order_statistics import Selection, select_ranks
 from rarelens.operators.running_totals import running_totals, with_cuts_passed
 from tests.helpers import assert_same_rows, to_spark
 
@@ -44,7 +44,7 @@ def test_every_rank_of_any_finite_values_is_found(spark, values):
 def test_ranks_are_found_per_group_with_null_as_a_group(spark):
     table = local_table(spark, [(None, 1.001), (None, 1.002), ("a", 1.003)], "key string, value double")
     found = select_ranks(table, ["key"], lambda size: [size])
-    assert {key: (each.size, each.values) for key, each in found.items()} == {(None,): (2, [1.002]), ("a",): (1, [1.003])}
+    assert found == {(None,): Selection(2, [2], [1.002]), ("a",): Selection(1, [1], [1.003])}
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -54,10 +54,11 @@ def test_running_totals_cross_range_borders_and_keep_ties_together(spark, descen
     frame = pd.DataFrame({"key": keys, "at": rng.normal(size=20_000).round(3), "n": rng.integers(-3, 9, 20_000)})
     steps = frame.groupby(["key", "at"], dropna=False).n.sum().sort_index(ascending=not descending)
     by_key = steps.groupby("key", dropna=False)
-    expected = frame.merge(pd.DataFrame({"running": by_key.cumsum(), "total": by_key.transform("sum")}).reset_index())
+    sums = pd.DataFrame({"running": by_key.cumsum(), "tied": steps, "total": by_key.transform("sum")})
+    expected = frame.merge(sums.reset_index())
 
     result = running_totals(to_spark(spark, frame), ["key"], "at", ["n"], descending)
-    assert_same_rows(result.select("key", "at", "n", "running_n", "total_n").collect(), to_spark(spark, expected).collect())
+    assert_same_rows(result.collect(), to_spark(spark, expected).collect())
 
 
 @pytest.mark.parametrize("n_cuts", [0, 1, 7, 8])
@@ -71,4 +72,5 @@ def test_binary_search_counts_cuts_at_or_below(spark, n_cuts):
 def test_a_lookup_too_long_to_broadcast_gives_the_same_join(spark, how):
     rows = local_table(spark, [(key, n) for n, key in enumerate([1] * 9 + [2, 2, 3, 4, 7, None])], "key int, n int")
     lookup = local_table(spark, [(key, str(key)) for key in (1, 3, 4, 5)], "key int, name string")
-    assert_same_rows(join_lookup(rows, lookup, ["key"], how, max_rows=2).collect(), rows.join(lookup, "key", how).collect())
+    joined = join_lookup(rows, lookup, ["key"], how, max_rows=2)
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())

@@ -34,7 +34,8 @@ def test_a_wrong_setting_is_named(tmp_path, line, message):
 @pytest.mark.parametrize(("min_rows", "status"), [(400, 0), (401, 1)])
 def test_the_validate_command_exits_with_the_verdict(spark, tmp_path, target, min_rows, status):
     contract = Contract(pca_count=2)
-    made_up_transactions(360, 40, contract.features).to_csv(tmp_path / "in.csv", index=False, header=list(contract.header))
+    rows = made_up_transactions(360, 40, contract.features)
+    rows.to_csv(tmp_path / "in.csv", index=False, header=list(contract.header))
     (tmp_path / "run.toml").write_text(
         f"kind = 'csv'\nsource = '{tmp_path}/in.csv'\noutput = '{target}'\n"
         f"[contract]\npca_count = 2\nmin_expected_rows = {min_rows}"

@@ -41,9 +41,10 @@ def test_csv_files_are_landed_from_a_delivery_log(spark, any_dir, target):
     assert_csv_files_landed(ingestion.ingest(spark, "csv", table_path(any_dir, "csv_files"), target), contents)
 
 
-def test_a_file_that_many_tasks_share_is_judged_by_its_first_line(spark, tmp_path, target):
+def test_a_file_that_many_tasks_share_is_accepted_or_refused_by_its_first_line(spark, tmp_path, target):
     lines = [record(number) for number in range(400)]
-    contents = deliver(tmp_path / "in", ["\n" * 9000 + csv_text(*lines) * 2, csv_text(*lines, header="x") + csv_text()], "")
+    accepted, refused = "\n" * 9000 + csv_text(*lines) * 2, csv_text(*lines, header="x") + csv_text()
+    contents = deliver(tmp_path / "in", [accepted, refused], ".csv")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 8000)
     assert_csv_files_landed(ingestion.ingest(session, "csv", str(tmp_path / "in"), target), contents)
@@ -91,7 +92,8 @@ def test_archives_are_landed_whole_or_reported(spark, tmp_path, target):
     large = zip_bytes(("large.csv", csv_text(*map(record, range(2000)), end="\r\n")))
     contents = deliver(tmp_path / "in", [*ARCHIVES, large], ".zip")
     zone = ingestion.ingest(spark, "zip", str(tmp_path / "in"), target)
-    assert_same_rows(zone.rows.collect(), [(key, *row) for key, data in contents.items() for row in archive_records(data)])
+    expected = [(path, *row) for path, content in contents.items() for row in archive_records(content)]
+    assert_same_rows(zone.rows.collect(), expected)
     refused = zone.quarantine.where("line is null").collect()
     assert {row.path for row in refused if not row.member} == {k for k, v in contents.items() if members_of(v) is None}
     assert {row.member for row in refused if row.member} == {"empty.csv", "old.csv"}
@@ -136,7 +138,8 @@ def test_each_source_is_landed_by_the_route_of_its_kind(spark, any_dir, target):
         n_refused = sum(not accepts(content) for content in contents)
         expected.append((source["source_id"], status, len(contents), n_refused, len(labels), labels.count(1)))
     assert_same_rows(jobs.ingest_dataset(spark, any_dir, target).collect(), expected)
-    assert all(bool(row.error) == (row.status != "done") for row in read_published(spark, f"{target}/outcomes").collect())
+    outcomes = read_published(spark, f"{target}/outcomes").collect()
+    assert all(bool(row.error) == (row.status != "done") for row in outcomes)
 
 
 def outcomes_of_one_unbroken_run(folder):
@@ -153,7 +156,8 @@ def outcomes_of_one_unbroken_run(folder):
 
 def test_each_archive_lands_once_however_often_the_job_runs(spark, any_dir, target):
     for _ in range(2):
-        assert_same_rows(jobs.ingest_zip_resume(spark, any_dir, target).collect(), outcomes_of_one_unbroken_run(any_dir))
+        outcomes = jobs.ingest_zip_resume(spark, any_dir, target)
+        assert_same_rows(outcomes.collect(), outcomes_of_one_unbroken_run(any_dir))
 
 
 def test_a_run_that_stopped_before_its_commit_counts_for_nothing(spark, awkward_dir, target):

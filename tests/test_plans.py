@@ -35,7 +35,8 @@ def test_no_cross_join_and_no_python(plan_of, job):
 
 def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "ReadSchema: struct<amount:double,class:int>" in plan_of(exploration.class_amount_summary)
-    assert re.search(r"PushedFilters: .*EqualTo\(class,1\).*LessThan\(score,0.5\)", plan_of(evaluation.costliest_misses))
+    pushed = r"PushedFilters: .*EqualTo\(class,1\).*LessThan\(score,0.5\)"
+    assert re.search(pushed, plan_of(evaluation.costliest_misses))
 
 
 @pytest.mark.parametrize("job", [preparation.three_way_split, preparation.assign_folds, ingestion.select_features])
@@ -50,6 +51,7 @@ def test_a_top_list_is_cut_before_its_shuffle(plan_of):
 def test_one_group_with_crowded_scores_is_sorted_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    scored = session.range(100_000).selectExpr("'only' as model", "1 - id * 1e-14 as score", "int(id % 30 = 0) as class")
+    columns = "'only' as model", "1 - id * 1e-14 as score", "int(id % 30 = 0) as class"
+    scored = session.range(100_000).selectExpr(*columns)
     per_task = threshold_curve(scored, ["model"]).groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 30_000

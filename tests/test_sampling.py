@@ -27,7 +27,8 @@ def test_a_split_holds_every_id_once_in_exact_shares(spark, any_dir, job, border
     assert sorted(zip(split.id, split["class"], strict=True)) == list(expected.items())
     for label, size in expected.value_counts().items():
         for name, (start, end) in borders.items():
-            assert ((split["class"] == label) & (split.split == name)).sum() == half_up(size, end) - half_up(size, start)
+            n_rows = ((split["class"] == label) & (split.split == name)).sum()
+            assert n_rows == half_up(size, end) - half_up(size, start)
 
 
 @pytest.mark.parametrize(("n_frauds", "expected"), [(0, [0, 0, 0]), (1, [1, 0, 0]), (5, [4, 0, 1]), (45, [32, 6, 7])])

@@ -57,7 +57,8 @@ def test_the_exploration_report_is_readable_by_people_and_by_the_report_reader(s
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_validation_figures_follow_from_the_published_split(spark, request, target, folder):
     folder = request.getfixturevalue(folder)
-    checks = {(row.check_name, row.subject): row for row in validation.validation_report(spark, folder, target).collect()}
+    result = validation.validation_report(spark, folder, target)
+    checks = {(row.check_name, row.subject): row for row in result.collect()}
     rows = pd.read_parquet(table_path(folder, "transactions")).drop_duplicates("id").replace([np.inf, -np.inf], np.nan)
     split = pd.read_parquet(published(spark, target) / "split").merge(rows.drop(columns="class"))
     assert len(checks) == 66
@@ -85,7 +86,8 @@ def test_a_clean_table_passes_validation(spark, tmp_path):
 
 def test_figures_of_an_empty_table_are_null_and_fail(spark, empty_dir):
     failed = validation.validation_report(spark, empty_dir).where("not passed").collect()
-    assert Counter(row.check_name for row in failed) == {"min_rows": 1, "split_share": 3, "split_fraud_rate": 3, "drift": 29}
+    expected = {"min_rows": 1, "split_share": 3, "split_fraud_rate": 3, "drift": 29}
+    assert Counter(row.check_name for row in failed) == expected
 
 
 @pytest.mark.parametrize("column", ["v28", "class"])
@@ -107,7 +109,8 @@ def test_the_evaluation_report_is_published_with_thresholds_and_curves(spark, aw
     summary = evaluation.evaluation_report(spark, awkward_dir, target).collect()
     folder = published(spark, target)
     for name, column in [("metrics", "pr_auc"), ("thresholds", "best_threshold")]:
-        assert {line["model"]: line[column] for line in json_lines(folder / name)} == {r.model: r[column] for r in summary}
+        written = {line["model"]: line[column] for line in json_lines(folder / name)}
+        assert written == {row.model: row[column] for row in summary}
     assert len(pd.read_parquet(folder / "curves")) == evaluation.threshold_curve(spark, awkward_dir).count()
 
 
@@ -156,7 +159,8 @@ def test_the_landed_table_is_checked_with_its_repeats(spark, any_dir, target):
 def test_a_whole_run_ends_in_a_model_with_the_cheapest_validation_threshold(spark, data_dir, target):
     results = ingestion.run_all_stages(spark, data_dir, target).toPandas().set_index("split")
     sizes = np.bincount([row[-1] for row in set(landed_records(data_dir)) if None not in row and row[-1] in (0, 1)])
-    assert list(results.n_rows[["train", "val", "test"]].cumsum()) == [half_up(sizes, end).sum() for end in (70, 85, 100)]
+    borders = [half_up(sizes, percent).sum() for percent in (70, 85, 100)]
+    assert list(results.n_rows[["train", "val", "test"]].cumsum()) == borders
 
     def cost(rows, threshold):
         return np.where(rows.score >= threshold, 3 * (1 - rows["class"]), rows["class"] * rows.amount).sum()

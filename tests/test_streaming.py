@@ -88,7 +88,7 @@ def test_quality_counts_take_late_rows_and_drop_late_copies(spark, feed, target)
 
 def test_a_late_score_corrects_its_seven_windows(spark, feed, target):
     alarm = {"id": 1, "model": "m", "score": 0.5, "class": 0, "scored_at": datetime(2025, 1, 9)}
-    miss = {"id": 2, "model": "m", "score": 0.1, "class": 1, "amount": Decimal(10), "scored_at": datetime(2025, 1, 7, 23)}
+    miss = alarm | {"id": 2, "score": 0.1, "class": 1, "amount": Decimal(10), "scored_at": datetime(2025, 1, 7, 23)}
     batches = [alarm], [alarm, miss, miss | {"id": 3, "score": 1.5}]
     feed("model_scores", lambda rows: monitors.watch_cost(rows, target), *batches)
     costs = dict(read_published(spark, target).select("window_start", "cost").collect())

@@ -104,7 +104,8 @@ def test_treatments_are_compared_on_one_untouched_holdout(spark, data_dir, targe
     assert set(scores.id.value_counts()) == {4}
     for treatment, group in scores.groupby("treatment"):
         (tp, fp), missed = flags(group), rows.amount[group.id[(group["class"] == 1) & (group.score < 0.5)]].sum()
-        expected = [len(rows) - genuine - frauds, tp, fp, 3 * fp + missed, average_precision(group["class"], group.score)]
+        quality = average_precision(group["class"], group.score)
+        expected = [len(rows) - genuine - frauds, tp, fp, 3 * fp + missed, quality]
         assert list(results.loc[treatment, "n_test":]) == pytest.approx(expected)
     assert (results.pr_auc >= 0.3).all() and results.tp.idxmin() == "none"
 

@@ -49,7 +49,7 @@ def test_test_rows_never_influence_the_fit(spark, tmp_path):
         train_and_score(Split(to_spark(spark, rows), split.counts), "logistic", str(tmp_path)).where("split = 'train'")
         for rows in (frame, spoiled)
     )
-    assert dict(disturbed.select("id", "score").collect()) == pytest.approx(dict(original.select("id", "score").collect()))
+    assert_same_rows(disturbed.collect(), original.collect())
 
 
 def newton_minimiser(rows):

@@ -47,7 +47,8 @@ def test_contributions_equal_the_average_gain_over_all_orders(spark, target, fam
     for row in model.scaling.apply(model.score(rows)).collect():
         own = explained.loc[row.id].loc[FOUR]
         np.testing.assert_allclose(own.contribution, shapley_values(trees, [row[name] for name in FOUR]), atol=1e-12)
-        np.testing.assert_allclose(own.output if family == "forest" else 1 / (1 + np.exp(-own.output)), row.score, atol=1e-9)
+        chance = own.output if family == "forest" else 1 / (1 + np.exp(-own.output))
+        np.testing.assert_allclose(chance, row.score, atol=1e-9)
 
 
 def test_every_complete_new_transaction_is_explained_in_full(spark, any_dir, target):
