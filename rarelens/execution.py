@@ -44,6 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session divides a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Return the folder that the caller chose, or else a new one for this job in the shared folder."""
     return chosen or OwnFolder(spark, f"{shared_folder(spark)}/rarelens/output", job).path

@@ -6,14 +6,11 @@ for different purposes or seeds are independent of each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rarelens.functions.values import doubles_sql
-
 
 def _draw_sql(purpose: str, seed: int) -> str:
     return f"xxhash64({f'{seed}:{purpose}'!r}, bigint(id))"
@@ -29,15 +26,6 @@ def uniform(purpose: str, seed: int) -> Column:
     return F.expr(f"(shiftrightunsigned({_draw_sql(purpose, seed)}, 12) + 0.5d) / {2**52}d")
 
 
-def gaussians(stddevs: Iterable[float], purpose: str, seed: int) -> Column:
-    """An array of independent normal numbers with mean 0 and the given deviations, by the Box-Muller transform."""
-    deviations = doubles_sql(stddevs)
-    draws = f"transform({deviations}, (stddev, place) -> xxhash64({_draw_sql(purpose, seed)}, place))"
-    radius = f"sqrt(-2 * ln((shiftrightunsigned(bits, 32) + 0.5d) / {2**32}d))"
-    angle = f"(bits & {2**32 - 1}) * (2 * pi() / {2**32}d)"
-    return F.expr(f"zip_with({deviations}, {draws}, (stddev, bits) -> stddev * {radius} * cos({angle}))")
-
-
 def as_fraction(share: float) -> Fraction:
     """The fraction that a share stands for: 7/10 for 0.7, although no double equals it."""
     return Fraction(share).limit_denominator(100_000)

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize
+from rarelens.execution import materialize, shuffle_partitions
 from rarelens.functions.values import doubles_sql
 
 RANGES_PER_PARTITION = 4
+MAX_RANGES = 50_000
 
-# The share of rows that is inspected to place the range borders. Borders decide the balance, never the result.
-BORDER_SAMPLE = 0.02
+# How many rows per range are inspected to place the borders. Borders decide the balance, never the result.
+INSPECTED_PER_RANGE = 40
 
 
 def running_totals(
@@ -70,9 +72,8 @@ def with_cuts_passed(rows: DataFrame, value: str, cuts: str, most_cuts: int, nam
 
 
 def _range_borders(steps: DataFrame, order: str) -> list[float]:
-    spark = steps.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    n_ranges = RANGES_PER_PARTITION * partitions
-    shares = [index / n_ranges for index in range(1, n_ranges)]
-    inspected = steps.select(order).sample(BORDER_SAMPLE, seed=0)
-    return sorted(set(inspected.approxQuantile(order, shares, 0.25 / n_ranges)))
+    """Values that cut the order column into ranges of about equal size, a few for each shuffle partition."""
+    n_ranges = min(RANGES_PER_PARTITION * shuffle_partitions(steps.sparkSession), MAX_RANGES)
+    n_inspected = n_ranges * INSPECTED_PER_RANGE
+    inspected = steps.selectExpr(f"double(`{order}`)").sample(n_inspected / max(steps.count(), n_inspected), seed=0)
+    return np.unique(np.sort(inspected.toArrow()[0])[INSPECTED_PER_RANGE::INSPECTED_PER_RANGE]).tolist()

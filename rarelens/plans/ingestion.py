@@ -17,10 +17,7 @@ from rarelens.stages.validation import SCHEMA_CHECKS
 def ingest_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every source's deliveries by the route of its kind, and report the outcome per source."""
     folder = output_folder(spark, output, "ingest_dataset")
-    logs = {
-        "csv": read_table(spark, data_dir, "csv_files").withColumnRenamed("file_id", "delivery_id"),
-        "zip": read_table(spark, data_dir, "zip_archives").withColumnRenamed("archive_id", "delivery_id"),
-    }
+    logs = {"csv": table_path(data_dir, "csv_files"), "zip": table_path(data_dir, "zip_archives")}
     outcomes = ingestion.ingest_sources(read_table(spark, data_dir, "sources"), logs, f"{folder}/landing")
     return land_table(outcomes, f"{folder}/outcomes").drop("error")
 

@@ -65,16 +65,17 @@ def text_columns() -> list[Column]:
 def lines_of_text(text: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """The lines of files that were read line by line.
 
-    A first scan reduces each file to its verdict, and a second tags every line with that, so lines are not shuffled.
+    A first scan reduces each file to its verdict, and a second looks every line's file up among the refused ones.
     The second scan cannot tell a file's header from later copies of it. It leaves out all of them, and the copies
     are restored from a count that the first scan took.
     """
     line = F.expr(r"nullif(if(endswith(value, '\r'), left(value, length(value) - 1), value), '') as line")
     lines = text.select("uri", "block", line).withColumn("is_header", is_standard_header(F.col("line"), contract))
     files = materialize(_file_verdicts(lines))
-    records = join_lookup(lines.where("not is_header"), files, ["uri"], n_lookup=files.count())
+    refused = files.where("refusal is not null")
+    records = join_lookup(lines.where("not is_header"), refused, ["uri"], "left", n_lookup=refused.count())
     copies = files.withColumn("line", F.explode(F.array_repeat(F.lit(",".join(contract.header)), F.col("n_copies"))))
-    return union_all([files, copies, records]).select("path", "refusal", "line")
+    return union_all([files, copies, records]).select(readable_path("uri"), "refusal", "line")
 
 
 def _file_verdicts(lines: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
         F.expr("int(sum(n_headers)) as n_headers"),
     )
     n_copies = F.expr("n_headers - if(accepted, 1, 0) as n_copies")
-    return files.select("uri", readable_path("uri"), _refusal(F.col("accepted")).alias("refusal"), n_copies)
+    return files.select("uri", _refusal(F.col("accepted")).alias("refusal"), n_copies)
 
 
 def parse_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
@@ -101,12 +102,12 @@ def parse_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Data
     keys, types, line = lines.drop("refusal", "line").columns, contract.column_types, F.col("line")
     readable = F.col("refusal").isNull() & is_spelt_as_record(line, contract)
     split = lines.withColumn("fields", F.when(readable, F.split(F.replace(line, F.lit('"')), ",")))
-    values = (f"try_cast(fields[{index}] as {types[name]}) as {name}" for index, name in enumerate(types))
+    values = (f"try_cast(get(fields, {index}) as {types[name]}) as {name}" for index, name in enumerate(types))
     typed = split.selectExpr("*", *values)
 
     # A value that is spelt well can still be too large for its type.
     infinite = f"arrays_overlap(array({', '.join(contract.features)}), array(double('inf'), double('-inf')))"
-    overflows = F.expr(f"id is null or (class is null and element_at(fields, -1) != '') or {infinite}")
+    overflows = F.expr(f"id is null or (class is null and get(fields, {len(types) - 1}) != '') or {infinite}")
     reason = (
         F.when(F.col("fields").isNotNull(), F.when(overflows, "value out of range"))
         .when(F.col("refusal").isNotNull() | line.isNull(), F.col("refusal"))

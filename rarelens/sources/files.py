@@ -20,8 +20,8 @@ def source_reader(spark: SparkSession, source: str) -> DataFrameReader:
 
 
 def readable_path(uri: str = "_metadata.file_path") -> Column:
-    """A file's ``path`` without percent-encoding, spelt the same whichever Spark interface named it."""
-    return F.expr(f"url_decode(replace(regexp_replace({uri}, '^file:///', 'file:/'), '+', '%2B')) as path")
+    """A file's ``path``, which is its URI without percent-encoding."""
+    return F.expr(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri}) as path")
 
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
@@ -40,5 +40,7 @@ def _binary_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _empty(files: DataFrame) -> DataFrame:
-    listed = local_table(files.sparkSession, zip(files.inputFiles()), "uri string").select(readable_path("uri"))
-    return listed.join(files.select(readable_path()), "path", "left_anti")
+    listed = local_table(files.sparkSession, zip(files.inputFiles()), "uri string")
+    # The listing spells a local file with three slashes, and the scan with one.
+    respelt = listed.select(readable_path("replace(uri, ':///', ':/')"))
+    return respelt.join(files.select(readable_path()), "path", "left_anti")

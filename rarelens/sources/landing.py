@@ -39,6 +39,11 @@ class Landing:
         """One row per file that was examined, with the ``reason`` if it was refused."""
         return self.read_part("files").select(*self._file_columns, "reason")
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """The `manifest` without the members of archives."""
+        return self.manifest.where("member is null").drop("member") if "member" in self.schema.names else self.manifest
+
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected ``line`` with its ``reason``. A row with a null line stands for a refused file."""

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize, scratch_scope, union_all
+from rarelens.execution import map_concurrently, materialize, scratch_scope, union_all
 from rarelens.filesystem import require_source
 from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
@@ -23,26 +23,34 @@ from rarelens.sources.versions import ADDS
 
 logger = logging.getLogger(__name__)
 
-# How the deliveries of each kind of source are turned into lines.
-ROUTES = {"csv": lines_of_contents, "zip": lines_of_archives}
+KINDS = ("csv", "zip")
 
 _ARCHIVE = ["source_id", "file_path"]
 _LANDED_FILE = ["source_id", "file_name"]
 
 
 @scratch_scope()
-def ingest(spark: SparkSession, kind: str, source: str, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
+def ingest(
+    spark: SparkSession,
+    kind: str,
+    source: str,
+    target: str,
+    contract: Contract = DEFAULT_CONTRACT,
+    senders: DataFrame | None = None,
+) -> Landing:
     """Land a source at a target by the route of its kind, and return the landing zone.
 
     The source is a file, folder or glob, or a delivery log whose path ends in .parquet and whose first column
-    identifies the delivery. A ``csv`` source replaces what the target held. A ``zip`` source adds the archives that
-    are not landed there yet. Bad files and lines are quarantined, while an unknown kind raises ``ValueError`` and a
-    missing source ``FileNotFoundError``.
+    identifies the delivery. Of a log, ``senders`` takes only the deliveries with a ``source_id`` in that table.
+
+    A ``csv`` source replaces what the target held. A ``zip`` source adds the archives that are not landed there yet.
+    Bad files and lines are quarantined, while an unknown kind raises ``ValueError`` and a missing source
+    ``FileNotFoundError``.
     """
-    if kind not in ROUTES:
-        raise ValueError(f"Unsupported source kind {kind!r}; choose from {', '.join(ROUTES)}")
+    if kind not in KINDS:
+        raise ValueError(f"Unsupported source kind {kind!r}; choose from {', '.join(KINDS)}")
     require_source(spark, source)
-    log = _read_delivery_log(spark, source) if source.rstrip("/").endswith(".parquet") else None
+    log = _read_delivery_log(spark, source, senders) if source.rstrip("/").endswith(".parquet") else None
     if kind == "zip":
         land_new_archives(read_files(spark, source) if log is None else log, target, contract)
     else:
@@ -54,39 +62,38 @@ def ingest(spark: SparkSession, kind: str, source: str, target: str, contract: C
     return landing
 
 
-def _read_delivery_log(spark: SparkSession, source: str) -> DataFrame:
+def _read_delivery_log(spark: SparkSession, source: str, senders: DataFrame | None) -> DataFrame:
     log = spark.read.parquet(source)
-    return log.select(log.columns[0], "content")
+    if senders is None:
+        return log.select(log.columns[0], "content")
+    sent = log.select("source_id", log.columns[0], "content")
+    return join_lookup(sent, senders.select("source_id"), ["source_id"], "left_semi")
 
 
-@scratch_scope()
 def ingest_sources(
-    sources: DataFrame, logs: Mapping[str, DataFrame], target: str, contract: Contract = DEFAULT_CONTRACT
+    sources: DataFrame, logs: Mapping[str, str], target: str, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
-    """Land many sources in one job, each by the route of its ``kind``, and report on each ``source_id``.
+    """Land many sources, with one `ingest` for all of a ``kind``, and report on each ``source_id``.
 
-    ``logs`` holds the delivery log of each kind, with ``source_id``, ``delivery_id`` and ``content``. A source's
-    ``status`` is done, unsupported or missing, and ``error`` explains the last two. No source can fail another.
+    ``logs`` gives the path of each kind's delivery log, and its rows land at ``<target>/<kind>`` under their source.
+    A source's ``status`` is done, unsupported or missing, and ``error`` explains the last two. None can fail another.
     """
+    spark = sources.sparkSession
+
+    def land(kind: str) -> DataFrame:
+        landing = ingest(spark, kind, logs[kind], f"{target}/{kind}", contract, sources.where(F.col("kind") == kind))
+        deliveries = landing.deliveries.groupBy("source_id").agg(
+            F.expr("count(*) as n_deliveries"), F.expr("count(reason) as n_refused")
+        )
+        return deliveries.join(landing.totals("source_id"), "source_id", "left")
 
-    def lines_of_kind(kind: str) -> DataFrame:
-        of_kind = sources.where(F.col("kind") == kind).select("source_id")
-        log = logs[kind].select("source_id", "delivery_id", "content")
-        return ROUTES[kind](join_lookup(log, of_kind, ["source_id"], "left_semi"), contract)
-
-    land_lines(union_all(map(lines_of_kind, ROUTES)), target, contract)
-    landing = open_landing(sources.sparkSession, target)
-    deliveries = landing.manifest.where("member is null").groupBy("source_id").agg(
-        F.expr("count(*) as n_deliveries"), F.expr("count(reason) as n_refused")
-    )
-    counted = sources.join(deliveries, "source_id", "left").join(landing.totals("source_id"), "source_id", "left")
-    supported = F.coalesce(F.col("kind").isin(*ROUTES), F.lit(False))
-    status = F.when(~supported, "unsupported").when(F.col("n_deliveries") == 0, "missing").otherwise("done")
-    error = F.when(~supported, F.format_string("Unsupported source kind '%s'", "kind")).when(
-        F.col("n_deliveries") == 0, F.format_string("No %s delivery found", "kind")
-    )
     counts = ["n_deliveries", "n_refused", "n_rows", "n_frauds"]
-    return counted.fillna(0, counts).select("source_id", status.alias("status"), *counts, error.alias("error"))
+    counted = sources.join(union_all(map_concurrently(spark, land, KINDS)), "source_id", "left").fillna(0, counts)
+    unsupported, missing = F.col("kind").isNull() | ~F.col("kind").isin(*KINDS), F.col("n_deliveries") == 0
+    status = F.when(unsupported, "unsupported").when(missing, "missing").otherwise("done")
+    message = F.when(unsupported, "Unsupported source kind").when(missing, "No delivery of kind")
+    error = F.concat(message, F.format_string(" '%s'", "kind"))
+    return counted.select("source_id", status.alias("status"), *counts, error.alias("error"))
 
 
 def land_new_archives(archives: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
@@ -112,7 +119,7 @@ def resume_archives(log: DataFrame, target: str, contract: Contract = DEFAULT_CO
 
 def archive_outcomes(log: DataFrame, landing: Landing) -> DataFrame:
     """What `resume_archives` did with each delivery: ``outcome`` is landed, corrupt or skipped."""
-    tried = landing.manifest.where("member is null").groupBy("archive_id")
+    tried = landing.deliveries.groupBy("archive_id")
     outcomes = tried.agg(F.expr("if(bool_or(reason is null), 'landed', 'corrupt') as outcome"))
     known = outcomes.join(landing.totals("archive_id").drop("total_amount"), "archive_id", "left")
     deliveries = log.select("archive_id").join(known, "archive_id", "left")
@@ -123,7 +130,7 @@ def _unfinished(archives: DataFrame, target: str, keys: list[str]) -> DataFrame:
     landing = find_landing(archives.sparkSession, target)
     if landing is None:
         return archives
-    finished = landing.manifest.where("member is null and reason is null").select(keys)
+    finished = landing.deliveries.where("reason is null").select(keys)
     return join_lookup(archives, finished, keys, "left_anti")
 
 

@@ -102,6 +102,7 @@ def test_the_minimum_row_count_is_inclusive(spark, n_rows, passed):
     assert checks.check_min_rows(spark.range(n_rows)).first().passed is passed
 
 
-def test_models_too_many_to_broadcast_still_meet_every_row(spark):
-    paired = under_each_model(spark.range(50), spark.range(4).toDF("model"), max_broadcast=1)
-    assert_same_rows(paired.collect(), [(id_, model) for id_ in range(50) for model in range(4)])
+@pytest.mark.parametrize("n_models", [0, 3, 4])
+def test_every_row_meets_every_model_whether_or_not_they_are_few(spark, n_models):
+    paired = under_each_model(spark.range(50), spark.range(n_models).toDF("model"), max_inline=3)
+    assert_same_rows(paired.collect(), [(id_, model) for id_ in range(50) for model in range(n_models)])

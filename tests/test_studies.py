@@ -135,3 +135,12 @@ def test_the_shortcut_for_linear_models_equals_disturbing_the_features(spark):
     )
     shortcut = linear_models.noise_robustness(rows, model, features).select(general.columns)
     assert_same_rows(shortcut.collect(), general.collect())
+
+
+def test_noise_is_normal_independent_and_repeatable(spark):
+    scaling = Scaling({"a": 0, "b": 0, "constant": 0}, {"a": 1.0, "b": 10.0, "constant": None})
+    first, second = (spark.range(0, 20_000, 1, n).select(noise.unit_noise(scaling, 1)).collect() for n in (1, 7))
+    a, b, constant = np.array(first)[:, 0].T
+    assert first == second and not constant.any()
+    assert (a.mean(), a.std(), b.std() / 10, np.corrcoef(a, b)[0, 1]) == pytest.approx((0, 1, 1, 0), abs=0.03)
+    assert (np.abs(a) > 1.96).mean() == pytest.approx(0.05, abs=0.006)

@@ -8,11 +8,13 @@ import pytest
 
 from rarelens.operators.sampling import Split, holdout_split
 from rarelens.operators.training import NotConvergedError, fit_model, logistic_coefficients
-from rarelens.plans import training
+from rarelens.plans import scoring, training
 from rarelens.schema import FEATURES
 from rarelens.sources.models import load_model, save_model, score_saved_model
+from rarelens.sources.tables import table_path
 from rarelens.stages.training import train_and_score, train_and_select
 from tests.helpers import (
+    assert_same_rows,
     average_precision,
     folder_with_transactions,
     half_up,
@@ -128,6 +130,24 @@ def test_a_saved_model_flags_at_its_own_threshold(spark, target):
     assert score_saved_model(rows, target).where("flagged").count() == 3
 
 
+def test_new_transactions_are_flagged_by_the_tuned_model_that_was_saved(spark, awkward_dir, target):
+    scored = scoring.score_with_tuned_model(spark, awkward_dir, target).collect()
+    model = load_model(spark, target)
+    rows = pd.read_parquet(table_path(awkward_dir, "incoming")).drop_duplicates("id").set_index("id")[COLUMNS]
+    scaled = (rows.replace([np.inf, -np.inf], np.nan) - model.scaling.means) * model.scaling.factors
+    scores = 1 / (1 + np.exp(-scaled @ model.classifier.coefficients.toArray() - model.classifier.intercept))
+    known = {id_: (score, score >= model.threshold) for id_, score in scores.dropna().items()}
+    assert_same_rows(scored, [(id_, *known.get(id_, (None, None))) for id_ in rows.index])
+    assert model.threshold == read_report(spark, target, "evaluation_report.json")["threshold"]
+
+
+@pytest.mark.parametrize("family", ["logistic", "forest", "boosted"])
+def test_features_that_never_vary_give_every_row_the_same_score(spark, family):
+    rows = to_spark(spark, made_up_transactions(40, 10).assign(**dict.fromkeys(COLUMNS, 0.1)))
+    (score,) = {row.score for row in fit_model(rows, family).score(rows).collect()}
+    assert score == pytest.approx(0.5, abs=0.1)
+
+
 @pytest.mark.parametrize(
     ("job", "n_frauds"),
     [
@@ -136,6 +156,7 @@ def test_a_saved_model_flags_at_its_own_threshold(spark, target):
         (training.save_reload_model, 0),
         (training.feature_importance, 0),
         (training.train_and_select_model, 3),
+        (scoring.score_with_tuned_model, 3),
         (training.cross_validate, 4),
         (training.model_stability, 4),
         (training.compare_imbalance, 4),
