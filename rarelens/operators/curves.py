@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rarelens.functions.draws import as_fraction
 from rarelens.functions.outcomes import alarm_cost, confusion_counts, confusion_rates, row_cost
-from rarelens.functions.values import double_sql, doubles_sql
+from rarelens.functions.values import double_sql
+from rarelens.operators.binning import even_cuts, with_cuts_passed
 from rarelens.operators.joins import join_lookup
-from rarelens.operators.running_totals import running_totals, with_cuts_passed
+from rarelens.operators.running_totals import running_totals
 from rarelens.settings import DEFAULTS
 
 # With this many cuts, the bounds of the approximate PR-AUC are less than 0.01 apart for any scores.
@@ -106,11 +107,9 @@ def pr_auc_approx(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     exactly at a cut have a known precision. Those between two cuts have at best that of all of them before any
     genuine row there, and at worst that of one of them after all the genuine rows there.
     """
-    shares = doubles_sql(step / PR_AUC_CUTS for step in range(PR_AUC_CUTS + 1))
-    sketch = F.expr(f"percentile_approx(score, {shares}, {5 * PR_AUC_CUTS}) as cuts")
-    cuts = scored.where("class = 1").groupBy(*by).agg(sketch)
+    cuts = scored.where("class = 1").groupBy(*by).agg(even_cuts("score", PR_AUC_CUTS))
     with_cuts = join_lookup(scored, cuts, by, "left", MAX_BROADCAST_GROUPS)
-    located = with_cuts_passed(with_cuts, "score", "cuts", PR_AUC_CUTS + 1, "passed")
+    located = with_cuts_passed(with_cuts, "score", PR_AUC_CUTS + 1)
     cells = located.groupBy(*by, "passed", F.expr("score <=> get(cuts, passed - 1) as at_cut")).agg(
         F.expr("count_if(class = 1) as frauds"), F.expr("count_if(class = 0) as genuine")
     )

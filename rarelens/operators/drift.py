@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelens.functions.values import doubles_sql
+from rarelens.operators.binning import even_cuts, with_cuts_passed
 from rarelens.operators.rows import for_every_feature, present_values
-from rarelens.operators.running_totals import running_totals, with_cuts_passed
+from rarelens.operators.running_totals import running_totals
 from rarelens.schema import FEATURES
 from rarelens.settings import DEFAULTS
 
@@ -48,12 +48,10 @@ def ks_distances_approx(sides: DataFrame, features: Sequence[str] = FEATURES, to
     measured exactly just below and at every cut, and between two cuts it cannot grow by more than that share.
     """
     n_steps = math.ceil(2 / tolerance)
-    shares = doubles_sql(step / n_steps for step in range(n_steps + 1))
     values = present_values(sides, features, ["on_right"])
-    sketch = F.expr(f"percentile_approx(value, {shares}, {4 * n_steps}) as cuts")
-    cuts_of_each_feature = values.where("on_right").groupBy("position").agg(sketch)
+    cuts_of_each_feature = values.where("on_right").groupBy("position").agg(even_cuts("value", n_steps))
     with_cuts = values.join(F.broadcast(cuts_of_each_feature), "position", "left")
-    located = with_cuts_passed(with_cuts, "value", "cuts", n_steps + 1, "passed")
+    located = with_cuts_passed(with_cuts, "value", n_steps + 1)
     cells = located.groupBy("position", "passed", F.expr("value > get(cuts, passed - 1) as beyond"))
 
     feature = Window.partitionBy("position")

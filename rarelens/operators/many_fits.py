@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rarelens.execution import local_table, map_concurrently, union_all
 from rarelens.operators.linear_models import margin
 from rarelens.operators.rows import ClassCounts
-from rarelens.operators.training import FAMILIES, NotConvergedError, fit_model
+from rarelens.operators.training import FAMILIES, FraudModel, NotConvergedError, fit_model
 from rarelens.schema import CLASSES
 from rarelens.settings import DEFAULTS, Settings
 

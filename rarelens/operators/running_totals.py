@@ -6,14 +6,15 @@ range is summed on its own, and one extra row per range carries in the totals of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rarelens.execution import materialize, shuffle_partitions
-from rarelens.functions.values import doubles_sql
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 50_000
@@ -31,9 +32,7 @@ def running_totals(
     Rows that are equal in it enter the running totals together; as they also share a task, aggregate heavy ties first.
     """
     steps = materialize(steps)
-    borders = _range_borders(steps, order)
-    bordered = steps.withColumn("_borders", F.expr(doubles_sql(borders)))
-    ranged = with_cuts_passed(bordered, f"double(`{order}`)", "_borders", len(borders), "_range").drop("_borders")
+    ranged = _with_ranges(steps, order)
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
 
     def each_measure(template: str, window: WindowSpec, prefix: str) -> list[Column]:
@@ -57,23 +56,19 @@ def running_totals(
     return summed.where(F.col(order).isNotNull())
 
 
-def with_cuts_passed(rows: DataFrame, value: str, cuts: str, most_cuts: int, name: str) -> DataFrame:
-    """Add a column that counts the entries of a sorted array that are at or below a value; both are given as SQL.
-
-    This is a binary search with one projection per step, so it stays inside generated code. Group by the result
-    before filtering on it: a filter would be pushed through every step.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        advance = f"if(get({cuts}, {name} + {step - 1}) <= {value}, {step}, 0)"
-        rows = rows.withColumn(name, F.expr(f"{name} + {advance}"))
-    return rows
+def _with_ranges(steps: DataFrame, order: str) -> DataFrame:
+    """Number the ``_range`` of the order column that each row falls in."""
+    # Adding zero turns -0.0 into 0.0, which Bucketizer would tell apart.
+    placed = steps.withColumn("_place", F.expr(f"double(`{order}`) + 0"))
+    ranges = Bucketizer(splits=_borders(placed.select("_place")), inputCol="_place", outputCol="_range")
+    return ranges.setHandleInvalid("keep").transform(placed).withColumn("_range", F.expr("int(_range)"))
 
 
-def _range_borders(steps: DataFrame, order: str) -> list[float]:
-    """Values that cut the order column into ranges of about equal size, a few for each shuffle partition."""
-    n_ranges = min(RANGES_PER_PARTITION * shuffle_partitions(steps.sparkSession), MAX_RANGES)
+def _borders(places: DataFrame) -> list[float]:
+    """Values that cut a column into ranges of about equal size, a few for each shuffle partition."""
+    n_ranges = min(RANGES_PER_PARTITION * shuffle_partitions(places.sparkSession), MAX_RANGES)
     n_inspected = n_ranges * INSPECTED_PER_RANGE
-    inspected = steps.selectExpr(f"double(`{order}`)").sample(n_inspected / max(steps.count(), n_inspected), seed=0)
-    return np.unique(np.sort(inspected.toArrow()[0])[INSPECTED_PER_RANGE::INSPECTED_PER_RANGE]).tolist()
+    inspected = places.sample(n_inspected / max(places.count(), n_inspected), seed=0)
+    inner = np.sort(inspected.toArrow()[0])[INSPECTED_PER_RANGE::INSPECTED_PER_RANGE]
+    # Bucketizer insists on two ranges at least, so 0 is always a border.
+    return sorted({-math.inf, 0.0, *inner[np.isfinite(inner)].tolist(), math.inf})

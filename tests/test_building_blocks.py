@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rarelens.execution import local_table
+from rarelens.operators.binning import with_cuts_passed
 from rarelens.operators.joins import join_lookup
 from rarelens.operators.order_statistics import Selection, select_ranks
-from rarelens.operators.running_totals import running_totals, with_cuts_passed
+from rarelens.operators.running_totals import running_totals
 from tests.helpers import assert_same_rows, to_spark
 
 RNG = np.random.default_rng(1)
@@ -61,10 +62,18 @@ def test_running_totals_cross_range_borders_and_keep_ties_together(spark, descen
     assert_same_rows(result.collect(), to_spark(spark, expected).collect())
 
 
+def test_running_totals_follow_sparks_order_of_infinities_zeros_and_nan(spark):
+    values = [-np.inf, -0.0, 0.0, np.inf, np.nan]
+    steps = local_table(spark, [(value, 1) for value in values] * 100, "at double, n int")
+    running = running_totals(steps, [], "at", ["n"]).orderBy("at").select("running_n").collect()
+    assert [row.running_n for row in running[::100]] == [100, 300, 300, 400, 500]
+
+
 @pytest.mark.parametrize("n_cuts", [0, 1, 7, 8])
 def test_binary_search_counts_cuts_at_or_below(spark, n_cuts):
     cuts = f"cast(array({', '.join(map(str, range(0, 2 * n_cuts, 2)))}) as array<int>)"
-    found = dict(with_cuts_passed(spark.range(-1, 20), "id", cuts, n_cuts, "passed").collect())
+    rows = spark.range(-1, 20).withColumn("cuts", F.expr(cuts))
+    found = dict(with_cuts_passed(rows, "id", n_cuts).select("id", "passed").collect())
     assert found == {value: min(value // 2 + 1, n_cuts) for value in range(-1, 20)}
 
 
