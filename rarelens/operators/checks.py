@@ -95,6 +95,7 @@ def split_balance(
     """Per planned split, given its `split_counts`: is its size on target, and its fraud rate that of all splits?"""
     planned = local_table(counts.sparkSession, shares.items(), "split string, target_share double")
     every_split = planned.join(counts, "split", "left").fillna(0, ["n_rows", "n_frauds"])
+    # The windows span one row per split.
     rates = every_split.selectExpr(
         "split",
         "n_rows",

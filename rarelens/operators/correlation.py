@@ -56,6 +56,7 @@ def target_correlation(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     """Rank the features by their absolute correlation with the label, each over the rows where it is present."""
     grouped = present_values(labelled(rows), features, ["class"]).groupBy("position")
     found = grouped.agg(F.count("*").alias("n_values"), pearson("value", "class").alias("pearson"))
+    # One task ranks the result, which has one row per feature.
     strongest_first = Window.orderBy(F.abs("pearson").desc_nulls_last(), "position")
     return for_every_feature(found, features, ["n_values"]).select(
         "feature", "n_values", "pearson", F.row_number().over(strongest_first).alias("feature_rank")

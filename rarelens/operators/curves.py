@@ -150,12 +150,12 @@ def optimal_threshold(
     return summary.select(*by, "n_rows", "best_threshold", "n_flagged", "best_cost", saving)
 
 
-def cheapest_score(scored: DataFrame, fp_cost_eur: float = DEFAULTS.fp_cost_eur) -> float:
-    """The score that is cheapest as a threshold, for a model that must have one. The highest wins a tie.
+def cheapest_score(curve: DataFrame) -> float:
+    """The cheapest threshold on one `threshold_curve`, for a model that must have one. The highest wins a tie.
 
     Costs are compared to a millionth of a euro, so that the order of a floating-point sum cannot break a tie.
     """
-    return threshold_curve(scored, (), fp_cost_eur).orderBy(F.round("cost", 6), F.desc("threshold")).first().threshold
+    return curve.orderBy(F.round("cost", 6), F.desc("threshold")).first().threshold
 
 
 def monthly_backtest(

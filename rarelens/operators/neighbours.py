@@ -28,8 +28,10 @@ from rarelens.functions.draws import uniform
 from rarelens.functions.values import double_sql, feature_array
 from rarelens.operators.scaling import Scaling
 
-# Bounds the broadcast centres, at 15 MB for 29 features. Beyond it the cells grow instead of their number.
+# Bounds all that is broadcast, the centres at 15 MB for 29 features. Beyond it the cells grow instead of their number.
 MAX_CELLS = 65_536
+
+# How many rows per cell are inspected to place the centres. Every row is searched all the same.
 ROWS_PER_CENTRE = 100
 
 # How many distances a task holds in memory at a time.

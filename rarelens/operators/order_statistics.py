@@ -82,7 +82,10 @@ def _locate(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str], max_parts: int) -> DataFrame:
-    """Divide the range of every search: into its distinct values if it is short, else into equal widths."""
+    """Divide the range of every search: into its distinct values if it is short, else into equal widths.
+
+    The searches have passed `collect_summary`, which bounds what is broadcast.
+    """
     same_group = [values[key].eqNullSafe(searches[key]) for key in keys]
     inside = values.join(F.broadcast(searches), [*same_group, F.expr("value >= low and value <= high")])
     part = F.expr(f"if(size <= {max_parts}, value, floor((value - low) / (high - low) * {max_parts}))")

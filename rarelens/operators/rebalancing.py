@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.execution import local_table, materialize
+from rarelens.execution import local_table, materialize, union_all
 from rarelens.functions.draws import draw, uniform
 from rarelens.functions.values import doubles_sql, feature_array
 from rarelens.operators.joins import broadcast_if_small, join_lookup
@@ -103,13 +103,13 @@ def smote(
 
 
 def with_synthetic_rows(rows: DataFrame, synthetic: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The balanced table: original rows and those from `smote`, told apart by ``synthetic``."""
-    values = [*features, "class"]
-    original = rows.select("id", *values, F.lit(False).alias("synthetic"))
-    return original.union(synthetic.select("new_id", *values, F.lit(True)))
+    """The balanced table: the original rows, and those from `smote` with their parents, marked ``synthetic``."""
+    original = rows.select("id", *features, "class", F.lit(False).alias("synthetic"))
+    return union_all([original, synthetic.withColumnRenamed("new_id", "id").withColumn("synthetic", F.lit(True))])
 
 
 def _rarer_class(counts: ClassCounts) -> int:
+    """The class with fewer rows; fraud if they are equal."""
     return min(reversed(CLASSES), key=counts.get)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rarelens.execution import write_and_reopen
 from rarelens.functions.outcomes import CONFUSION, money
-from rarelens.operators.curves import cheapest_score, score_summary, summarise_curve, threshold_curve
+from rarelens.operators.curves import cheapest_score, summarise_curve, threshold_curve
 from rarelens.operators.sampling import Split
 from rarelens.operators.training import FraudModel
 from rarelens.settings import DEFAULTS, Settings
@@ -43,14 +43,15 @@ def evaluate_scores(scored: DataFrame, target: str, settings: Settings = DEFAULT
 def tune_and_evaluate(model: FraudModel, split: Split, target: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give a model the threshold that is cheapest on ``val``, and evaluate every split at that threshold.
 
-    The tuned model is published together with all ``scores`` and with ``evaluation_report.json``.
+    The tuned model is published together with all ``scores``, their ``curves`` and ``evaluation_report.json``.
     """
     spark = split.rows.sparkSession
     with new_version(spark, target) as folder:
         scored = model.score(split.rows).select("id", "split", "class", "amount", "score")
         scores = write_and_reopen(scored, f"{folder.path}/scores")
-        threshold = cheapest_score(scores.where("split = 'val'"), settings.fp_cost_eur)
-        measured = score_summary(scores, ["split"], threshold, settings.fp_cost_eur)
+        curves = write_and_reopen(threshold_curve(scores, ["split"], settings.fp_cost_eur), f"{folder.path}/curves")
+        threshold = cheapest_score(curves.where("split = 'val'"))
+        measured = summarise_curve(curves, ["split"], threshold, settings.fp_cost_eur)
         summary = write_and_reopen(measured.withColumn("threshold", F.lit(threshold)), f"{folder.path}/summary")
         metrics = ["n_rows", "n_frauds", *CONFUSION, "precision", "recall", "f1", "cost", "pr_auc"]
         figures = figures_of(summary.orderBy("split"), "evaluation", "{split}", metrics)

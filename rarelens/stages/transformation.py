@@ -13,7 +13,7 @@ from rarelens.operators.sampling import Split
 from rarelens.operators.scaling import Scaling
 from rarelens.settings import DEFAULTS, Settings
 from rarelens.sources.models import write_scaling
-from rarelens.sources.versions import new_version
+from rarelens.sources.versions import land_table, new_version
 
 
 @dataclass(frozen=True)
@@ -59,12 +59,7 @@ def transform(split: Split, target: str, settings: Settings = DEFAULTS) -> Proce
 
 
 def oversample(rows: DataFrame, target: str, search: Search, settings: Settings = DEFAULTS) -> DataFrame:
-    """Balance a stored table with SMOTE in its own units, and return the synthetic rows.
-
-    Publishes those as ``synthetic``, with the parents of each, and all rows together as ``balanced``.
-    """
-    made = smote(rows, Scaling.fit(rows, settings.features), search=search, seed=settings.seed)
-    with new_version(rows.sparkSession, target) as folder:
-        synthetic = write_and_reopen(made, f"{folder.path}/synthetic")
-        with_synthetic_rows(rows, synthetic, settings.features).write.parquet(f"{folder.path}/balanced")
-    return synthetic
+    """Balance a stored table with SMOTE in its own units, publish the balanced table, and return its synthetic rows."""
+    synthetic = smote(rows, Scaling.fit(rows, settings.features), search=search, seed=settings.seed)
+    balanced = land_table(with_synthetic_rows(rows, synthetic, settings.features), target)
+    return balanced.where("synthetic").withColumnRenamed("id", "new_id").select(synthetic.columns)

@@ -46,7 +46,7 @@ def test_reaching_the_target_recall_exactly_is_enough(scored, recall, threshold)
 def test_flagging_nothing_wins_a_tie_unless_a_threshold_is_required(spark):
     rows = local_table(spark, [(1.0, 0, 0.9), (3.0, 1, 0.8), (0.0, 1, 0.7)], "amount double, class int, score double")
     assert curves.optimal_threshold(rows).select("best_threshold", "n_flagged", "best_cost").first() == (None, 0, 3)
-    assert curves.cheapest_score(rows) == 0.8
+    assert curves.cheapest_score(curves.threshold_curve(rows)) == 0.8
 
 
 def test_calibration_error_and_brier_score(scored):

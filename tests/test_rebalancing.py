@@ -64,7 +64,7 @@ def test_synthetic_rows_balance_the_classes_and_lie_between_neighbours(spark, an
     rows, made = modelling_frame(any_dir), job(spark, any_dir, target).toPandas()
     frauds = rows.loc[rows["class"] == 1, COLUMNS]
     assert sorted(-made.new_id) == list(range(1, len(rows) - 2 * len(frauds) + 1))
-    balanced = pd.read_parquet(published(spark, target) / "balanced")
+    balanced = pd.read_parquet(published(spark, target) / "rows")
     assert sorted(balanced.id) == sorted([*rows.index, *made.new_id])
     assert 2 * balanced["class"].sum() == len(balanced)
     if rows.empty:
