@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial, reduce
+from functools import partial, reduce, wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -86,6 +86,29 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose result is small beside its scratch tables: the result is stored and they are removed."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, job(*arguments, **options))
+
+    return run
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share the rows of a small table among all cores before costly work on them; leave a larger one as it is.
 
