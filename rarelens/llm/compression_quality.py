@@ -21,8 +21,9 @@ PIECE_BYTES = 256
 LEVEL = 3
 N_FOLDS = 4
 
-# With less text than this many times the dictionary's size there is nothing to select from.
-MIN_TRAINING_RATIO = 2
+# A dictionary is selected from at least this many times its size in text, or else made smaller, down to a minimum.
+TRAINING_RATIO = 3
+MIN_DICTIONARY_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def fit_compression_classifier(
     labels: DataFrame,
     max_per_label: int = 2_000,
     max_bytes_per_label: int = 4 * 2**20,
-    dictionary_bytes: int = 16 * 2**10,
+    dictionary_bytes: int = 32 * 2**10,
 ) -> CompressionClassifier:
     """Build both dictionaries, and calibrate on texts that were scored by dictionaries built without them.
 
@@ -67,9 +68,11 @@ def fit_compression_classifier(
     will score the smoothed share of good labels.
     """
     texts, marks = _examples(docs, labels, max_per_label, max_bytes_per_label)
+    scarcer = min(sum(map(len, texts[marks == label])) for label in LABELS)
+    size = max(min(dictionary_bytes, scarcer // TRAINING_RATIO), MIN_DICTIONARY_BYTES)
 
     def built_from(chosen: np.ndarray) -> Dictionaries:
-        return Dictionaries(*(_dictionary(texts[chosen & (marks == label)], dictionary_bytes) for label in LABELS))
+        return Dictionaries(*(_dictionary(texts[chosen & (marks == label)], size) for label in LABELS))
 
     folds, unseen = np.arange(len(texts)) % N_FOLDS, np.zeros(len(texts))
     for fold in range(N_FOLDS):
@@ -80,8 +83,8 @@ def fit_compression_classifier(
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Add ``advantage``, and ``score``: the chance from 0 to 1 that the text is good.
 
-    The advantage is ``(bad - good) / (bad + good)`` of the whole text's compressed sizes, and 0 for a null or empty
-    text. Only the text is read, so repeated rows score alike and nulls in other columns pass through.
+    The advantage is the difference of the whole text's two compressed sizes over its own size, and 0 for a null or
+    empty text. Only the text is read, so repeated rows score alike and nulls in other columns pass through.
     """
 
     def make_measure() -> Measure:
@@ -97,11 +100,12 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFra
 
 
 def advantages(texts: Sequence[bytes], compressors: Sequence[zstandard.ZstdCompressor]) -> np.ndarray:
-    """By how much the second compressor beats the first on each text, from -1 to 1."""
+    """By how much the second compressor beats the first on each text, in bytes saved per byte."""
     result = np.zeros(len(texts))
-    for number, pieces in enumerate(map(_pieces, texts)):
+    for number, text in enumerate(texts):
+        pieces = _pieces(text)
         bad, good = (sum(map(len, map(compressor.compress, pieces))) for compressor in compressors)
-        result[number] = (bad - good) / max(bad + good, 1)
+        result[number] = (bad - good) / max(len(text), 1)
     return result
 
 
@@ -120,10 +124,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int)
 
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    if sum(map(len, texts)) < MIN_TRAINING_RATIO * size:
-        return b"".join(texts)[:size]
     pieces = [piece for text in texts for piece in _pieces(text)]
-    return zstandard.train_dictionary(size, pieces, k=200, d=6, level=LEVEL).as_bytes()
+    if not pieces:
+        return b""
+    # The trainer refuses a handful of bytes, so those are shown to it repeatedly.
+    repeats = -(-TRAINING_RATIO * MIN_DICTIONARY_BYTES // sum(map(len, pieces)))
+    return zstandard.train_dictionary(size, pieces * repeats, k=200, d=6, level=LEVEL).as_bytes()
 
 
 def _pieces(text: bytes) -> list[bytes]:
