@@ -24,6 +24,10 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
+# So many n-grams of the corpus per bucket are added to the target. With fewer, the chance gaps of a small target
+# would count against every text that is not part of it.
+PRIOR_NGRAMS = 5
+
 _SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, log_ratio double"
@@ -31,12 +35,12 @@ _SCHEMA = (
 
 
 @scratch_scope()
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 2**16) -> np.ndarray:
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 10_000) -> np.ndarray:
     """For each n-gram bucket, the log of its share in trusted documents over its share in all documents.
 
     ``trusted`` lists the ``doc_id`` of the target. Every n-gram of every document is counted, in one pass; each task
-    sends at most ``n_buckets`` rows. The target is smoothed towards the corpus by one n-gram per bucket, so without
-    trusted text all ratios are 0.
+    sends at most ``n_buckets`` rows. The target is smoothed towards the corpus, so without trusted text all
+    ratios are 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +60,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 2**16)
     raw, target = (np.bincount(seen, side, n_buckets) for side in counts)
 
     raw_share = (raw + 1) / (raw.sum() + n_buckets)
-    target_share = (target + n_buckets * raw_share) / (target.sum() + n_buckets)
+    target_share = (target + PRIOR_NGRAMS * n_buckets * raw_share) / (target.sum() + PRIOR_NGRAMS * n_buckets)
     return np.log(target_share / raw_share)
 
 
