@@ -19,7 +19,7 @@ HOMOGLYPHS = (
 # Digits and signs, and the letters that they are written for.
 SUBSTITUTES = ("0134578@$!", "oieastbasi")
 # The soft hyphen, the zero-width spaces and joiners, and the byte order mark.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "".join(map(chr, (0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)))
 
 _TO_LATIN = str.maketrans(*("".join(side) for side in zip(*HOMOGLYPHS, strict=True)), INVISIBLE)
 _TO_LETTERS = str.maketrans(*SUBSTITUTES)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,9 @@ MIN_TOXIC_TEXTS = 3
 MIN_LIFT = 4
 FIT_STEPS = 600
 
+# A lighter term hardly moves any score, and would only clutter the lexicon.
+MIN_WEIGHT = 0.25
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -53,11 +56,19 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.3) -> DataFrame:
-    """Keep, unchanged, the rows that `score_toxicity` scores below the threshold."""
+    """Drop the rows that `score_toxicity` scores at or above the threshold, and keep the others unchanged.
+
+    A text without any match is kept in any case, so that an empty lexicon's base rate cannot reject a whole corpus.
+    """
+
+    def make_test() -> Callable[[pa.Array], np.ndarray]:
+        measure = _scorer(lexicon)
+
+        def is_clean(texts: pa.Array) -> np.ndarray:
+            n_matches, _, score = measure(texts)
+            return (n_matches == 0) | (score < threshold)
 
-    def make_test() -> Measure:
-        score = _scorer(lexicon)
-        return lambda texts: score(texts)[-1] < threshold
+        return is_clean
 
     return keep_texts(docs, make_test)
 
@@ -102,6 +113,7 @@ def learn_lexicon(
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "densities"))
 
     weights = _sparse_logistic(rows, columns, values * 2 * PADDING_WORDS, marks, len(terms), penalty)
+    weights[weights < MIN_WEIGHT] = 0
     densities = np.bincount(rows, values * weights[columns], len(marks))
     kept = {terms[number]: float(weights[number]) for number in np.flatnonzero(weights)}
     return Lexicon(kept, exceptions, calibrate(densities, marks, population))
