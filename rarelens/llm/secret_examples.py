@@ -66,8 +66,8 @@ class _Dice:
     def prose(self) -> Column:
         return self.pick(["", "and the ", "of it. ", "see ", "with\n", "(", "was, "])
 
-    def setting(self, names: Sequence[str]) -> Column:
-        return F.concat(self.prose(), self.pick(names), self.pick([*ASSIGNMENTS, " ", " is "]))
+    def setting(self, names: Sequence[str], joints: Sequence[str] = (*ASSIGNMENTS, " ", " is ")) -> Column:
+        return F.concat(self.prose(), self.pick(names), self.pick(joints))
 
 
 def _secrets(dice: _Dice) -> list[tuple[Column, Column]]:
@@ -79,6 +79,10 @@ def _secrets(dice: _Dice) -> list[tuple[Column, Column]]:
     def named() -> Column:
         return dice.setting(SECRET_WORDS)
 
+    def assigned() -> Column:
+        """Short values and those with signs become candidates only in an assignment."""
+        return dice.setting(SECRET_WORDS, ASSIGNMENTS)
+
     vendor = dice.pick(["ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza"])
     armour = [F.lit(f"-----{end} PRIVATE KEY-----") for end in ("BEGIN", "END")]
     return [
@@ -86,11 +90,11 @@ def _secrets(dice: _Dice) -> list[tuple[Column, Column]]:
         (anywhere(), F.concat(vendor, dice.chain(ALPHANUMERIC, 20, 48))),
         (anywhere(), F.concat(F.lit("eyJ"), F.concat_ws(".", *(dice.chain(ALPHANUMERIC, 20, 60) for _ in range(3))))),
         (anywhere(), F.concat_ws("\n", armour[0], dice.chain(BASE64, 40, 400), armour[1])),
-        (named(), dice.any_case(dice.chain(HEXADECIMAL, 12, 24))),
+        (assigned(), dice.any_case(dice.chain(HEXADECIMAL, 12, 24))),
         (named(), dice.any_case(dice.chain(HEXADECIMAL, 24, 64))),
         (named(), dice.chain(BASE64, 16, 64)),
-        (named(), dice.any_case(dice.chain(ascii_lowercase + 2 * digits + "!#$%*", 10, 24))),
-        (named(), dice.chain(ALPHANUMERIC + digits + "!#$%*", 10, 24)),
+        (assigned(), dice.any_case(dice.chain(ascii_lowercase + 2 * digits + "!#$%*", 10, 24))),
+        (assigned(), dice.chain(ALPHANUMERIC + digits + "!#$%*", 10, 24)),
     ]
 
 
