@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarelens.execution import materialize
 from rarelens.operators.binning import even_cuts, with_cuts_passed
+from rarelens.operators.largest_gap import largest_gaps
 from rarelens.operators.rows import for_every_feature, present_values
-from rarelens.operators.running_totals import running_totals
 from rarelens.schema import FEATURES
 from rarelens.settings import DEFAULTS
 
@@ -35,10 +36,13 @@ def two_sides(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Data
 
 
 def ks_distances(sides: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
-    """Exact distances between the rows where ``on_right`` is false and those where it is true, within each group."""
-    keys = [*by, "position"]
-    steps = present_values(sides, features, [*by, "on_right"]).groupBy(*keys, "value").agg(*_side_counts())
-    return _largest_gap(running_totals(steps, keys, "value", ["n_left", "n_right"]), keys)
+    """Exact distances between the rows where ``on_right`` is false and those where it is true, within each group.
+
+    The rows are read several times, so pass a stored table.
+    """
+    sampled = sides.where("on_right is not null").withColumn("sample", F.when(F.col("on_right"), True))
+    found = largest_gaps(sampled, features, by).groupBy(*by, "position")
+    return found.agg(*(F.max(name).alias(name) for name in ("n_left", "n_right", "distance")))
 
 
 def ks_distances_approx(sides: DataFrame, features: Sequence[str] = FEATURES, tolerance: float = 0.002) -> DataFrame:
@@ -65,18 +69,11 @@ def ks_distances_to_baseline(
 ) -> DataFrame:
     """Exact distances between the whole baseline (left) and each period of the rows (right). Null periods are left out.
 
-    The baseline is sorted once, however many periods there are. A period's share only moves at its own values, so
-    the largest gap lies at or just below one of them, and only there is the baseline's share looked up.
+    The baseline is counted once, however many periods there are.
     """
-    dated = rows.where(F.col(period).isNotNull()).select(period, *features)
-    both = dated.unionByName(baseline.select(*features), allowMissingColumns=True)
-    steps = present_values(both, features, [period]).groupBy("position", "value", period).agg(
-        F.expr(f"count_if(`{period}` is null) as n_left"), F.count(period).alias("n_right")
-    )
-    placed = running_totals(steps, ["position"], "value", ["n_left"]).where("n_right > 0")
-    totals = running_totals(placed, [period, "position"], "value", ["n_right"])
-    left_below, right_below = (f"try_divide(running_{n} - tied_{n}, total_{n})" for n in ("n_left", "n_right"))
-    return _largest_gap(totals, [period, "position"], f"greatest({_GAP}, abs({left_below} - {right_below}))")
+    dated = rows.where(F.col(period).isNotNull()).select(F.col(period).alias("sample"), *features)
+    both = materialize(dated.unionByName(baseline.select(*features), allowMissingColumns=True))
+    return largest_gaps(both, features).where("sample is not null").withColumnRenamed("sample", period)
 
 
 def ks_drift(
@@ -87,8 +84,9 @@ def ks_drift(
     exact: bool = True,
 ) -> DataFrame:
     """Test every feature for drift between two tables."""
-    measure = ks_distances if exact else ks_distances_approx
-    return drift_verdicts(measure(two_sides(left, right, features), features), features, drift_alpha)
+    sides = two_sides(left, right, features)
+    distances = ks_distances(materialize(sides), features) if exact else ks_distances_approx(sides, features)
+    return drift_verdicts(distances, features, drift_alpha)
 
 
 def drift_verdicts(distances: DataFrame, features: Sequence[str], drift_alpha: float) -> DataFrame:

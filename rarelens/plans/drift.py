@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize
+from rarelens.execution import materialize, releases_scratch
 from rarelens.functions.values import feature_name
 from rarelens.operators import drift
 from rarelens.plans.inputs import features_once
@@ -15,12 +15,14 @@ _SIZES = ("n_left as n_history", "n_right as n_incoming")
 _VERDICT = ("distance", "critical", "drifted")
 
 
+@releases_scratch
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every feature for drift between the history and the new transactions."""
     tested = drift.ks_drift(features_once(spark, data_dir, "transactions"), features_once(spark, data_dir, "incoming"))
     return tested.selectExpr("feature", *_SIZES, *_VERDICT, "drifted_corrected")
 
 
+@releases_scratch
 def ks_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen for drift with an approximate test that raises no alarm which the exact one would not."""
     incoming = materialize(features_once(spark, data_dir, "incoming"))
@@ -28,6 +30,7 @@ def ks_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.selectExpr("feature", *_SIZES, *_VERDICT)
 
 
+@releases_scratch
 def ks_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out when drift began, by testing each week of payments against the whole history."""
     incoming = features_once(spark, data_dir, "incoming", "occurred_at")
@@ -36,10 +39,12 @@ def ks_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tested(distances).selectExpr("week_start", "feature", "n_left as n_history", "n_right as n_week", *_VERDICT)
 
 
+@releases_scratch
 def ks_drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out which source drifts, by testing its new transactions against its own history."""
     history, incoming = (features_once(spark, data_dir, name, "source_id") for name in ("transactions", "incoming"))
-    distances = drift.ks_distances(drift.two_sides(history, incoming, ["source_id", *FEATURES]), by=["source_id"])
+    sides = materialize(drift.two_sides(history, incoming, ["source_id", *FEATURES]))
+    distances = drift.ks_distances(sides, by=["source_id"])
     return _tested(distances).selectExpr("source_id", "feature", *_SIZES, *_VERDICT)
 
 
