@@ -1,12 +1,14 @@
 """Nearest neighbours of every row among the other rows of a table.
 
-The rows are clustered into cells, and a row is only compared with the cells that it visits. The exact search visits
-the row's own cell first, and then every cell that the triangle inequality cannot rule out (Lu et al., 2012). The
-approximate search visits a fixed number of the nearest cells. Either way, a crowded cell is cut into blocks of
-bounded size, each task multiplies one block by another, and only a row's best few matches leave the task.
+The approximate search divides the rows into small cells by a tree of k-means clusterings, and compares a row only with
+the few cells nearest to it. Rows descend the tree level by level and meet only the children of the cells that they are
+in, so the work per row grows with the tree's depth and no list of all centres is gathered anywhere.
 
-In many dimensions few cells can be ruled out, so the exact search costs up to quadratic time. The approximate one
-is the choice for more than some millions of rows.
+The exact search is the tree of depth zero, one cell for all. In many dimensions no bound rules out a useful share of
+the pairs, so it takes quadratic time and suits up to some millions of rows.
+
+Either way, a crowded cell is cut into blocks of bounded size, each task multiplies one block by another, and only a
+row's best few matches leave the task.
 """
 
 from __future__ import annotations
@@ -18,21 +20,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelens.execution import collect_summary, materialize
+from rarelens.execution import materialize, run_concurrently
 from rarelens.functions.draws import uniform
-from rarelens.functions.values import double_sql, feature_array
+from rarelens.functions.values import feature_array
+from rarelens.operators.joins import broadcast_if_small
 from rarelens.operators.scaling import Scaling
 
-# Bounds all that is broadcast, the centres at 15 MB for 29 features. Beyond it the cells grow instead of their number.
-MAX_CELLS = 65_536
-
-# How many rows per cell are inspected to place the centres. Every row is searched all the same.
+# How many rows per centre are inspected to place the centres, and how often these move. Every row is searched.
 ROWS_PER_CENTRE = 100
+CLUSTERING_STEPS = 6
 
 # How many distances a task holds in memory at a time.
 TILE_SIZE = 500_000
@@ -40,24 +39,30 @@ TILE_SIZE = 500_000
 # Allows for the rounding of distances from a matrix product; near misses are then measured directly.
 SLACK = 1e-12
 
-_VISITS = "id bigint, point array<double>, radius double, cells array<int>"
+_CENTRES = "id bigint, point array<double>, cell bigint"
 _MATCHES = "id bigint, neighbour_id bigint, distance double"
 
-# From a tile of rows, their scaled points and the centres to a mask of the cells that each row visits.
-_CellChoice = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Search:
-    """How to search: cells to visit (None for as many as an exact result needs), their size, and the block size."""
+    """A row visits ``probes`` cells for each level of the tree, or all rows if that is None.
+
+    A cell has up to ``branches`` children, and those at the bottom hold about ``cell_rows`` rows.
+    """
 
     probes: int | None
-    cell_rows: int
+    cell_rows: int = 512
+    branches: int = 256
     block_rows: int = 8192
 
+    def depth(self, n_rows: int) -> int:
+        """The number of levels that so many rows need."""
+        return math.ceil(math.log(max(n_rows / self.cell_rows, 1), self.branches)) if self.probes else 0
+
 
-EXACT = Search(probes=None, cell_rows=8192)
-APPROXIMATE = Search(probes=4, cell_rows=1024)
+EXACT = Search(probes=None)
+APPROXIMATE = Search(probes=4)
+SEARCHES = {"exact": EXACT, "approximate": APPROXIMATE}
 
 
 @dataclass(frozen=True)
@@ -77,13 +82,6 @@ class _Space:
     def scaled(self, points: np.ndarray) -> np.ndarray:
         return (points - self.origin) * self.factors
 
-    def scaled_column(self) -> Column:
-        terms = (
-            f"(point[{index}] - {double_sql(origin)}) * {double_sql(factor)}"
-            for index, (origin, factor) in enumerate(zip(self.origin, self.factors, strict=True))
-        )
-        return F.expr(f"array({', '.join(terms)})")
-
 
 def nearest_neighbours(rows: DataFrame, scaling: Scaling, k: int = 5, search: Search = EXACT) -> DataFrame:
     """For every ``id``, its k nearest other rows (all, if fewer): ``neighbour_rank``, ``neighbour_id``, ``distance``.
@@ -92,117 +90,102 @@ def nearest_neighbours(rows: DataFrame, scaling: Scaling, k: int = 5, search: Se
     and ties go to the smaller id. The rows are scanned several times, so pass a stored table.
     """
     space = _Space.of(scaling)
-    points = rows.select("id", feature_array(scaling.features).alias("point"), F.lit(math.inf).alias("radius"))
+    points = rows.select("id", feature_array(scaling.features).alias("point"))
     # Of rows with equal features only the k + 1 smallest ids can be anyone's neighbours, however many there are.
     copy_number = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     candidates = materialize(points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy"))
+    stored, visitors = (table.withColumn("cell", F.lit(0).cast("long")) for table in (candidates, points))
+
+    depth = search.depth(candidates.count())
+    for level in range(depth):
+        grid = _Grid(search.block_rows, search.branches**level)
+        centres = materialize(_child_centres(stored, space, search, depth - level, k, grid.max_cells))
+        descend = partial(_descend, centres=centres, space=space, grid=grid)
+        stored, visitors = run_concurrently(
+            rows.sparkSession,
+            partial(descend, stored, candidates, 1),
+            partial(descend, visitors, points, search.probes * depth),
+        )
+    grid = _Grid(search.block_rows, search.branches**depth)
+    return _best(grid.match(visitors, stored, partial(_closest, space=space, k=k, skip_self=True)), k)
 
-    n_candidates = candidates.count()
-    n_cells = min(math.ceil(n_candidates / max(search.cell_rows, 2 * (k + 1))), MAX_CELLS)
-    if n_cells <= (search.probes or 1):
-        one_cell = F.array(F.lit(0)).alias("cells")
-        matches = _visit(points.select("*", one_cell), candidates.select("*", one_cell), space, k, search)
-        return _best(matches, k)
-
-    centres, stored = _cluster(candidates, space, n_candidates, n_cells, k)
-    first_visits = materialize(_route(points, centres, space, partial(_nearest_cells, search.probes or 1)))
-    first = _best(_visit(first_visits, stored, space, k, search), k)
-    if search.probes:
-        return first
-
-    first = materialize(first)
-    radii = first.where(F.col("neighbour_rank") == k).select("id", F.col("distance").alias("radius"))
-    further_visits = materialize(_route(first_visits.drop("radius").join(radii, "id"), centres, space, _cells_in_reach))
-    return _best(_visit(further_visits, stored, space, k, search).unionByName(first.drop("neighbour_rank")), k)
-
-
-def _cluster(
-    candidates: DataFrame, space: _Space, n_candidates: int, n_cells: int, k: int
-) -> tuple[np.ndarray, DataFrame]:
-    """Return the centres, and the candidates with their nearest cell. Every cell holds more than k of them."""
-    n_examples = n_cells * ROWS_PER_CENTRE
-    examples = candidates.where(uniform("centres", 0) < n_examples / n_candidates)
-    # A fixed layout makes the clustering repeatable, whatever the layout of the input.
-    laid_out = examples.repartition(math.ceil(n_examples / 10_000), "id").sortWithinPartitions("id")
-    vectors = laid_out.select(array_to_vector(space.scaled_column()).alias("features"))
-    centres = np.array(KMeans(k=n_cells, initMode="random", maxIter=5, seed=0).fit(vectors).clusterCenters())
-
-    own_cell = partial(_nearest_cells, 1)
-    stored = materialize(_route(candidates, centres, space, own_cell))
-    sizes = stored.groupBy(F.col("cells")[0].alias("cell")).count()
-    filled = sorted(row.cell for row in collect_summary(sizes.where(F.col("count") > k)))
-    if len(filled) == len(centres):
-        return centres, stored
-    return centres[filled], materialize(_route(candidates, centres[filled], space, own_cell))
-
-
-def _route(points: DataFrame, centres: np.ndarray, space: _Space, choose: _CellChoice) -> DataFrame:
-    """Set the ``cells`` that each point visits next."""
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in _tiles(pa.Table.from_batches([batch]), len(shared.value)):
-                visitors, cells = np.nonzero(choose(tile, space.scaled(space.points(tile)), shared.value))
-                offsets = np.searchsorted(visitors, np.arange(len(tile) + 1))
-                visits = pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
-                yield from tile.select(["id", "point", "radius"]).append_column("cells", visits).to_batches()
-
-    return points.mapInArrow(route, _VISITS)
-
-
-def _nearest_cells(count: int, _: pa.Table, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest = np.argpartition(_squared_distances(points, centres), min(count, len(centres)) - 1, axis=1)[:, :count]
-    chosen = np.zeros((len(points), len(centres)), dtype=bool)
-    np.put_along_axis(chosen, nearest, True, axis=1)
-    return chosen
-
-
-def _cells_in_reach(tile: pa.Table, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The cells, besides the one that a point has visited, that may hold a row within its radius.
-
-    All rows of another cell lie beyond the plane halfway between its centre and that of the visited cell.
-    """
-    visited = np.arange(len(points)), tile["cells"].combine_chunks().flatten().to_numpy()
-    squared, rounding = _squared_distances(points, centres), _rounding(points, centres)[:, None]
-    between_centres = np.sqrt(_squared_distances(centres[visited[1]], centres) + rounding)
-    reach = 2 * between_centres * tile["radius"].to_numpy()[:, None]
-    chosen = squared - squared[visited][:, None] <= reach + rounding
-    chosen[visited] = False
-    return chosen
-
-
-def _visit(visitors: DataFrame, stored: DataFrame, space: _Space, k: int, search: Search) -> DataFrame:
-    """Match the visitors of each cell with its stored rows. A cell's work is a grid of lanes by shards."""
-    visitors = visitors.select("id", "point", "radius", F.explode("cells").alias("cell"))
-    stored = stored.select("id", "point", F.explode("cells").alias("cell"))
-    blocks = F.ceil(F.count("*") / search.block_rows)
-    lanes = visitors.groupBy("cell").agg(blocks.alias("lanes"))
-    shards = stored.groupBy("cell").agg(blocks.alias("shards"))
-    one_row_per_cell = F.broadcast(lanes.join(shards, "cell"))
-
-    def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
-        places = f"pmod(xxhash64(id), {own}s) as {own}", f"explode(sequence(0L, {other}s - 1)) as {other}"
-        return side.join(one_row_per_cell, "cell").selectExpr(*side.columns, *places)
-
-    def match(lane: pa.Table, shard: pa.Table) -> pa.Table:
-        return _closest(lane, shard, space, k)
-
-    left = on_grid(visitors, "lane", "shard").groupBy("cell", "lane", "shard")
-    right = on_grid(stored, "shard", "lane").groupBy("cell", "lane", "shard")
-    return left.cogroup(right).applyInArrow(match, _MATCHES)
-
-
-def _closest(visitors: pa.Table, stored: pa.Table, space: _Space, k: int) -> pa.Table:
-    """Each visitor's k closest stored rows within its radius, itself excluded."""
+
+@dataclass(frozen=True)
+class _Grid:
+    """Shares out the work of up to ``max_cells`` cells, each as a grid of lanes of visitors by shards of its rows."""
+
+    block_rows: int
+    max_cells: int
+
+    def match(self, visitors: DataFrame, stored: DataFrame, compare: Callable[..., pa.Table]) -> DataFrame:
+        """Compare each block of a ``cell``'s visitors with each block of its stored rows."""
+        blocks = F.ceil(F.count("*") / self.block_rows)
+        lanes = visitors.groupBy("cell").agg(blocks.alias("lanes"))
+        shards = stored.groupBy("cell").agg(blocks.alias("shards"))
+        one_row_per_cell = broadcast_if_small(lanes.join(shards, "cell"), self.max_cells)
+
+        def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
+            places = f"pmod(xxhash64(id), {own}s) as {own}", f"explode(sequence(0L, {other}s - 1)) as {other}"
+            return side.join(one_row_per_cell, "cell").selectExpr("id", "point", "cell", *places)
+
+        left = on_grid(visitors, "lane", "shard").groupBy("cell", "lane", "shard")
+        right = on_grid(stored, "shard", "lane").groupBy("cell", "lane", "shard")
+        return left.cogroup(right).applyInArrow(lambda lane, shard: compare(lane, shard), _MATCHES)
+
+
+def _child_centres(
+    stored: DataFrame, space: _Space, search: Search, levels_left: int, k: int, max_cells: int
+) -> DataFrame:
+    """Cluster a bounded sample of each ``cell``. A centre's ``id`` is its new cell, which holds more than k rows."""
+    wanted = F.least(F.ceil(F.pow(F.count("*") / search.cell_rows, 1 / levels_left)), F.lit(search.branches))
+    sizes = stored.groupBy("cell").agg(F.count("*").alias("n_rows"), wanted.alias("n_centres"))
+    drawn = stored.join(broadcast_if_small(sizes, max_cells), "cell").withColumn("draw", uniform("centres", 0))
+    examples = drawn.where(f"draw < n_centres * {ROWS_PER_CENTRE} / n_rows")
+
+    def cluster(cell: pa.Table) -> pa.Table:
+        parent, points = cell["cell"][0].as_py(), space.points(cell.sort_by("draw"))
+        centres = _k_means(points, space, cell["n_centres"][0].as_py(), 2 * (k + 1))
+        ids = parent * search.branches + np.arange(len(centres))
+        return pa.table({"id": ids, "point": list(centres), "cell": np.full(len(centres), parent)})
+
+    return examples.groupBy("cell").applyInArrow(cluster, _CENTRES)
+
+
+def _k_means(points: np.ndarray, space: _Space, n_centres: int, min_members: int) -> np.ndarray:
+    """Centres, in the features' own units, to each of which at least so many points are nearest; or else one."""
+    scaled = space.scaled(points)
+
+    def nearest(centres: np.ndarray) -> np.ndarray:
+        tiles = np.array_split(scaled, math.ceil(len(points) * len(centres) / TILE_SIZE))
+        return np.concatenate([_squared_distances(tile, space.scaled(centres)).argmin(axis=1) for tile in tiles])
+
+    centres = points[:n_centres]
+    for _ in range(CLUSTERING_STEPS):
+        members = nearest(centres)
+        centres = np.array([points[members == centre].mean(axis=0) for centre in np.unique(members)])
+    sizes = np.bincount(nearest(centres), minlength=len(centres))
+    return centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
+
+
+def _descend(
+    placed: DataFrame, points: DataFrame, n_cells: int, centres: DataFrame, space: _Space, grid: _Grid
+) -> DataFrame:
+    """Move each point on to the nearest few among the children of the cells that it is placed in."""
+    nearest = _best(grid.match(placed, centres, partial(_closest, space=space, k=n_cells, skip_self=False)), n_cells)
+    return materialize(points.join(nearest.select("id", F.col("neighbour_id").alias("cell")), "id"))
+
+
+def _closest(visitors: pa.Table, stored: pa.Table, space: _Space, k: int, skip_self: bool) -> pa.Table:
+    """Each visitor's k closest stored rows, on request without the one of its own id."""
     stored_ids, stored_points = stored["id"].to_numpy(), space.points(stored)
     stored_scaled = space.scaled(stored_points)
     matches = []
     for tile in _tiles(visitors, len(stored)):
         ids, points = tile["id"].to_numpy(), space.points(tile)
-        visitor, other = _shortlist(space.scaled(points), tile["radius"].to_numpy(), stored_scaled, k + 1)
-        distinct = ids[visitor] != stored_ids[other]
-        visitor, other = visitor[distinct], other[distinct]
+        visitor, other = _shortlist(space.scaled(points), stored_scaled, k + 1)
+        if skip_self:
+            distinct = ids[visitor] != stored_ids[other]
+            visitor, other = visitor[distinct], other[distinct]
         distance = np.sqrt(np.square((points[visitor] - stored_points[other]) * space.factors).sum(axis=1))
         by_closeness = np.lexsort((stored_ids[other], distance, visitor))
         kept = by_closeness[np.arange(len(visitor)) - np.searchsorted(visitor, visitor) < k]
@@ -211,15 +194,14 @@ def _closest(visitors: pa.Table, stored: pa.Table, space: _Space, k: int) -> pa.
     return pa.concat_tables(matches).combine_chunks()
 
 
-def _shortlist(points: np.ndarray, radii: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs, sorted by point, that surely include each point's ``count`` closest others within its radius."""
-    squared, rounding = _squared_distances(points, others), _rounding(points, others)
-    close = squared <= (np.square(radii) + rounding)[:, None]
-    if np.count_nonzero(close) > count * len(points):
-        # The closest of each of a few slices give a tight limit at a fraction of the cost of ranking all others.
-        minima = np.minimum.reduceat(squared, np.arange(0, len(others), max(len(others) // (8 * count), 1)), axis=1)
-        close &= squared <= (np.partition(minima, count - 1, axis=1)[:, count - 1] + rounding)[:, None]
-    return np.divmod(np.flatnonzero(close), len(others))
+def _shortlist(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs, sorted by point, that surely include each point's ``count`` closest others."""
+    squared = _squared_distances(points, others)
+    # The closest of each of a few slices give a tight limit at a fraction of the cost of ranking all others.
+    minima = np.minimum.reduceat(squared, np.arange(0, len(others), max(len(others) // (8 * count), 1)), axis=1)
+    last = min(count, len(others)) - 1
+    limits = np.partition(minima, last, axis=1)[:, last] + _rounding(points, others)
+    return np.divmod(np.flatnonzero(squared <= limits[:, None]), len(others))
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from rarelens.sources.models import load_scaling
 from tests.helpers import (
     assert_same_rows,
     distances_between,
+    folder_with_transactions,
     half_up,
     made_up_transactions,
     modelling_frame,
@@ -37,7 +38,7 @@ def points_of_kind(kind):
 
 
 @pytest.mark.parametrize("kind", ["many dimensions", "clusters and a stray", "ties and a third of copies"])
-def test_exact_search_over_many_cells_and_blocks_equals_brute_force(spark, kind):
+def test_exact_search_over_many_blocks_equals_brute_force(spark, kind):
     points = points_of_kind(kind)
     rows = to_spark(spark, points.reset_index())
     scaling = Scaling.fit(rows, list(points))
@@ -46,19 +47,38 @@ def test_exact_search_over_many_cells_and_blocks_equals_brute_force(spark, kind)
         for id_, row in distances_between(points, pd.Series(scaling.stddevs)).iterrows()
         for rank, (neighbour, distance) in enumerate(row.sort_values(kind="stable").head(5).items(), 1)
     ]
-    found = nearest_neighbours(rows, scaling, search=Search(probes=None, cell_rows=40, block_rows=25))
+    found = nearest_neighbours(rows, scaling, search=Search(probes=None, block_rows=25))
     assert_same_rows(found.collect(), expected)
 
 
-def test_approximate_search_over_many_cells_finds_nearly_the_nearest(spark):
+@pytest.mark.parametrize("branches", [256, 7], ids=["one level", "two levels"])
+def test_approximate_search_over_many_cells_finds_nearly_the_nearest(spark, branches):
     points = made_up_transactions(0, 3000).set_index("id")[COLUMNS]
     rows = to_spark(spark, points.reset_index())
-    found = nearest_neighbours(rows, Scaling.fit(rows), search=Search(probes=4, cell_rows=64)).toPandas()
+    found = nearest_neighbours(rows, Scaling.fit(rows), search=Search(4, 64, branches)).toPandas()
     fifth = distances_between(points, points.std()).apply(lambda row: np.partition(row, 4)[4], axis=1)
     assert found.groupby("id").neighbour_id.nunique().to_dict() == dict.fromkeys(points.index, 5)
     assert (found.distance <= 1.15 * fifth[found.id].to_numpy()).mean() >= 0.9
 
 
+@pytest.mark.parametrize("kind", ["clusters and a stray", "ties and a third of copies"])
+def test_approximate_search_gives_every_row_five_neighbours(spark, kind):
+    points = points_of_kind(kind)
+    rows = to_spark(spark, points.reset_index())
+    found = nearest_neighbours(rows, Scaling.fit(rows, list(points)), search=Search(1, 16, 7, 100)).toPandas()
+    assert found.groupby("id").neighbour_id.nunique().to_dict() == dict.fromkeys(points.index, 5)
+
+
+def test_the_approximate_job_stays_near_on_many_rare_rows(spark, tmp_path):
+    rows = made_up_transactions(20_500, 20_000)
+    made = preparation.smote_oversample_approx(spark, folder_with_transactions(tmp_path, rows)).toPandas()
+    frauds = rows[rows["class"] == 1].set_index("id")[COLUMNS] / rows[COLUMNS].std()
+    bases, neighbours, everyone = frauds.loc[made.base_id].values, frauds.loc[made.neighbour_id].values, frauds.values
+    fifth = np.array([np.partition(np.linalg.norm(everyone - base, axis=1), 5)[5] for base in bases])
+    stretch = np.linalg.norm(bases - neighbours, axis=1) / fifth
+    assert len(made) == 500 and (stretch <= 1.15).mean() >= 0.9 and (stretch > 1.001).any()
+
+
 @pytest.mark.parametrize("job", [preparation.smote_oversample, preparation.smote_oversample_approx])
 def test_synthetic_rows_balance_the_classes_and_lie_between_neighbours(spark, any_dir, target, job):
     rows, made = modelling_frame(any_dir), job(spark, any_dir, target).toPandas()
