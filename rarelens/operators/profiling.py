@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rarelens.execution import local_table, spread
+from rarelens.execution import local_table
 from rarelens.functions.values import doubles_sql, feature_name, present, sample_stddev
 from rarelens.operators.order_statistics import Selection, select_ranks
 from rarelens.operators.rows import feature_values, present_values
@@ -17,11 +17,11 @@ from rarelens.schema import FEATURES
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# Approximate percentiles are off by at most the inverse of this, as a share of the values.
-SKETCH_ACCURACY = 2000
+# The size of the KLL sketches. Their percentiles are typically off by one in 10,000 of the values, hardly ever by five.
+SKETCH_SIZE = 8192
 
-# One task merges all sketches of a group, so a scan of more tasks than this is packed into this many.
-MAX_SKETCHES_PER_GROUP = 10_000
+# The sketches of a scan are merged in two levels, the first of which takes those of this many tasks.
+SKETCHES_PER_MERGE = 1024
 
 
 class Quartiles(NamedTuple):
@@ -92,10 +92,21 @@ def column_profile(rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequ
 
 
 def sketch_quantiles(rows: DataFrame, features: Sequence[str], by: Sequence[str], shares: Iterable[float]) -> DataFrame:
-    """Per group and feature ``position``: the exact ``n_values``, and an array of approximate ``quantiles``."""
-    sketch = F.expr(f"percentile_approx(value, {doubles_sql(shares)}, {SKETCH_ACCURACY}) as quantiles")
-    values = present_values(spread(rows).coalesce(MAX_SKETCHES_PER_GROUP), features, by)
-    return values.groupBy(*by, "position").agg(F.count("*").alias("n_values"), sketch)
+    """Per group and feature ``position``: the exact ``n_values``, and an array of approximate ``quantiles``.
+
+    A group is one row with a sketch for each feature, so rows are neither multiplied nor, for a few groups, sorted.
+    """
+    sketches = (F.kll_sketch_agg_double(present(feature), SKETCH_SIZE).alias(feature) for feature in features)
+    lanes = rows.withColumn("_lane", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+    partial = lanes.groupBy(*by, "_lane").agg(*sketches)
+    per_feature = partial.select(*by, F.posexplode(F.array(*features)).alias("position", "sketch"))
+    filled = per_feature.where(F.kll_sketch_get_n_double("sketch") > 0)
+    return filled.groupBy(*by, "position").agg(F.kll_merge_agg_double("sketch").alias("sketch")).selectExpr(
+        *by,
+        "position",
+        "kll_sketch_get_n_double(sketch) as n_values",
+        f"kll_sketch_get_quantile_double(sketch, {doubles_sql(shares)}) as quantiles",
+    )
 
 
 def approximate_percentiles(

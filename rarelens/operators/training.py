@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -31,14 +30,10 @@ from rarelens.settings import DEFAULTS
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of classifier with its default parameters.
-
-    A fit runs one Spark job per iteration or tree level. ``rows_per_task`` is the least work that pays for a task.
-    """
+    """A kind of classifier with its default parameters."""
 
     estimator: type[Estimator]
     model: type[Model]
-    rows_per_task: int
     parameters: dict[str, Any]
 
     @property
@@ -48,17 +43,15 @@ class Family:
 
 
 FAMILIES = {
-    "logistic": Family(LogisticRegression, LogisticRegressionModel, 20_000, {"regParam": 0.001, "tol": 1e-4}),
+    "logistic": Family(LogisticRegression, LogisticRegressionModel, {"regParam": 0.001, "tol": 1e-4}),
     "forest": Family(
         RandomForestClassifier,
         RandomForestClassificationModel,
-        2_000,
         {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 10},
     ),
     "boosted": Family(
         GBTClassifier,
         GBTClassificationModel,
-        20_000,
         {"maxIter": 25, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 20},
     ),
 }
@@ -136,7 +129,7 @@ def fit_classifier(
     estimator = kind.estimator(weightCol="weight", **(kind.parameters | parameters))
     if estimator.hasParam("seed"):
         estimator.setSeed(seed)
-    return estimator.fit(examples.coalesce(math.ceil(sum(counts.values()) / kind.rows_per_task)))
+    return estimator.fit(examples)
 
 
 def _as_vector(values: Column, length: int) -> Column:

@@ -81,9 +81,10 @@ def explain_with_trees(rows: DataFrame, trees: Sequence[Tree], scaling: Scaling)
     base_value = sum(leaf.output * math.prod(each.share for each in leaf.conditions.values()) for leaf in leaves)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [leaf.shapley_table() for leaf in leaves]
         for batch in batches:
             scaled = batch["scaled"].flatten().to_numpy().reshape(-1, len(features))
-            found = pa.FixedSizeListArray.from_arrays(_contributions(scaled, leaves).ravel(), len(features))
+            found = pa.FixedSizeListArray.from_arrays(_contributions(scaled, leaves, tables).ravel(), len(features))
             yield batch.drop_columns("scaled").append_column("contributions", found.cast(pa.list_(pa.float64())))
 
     scaled = scaling.scaled_array().alias("scaled")
@@ -106,13 +107,13 @@ def _leaves(tree: Tree, number: int, conditions: dict[int, _Condition]) -> Itera
     yield from _leaves(tree, node.right, conditions | {node.feature: right})
 
 
-def _contributions(rows: np.ndarray, leaves: Sequence[_Leaf]) -> np.ndarray:
+def _contributions(rows: np.ndarray, leaves: Sequence[_Leaf], tables: Sequence[np.ndarray]) -> np.ndarray:
     columns = np.ascontiguousarray(rows.T)
     totals = np.zeros_like(columns)
-    for leaf in leaves:
+    for leaf, table in zip(leaves, tables, strict=True):
         patterns = np.zeros(len(rows), dtype=np.intp)
         for bit, (feature, condition) in enumerate(leaf.conditions.items()):
             patterns += ((columns[feature] > condition.above) & (columns[feature] <= condition.at_most)) << bit
-        for feature, by_pattern in zip(leaf.conditions, leaf.shapley_table(), strict=True):
+        for feature, by_pattern in zip(leaf.conditions, table, strict=True):
             totals[feature] += by_pattern[patterns]
     return totals.T

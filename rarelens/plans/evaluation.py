@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize, output_folder, scratch_scope
+from rarelens.execution import materialize, output_folder, releases_scratch, scratch_scope
 from rarelens.functions.outcomes import CONFUSION, money, outcome
 from rarelens.operators import curves, decisions
 from rarelens.operators.profiling import moments
@@ -59,37 +59,44 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.select("model", "threshold", *CONFUSION, "precision", "recall", money("missed_amount"), money("cost"))
 
 
+@releases_scratch
 def threshold_at_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each model's strictest threshold that still catches 90% of frauds, and the false alarms it brings."""
     return curves.threshold_at_recall(_scores(spark, data_dir), ["model"])
 
 
+@releases_scratch
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model's ranking quality as exact average precision."""
     return curves.pr_auc(_scores(spark, data_dir), ["model"])
 
 
+@releases_scratch
 def pr_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's average precision within a guaranteed range, without sorting the scores."""
     return curves.pr_auc_approx(_scores(spark, data_dir), ["model"])
 
 
+@releases_scratch
 def pr_auc_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each model's average precision per month, and its ``lift`` over the month's fraud rate."""
     months = curves.pr_auc(_scores_by_month(spark, data_dir), ["model", "month_start"])
     return months.withColumn("lift", F.expr("try_divide(pr_auc * n_rows, n_frauds)"))
 
 
+@releases_scratch
 def optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the cheapest decision threshold for each model, and show what it saves against 0.5."""
     return _tuned(_scores(spark, data_dir, "amount"), ["model"])
 
 
+@releases_scratch
 def optimal_threshold_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the cheapest decision threshold for each model and source, and show what it saves against 0.5."""
     return _tuned(_scores_by_source(spark, data_dir, "amount"), ["model", "source_id"])
 
 
+@releases_scratch
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test threshold tuning on unseen data: choose the cheapest threshold on one month and apply it to the next."""
     months = curves.monthly_backtest(materialize(_scores_by_month(spark, data_dir, "amount").drop("id")), ["model"])

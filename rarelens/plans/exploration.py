@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import output_folder, spread
+from rarelens.execution import output_folder, releases_scratch
 from rarelens.operators import correlation, outliers, profiling
 from rarelens.operators.drift import ks_distances
 from rarelens.operators.rows import for_every_feature, labelled
@@ -71,9 +71,10 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.target_correlation(_history(spark, data_dir))
 
 
+@releases_scratch
 def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each feature's distribution differs between the classes, also where correlation sees nothing."""
-    sides = labelled(spread(_history(spark, data_dir))).withColumn("on_right", F.expr("class = 1"))
+    sides = labelled(_history(spark, data_dir)).withColumn("on_right", F.expr("class = 1"))
     distances = for_every_feature(ks_distances(sides), FEATURES, ["n_left", "n_right"])
     return distances.selectExpr("feature", "n_left as n_genuine", "n_right as n_frauds", "distance")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelens.execution import local_table, output_folder, scratch_scope
+from rarelens.execution import local_table, output_folder, releases_scratch, scratch_scope
 from rarelens.operators import studies, training
 from rarelens.operators.rows import class_counts
 from rarelens.operators.sampling import holdout_split, three_way_split
@@ -62,6 +62,7 @@ def save_reload_model(spark: SparkSession, data_dir: str, output: str | None = N
     return model.score(reloaded).select("id", "class", "score", "reloaded_score")
 
 
+@releases_scratch
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate quality on unseen rows by stratified five-fold cross-validation; publishes the out-of-fold scores."""
     with scratch_scope():
@@ -93,6 +94,7 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
     return ranking
 
 
+@releases_scratch
 def compare_imbalance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare no treatment, class weights, downsampling and SMOTE on one holdout; publishes their test scores."""
     with scratch_scope():
