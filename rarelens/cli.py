@@ -23,7 +23,7 @@ from rarelens.plans import (
 )
 from rarelens.settings import load_run_config
 from rarelens.sources.versions import land_table
-from rarelens.stages import workflow
+from rarelens.stages import single_stage, workflow
 
 SHOWN_ROWS = 100
 
@@ -52,7 +52,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return added
 
     command("run", _run).add_argument("config", help="TOML file that names the source, the output and any settings")
-    command("validate", _validate).add_argument("config", help="TOML file, as for run")
+    runs = {"experiment": _experiment, "explore": _explore, "validate": _validate, "validate-model": _validate_model}
+    for name, action in runs.items():
+        command(name, action).add_argument("config", help="TOML file, as for run")
+    stage = command("stage", _stage)
+    stage.add_argument("name", choices=single_stage.STAGES)
+    stage.add_argument("config", help="TOML file with a table [stages.<name>] that gives the input and the reports")
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs that the list command shows")
     job.add_argument("data_dir", help="folder that holds the tables")
@@ -72,12 +77,38 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _experiment(options: argparse.Namespace) -> int:
+    """Run all six stages with every configured family and treatment, and save the best model."""
+    workflow.run_experiment(_session(), load_run_config(options.config)).show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
+def _explore(options: argparse.Namespace) -> int:
+    """Ingest, and write the exploration report."""
+    workflow.ingest_and_explore(_session(), load_run_config(options.config)).show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
 def _validate(options: argparse.Namespace) -> int:
     """Ingest and validate; show the failed checks, and exit with status 1 if there are any."""
-    config = load_run_config(options.config)
-    failed = workflow.ingest_and_validate(_session(), config).where("not passed")
-    failed.show(SHOWN_ROWS, truncate=False)
-    return 0 if failed.isEmpty() else 1
+    return _verdict(workflow.ingest_and_validate(_session(), load_run_config(options.config)))
+
+
+def _validate_model(options: argparse.Namespace) -> int:
+    """Like validate, and also run cross-validation and all other model studies."""
+    return _verdict(workflow.ingest_and_validate_model(_session(), load_run_config(options.config)))
+
+
+def _stage(options: argparse.Namespace) -> int:
+    """Explore or validate raw CSV files without ingesting them; exit with status 1 if a check fails."""
+    return _verdict(single_stage.run_single_stage(_session(), load_run_config(options.config), options.name))
+
+
+def _verdict(checks: DataFrame) -> int:
+    failed = checks.where("not passed")
+    status = 0 if failed.isEmpty() else 1
+    (failed if status else checks).show(SHOWN_ROWS, truncate=False)
+    return status
 
 
 def _job(options: argparse.Namespace) -> int:

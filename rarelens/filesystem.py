@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its full path."""
+
+    path: str
+    length: int
+    is_folder: bool
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -35,10 +44,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file that ``DataFrame.inputFiles`` named."""
-    system, location = _locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as listings spell it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def describe(spark: SparkSession, path: str) -> Entry:
+    """Look up one existing file or folder."""
+    system, location = _locate(spark, path)
+    return _entry(system.getFileStatus(location))
+
+
+def list_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """Go through the entries directly inside a folder, without holding them all."""
+    system, location = _locate(spark, folder)
+    statuses = system.listStatusIterator(location)
+    while statuses.hasNext():
+        yield _entry(statuses.next())
+
+
+def _entry(status: JavaObject) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
+
+
+def expand_glob(spark: SparkSession, glob: str) -> list[str]:
+    """Write out a glob's alternatives that span folders, so that what remains can be matched name by name."""
+    return list(getattr(spark._jvm, "org.apache.hadoop.fs.GlobExpander").expand(glob))
+
+
+def name_pattern(spark: SparkSession, glob: str) -> str:
+    """The regular expression for the whole names that one part of a glob matches."""
+    return rf"(?s)\A(?:{getattr(spark._jvm, 'org.apache.hadoop.fs.GlobPattern').compile(glob).pattern()})\z"
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

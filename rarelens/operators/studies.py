@@ -15,7 +15,7 @@ from rarelens.execution import collect_summary, local_table, materialize, union_
 from rarelens.functions.draws import share_of
 from rarelens.operators.curves import pr_auc, score_summary
 from rarelens.operators.many_fits import Fit, fit_and_score
-from rarelens.operators.neighbours import APPROXIMATE
+from rarelens.operators.neighbours import SEARCHES
 from rarelens.operators.rebalancing import smote, survives_downsampling
 from rarelens.operators.rows import class_counts
 from rarelens.operators.sampling import Split, cut_classes, cut_folds, total_counts
@@ -121,7 +121,8 @@ def treatment_scores(split: Split, settings: Settings = DEFAULTS) -> DataFrame:
         schema = f"{_TREATMENT}, id long, class int, amount double, score double"
         return local_table(split.rows.sparkSession, [], schema)
     train, counts, seed = split.only("train"), split.counts["train"], settings.seed
-    synthetic = smote(train, Scaling.fit(train, settings.features), search=APPROXIMATE, counts=counts, seed=seed)
+    search = SEARCHES[settings.smote_search]
+    synthetic = smote(train, Scaling.fit(train, settings.features), search=search, counts=counts, seed=seed)
     added = materialize(synthetic.selectExpr("new_id as id", *settings.features, "class", "'synthetic' as split"))
     in_train, in_test = F.expr("split = 'train'"), F.expr("split = 'test'")
     kept = in_train & survives_downsampling(train, counts=counts, seed=seed)

@@ -25,25 +25,14 @@ def ingest_dataset(spark: SparkSession, data_dir: str, output: str | None = None
 def ingest_csv_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the landed table up to date with the CSV deliveries, where a file replaces the one of the same name."""
     target = output_folder(spark, output, "ingest_csv_upsert")
-    earlier, later = _earlier_and_later(read_table(spark, data_dir, "csv_files"))
-    ingestion.upsert_csv_files(earlier, target)
-    return ingestion.current_files(ingestion.upsert_csv_files(later, target))
+    return ingestion.upsert_csv_files(read_table(spark, data_dir, "csv_files"), target).rows.drop("delivered_at")
 
 
 def ingest_zip_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land each archive once, from its first readable delivery, and tell what became of every delivery."""
     target = output_folder(spark, output, "ingest_zip_resume")
     log = read_table(spark, data_dir, "zip_archives")
-    earlier, later = _earlier_and_later(log)
-    ingestion.resume_archives(earlier, target)
-    return ingestion.archive_outcomes(log, ingestion.resume_archives(later, target))
-
-
-def _earlier_and_later(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Halve a delivery log by day. Each half is committed on its own, so a stop in the second keeps the first."""
-    day = F.unix_date(F.to_date("delivered_at"))
-    middle = log.agg(F.percentile_approx(day, 0.5)).first()[0]
-    return log.where(day <= middle), log.where(day > middle)
+    return ingestion.archive_outcomes(log, ingestion.resume_archives(log, target))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +62,9 @@ def run_all_stages(spark: SparkSession, data_dir: str, output: str | None = None
     """Run all six stages, from the archives to a saved model with a cost-tuned threshold."""
     config = RunConfig("zip", table_path(data_dir, "zip_archives"), output_folder(spark, output, "run_all_stages"))
     return workflow.run_all_stages(spark, config)
+
+
+def run_tracked_experiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all six stages with every model family and two treatments, record each trial, and save the best model."""
+    folder = output_folder(spark, output, "run_tracked_experiment")
+    return workflow.run_experiment(spark, RunConfig("zip", table_path(data_dir, "zip_archives"), folder))

@@ -40,6 +40,11 @@ class Contract:
         """The SQL type of each landed column, in the order of the header."""
         return {"id": "bigint", **dict.fromkeys(self.features, "double"), "class": "int"}
 
+    @property
+    def spellings(self) -> dict[str, str]:
+        """What the files call each landed column."""
+        return dict(zip(self.column_types, self.header, strict=True))
+
 
 DEFAULT_CONTRACT = Contract()
 FEATURES = DEFAULT_CONTRACT.features

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 from typing import Any
 
 from rarelens.schema import DEFAULT_CONTRACT, Contract
@@ -30,6 +31,11 @@ class Settings:
     # Training
     family: str = "logistic"
     treatment: str = "class_weights"
+    smote_search: str = "approximate"
+
+    # An experiment tries each of these families with each of these treatments.
+    families: tuple[str, ...] = ("logistic", "forest", "boosted")
+    treatments: tuple[str, ...] = ("class_weights", "smote")
 
     # Evaluation
     target_recall: float = 0.90
@@ -51,6 +57,10 @@ class Settings:
     def __post_init__(self) -> None:
         if self.outlier_method != "iqr":
             raise ValueError(f"Unsupported outlier_method {self.outlier_method!r}; only 'iqr' is available")
+        if self.smote_search not in ("approximate", "exact"):
+            raise ValueError(f"Unsupported smote_search {self.smote_search!r}; choose 'approximate' or 'exact'")
+        if not all(0 < len(names) == len(set(names)) for names in (self.families, self.treatments)):
+            raise ValueError("families and treatments must each list at least one name, and none twice")
         for name in ("test_size", "train_size", "val_size", "drift_alpha"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie strictly between 0 and 1, not at {getattr(self, name)}")
@@ -73,28 +83,41 @@ class Settings:
 DEFAULTS = Settings()
 
 
+@dataclass(frozen=True)
+class StagePaths:
+    """The raw CSV files that a stage reads when it runs on its own, and where it publishes its reports."""
+
+    input: str
+    reports: str
+
+
 @dataclass(frozen=True)
 class RunConfig:
-    """One run of the stages: the kind of source (``csv`` or ``zip``), where it lies, and where results go."""
+    """One run of the stages: the kind of source (``csv`` or ``zip``), where it lies, and where results go.
+
+    A stage that runs on its own needs only its entry in ``stages``.
+    """
 
-    kind: str
-    source: str
-    output: str
+    kind: str = ""
+    source: str = ""
+    output: str = ""
     settings: Settings = DEFAULTS
+    stages: Mapping[str, StagePaths] = field(default_factory=dict)
 
 
 def load_run_config(path: str) -> RunConfig:
-    """Read a TOML file with ``kind``, ``source``, ``output`` and optional ``[contract]`` and ``[settings]`` tables."""
+    """Read a TOML file: ``kind``, ``source``, ``output``, and tables ``[contract]``, ``[settings]``, ``[stages.*]``."""
     with open(path, "rb") as file:
         document = tomllib.load(file)
     contract = Contract(**_arguments(Contract, document.pop("contract", {})))
     settings = Settings(contract, **_arguments(Settings, document.pop("settings", {})))
-    return RunConfig(settings=settings, **_arguments(RunConfig, document))
+    stages = {name: StagePaths(**_arguments(StagePaths, table)) for name, table in document.pop("stages", {}).items()}
+    return RunConfig(settings=settings, stages=stages, **_arguments(RunConfig, document))
 
 
 def _arguments(target: type, table: dict[str, Any]) -> dict[str, Any]:
     """Turn a TOML table into constructor arguments, so that a misspelt key fails instead of being ignored."""
-    unknown = sorted(table.keys() - {field.name for field in fields(target)})
+    unknown = sorted(table.keys() - {known.name for known in fields(target)})
     if unknown:
         raise ValueError(f"Unknown {target.__name__} keys: {', '.join(unknown)}")
     return {key: tuple(value) if isinstance(value, list) else value for key, value in table.items()}

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from rarelens.functions.csv_text import text_lines
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import header_refusal
+from rarelens.sources.files import UNREAD, file_keys, unread_reason
 from rarelens.sources.versions import land_table
 
 UNREADABLE = "unreadable archive"
@@ -62,7 +63,7 @@ def lines_of_archives(archives: DataFrame, contract: Contract = DEFAULT_CONTRACT
     Each archive also has one row with a null ``member``, whose ``refusal`` tells if it is unreadable. Archives inside
     archives stay packed.
     """
-    keys = archives.drop("content").columns
+    keys = file_keys(archives)
     pieces = _unpack(archives, _csv_pieces, StructType.fromDDL("member string, header string, text string"))
     refusal = F.when(F.col("member").isNull(), F.col("error")).otherwise(header_refusal(F.col("header"), contract))
     opening = F.expr("if(refusal is null or header is null, array(string(null)), array(null, header))")
@@ -80,7 +81,7 @@ def extract_archives(archives: DataFrame, target: str) -> DataFrame:
     columns = "member string, member_no int, size bigint, sha256 string, piece_no int, piece binary"
     stored = land_table(_unpack(archives, _member_pieces, StructType.fromDDL(columns)), target)
     return stored.where("piece_no = 0 or error is not null").selectExpr(
-        *archives.drop("content").columns, "member", "size", "sha256", "error is null as ok", "error"
+        *file_keys(archives), "member", "size", "sha256", "error is null as ok", "error"
     )
 
 
@@ -91,15 +92,20 @@ def _unpack(archives: DataFrame, unpacker: Unpacker, columns: StructType) -> Dat
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, contents = batch.drop_columns("content"), enumerate(batch["content"])
-            rows = ((index, row) for index, content in contents for row in _rows_of(content.as_py(), unpacker))
+            keys, unread = batch.drop_columns(["content", UNREAD]), batch[UNREAD].to_pylist()
+            rows = (
+                (index, row)
+                for index, content in enumerate(batch["content"])
+                for row in ([{"error": unread[index]}] if unread[index] else _rows_of(content.as_py(), unpacker))
+            )
             for group in itertools.batched(rows, BATCH_PIECES):
                 indices, records = zip(*group, strict=True)
                 values = pa.RecordBatch.from_pylist(list(records), arrow_schema)
                 names = keys.schema.names + arrow_schema.names
                 yield pa.record_batch(keys.take(list(indices)).columns + values.columns, names=names)
 
-    return archives.mapInArrow(unpack, StructType([*archives.drop("content").schema, *added]))
+    given = archives.select(*file_keys(archives), "content", unread_reason(archives))
+    return given.mapInArrow(unpack, StructType([*given.drop("content", UNREAD).schema, *added]))
 
 
 def _rows_of(content: bytes | None, unpacker: Unpacker) -> Iterator[dict]:

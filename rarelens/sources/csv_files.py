@@ -22,9 +22,8 @@ from rarelens.functions.csv_text import (
 from rarelens.functions.values import present_sql
 from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
-from rarelens.sources.files import empty_files, readable_path, source_reader
+from rarelens.sources.files import EMPTY_FILE, UNREAD, list_deliveries, not_read, readable_path, source_reader
 
-EMPTY_FILE = "empty file"
 WRONG_HEADER = "unexpected header"
 
 
@@ -48,13 +47,14 @@ def lines_of_contents(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -
 
 def lines_of_files(spark: SparkSession, source: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """The lines of the files of a source, identified by ``path``. A large file is read by many tasks."""
+    listed = list_deliveries(spark, source)
     text = source_reader(spark, source).text(source, lineSep="\n").select(*text_columns())
-    return lines_of_text(text, contract).unionByName(lines_of_empty_files(spark, source))
+    return lines_of_text(text, contract, listed)
 
 
-def lines_of_empty_files(spark: SparkSession, source: str) -> DataFrame:
-    """The rows that refuse the empty files of a source."""
-    return empty_files(spark, source).selectExpr("path", f"'{EMPTY_FILE}' as refusal", "string(null) as line")
+def refusals(unread: DataFrame) -> DataFrame:
+    """The rows that refuse files which could not be read."""
+    return unread.selectExpr("path", f"{UNREAD} as refusal", "string(null) as line")
 
 
 def text_columns() -> list[Column]:
@@ -62,20 +62,26 @@ def text_columns() -> list[Column]:
     return [F.expr("_metadata.file_path as uri"), F.expr("_metadata.file_block_start as block"), F.col("value")]
 
 
-def lines_of_text(text: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
-    """The lines of files that were read line by line.
+def line_of_text() -> Column:
+    """The ``line`` in a row of Spark's text source, without its carriage return; null if it is empty."""
+    return F.expr(r"nullif(if(endswith(value, '\r'), left(value, length(value) - 1), value), '') as line")
+
+
+def lines_of_text(text: DataFrame, contract: Contract = DEFAULT_CONTRACT, listed: DataFrame | None = None) -> DataFrame:
+    """The lines of files that were read line by line. Any ``listed`` file that is not among them is refused.
 
     A first scan reduces each file to its verdict, and a second looks every line's file up among the refused ones.
     The second scan cannot tell a file's header from later copies of it. It leaves out all of them, and the copies
     are restored from a count that the first scan took.
     """
-    line = F.expr(r"nullif(if(endswith(value, '\r'), left(value, length(value) - 1), value), '') as line")
-    lines = text.select("uri", "block", line).withColumn("is_header", is_standard_header(F.col("line"), contract))
+    lines = text.select("uri", "block", line_of_text())
+    lines = lines.withColumn("is_header", is_standard_header(F.col("line"), contract))
     files = materialize(_file_verdicts(lines))
     refused = files.where("refusal is not null")
     records = join_lookup(lines.where("not is_header"), refused, ["uri"], "left", n_lookup=refused.count())
     copies = files.withColumn("line", F.explode(F.array_repeat(F.lit(",".join(contract.header)), F.col("n_copies"))))
-    return union_all([files, copies, records]).select(readable_path("uri"), "refusal", "line")
+    read = union_all([files, copies, records]).select(readable_path("uri"), "refusal", "line")
+    return read if listed is None else read.union(refusals(not_read(listed, files.select(readable_path("uri")))))
 
 
 def _file_verdicts(lines: DataFrame) -> DataFrame:
@@ -124,9 +130,14 @@ def select_features(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) ->
     Files are held in a ``content`` column, and those without an id field are skipped. Every record gives a row. A
     value is null when its column is absent, its record is too short, or it is unusable.
     """
-    keys, features = files.drop("content").columns, contract.features
     with_id = F.explode(F.expr("if(positions[0] >= 0, records, null)"))
     records = _with_fields(_locate_columns(files, contract), with_id)
+    return typed_by_position(records, files.drop("content").columns, contract)
+
+
+def typed_by_position(records: DataFrame, keys: list[str], contract: Contract) -> DataFrame:
+    """The keys, and the contract's columns from each record's ``fields`` at its file's `column_positions`."""
+    features = contract.features
     numbers = f"transform(slice(positions, 2, {len(features)}), at -> {typed_field_sql('get(fields, at)', 'double')})"
     typed = records.selectExpr(
         *keys,
@@ -164,11 +175,16 @@ def check_schema(files: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Dat
 
 
 def _locate_columns(files: DataFrame, contract: Contract) -> DataFrame:
-    """Each file's ``records``, and the ``positions`` of the contract's columns in its header; -1 for an absent one."""
+    """Each file's ``records``, and its `column_positions`."""
     split = files.withColumn("lines", file_lines(F.col("content")))
     named = split.withColumn("names", header_names(F.coalesce(F.get("lines", 0), F.lit(""))))
+    return named.select("*", column_positions(contract), F.expr("slice(lines, 2, size(lines)) as records"))
+
+
+def column_positions(contract: Contract) -> Column:
+    """The ``positions`` of the contract's columns among a header's ``names``: the first of equals, -1 if absent."""
     positions = ", ".join(f"int(array_position(names, {name!r})) - 1" for name in contract.header)
-    return named.selectExpr("*", f"array({positions}) as positions", "slice(lines, 2, size(lines)) as records")
+    return F.expr(f"array({positions}) as positions")
 
 
 def _with_fields(files: DataFrame, each_record: Column) -> DataFrame:

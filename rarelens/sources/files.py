@@ -1,7 +1,9 @@
 """Folders of delivered files, on any file system that Spark can reach.
 
-A source is a file, a folder, which is searched recursively, or a glob. Spark's readers silently skip empty files,
-but an empty delivery is a fault that must be reported, so those are recovered from the listing.
+A source is a file, a folder, which is searched recursively, or a glob. Spark's readers silently skip empty files and
+everything under a name that starts with ``_`` or ``.``. No delivery may vanish like that, so each source is also
+listed in full, and every file that was not read is reported with the reason. Only the markers that Hadoop writes
+beside data, ``_SUCCESS`` and ``.<name>.crc``, are passed over.
 """
 
 from __future__ import annotations
@@ -9,8 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.execution import local_table
 from rarelens.filesystem import require_source
+from rarelens.sources.listing import list_files
+
+EMPTY_FILE = "empty file"
+HIDDEN_NAME = "hidden name: rename the file or its folder"
+TOO_LARGE = "file too large to be read whole"
+
+# The optional column that tells why a file has no ``content``.
+UNREAD = "unread"
+
+_MARKER = r"/(_SUCCESS|\.[^/]+\.crc)\z"
+_HIDDEN = r"/(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)(/|\z)"
 
 
 def source_reader(spark: SparkSession, source: str) -> DataFrameReader:
@@ -24,23 +36,44 @@ def readable_path(uri: str = "_metadata.file_path") -> Column:
     return F.expr(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri}) as path")
 
 
-def read_files(spark: SparkSession, source: str) -> DataFrame:
-    """The ``path`` and ``content`` of every file of a source. Spark can hold files of up to 2 GB in a value."""
-    files = _binary_files(spark, source)
-    return files.select(readable_path(), "content").unionByName(_empty(files).withColumn("content", F.lit(b"")))
+def list_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """The ``path`` and ``length`` of every file of a source but the markers. List before reading, to miss none."""
+    return list_files(spark, source).where(~F.col("path").rlike(_MARKER))
+
+
+def not_read(listed: DataFrame, read: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The listed files whose ``path`` is not among those read, as from `with_unread_reason`."""
+    return with_unread_reason(listed.join(read, "path", "left_anti"), max_bytes)
 
 
-def empty_files(spark: SparkSession, source: str) -> DataFrame:
-    """The ``path`` of every empty file of a source. No file is opened."""
-    return _empty(_binary_files(spark, source))
+def with_unread_reason(missed: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The ``path`` of each listed file that a reader has missed, and why it is ``unread``."""
+    length = F.col("length")
+    reason = F.when(length == 0, EMPTY_FILE).when(length > max_bytes, TOO_LARGE).otherwise(HIDDEN_NAME)
+    return missed.select("path", reason.alias(UNREAD))
+
+
+def is_read_by_spark(folder: str) -> Column:
+    """Whether Spark's readers take a listed file. ``folder`` is the source as the listing spells it."""
+    return (F.col("length") > 0) & ~F.substr("path", F.lit(len(folder) + 1)).rlike(_HIDDEN)
+
+
+def read_files(spark: SparkSession, source: str) -> DataFrame:
+    """The ``path`` of every file of a source, with its ``content`` or the reason that it is ``unread``.
+
+    A value holds at most ``spark.sql.sources.binaryFile.maxLength`` bytes, which is 2 GB unless it is set lower.
+    """
+    listed, max_bytes = list_deliveries(spark, source), int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    files = source_reader(spark, source).format("binaryFile").load(source).where(F.col("length") <= max_bytes)
+    missed = not_read(listed, files.select(readable_path()), max_bytes)
+    return files.select(readable_path(), "content").unionByName(missed, allowMissingColumns=True)
 
 
-def _binary_files(spark: SparkSession, source: str) -> DataFrame:
-    return source_reader(spark, source).format("binaryFile").load(source)
+def file_keys(files: DataFrame) -> list[str]:
+    """The columns that identify a file in a table of whole files."""
+    return files.drop("content", UNREAD).columns
 
 
-def _empty(files: DataFrame) -> DataFrame:
-    listed = local_table(files.sparkSession, zip(files.inputFiles()), "uri string")
-    # The listing spells a local file with three slashes, and the scan with one.
-    respelt = listed.select(readable_path("replace(uri, ':///', ':/')"))
-    return respelt.join(files.select(readable_path()), "path", "left_anti")
+def unread_reason(files: DataFrame) -> Column:
+    """Why a file of such a table could not be read. It is null throughout a delivery log."""
+    return F.col(UNREAD) if UNREAD in files.columns else F.lit(None).cast("string").alias(UNREAD)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rarelens import filesystem
 from rarelens.functions.values import present
-from rarelens.sources.files import read_files
+from rarelens.sources.files import file_keys, read_files, unread_reason
 from rarelens.sources.versions import land_table, new_version
 
 logger = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ _TIME_FORMATS = {
 }
 
 _METRIC = "struct<name string, subject string, value double, passed boolean>"
-_REPORT = f"struct<run string, stage string, metrics array<{_METRIC}>>"
+_REPORT_FIELDS = f"run string, stage string, metrics array<{_METRIC}>"
 
 # Matches the next NaN that stands outside any string, with all text before it as group 1.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
@@ -97,7 +98,8 @@ def parse_reports(files: DataFrame, path: str = "path") -> DataFrame:
         "case when reports is null or size(reports) = 0 then 'empty file'"
         " when exists(reports, report -> report is null) then 'not a complete JSON report' end"
     )
-    checked = files.withColumn("reports", reports).drop("content").withColumn("error", error)
+    error = F.coalesce(unread_reason(files), error).alias("error")
+    checked = files.withColumn("reports", reports).select(*file_keys(files), "reports", error)
     return checked.withColumn("reports", F.expr("if(error is null, reports, null)"))
 
 
@@ -110,17 +112,18 @@ def report_metrics(parsed: DataFrame) -> DataFrame:
 def _parse_report(text: Column) -> Column:
     """Parse exactly one JSON object, or give null.
 
-    Spark stops reading after the first complete value. The text is put inside an envelope, so that anything after
-    that value keeps the envelope from being read to its end.
+    Spark stops reading after the first complete value. So the text is put in a list before a seal, both of a random
+    name that the text cannot supply. Only if it is one value and nothing more is the seal that list's second entry.
     """
+    seal = f"seal_{uuid.uuid4().hex}"
     without_nan = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"reports":['), without_nan, F.lit('],"whole":true}')),
-        f"reports array<{_REPORT}>, whole boolean, fault string",
+        F.concat(F.lit(f'{{"{seal}":['), without_nan, F.lit(f',{{"{seal}":true}}]}}')),
+        f"{seal} array<struct<{_REPORT_FIELDS}, {seal} boolean>>, fault string",
         {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
     def only_report(parsed: Column) -> Column:
-        return F.when(parsed.fault.isNull() & parsed.whole & (F.size(parsed.reports) == 1), parsed.reports[0])
+        return F.when(parsed.fault.isNull() & F.get(parsed[seal], 1)[seal], parsed[seal][0].dropFields(seal))
 
     return F.transform(F.array(envelope), only_report)[0]

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,19 +15,23 @@ from rarelens.execution import union_all
 from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import parse_lines
-from rarelens.sources.versions import REPLACES, live_versions, new_version, write_parts
+from rarelens.sources.versions import REPLACES, Version, live_versions, new_version, write_parts
 
 _PARTS = ("rows", "rejects", "files")
 _SCHEMA_FILE = "_schema.json"
 
+# The label of a version that also lists the earlier files that it replaces.
+_AMENDS = "amends"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """What a landing zone held when it was opened."""
+    """What a landing zone held when it was opened. Files that a later version has replaced are no part of it."""
 
     spark: SparkSession
     versions: Sequence[str]
     schema: StructType
+    amendments: Sequence[str] = ()
 
     @property
     def rows(self) -> DataFrame:
@@ -36,8 +40,17 @@ class Landing:
 
     @property
     def manifest(self) -> DataFrame:
-        """One row per file that was examined, with the ``reason`` if it was refused."""
-        return self.read_part("files").select(*self._file_columns, "reason")
+        """One row per file that was examined, with the ``reason`` if it was refused.
+
+        A delivery that was tried several times counts once: as accepted if it ever was, and else by its last refusal.
+        """
+        version = F.regexp_extract("_metadata.file_path", r"([^/]+)/part=files/[^/]+$", 1)
+        files = self.read_part("files", version.alias("version"))
+        if len(self.versions) > 1:
+            attempt = F.struct(F.col("reason").isNull(), "version")
+            standing = F.rank().over(Window.partitionBy(*self._file_columns).orderBy(attempt.desc()))
+            files = files.withColumn("standing", standing).where("standing = 1")
+        return files.select(*self._file_columns, "reason")
 
     @property
     def deliveries(self) -> DataFrame:
@@ -58,9 +71,14 @@ class Landing:
             F.expr("sum(coalesce(amount, 0)) as total_amount"),
         )
 
-    def read_part(self, part: str) -> DataFrame:
-        """The stored rows, rejects or files of all versions, with every stored column."""
-        return self.spark.read.schema(self.schema).parquet(*(f"{version}/part={part}" for version in self.versions))
+    def read_part(self, part: str, *extra: Column) -> DataFrame:
+        """The stored rows, rejects or files of all versions, with every stored column and any that is asked for."""
+        folders = (f"{version}/part={part}" for version in self.versions)
+        stored = self.spark.read.schema(self.schema).parquet(*folders).select("*", *extra)
+        if not self.amendments:
+            return stored
+        replaced = self.spark.read.parquet(*(f"{version}/replaced" for version in self.amendments))
+        return join_lookup(stored, replaced, replaced.columns, "left_anti", n_lookup=replaced.count())[stored.columns]
 
     @property
     def _file_columns(self) -> list[str]:
@@ -69,11 +87,15 @@ class Landing:
 
 def find_landing(spark: SparkSession, target: str) -> Landing | None:
     """Open the landing zone at a target, if anything has been committed there."""
-    versions = [version.path for version in live_versions(spark, target)]
-    if not versions:
-        return None
-    schema = StructType.fromJson(json.loads(filesystem.read_text(spark, f"{versions[0]}/{_SCHEMA_FILE}")))
-    return Landing(spark, versions, schema)
+    versions = live_versions(spark, target)
+    return landing_of(spark, versions) if versions else None
+
+
+def landing_of(spark: SparkSession, versions: Sequence[Version]) -> Landing:
+    """Open some versions of a landing zone, given newest first."""
+    schema = StructType.fromJson(json.loads(filesystem.read_text(spark, f"{versions[0].path}/{_SCHEMA_FILE}")))
+    amendments = [version.path for version in versions if version.label == _AMENDS]
+    return Landing(spark, [version.path for version in versions], schema, amendments)
 
 
 def open_landing(spark: SparkSession, target: str) -> Landing:
@@ -84,32 +106,47 @@ def open_landing(spark: SparkSession, target: str) -> Landing:
     return landing
 
 
-def land_lines(lines: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT, label: str = REPLACES) -> None:
+def land_lines(
+    lines: DataFrame,
+    target: str,
+    contract: Contract = DEFAULT_CONTRACT,
+    label: str = REPLACES,
+    number: int | None = None,
+) -> Version:
     """Type the lines and commit them as one version, in a single pass. Each line is landed or rejected, never both.
 
-    The default label replaces what the target held; any other adds to it.
+    The default label replaces what the target held; any other adds to it. ``number`` is as for `new_version`.
     """
-    routing = {
-        "part": F.expr("case when line is null then 'files' when reason is null then 'rows' else 'rejects' end"),
-        "line": F.expr("if(reason is null, null, line)"),
-    }
-    _commit(parse_lines(lines, contract).withColumns(routing), target, label)
+    with new_version(lines.sparkSession, target, label, number) as folder:
+        _write(_routed(lines, contract), folder.path)
+    return Version(folder.path, label)
 
 
-def compact_landing(spark: SparkSession, target: str, keep: DataFrame | None = None) -> Landing:
-    """Rewrite a landing zone that many runs have added to as one version. No other writer may be running.
+def replace_files(lines: DataFrame, replaced: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT) -> None:
+    """In one commit, add the lines and withdraw the files that ``replaced`` names by columns that identify them."""
+    with new_version(lines.sparkSession, target, _AMENDS) as folder:
+        _write(_routed(lines, contract), folder.path)
+        replaced.write.parquet(f"{folder.path}/replaced")
 
-    With ``keep``, a table of distinct values of columns that identify files, all other files are left behind.
-    """
+
+def compact_landing(spark: SparkSession, target: str) -> Landing:
+    """Rewrite a landing zone as one version, without its replaced files. No other writer may be running."""
     landing = open_landing(spark, target)
-    parts = union_all(landing.read_part(part).withColumn("part", F.lit(part)) for part in _PARTS)
-    kept = parts if keep is None else join_lookup(parts, keep, keep.columns, "left_semi").select(parts.columns)
-    _commit(kept, target, REPLACES)
+    tables = (landing.read_part("rows"), landing.read_part("rejects"), landing.manifest)
+    parts = union_all(table.withColumn("part", F.lit(part)) for part, table in zip(_PARTS, tables, strict=True))
+    with new_version(spark, target) as folder:
+        _write(parts, folder.path)
     return open_landing(spark, target)
 
 
-def _commit(parts: DataFrame, target: str, label: str) -> None:
-    spark = parts.sparkSession
-    with new_version(spark, target, label) as folder:
-        write_parts(parts, folder.path, "part", _PARTS)
-        filesystem.write_text(spark, f"{folder.path}/{_SCHEMA_FILE}", parts.drop("part").schema.json())
+def _routed(lines: DataFrame, contract: Contract) -> DataFrame:
+    routing = {
+        "part": F.expr("case when line is null then 'files' when reason is null then 'rows' else 'rejects' end"),
+        "line": F.expr("if(reason is null, null, line)"),
+    }
+    return parse_lines(lines, contract).withColumns(routing)
+
+
+def _write(parts: DataFrame, folder: str) -> None:
+    write_parts(parts, folder, "part", _PARTS)
+    filesystem.write_text(parts.sparkSession, f"{folder}/{_SCHEMA_FILE}", parts.drop("part").schema.json())

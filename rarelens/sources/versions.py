@@ -9,6 +9,7 @@ lists the versions that a retention policy may remove.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -24,6 +25,9 @@ ADDS = "added"
 _MARKER = "_COMMITTED"
 _NAME = re.compile(r"v(\d{10})-(\w+)-\w+")
 
+# The versions that `land_table` has committed in this run, by target. They are the only ones that it may remove.
+_landed_here: dict[str, list[filesystem.OwnFolder]] = defaultdict(list)
+
 
 class Version(NamedTuple):
     """A committed version: its folder, and a label that tells how it relates to earlier ones."""
@@ -32,13 +36,20 @@ class Version(NamedTuple):
     label: str
 
 
+def next_number(spark: SparkSession, target: str) -> int:
+    """The number that the next version of a target gets."""
+    return max((int(name[1]) for name in _version_names(spark, target)), default=0) + 1
+
+
 @contextmanager
-def new_version(spark: SparkSession, target: str, label: str = REPLACES) -> Iterator[filesystem.OwnFolder]:
+def new_version(
+    spark: SparkSession, target: str, label: str = REPLACES, number: int | None = None
+) -> Iterator[filesystem.OwnFolder]:
     """Give a new folder to write into, and commit it if the block succeeds. If it fails, the folder is removed.
 
-    A target has one writer at a time.
+    A target has one writer at a time. One that counts on from `next_number` saves listing the target for each version.
     """
-    number = max((int(name[1]) for name in _version_names(spark, target)), default=0) + 1
+    number = number or next_number(spark, target)
     folder = filesystem.OwnFolder(spark, target, f"v{number:010d}-{label}")
     try:
         yield folder
@@ -66,8 +77,13 @@ def live_versions(spark: SparkSession, target: str) -> list[Version]:
 
 
 def superseded(spark: SparkSession, target: str) -> list[str]:
-    """The committed folders of a target that new readers no longer use."""
-    return [version.path for version in newest_first(spark, target)][len(live_versions(spark, target)) :]
+    """The folders of a target that new readers do not use: replaced versions, and those that a killed run left.
+
+    A folder after the newest committed version is not among them, because its writer may still be at work.
+    """
+    live = [version.path for version in live_versions(spark, target)]
+    folders = (f"{target}/{name[0]}" for name in reversed(_version_names(spark, target)))
+    return [folder for folder in folders if live and folder < live[0] and folder not in live]
 
 
 def current_version(spark: SparkSession, target: str) -> str:
@@ -78,10 +94,18 @@ def current_version(spark: SparkSession, target: str) -> str:
     return newest.path
 
 
-def land_table(rows: DataFrame, target: str) -> DataFrame:
-    """Replace the table at a target, and return what was stored. A failed write raises and changes nothing."""
+def land_table(rows: DataFrame, target: str, discard_replaced: bool = False) -> DataFrame:
+    """Replace the table at a target, and return what was stored. A failed write raises and changes nothing.
+
+    With ``discard_replaced``, the tables that this run landed there before are removed after the commit, even if they
+    are still being read. What other runs wrote is never removed; `superseded` lists it.
+    """
     with new_version(rows.sparkSession, target) as folder:
-        return write_and_reopen(rows, f"{folder.path}/rows")
+        stored = write_and_reopen(rows, f"{folder.path}/rows")
+    while discard_replaced and _landed_here[target]:
+        _landed_here[target].pop().remove()
+    _landed_here[target].append(folder)
+    return stored
 
 
 def write_parts(rows: DataFrame, folder: str, column: str, parts: Sequence[str]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens import filesystem
@@ -28,15 +28,22 @@ def explore(rows: DataFrame, target: str, settings: Settings = DEFAULTS) -> Data
     The result has one row per ``section``, ``subject`` and ``metric``. The sections are balance, profile, outliers,
     target (each feature's correlation with the label) and pairs (features that are strongly correlated).
     """
-    spark = rows.sparkSession
-    sections = run_concurrently(
-        spark, lambda: _balance(rows), lambda: _per_feature(rows, settings.features), lambda: _pairs(rows, settings)
-    )
-    figures = list(chain(*sections))
+    figures = describe(rows, settings)
+    publish_description(rows.sparkSession, figures, target)
+    return local_table(rows.sparkSession, figures, FIGURE_SCHEMA).drop("passed")
+
+
+def describe(rows: DataFrame, settings: Settings = DEFAULTS) -> list[Figure]:
+    """The figures of all sections."""
+    sections = (lambda: _balance(rows), lambda: _per_feature(rows, settings.features), lambda: _pairs(rows, settings))
+    return list(chain(*run_concurrently(rows.sparkSession, *sections)))
+
+
+def publish_description(spark: SparkSession, figures: Sequence[Figure], target: str) -> None:
+    """Publish the figures as JSON and as text."""
     with new_version(spark, target) as folder:
         write_report(spark, folder.path, "eda", [figure.entry() for figure in figures])
         filesystem.write_text(spark, f"{folder.path}/eda_report.txt", _as_text(figures))
-    return local_table(spark, figures, FIGURE_SCHEMA).drop("passed")
 
 
 def _balance(rows: DataFrame) -> list[Figure]:

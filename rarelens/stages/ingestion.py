@@ -17,8 +17,8 @@ from rarelens.operators.joins import join_lookup
 from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.archives import check_archives, lines_of_archives
 from rarelens.sources.csv_files import lines_of_contents, lines_of_files
-from rarelens.sources.files import read_files
-from rarelens.sources.landing import Landing, compact_landing, find_landing, land_lines, open_landing
+from rarelens.sources.files import file_keys, read_files
+from rarelens.sources.landing import Landing, find_landing, land_lines, open_landing, replace_files
 from rarelens.sources.versions import ADDS
 
 logger = logging.getLogger(__name__)
@@ -98,8 +98,7 @@ def ingest_sources(
 
 def land_new_archives(archives: DataFrame, target: str, contract: Contract = DEFAULT_CONTRACT) -> Landing:
     """Add the archives that the target has not finished yet. Unreadable ones are quarantined and tried again later."""
-    keys = archives.drop("content").columns
-    return _add_archives(_unfinished(archives, target, keys), target, contract)
+    return _add_archives(_unfinished(archives, target, file_keys(archives)), target, contract)
 
 
 @scratch_scope()
@@ -135,16 +134,12 @@ def _unfinished(archives: DataFrame, target: str, keys: list[str]) -> DataFrame:
 
 
 def _add_archives(archives: DataFrame, target: str, contract: Contract) -> Landing:
-    return _add(archives, lines_of_archives(archives, contract), target, contract)
-
-
-def _add(deliveries: DataFrame, lines: DataFrame, target: str, contract: Contract) -> Landing:
-    spark = deliveries.sparkSession
+    spark = archives.sparkSession
     landing = find_landing(spark, target)
-    if landing is not None and deliveries.isEmpty():
+    if landing is not None and archives.isEmpty():
         logger.info("Nothing new to land at %s", target)
         return landing
-    land_lines(lines, target, contract, ADDS)
+    land_lines(lines_of_archives(archives, contract), target, contract, ADDS)
     return open_landing(spark, target)
 
 
@@ -154,7 +149,7 @@ def upsert_csv_files(log: DataFrame, target: str, contract: Contract = DEFAULT_C
 
     The latest ``delivered_at`` wins, then the larger ``file_id``, so deliveries may come in any order or twice. Only
     new winners are parsed and written, which makes a run as costly as its deliveries and not as the whole table.
-    Read the result with `current_files`.
+    Readers no longer find the rows of replaced files, and `compact_landing` rewrites the table without them.
     """
     name = F.substring_index("file_path", "/", -1).alias("file_name")
     named = log.select("source_id", name, "file_id", "delivered_at", "content")
@@ -162,26 +157,12 @@ def upsert_csv_files(log: DataFrame, target: str, contract: Contract = DEFAULT_C
     landing = find_landing(log.sparkSession, target)
     if landing is not None:
         known = known.unionByName(landing.manifest.drop("reason").withColumn("is_landed", F.lit(True)))
-    new_winners = _latest(known, "is_landed").where("not is_landed").select("file_id")
-    winning = join_lookup(named, new_winners, ["file_id"], "left_semi").select(named.columns)
-    return _add(winning, lines_of_contents(winning, contract), target, contract)
-
-
-def current_files(landing: Landing) -> DataFrame:
-    """The table that `upsert_csv_files` maintains: the rows of the winning delivery of every file."""
-    rows = landing.rows.drop("delivered_at")
-    return join_lookup(rows, _winners(landing), ["file_id"], "left_semi").select(rows.columns)
-
-
-def compact_current_files(spark: SparkSession, target: str) -> Landing:
-    """Rewrite the table of `upsert_csv_files` without its replaced deliveries, so that readers no longer scan them."""
-    return compact_landing(spark, target, _winners(open_landing(spark, target)))
-
-
-def _winners(landing: Landing) -> DataFrame:
-    return _latest(landing.manifest).select("file_id")
-
-
-def _latest(deliveries: DataFrame, *details: str) -> DataFrame:
-    latest = F.max(F.struct("delivered_at", "file_id", *details)).alias("latest")
-    return deliveries.groupBy(_LANDED_FILE).agg(latest).select("latest.*")
+    latest = F.max(F.struct("delivered_at", "file_id", "is_landed")).alias("latest")
+    per_file = known.groupBy(_LANDED_FILE).agg(latest, F.expr("max(if(is_landed, file_id, null)) as landed_id"))
+    changes = materialize(per_file.where("not latest.is_landed").select("latest.file_id", "landed_id"))
+    n_changes = changes.count()
+    if landing is None or n_changes:
+        winning = join_lookup(named, changes, ["file_id"], "left_semi", n_lookup=n_changes).select(named.columns)
+        replaced = changes.select(F.col("landed_id").alias("file_id")).dropna()
+        replace_files(lines_of_contents(winning, contract), replaced, target, contract)
+    return open_landing(log.sparkSession, target)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import collect_summary, local_table, map_concurrently, union_all, write_and_reopen
 from rarelens.operators.curves import pr_auc
-from rarelens.operators.rebalancing import require_treatment
 from rarelens.operators.sampling import Split
 from rarelens.operators.training import FAMILIES, FraudModel, find_family, fit_classifier, fit_model
 from rarelens.settings import DEFAULTS, Settings
@@ -70,9 +69,7 @@ def train_and_select(
 
 def train_on_processed(sets: ProcessedSets, settings: Settings = DEFAULTS) -> FraudModel:
     """Fit the configured family on the processed set of the configured imbalance treatment."""
-    require_treatment(settings.treatment)
-    rows = {"downsample": sets.train_downsampled, "smote": sets.train_smote}.get(settings.treatment, sets.train)
-    weighted = settings.treatment == "class_weights"
+    rows, weighted = sets.treated(settings.treatment), settings.treatment == "class_weights"
     classifier = fit_classifier(rows, settings.family, settings.features, weighted=weighted, seed=settings.seed)
     return FraudModel(settings.family, sets.scaling, classifier, settings.decision_threshold)
 

@@ -7,8 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rarelens.execution import run_concurrently, union_all, write_and_reopen
-from rarelens.operators.neighbours import APPROXIMATE, Search
-from rarelens.operators.rebalancing import class_weights, smote, survives_downsampling, with_synthetic_rows
+from rarelens.operators.neighbours import SEARCHES, Search
+from rarelens.operators.rebalancing import (
+    class_weights,
+    require_treatment,
+    smote,
+    survives_downsampling,
+    with_synthetic_rows,
+)
 from rarelens.operators.sampling import Split
 from rarelens.operators.scaling import Scaling
 from rarelens.settings import DEFAULTS, Settings
@@ -26,6 +32,11 @@ class ProcessedSets:
     train_smote: DataFrame
     held_out: DataFrame
 
+    def treated(self, treatment: str) -> DataFrame:
+        """The training set of an imbalance treatment."""
+        require_treatment(treatment)
+        return {"downsample": self.train_downsampled, "smote": self.train_smote}.get(treatment, self.train)
+
 
 def transform(split: Split, target: str, settings: Settings = DEFAULTS) -> ProcessedSets:
     """Publish the scaling statistics, the three training sets, and one set per held-out split under its name.
@@ -47,7 +58,7 @@ def transform(split: Split, target: str, settings: Settings = DEFAULTS) -> Proce
             return publish(weighted, "train"), publish(train.where(kept), "train_downsampled")
 
         def synthesise() -> DataFrame:
-            synthetic = smote(train, scaling, search=APPROXIMATE, counts=counts, seed=seed)
+            synthetic = smote(train, scaling, search=SEARCHES[settings.smote_search], counts=counts, seed=seed)
             return publish(with_synthetic_rows(train, synthetic, features), "train_smote")
 
         def hold_out() -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import collect_summary, local_table, run_concurrently, union_all
 from rarelens.operators.checks import check_split_balance, check_split_drift, check_table, with_faults
-from rarelens.operators.rows import labelled
+from rarelens.operators.rows import ClassCounts, labelled
 from rarelens.operators.sampling import Split, stratified_split, three_way_shares
 from rarelens.settings import DEFAULTS, Settings
 from rarelens.sources.versions import new_version, write_parts
@@ -43,20 +43,25 @@ def validate(
             lambda: split.rows.select("id", "class", "split").write.parquet(f"{folder.path}/split"),
         )
         verdict = all(check.passed for check in checks)
-        rarer, commoner = sorted(split.overall_counts().values())
         write_report(
             spark,
             folder.path,
             "validation",
             [_entry(check) for check in checks],
             verdict=verdict,
-            imbalance_ratio=commoner / rarer if rarer else None,
+            imbalance_ratio=imbalance_ratio(split.overall_counts()),
             absent_columns=[column for column in settings.contract.column_types if column not in rows.columns],
         )
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _CHECK_COLUMNS.items())
     return local_table(spark, checks, schema).withColumn("verdict", F.lit(verdict))
 
 
+def imbalance_ratio(counts: ClassCounts) -> float | None:
+    """How many rows of the commoner class there are for each of the rarer; None if that has none."""
+    rarer, commoner = sorted(counts.values())
+    return commoner / rarer if rarer else None
+
+
 def quarantine(rows: DataFrame, target: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the rows that meet the schema contract apart from those that break it, and return the latter.
 

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,16 @@ from rarelens.execution import local_table, materialize, scratch_scope
 from rarelens.functions.values import is_complete
 from rarelens.operators.rebalancing import require_treatment
 from rarelens.operators.rows import distinct_records, labelled
-from rarelens.operators.sampling import three_way_split
+from rarelens.operators.sampling import Split, three_way_split
 from rarelens.operators.training import find_family
 from rarelens.settings import RunConfig
 from rarelens.stages.evaluation import SPLIT_FIGURES, tune_and_evaluate
+from rarelens.stages.experiments import TRIAL_FIGURES, run_trials
 from rarelens.stages.exploration import explore
 from rarelens.stages.ingestion import ingest
+from rarelens.stages.model_validation import validate_model
 from rarelens.stages.training import train_on_processed
-from rarelens.stages.transformation import transform
+from rarelens.stages.transformation import ProcessedSets, transform
 from rarelens.stages.validation import validate
 
 logger = logging.getLogger(__name__)
@@ -33,6 +36,22 @@ def ingest_and_validate(spark: SparkSession, config: RunConfig) -> DataFrame:
     return checks
 
 
+@scratch_scope()
+def ingest_and_explore(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Land the configured source, and return the figures of its exploration report."""
+    landed = _ingest(spark, config)
+    with _stage("exploration", config) as target:
+        return explore(landed, target, config.settings)
+
+
+@scratch_scope()
+def ingest_and_validate_model(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Land the configured source, and run the whole validation suite on its distinct records."""
+    landed = _ingest(spark, config)
+    with _stage("model_validation", config) as target:
+        return validate_model(materialize(distinct_records(landed, config.settings.features)), target, config.settings)
+
+
 @scratch_scope()
 def run_all_stages(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Go from delivered files to a saved model with a cost-tuned threshold, and return its figures on each split.
@@ -44,7 +63,41 @@ def run_all_stages(spark: SparkSession, config: RunConfig) -> DataFrame:
     find_family(settings.family)
     require_treatment(settings.treatment)
 
-    landed = _ingest(spark, config)
+    prepared = _prepare(spark, config)
+    if prepared is None:
+        return local_table(spark, [], SPLIT_FIGURES)
+    split, sets = prepared
+    with _stage("training", config):
+        model = train_on_processed(sets, settings)
+    with _stage("evaluation", config) as target:
+        return tune_and_evaluate(model, split, target, settings)
+
+
+@scratch_scope()
+def run_experiment(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Like `run_all_stages`, but try all configured ``families`` and ``treatments``, and return a row per trial.
+
+    The trials are added to the record in ``training``, and the chosen model is saved in ``evaluation``.
+    """
+    settings = config.settings
+    for family, treatment in product(settings.families, settings.treatments):
+        find_family(family)
+        require_treatment(treatment)
+
+    prepared = _prepare(spark, config)
+    if prepared is None:
+        return local_table(spark, [], TRIAL_FIGURES)
+    split, sets = prepared
+    with _stage("training", config) as target:
+        trials, model = run_trials(sets, split, target, settings)
+    with _stage("evaluation", config) as target:
+        tune_and_evaluate(model, split, target, settings)
+    return trials
+
+
+def _prepare(spark: SparkSession, config: RunConfig) -> tuple[Split, ProcessedSets] | None:
+    """Run the four stages before training. Gives nothing to train on if a split lacks a class."""
+    settings, landed = config.settings, _ingest(spark, config)
     with _stage("exploration", config) as target:
         explore(landed, target, settings)
     _, records = _validate(landed, config)
@@ -54,14 +107,13 @@ def run_all_stages(spark: SparkSession, config: RunConfig) -> DataFrame:
         sets = transform(split, target, settings)
     if not split.has_both_classes(*split.counts):
         logger.warning("No model is trained, because a split lacks a class: %s", split.counts)
-        return local_table(spark, [], SPLIT_FIGURES)
-    with _stage("training", config):
-        model = train_on_processed(sets, settings)
-    with _stage("evaluation", config) as target:
-        return tune_and_evaluate(model, split, target, settings)
+        return None
+    return split, sets
 
 
 def _ingest(spark: SparkSession, config: RunConfig) -> DataFrame:
+    if not (config.kind and config.source and config.output):
+        raise ValueError("A run that ingests needs a kind, a source and an output in its configuration")
     with _stage("ingestion", config) as target:
         return ingest(spark, config.kind, config.source, target, config.settings.contract).rows
 

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rarelens.execution import local_table, scratch_scope
+from rarelens import filesystem
+from rarelens.execution import scratch_scope
 from rarelens.schema import DEFAULT_CONTRACT, Contract
-from rarelens.sources.csv_files import lines_of_empty_files, lines_of_text, text_columns
-from rarelens.sources.landing import find_landing, land_lines
-from rarelens.sources.versions import REPLACES, newest_first
+from rarelens.sources.csv_files import lines_of_text, refusals, text_columns
+from rarelens.sources.files import is_read_by_spark, list_deliveries, with_unread_reason
+from rarelens.sources.landing import land_lines, landing_of
+from rarelens.sources.versions import Version, newest_first, next_number
 from rarelens.streaming.streams import CATCH_UP, Pace, inbox_reader, start
 
+MAX_BATCHES_BETWEEN_SWEEPS = 64
+
+_BATCH, _SWEEP = "batch", "sweep"
+
 
 def ingest_incremental(
     spark: SparkSession, inbox: str, target: str, contract: Contract = DEFAULT_CONTRACT, pace: Pace = CATCH_UP
@@ -19,25 +28,43 @@ def ingest_incremental(
     """Add the CSV files that arrive in a folder to the landing zone at a target; read it with `open_landing`.
 
     Files are known by their path, so one that is changed in place is not read again. Each batch is committed as one
-    version that bears its number, and a batch that is replayed after a failure finds that version and does nothing.
+    version that bears its number, and a batch that is replayed after a failure does nothing. A batch reads only its
+    own files, however long the stream has run.
+
+    Empty files and hidden names never reach a batch. Sweeps of the inbox quarantine them: one at every start, and
+    while the stream keeps running, one after 1, 2, 4 and so on up to every 64 batches.
     """
+    text = inbox_reader(spark, inbox, pace).text(inbox, lineSep="\n").select(*text_columns())
+    numbers, batches = count(next_number(spark, target)), count(1)
+    last_batch, last_sweep = (_latest(spark, target, kind) for kind in (_BATCH, _SWEEP))
 
     @scratch_scope()
-    def land_batch(text: DataFrame, batch_id: int) -> None:
-        session, label = text.sparkSession, f"batch{batch_id}"
-        batch_labels = (version.label for version in newest_first(session, target) if version.label != REPLACES)
-        if next(batch_labels, None) != label:
-            lines = lines_of_text(text, contract).unionByName(_new_empty_files(session, inbox, target))
-            land_lines(lines, target, contract, label)
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last_sweep
+        if last_batch is None or last_batch.label != f"{_BATCH}{batch_id}":
+            land_lines(lines_of_text(batch, contract), target, contract, f"{_BATCH}{batch_id}", next(numbers))
+        n_batches = next(batches)
+        if pace.interval and (n_batches.bit_count() == 1 or n_batches % MAX_BATCHES_BETWEEN_SWEEPS == 0):
+            last_sweep = _sweep(spark, inbox, target, contract, last_sweep, numbers)
 
-    text = inbox_reader(spark, inbox, pace).text(inbox, lineSep="\n").select(*text_columns())
-    if find_landing(spark, target) is None:
-        # Readers can then open the landing zone before the first file has arrived.
-        land_lines(local_table(spark, [], "path string, refusal string, line string"), target, contract)
+    last_sweep = _sweep(spark, inbox, target, contract, last_sweep, numbers)
     return start(spark, text.writeStream.foreachBatch(land_batch), target, pace)
 
 
-def _new_empty_files(spark: SparkSession, inbox: str, target: str) -> DataFrame:
-    """Refusals for the empty files that are not in the manifest yet; a stream's batches leave no trace of them."""
-    empty, landing = lines_of_empty_files(spark, inbox), find_landing(spark, target)
-    return empty if landing is None else empty.join(landing.manifest, "path", "left_anti")
+def _latest(spark: SparkSession, target: str, kind: str) -> Version | None:
+    return next((version for version in newest_first(spark, target) if version.label.startswith(kind)), None)
+
+
+@scratch_scope()
+def _sweep(
+    spark: SparkSession, inbox: str, target: str, contract: Contract, last: Version | None, numbers: Iterator[int]
+) -> Version:
+    """Refuse all files that the stream cannot see, unless the last sweep has; return the sweep that is now the last.
+
+    The first is committed even without any, so that readers can open the landing zone before a file has arrived.
+    """
+    is_seen = is_read_by_spark(filesystem.qualified(spark, inbox))
+    refused = refusals(with_unread_reason(list_deliveries(spark, inbox).where(~is_seen)))
+    if last and refused.join(landing_of(spark, [last]).manifest, "path", "left_anti").isEmpty():
+        return last
+    return land_lines(refused, target, contract, _SWEEP, next(numbers))

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rarelens.schema import FEATURES
+from rarelens.sources.files import EMPTY_FILE, HIDDEN_NAME
 from rarelens.sources.tables import SCHEMAS, table_path
 from rarelens.sources.versions import current_version
 
@@ -123,3 +124,15 @@ def deliver(folder, contents, suffix, start=0):
     for path, content in paths.items():
         path.write_bytes(content.encode() if isinstance(content, str) else content or b"")
     return {f"file:{path}": content for path, content in paths.items()}
+
+
+def deliver_under_odd_names(folder, content, suffix):
+    """Write files that Spark reads, files that it skips, and markers. Return the refusal that each path deserves."""
+    reasons = dict.fromkeys(["a", "deep/er/f", "_day=1/g"]) | dict.fromkeys(["_b", ".c", "_late/d"], HIDDEN_NAME)
+    paths = {folder / f"{name}.{suffix}": reason for name, reason in (reasons | {"e": EMPTY_FILE}).items()}
+    for path, reason in paths.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"" if reason == EMPTY_FILE else content.encode() if isinstance(content, str) else content)
+    for marker in ("_SUCCESS", ".gone.crc"):
+        (folder / marker).touch()
+    return {f"file:{path}": reason for path, reason in paths.items()}

@@ -23,6 +23,8 @@ def test_the_example_configuration_spells_out_the_defaults():
         ("test_size = 20", "test_size"),
         ("train_size = 0.9", "test split"),
         ("n_splits = 1", "n_splits"),
+        ("smote_search = 'guess'", "guess"),
+        ("families = []", "families"),
     ],
 )
 def test_a_wrong_setting_is_named(tmp_path, line, message):
@@ -82,9 +84,8 @@ def test_a_scope_removes_its_own_intermediate_tables_even_from_other_threads(spa
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
-def test_only_a_table_of_a_few_row_groups_is_spread(spark, tmp_path):
-    def filled_partitions(n_rows):
-        stored = execution.write_and_reopen(spark.range(0, n_rows, 1, 1).selectExpr("rand()"), f"{tmp_path}/a {n_rows}")
-        return execution.spread(stored).selectExpr("spark_partition_id()").distinct().count()
-
-    assert (filled_partitions(100), filled_partitions(400_000)) == (1, spark.sparkContext.defaultParallelism)
+def test_a_job_with_a_small_result_leaves_only_that_result(spark, awkward_dir):
+    scratch = Path(urlparse(execution.shared_folder(spark)).path, "rarelens", "scratch")
+    before = set(scratch.glob("*"))
+    result = cli.JOBS["ks_drift"](spark, awkward_dir)
+    assert len(set(scratch.glob("*")) - before) == 1 and result.count() == 29

@@ -3,6 +3,7 @@
 import hashlib
 import zipfile
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from rarelens.plans import ingestion as jobs
 from rarelens.plans.ingestion_sql import INGEST_CSV_UPSERT
 from rarelens.schema import Contract
-from rarelens.sources import archives, landing
-from rarelens.sources.files import read_files
+from rarelens.sources import archives, landing, listing
+from rarelens.sources.files import TOO_LARGE, read_files
 from rarelens.sources.tables import read_table, table_path
 from rarelens.sources.versions import live_versions, read_published
 from rarelens.stages import ingestion
 from tests.awkward_tables import ARCHIVES, CSV_CONTENTS
 from tests.deliveries import archive_records, csv_text, is_accepted, lines_of, members_of, record, records_of, zip_bytes
-from tests.helpers import assert_matches_sql, assert_same_rows, deliver, table_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, deliver, deliver_under_odd_names, table_rows
 
 
 def assert_csv_files_landed(zone, contents):
@@ -172,11 +173,51 @@ def test_a_run_that_stopped_before_its_commit_counts_for_nothing(spark, awkward_
 def test_finished_archives_are_not_unpacked_again_and_failed_ones_are(spark, tmp_path, target):
     first, second = (zip_bytes(("rows.csv", csv_text(record(number)))) for number in (1, 2))
     deliver(tmp_path / "in", [first, second[:-5]], ".zip")
-    ingestion.ingest(spark, "zip", str(tmp_path / "in"), target)
+    zone = ingestion.ingest(spark, "zip", str(tmp_path / "in"), target)
+    assert [Path(row.path).name for row in zone.quarantine.collect()] == ["1.zip"]
     deliver(tmp_path / "in", [b"would be refused if it were read", second], ".zip")
     zone = ingestion.ingest(spark, "zip", str(tmp_path / "in"), target)
     assert sorted(row.id for row in zone.rows.collect()) == [1, 2]
-    assert [Path(row.path).name for row in zone.quarantine.collect()] == ["1.zip"]
+    assert zone.quarantine.isEmpty() and zone.deliveries.count() == 2
+
+
+def test_reruns_count_a_corrupt_archive_once(spark, awkward_dir, target):
+    def run():
+        outcomes = sorted(jobs.ingest_dataset(spark, awkward_dir, target).collect())
+        return outcomes, Counter(landing.open_landing(spark, f"{target}/landing/zip").quarantine.collect())
+
+    first = run()
+    assert any(row.reason.startswith(archives.UNREADABLE) for row in first[1])
+    assert run() == run() == first
+
+
+@pytest.mark.parametrize("by_arrow", [True, False])
+@pytest.mark.parametrize(("kind", "content"), [("csv", csv_text(record(1))), ("zip", ARCHIVES[6])], ids=["csv", "zip"])
+def test_no_file_vanishes_whatever_its_name(spark, tmp_path, target, monkeypatch, kind, content, by_arrow):
+    if not by_arrow:
+        monkeypatch.setattr(listing, "_arrow_reaches", lambda path: False)
+    expected = deliver_under_odd_names(tmp_path / "in", content, kind)
+    zone = ingestion.ingest(spark, kind, str(tmp_path / "in"), target)
+    assert_same_rows(zone.deliveries.collect(), expected.items())
+    assert zone.rows.count() == list(expected.values()).count(None)
+
+
+@pytest.mark.parametrize(
+    ("glob", "names"),
+    [("*.csv", ["a", "_b", ".c", "e"]), ("{_late,deep/er}/?.csv", ["d", "f"]), ("de*", ["f"]), ("_b.csv", ["_b"])],
+)
+def test_a_glob_lists_hidden_files_too(spark, tmp_path, glob, names):
+    deliver_under_odd_names(tmp_path, "x", "csv")
+    assert sorted(Path(row.path).stem for row in read_files(spark, f"{tmp_path}/{glob}").collect()) == sorted(names)
+
+
+def test_an_archive_too_large_to_hold_is_quarantined(spark, tmp_path, target):
+    small, large = (zip_bytes(("rows.csv", csv_text(*map(record, range(n))))) for n in (1, 500))
+    deliver(tmp_path / "in", [small, large], ".zip")
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", len(small))
+    zone = ingestion.ingest(session, "zip", str(tmp_path / "in"), target)
+    assert zone.rows.count() == 1 and [row.reason for row in zone.quarantine.collect()] == [TOO_LARGE]
 
 
 def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, awkward_dir, target):
@@ -184,14 +225,19 @@ def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, awkwa
     for run in (2, 0, 1):
         ingestion.upsert_csv_files(log.where(F.pmod("file_id", F.lit(3)) == run), target)
     before = live_versions(spark, target)
-    assert_matches_sql(ingestion.current_files(ingestion.upsert_csv_files(log, target)), INGEST_CSV_UPSERT, awkward_dir)
+    ingestion.upsert_csv_files(log, target)
+    assert_matches_sql(landing.open_landing(spark, target).rows.drop("delivered_at"), INGEST_CSV_UPSERT, awkward_dir)
     assert live_versions(spark, target) == before
 
 
 def test_compaction_keeps_the_current_files_and_drops_the_replaced_ones(spark, awkward_dir, target):
-    jobs.ingest_csv_upsert(spark, awkward_dir, target)
-    n_stored = landing.open_landing(spark, target).rows.count()
-    compacted = ingestion.compact_current_files(spark, target)
-    assert len(compacted.versions) == 1 and compacted.rows.count() < n_stored
+    def n_stored(zone):
+        return replace(zone, amendments=()).rows.count()
+
+    log = read_table(spark, awkward_dir, "csv_files")
+    for run in range(3):
+        upserted = ingestion.upsert_csv_files(log.where(F.pmod("file_id", F.lit(3)) == run), target)
+    compacted = landing.compact_landing(spark, target)
+    assert len(compacted.versions) == 1 and n_stored(compacted) == upserted.rows.count() < n_stored(upserted)
     assert_matches_sql(compacted.rows.drop("delivered_at"), INGEST_CSV_UPSERT, awkward_dir)
     assert ingestion.upsert_csv_files(read_table(spark, awkward_dir, "csv_files"), target) == compacted

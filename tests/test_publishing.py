@@ -22,6 +22,21 @@ def test_landing_replaces_the_table_and_keeps_every_value(spark, awkward_dir, ta
     assert versions.current_version(spark, target) not in versions.superseded(spark, target)
 
 
+def test_discarding_removes_what_this_run_landed_and_only_lists_the_rest(spark, target):
+    abandoned = Path(target, "v0000000001-full-killed")
+    abandoned.mkdir(parents=True)
+    versions.land_table(spark.range(5), target)
+    versions.land_table(spark.range(3), target, discard_replaced=True)
+    assert spark.read.parquet(target, recursiveFileLookup=True).count() == 3
+    assert abandoned.exists() and versions.superseded(spark, target) == [str(abandoned)]
+
+
+@pytest.mark.parametrize("tail", ['],"x":[', '],"whole":true}', "]}", ",{}", '],"reports":[{}'])
+def test_text_after_a_report_cannot_pass_for_part_of_it(spark, tail):
+    files = spark.createDataFrame([("a.json", '{"run": "r"}' + tail)], "path string, content string")
+    assert json_files.parse_reports(files).first().error == "not a complete JSON report"
+
+
 def test_a_failed_write_raises_and_leaves_only_the_old_table(spark, target):
     versions.land_table(spark.range(3), target)
     before = set(Path(target).rglob("*"))

@@ -17,8 +17,8 @@ from rarelens.streaming import monitors, streams
 from rarelens.streaming.alerts import raise_alerts, read_alerts
 from rarelens.streaming.ingestion import ingest_incremental
 from tests.awkward_tables import CSV_CONTENTS
-from tests.deliveries import is_accepted, records_of
-from tests.helpers import assert_same_rows, deliver
+from tests.deliveries import csv_text, is_accepted, record, records_of
+from tests.helpers import assert_same_rows, deliver, deliver_under_odd_names
 
 JANUARY, JUNE = datetime(2025, 1, 1, 23, 59), datetime(2025, 6, 1)
 
@@ -67,6 +67,25 @@ def test_each_csv_file_lands_once_across_restarts_replays_and_compaction(spark,
     assert_same_rows(verdicts, [(path, is_accepted(text)) for path, text in contents.items()])
 
 
+def test_files_that_the_stream_cannot_see_are_quarantined_once(spark, tmp_path, target):
+    expected = deliver_under_odd_names(tmp_path / "_in", csv_text(record(1)), "csv")
+    for _ in range(2):
+        ingest_incremental(spark, str(tmp_path / "_in"), target).awaitTermination()
+    zone = open_landing(spark, target)
+    assert_same_rows(zone.manifest.collect(), expected.items())
+    assert (zone.rows.count(), len(zone.versions)) == (3, 2)
+
+
+def test_a_running_stream_sweeps_up_hidden_files(spark, tmp_path, target):
+    (tmp_path / "in").mkdir()
+    query = ingest_incremental(spark, str(tmp_path / "in"), target, pace=streams.Pace("1 second"))
+    (tmp_path / "in" / "_hidden.csv").write_text("x")
+    (tmp_path / "in" / "empty.csv").touch()
+    query.processAllAvailable()
+    query.stop()
+    assert open_landing(spark, target).quarantine.count() == 2
+
+
 def test_an_alert_is_raised_once(spark, feed, target):
     models = table(spark, "saved_models", {"model": "m", "intercept": -1.0, "w_v1": 1.0})
     borderline, harmless, incomplete = {"id": 1, "v1": 1.0}, {"id": 2}, {"id": 3, "v1": 9.0, "v2": None}
