@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -23,30 +22,16 @@ from rarelens.llm.secret_features import candidates, features
 REDACTION = "[SECRET]"
 
 
-class Split(NamedTuple):
-    """An inner node of a tree. A leaf is its vote, 0.0 or 1.0."""
-
-    feature: int
-    threshold: float
-    at_most: Split | float
-    above: Split | float
-
-
 @dataclass(frozen=True)
 class SecretForest:
-    """The trees that vote on a candidate."""
+    """The trees that vote on a candidate, each as SQL that gives 0 or 1 for an array ``x`` of `features`."""
 
-    trees: tuple[Split | float, ...]
+    trees: tuple[str, ...]
 
     def score(self, values: Column) -> Column:
-        """The share of trees that take an array of `features` for a secret."""
-
-        def vote(node: Split | float) -> Column:
-            if not isinstance(node, Split):
-                return F.lit(node)
-            return F.when(values[node.feature] <= node.threshold, vote(node.at_most)).otherwise(vote(node.above))
-
-        return sum(map(vote, self.trees)) / len(self.trees)
+        """The share of trees that take an array of features for a secret."""
+        vote = F.expr(f"x -> ({' + '.join(self.trees)}) / {len(self.trees)}")
+        return F.call_function("transform", F.array(values), vote)[0]
 
 
 @scratch_scope()
@@ -61,10 +46,10 @@ def fit_secret_forest(findings: DataFrame, n_trees: int = 21, max_depth: int = 8
     rows = materialize(labelled.select("label", F.array(*described.values()).alias("features")))
     n_false, n_true = label_counts(rows)
     if not n_false or not n_true:
-        return SecretForest((float(n_false == 0),))
+        return SecretForest(("0" if n_false else "1",))
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed)
     model = forest.fit(rows.withColumn("features", array_to_vector(F.col("features"))))
-    return SecretForest(tuple(_read_tree(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
+    return SecretForest(tuple(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
 
 
 def scan_secrets(docs: DataFrame, forest: SecretForest, path: str | None = None, threshold: float = 0.5) -> DataFrame:
@@ -88,7 +73,7 @@ def _scan(forest: SecretForest, path: str | None, threshold: float) -> Column:
 
     def scored(found: Column) -> Column:
         described = features(found["value"], found["before"], found["after"], origin)
-        return found.withField("score", bind(F.array(*described.values()), lambda values: forest.score(values)))
+        return found.withField("score", forest.score(F.array(*described.values())))
 
     def redacted(found: Column) -> Column:
         return F.concat(found["gap"], F.when(found["score"] >= threshold, REDACTION).otherwise(found["value"]))
@@ -114,12 +99,12 @@ def _scan(forest: SecretForest, path: str | None, threshold: float) -> Column:
     )
 
 
-def _read_tree(lines: Iterator[str]) -> Split | float:
-    """Read the outline that Spark ML prints of a tree: a test, its first branch, "Else", and its second branch."""
+def _tree_sql(lines: Iterator[str]) -> str:
+    """Translate the outline that Spark ML prints of a tree: a test, its first branch, "Else", and its second."""
     line = next(lines).strip()
     if line.startswith("Predict:"):
-        return float(line.removeprefix("Predict:"))
+        return f"{float(line.removeprefix('Predict:')):.0f}"
     feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    at_most = _read_tree(lines)
+    at_most = _tree_sql(lines)
     next(lines)
-    return Split(int(feature), float(threshold), at_most, _read_tree(lines))
+    return f"if(x[{feature}] <= {threshold}D, {at_most}, {_tree_sql(lines)})"
