@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial, reduce, wraps
+from functools import cache, partial, reduce, wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,8 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rarelens-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="rarelens-")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

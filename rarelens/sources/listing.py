@@ -33,10 +33,15 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
     return union_all(levels).where("not is_folder").drop("is_folder")
 
 
+def split_glob(glob: str) -> tuple[str, str]:
+    """The folder before a glob's first wildcard, and the rest. A plain path has no rest."""
+    wildcard = re.search(r"[^/]*[*?\[{\\]", glob)
+    return (glob[: wildcard.start()] or ".", glob[wildcard.start() :]) if wildcard else (glob, "")
+
+
 def _walk(spark: SparkSession, glob: str) -> Iterator[DataFrame]:
     """The entries that a path or glob names, and then those of each level below them."""
-    wildcard = re.search(r"[^/]*[*?\[{\\]", glob)
-    fixed, varying = (glob[: wildcard.start()] or ".", glob[wildcard.start() :]) if wildcard else (glob, "")
+    fixed, varying = split_glob(glob)
     roots = [filesystem.describe(spark, fixed)] if filesystem.exists(spark, fixed) else []
     children = _children_by_arrow if all(_arrow_reaches(root.path) for root in roots) else _children_by_hadoop
 

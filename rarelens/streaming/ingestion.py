@@ -14,6 +14,7 @@ from rarelens.schema import DEFAULT_CONTRACT, Contract
 from rarelens.sources.csv_files import lines_of_text, refusals, text_columns
 from rarelens.sources.files import is_read_by_spark, list_deliveries, with_unread_reason
 from rarelens.sources.landing import land_lines, landing_of
+from rarelens.sources.listing import split_glob
 from rarelens.sources.versions import Version, newest_first, next_number
 from rarelens.streaming.streams import CATCH_UP, Pace, inbox_reader, start
 
@@ -63,7 +64,7 @@ def _sweep(
 
     The first is committed even without any, so that readers can open the landing zone before a file has arrived.
     """
-    is_seen = is_read_by_spark(filesystem.qualified(spark, inbox))
+    is_seen = is_read_by_spark(filesystem.qualified(spark, split_glob(inbox)[0]))
     refused = refusals(with_unread_reason(list_deliveries(spark, inbox).where(~is_seen)))
     if last and refused.join(landing_of(spark, [last]).manifest, "path", "left_anti").isEmpty():
         return last
