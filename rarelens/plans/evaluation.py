@@ -10,7 +10,6 @@ from rarelens.functions.outcomes import CONFUSION, money, outcome
 from rarelens.operators import curves, decisions
 from rarelens.operators.profiling import moments
 from rarelens.operators.rows import usable_scores
-from rarelens.plans.inputs import features_once
 from rarelens.settings import DEFAULTS
 from rarelens.sources.tables import read_table
 from rarelens.stages.evaluation import evaluate_scores
@@ -119,7 +118,7 @@ def compare_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """See what missed frauds and false alarms look like: feature statistics for each model and outcome."""
     outcomes = _scores(spark, data_dir).select("id", "model", outcome(DEFAULTS.decision_threshold).alias("outcome"))
-    described = moments(outcomes.join(features_once(spark, data_dir, "transactions"), "id"), by=["model", "outcome"])
+    described = moments(outcomes.join(_transactions(spark, data_dir), "id"), by=["model", "outcome"])
     return described.where("n_values > 0").select("model", "outcome", "feature", "n_values", "mean", "stddev")
 
 
@@ -128,8 +127,12 @@ def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _scores_by_source(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    origins = read_table(spark, data_dir, "transactions").select("id", "source_id").distinct()
-    return _scores(spark, data_dir, *columns).join(origins, "id")
+    return _scores(spark, data_dir, *columns).join(_transactions(spark, data_dir).select("id", "source_id"), "id")
+
+
+def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction once. Dropping copies by id alone leaves the rows partitioned for a join on it."""
+    return read_table(spark, data_dir, "transactions").dropDuplicates(["id"])
 
 
 def _scores_by_month(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
