@@ -53,5 +53,5 @@ def test_one_group_with_crowded_scores_is_sorted_by_many_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     columns = "'only' as model", "1 - id * 1e-14 as score", "int(id % 30 = 0) as class"
     scored = session.range(100_000).selectExpr(*columns)
-    per_task = threshold_curve(scored, ["model"]).groupBy(F.spark_partition_id()).count()
+    per_task = threshold_curve(scored, ["model"]).groupBy(F.spark_partition_id()).agg(F.count("tp").alias("count"))
     assert per_task.agg(F.max("count")).first()[0] < 30_000
