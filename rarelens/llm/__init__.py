@@ -1,6 +1,7 @@
 """Prepare text corpora and chat logs for training language models.
 
 Operators take a table of documents with a ``text`` and, where they relate documents to each other, an integer
-``doc_id``. Throughout, a null text counts as empty. Operators that add columns replace input columns of the same
-names and leave all others alone. `rarelens.llm.jobs` applies each operator to the tables of a data folder.
+``doc_id``. Throughout, a null text counts as empty, and bytes that are not UTF-8 fail nothing. Operators that add
+columns replace input columns of the same names and leave all others alone, nulls included. `rarelens.llm.jobs` applies
+each operator to the tables of a data folder.
 """

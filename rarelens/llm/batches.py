@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rarelens.llm.corpus import or_empty, with_fields
+from rarelens.llm.corpus import readable_text, with_fields
 
 # Working arrays are some ten times the size of the text that they describe.
 PORTION_BYTES = 2 * 2**20
@@ -42,7 +42,7 @@ def measured(schema: str, make_measure: Callable[[], Measure]) -> Column:
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    return F.arrow_udf(measure_texts, struct)(or_empty())
+    return F.arrow_udf(measure_texts, struct)(readable_text())
 
 
 def keep_texts(docs: DataFrame, make_test: Callable[[], Callable[[pa.Array], Sequence[bool]]]) -> DataFrame:
@@ -54,7 +54,7 @@ def keep_texts(docs: DataFrame, make_test: Callable[[], Callable[[pa.Array], Seq
             for start, stop in _portion_bounds(texts, PORTION_BYTES):
                 yield pa.array(test(texts[start:stop]), pa.bool_())
 
-    return docs.where(F.arrow_udf(test_texts, "boolean")(or_empty()))
+    return docs.where(F.arrow_udf(test_texts, "boolean")(readable_text()))
 
 
 def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:

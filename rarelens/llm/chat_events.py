@@ -26,7 +26,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     A message keeps the position of its first event and the first role that it was given. Events may lie in any order,
     and those equal in all six columns are one event delivered again. A null ``seq`` comes last, and ties go by kind,
     role and text. A null text is empty, a null id is an id like any other, and events of other kinds are ignored, as
-    are other columns. Deltas without a beginning still form a message.
+    are other columns. Deltas without a beginning still form a message, and no events give no messages.
 
     Work is divided by conversation and message, so even a conversation that fills the log is folded by many tasks.
     """

@@ -84,7 +84,8 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFra
     """Add ``advantage``, and ``score``: the chance from 0 to 1 that the text is good.
 
     The advantage is the difference of the whole text's two compressed sizes over its own size, and 0 for a null or
-    empty text. Only the text is read, so repeated rows score alike and nulls in other columns pass through.
+    empty text. Only the text is read, so repeated rows score alike, other columns pass through unless they bear an
+    added name, and no rows give no rows.
     """
 
     def make_measure() -> Measure:

@@ -33,6 +33,11 @@ def or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """The ``text`` as Python can take it: never null, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty()).alias("text")
+
+
 def text_digest() -> Column:
     """The SHA-256 bytes of the text, which stand in for it wherever equal texts are grouped."""
     return F.unhex(F.sha2(or_empty(), 256))
@@ -83,7 +88,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) -> D
     """
     per_label = (labels.select("doc_id", "label").dropna().where(F.col("label") == label) for label in LABELS)
     chosen = union_all(rows.orderBy(F.xxhash64("doc_id")).limit(max_per_label) for rows in per_label)
-    texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", readable_text()).join(F.broadcast(chosen), "doc_id")
     return materialize(texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("text")))
 
 

@@ -58,7 +58,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
     ``items`` has an ``item_id``, a ``question`` and an ``answer``. A null question or answer is empty and its overlap
     null; repeated items count once; one without an id is reported without. Null and empty texts are clean, as are all
-    if there are no items. Only the text is read, whatever its length, so repeated rows get the same result.
+    if there are no items. Only the text is read, whatever its length, so repeated rows get the same result, other
+    columns pass through unless they bear an added name, and no rows give no rows.
     """
     for number, shard in enumerate(_index_shards(items, rules)):
         found = measured(_LEAKS, partial(_make_measure, shard, rules))["leaks"]
@@ -159,7 +160,7 @@ def _add_leaks(docs: DataFrame, found: Column) -> DataFrame:
 
 def _index_shards(items: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
     """The distinct items in sets of about ``index_bytes``, measured before any is fetched; one set at least."""
-    texts = (or_empty(side).alias(side) for side in ("question", "answer"))
+    texts = (F.make_valid_utf8(or_empty(side)).alias(side) for side in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
     order = [(name, "ascending") for name in items.columns]
     size = F.octet_length("question") + F.octet_length("answer") + 1

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rarelens.execution import materialize, releases_scratch, session_setting
 from rarelens.llm.batches import table_of
 from rarelens.llm.components import connected_components
-from rarelens.llm.corpus import identified, or_empty, text_digest
+from rarelens.llm.corpus import identified, readable_text, text_digest
 from rarelens.llm.shingle_weights import Vector, Weighting, map_vectors
 from rarelens.llm.tokens import mix, offsets_of, ranges
 from rarelens.llm.weighted_minhash import WeightedSampler
@@ -71,8 +71,9 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     A class holds the documents that chains of links connect. Its id is its least ``doc_id``, and all its other
     members are duplicates. Texts of any length are compared whole. Texts without words match only equal texts, and
     null equals empty. Rows without an id are left out, rows that share one count once, and other columns are ignored.
+    No rows give no rows.
     """
-    texts = identified(docs.select(F.col("doc_id").cast("long"), or_empty().alias("text")))
+    texts = identified(docs.select(F.col("doc_id").cast("long"), readable_text()))
     digests = materialize(texts.select("doc_id", text_digest().alias("digest"), F.octet_length("text").alias("bytes")))
     n_documents, n_bytes = digests.agg(F.count("*"), F.sum("bytes")).first()
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")

@@ -23,6 +23,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, n_groups: int = 256) ->
     counts the pieces of each length, `plan_packing` decides where the first, second and further piece of a length
     goes, and Spark numbers the pieces and joins them to their places. So all pieces are packed together, however they
     are partitioned. Equally long pieces take their places by a hash of the id; repeated rows each get their own.
+    Other columns pass through unless they bear an added name, and no pieces give no sequences.
     """
     pieces = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")))
     counts = dict(collect_summary(pieces.groupBy("length").count()))

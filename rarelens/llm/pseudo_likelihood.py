@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.llm.batches import annotate, portions
-from rarelens.llm.corpus import or_empty
+from rarelens.llm.corpus import readable_text
 from rarelens.llm.tokens import Tokens, mix, ranges, tokenize
 from rarelens.llm.window_network import WindowNetwork
 
@@ -76,7 +76,7 @@ def train_masked_model(
 
     Tokens are lower-cased words and runs of punctuation. The model depends a little on how the rows are partitioned.
     """
-    texts = docs.select(or_empty().alias("text"))
+    texts = docs.select(readable_text())
     vocabulary, counts = _count_vocabulary(texts, network.n_tokens)
     model = MaskedModel(vocabulary, network, network.initial_parameters(counts, training.seed))
     for number in range(training.n_passes if counts.any() else 0):
@@ -88,7 +88,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (summed over all tokens, in nats) and ``pseudo_perplexity``.
 
     A text without tokens, null included, has a log-likelihood of 0 and a null perplexity. Only the text is read,
-    whatever its length, so repeated rows score alike and nulls in other columns pass through.
+    whatever its length, so repeated rows score alike, other columns pass through unless they bear an added name, and
+    no rows give no rows.
     """
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.execution import scratch_scope
+from rarelens.execution import materialize, scratch_scope
 from rarelens.llm.batches import annotate, portions
-from rarelens.llm.corpus import or_empty
+from rarelens.llm.corpus import readable_text
 from rarelens.llm.tokens import Tokens, ngrams, tokenize
-from rarelens.operators.joins import join_lookup
+from rarelens.operators.joins import broadcast_if_small
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -53,8 +53,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 10_000)
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    marked = join_lookup(docs.select("doc_id", or_empty().alias("text")), marks, ["doc_id"], "left").drop("doc_id")
+    marks = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    texts = docs.select("doc_id", readable_text())
+    marked = texts.join(broadcast_if_small(marks, marks.count()), "doc_id", "left").drop("doc_id")
     sums = marked.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").sum("raw", "target")
     seen, *counts = (column.to_numpy() for column in sums.toArrow().columns)
     raw, target = (np.bincount(seen, side, n_buckets) for side in counts)
@@ -72,7 +73,7 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio:
     ``min_log_ratio``: by default, unless its n-grams are about a tenth rarer in trusted text than in the corpus.
 
     A null or empty text has counts of 0 and fails. Only the text is read, whatever its length, so repeated rows get
-    the same verdict and nulls in other columns pass through.
+    the same verdict, other columns pass through unless they bear an added name, and no rows give no rows.
     """
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, ...]:

@@ -58,7 +58,8 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str | None = None,
     A secret is a candidate that scores at least the threshold; it is listed by ``start`` (from 0) and ``length`` in
     code points, and ``score``, never by value. ``path`` names a column with each document's file path or origin. A
     null path is empty. A null text has no candidates and stays null. Texts of any length are scanned whole, each row
-    on its own, so repeated rows get the same result.
+    on its own, so repeated rows get the same result, other columns pass through unless they bear an added name, and no
+    rows give no rows.
     """
     return with_fields(docs, _scan(forest, path, threshold))
 

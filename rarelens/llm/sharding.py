@@ -52,6 +52,7 @@ def assign_shards(
     ``left`` and a ``right`` id; repeated links count once, and loops, nulls and unknown ids are ignored. No shard
     exceeds ``1 + slack`` times the mean size by more than one document, so a group too large for a shard is split.
     Ties go to the lower shard and then by a hash of the id: the result does not depend on row order or partitioning.
+    Other columns pass through unless they bear an added name, and no rows give no rows.
     """
     nodes = measured.select("doc_id", "size")
     total, mean_size = (value or 0 for value in nodes.agg(F.sum("size"), F.avg("size")).first())

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from rarelens.llm.batches import portions, table_of
-from rarelens.llm.corpus import or_empty
+from rarelens.llm.corpus import readable_text
 
 ID_BYTES = 4
 MAX_REMEMBERED_WORDS = 800_000
@@ -53,7 +53,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
                     rows.append((doc_id, piece, piece * capacity, len(part) // ID_BYTES, part))
             yield from table_of(rows, _PIECES).to_batches()
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().cast("binary").alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 

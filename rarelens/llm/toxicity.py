@@ -50,7 +50,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``n_matches``, ``density`` (their total weight per word) and ``score``, the chance of being toxic.
 
     A null or empty text has no matches and the lowest score. Only the text is read, whatever its length, so repeated
-    rows score alike and nulls in other columns pass through.
+    rows score alike, other columns pass through unless they bear an added name, and no rows give no rows.
     """
     return annotate(docs, "n_matches long, density double, score double", lambda: _scorer(lexicon))
 
