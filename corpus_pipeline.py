@@ -2,6 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``: it works on the documents that the stage before it kept, and
 reads labels and test items from the data folder ``sf_dir``. All but the last return the columns that they were given.
+Texts of any length are read whole, nulls and extra columns pass through, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies, null and empty texts being one group. Rows without an id go."""
+    """Keep one row of each group of copies, that of the least id.
+
+    Repeated rows are copies, null and empty texts are one group, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
