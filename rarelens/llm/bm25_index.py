@@ -17,7 +17,9 @@ import numpy as np
 from rarelens.llm.tokens import Tokens, offsets_of, ranges
 
 K1, B = 1.2, 0.75
-BLOCK_ENTRIES = 8
+
+# The bound of a block adds up the best of all its entries, so it soon stops ruling anything out as blocks grow.
+BLOCK_ENTRIES = 4
 
 # An entry's lightest terms, up to this share of the threshold, are taken as present when blocks are bounded. They are
 # the commonest words, whose posting lists would otherwise be most of the work.
