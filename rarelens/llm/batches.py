@@ -1,46 +1,58 @@
-"""Running Python over whole texts in Arrow batches of bounded size."""
+"""Running Python over whole texts in Arrow batches of bounded size.
+
+By default Spark sends up to 64 MB at a time, of which each task holds several copies outside the heap. These functions
+therefore lower ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session, unless it has been set.
+"""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rarelens.llm.corpus import readable_text, with_fields
 
+BATCH_BYTES = 4 * 2**20
+
 # Working arrays are some ten times the size of the text that they describe.
 PORTION_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Measure = Callable[[pa.Array], Sequence[Sequence]]
+Batches = Iterator[pa.RecordBatch]
+Texts = TypeVar("Texts", pa.Array, pa.RecordBatch)
 
 
 def annotate(docs: DataFrame, schema: str, make_measure: Callable[[], Measure]) -> DataFrame:
     """Add the fields of `measured` as columns. Nothing is shuffled."""
-    return with_fields(docs, measured(schema, make_measure))
+    return with_fields(docs, measured(docs.sparkSession, schema, make_measure))
 
 
-def measured(schema: str, make_measure: Callable[[], Measure]) -> Column:
+def measured(spark: SparkSession, schema: str, make_measure: Callable[[], Measure]) -> Column:
     """A struct with the fields of ``schema``, computed from each row's text alone.
 
     ``make_measure`` is called once in each task. What it returns maps an array of texts to one sequence per field.
     """
+    _limit_batches(spark)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = make_measure()
-        for texts in batches:
-            for start, stop in _portion_bounds(texts, PORTION_BYTES):
-                columns = zip(measure(texts[start:stop]), fields, strict=True)
-                arrays = [pa.array(values, field.type) for values, field in columns]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        for texts in portions(batches):
+            arrays = [pa.array(values, field.type) for values, field in zip(measure(texts), fields, strict=True)]
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     return F.arrow_udf(measure_texts, struct)(readable_text())
 
@@ -48,20 +60,34 @@ def measured(schema: str, make_measure: Callable[[], Measure]) -> Column:
 def keep_texts(docs: DataFrame, make_test: Callable[[], Callable[[pa.Array], Sequence[bool]]]) -> DataFrame:
     """Keep the rows whose text passes a test, which is made once in each task. No column changes."""
 
-    def test_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def make_measure() -> Measure:
         test = make_test()
-        for texts in batches:
-            for start, stop in _portion_bounds(texts, PORTION_BYTES):
-                yield pa.array(test(texts[start:stop]), pa.bool_())
+        return lambda texts: [test(texts)]
 
-    return docs.where(F.arrow_udf(test_texts, "boolean")(readable_text()))
+    return docs.where(measured(docs.sparkSession, "passes boolean", make_measure)["passes"])
 
 
-def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds about ``size`` bytes of ``text`` or one longer text."""
+def map_portions(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str, size: int = PORTION_BYTES
+) -> DataFrame:
+    """Like ``mapInArrow``, over the `portions` of rows that have a ``text``."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(portions(batches, size)), schema)
+
+
+def portions(batches: Iterator[Texts], size: int = PORTION_BYTES) -> Iterator[Texts]:
+    """The `portions_of` all batches of a task."""
+    _release_free_memory()
     for batch in batches:
-        for start, stop in _portion_bounds(batch["text"], size):
-            yield batch.slice(start, stop - start)
+        yield from portions_of(batch, size)
+
+
+def portions_of(batch: Texts, size: int) -> Iterator[Texts]:
+    """Cut a batch between rows, so that each part holds about ``size`` bytes of text or one longer text."""
+    lengths = pc.binary_length(batch["text"] if isinstance(batch, pa.RecordBatch) else batch).to_numpy()
+    portion = (np.cumsum(lengths) - lengths) // size
+    for start, stop in pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(batch)]):
+        yield batch.slice(start, stop - start)
 
 
 def table_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
@@ -69,7 +95,13 @@ def table_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table(list(map(list, zip(*rows, strict=True))), schema=schema) if rows else schema.empty_table()
 
 
-def _portion_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    lengths = pc.binary_length(texts).to_numpy()
-    portion = (np.cumsum(lengths) - lengths) // size
-    return pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(texts)])
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_free_memory() -> None:
+    """Workers are reused, and Arrow and the C library would each keep the most that any earlier task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

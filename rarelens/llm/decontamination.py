@@ -62,7 +62,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     columns pass through unless they bear an added name, and no rows give no rows.
     """
     for number, shard in enumerate(_index_shards(items, rules)):
-        found = measured(_LEAKS, partial(_make_measure, shard, rules))["leaks"]
+        found = measured(docs.sparkSession, _LEAKS, partial(_make_measure, shard, rules))["leaks"]
         # Storing the rows between passes keeps a task from holding several indexes at once.
         docs = docs.withColumn("leaks", found) if number == 0 else _add_leaks(materialize(docs), found)
     return docs.withColumn("contaminated", F.size("leaks") > 0)

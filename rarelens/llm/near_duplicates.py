@@ -34,6 +34,9 @@ from rarelens.operators.joins import broadcast_if_small, join_lookup
 # Weights are single-precision, and a similarity that equals the threshold must still pass.
 ROUNDING = 1e-6
 
+# A short document takes this much of a tile's room all the same, as the work there grows with its pairs of documents.
+MIN_FOOTPRINT = 500
+
 _VECTORS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -120,7 +123,8 @@ def _sketched_vectors(texts: DataFrame, copies: DataFrame, size: tuple[int, int]
 
 def _verified_links(vectors: DataFrame, matching: Matching) -> DataFrame:
     """Links that connect the same documents as all similar pairs within buckets would."""
-    members = vectors.select("doc_id", "shared", "private", "size", F.explode("buckets").alias("bucket"))
+    footprint = F.greatest("size", F.lit(MIN_FOOTPRINT)).alias("size")
+    members = vectors.select("doc_id", "shared", "private", footprint, F.explode("buckets").alias("bucket"))
     novelty = F.col("private") / (F.col("shared") + F.col("private"))
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct(novelty, "doc_id", "shared", "private")).alias("pivot"),

@@ -7,7 +7,6 @@ each pass, every task improves a copy of the network on its documents, and the c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.llm.batches import annotate, portions
+from rarelens.llm.batches import Batches, annotate, map_portions
 from rarelens.llm.corpus import readable_text
 from rarelens.llm.tokens import Tokens, mix, ranges, tokenize
 from rarelens.llm.window_network import WindowNetwork
@@ -110,9 +109,9 @@ def _count_vocabulary(texts: DataFrame, n_tokens: int) -> tuple[Vocabulary, np.n
     """Choose the vocabulary by exact counts over all texts, and give each token's count."""
     n_endings = n_tokens // 4
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         per_ending = np.zeros(n_endings, np.int64)
-        for batch in portions(batches):
+        for batch in batches:
             tokens = tokenize(batch["text"], punctuation=True)
             codes, words = pd.factorize(tokens.hashes.view(np.int64))
             endings, counts = np.empty(len(words), np.uint16), np.bincount(codes, minlength=len(words))
@@ -124,7 +123,7 @@ def _count_vocabulary(texts: DataFrame, n_tokens: int) -> tuple[Vocabulary, np.n
         no_words = pa.nulls(n_endings, pa.int64())
         yield pa.record_batch({"word": no_words, "ending": np.arange(n_endings), "n": per_ending})
 
-    counted = texts.mapInArrow(count, "word long, ending long, n long").groupBy("word", "ending")
+    counted = map_portions(texts, count, "word long, ending long, n long").groupBy("word", "ending")
     ranked = counted.agg(F.sum("n").alias("n")).orderBy(F.col("word").isNotNull(), F.desc("n"), "word", "ending")
     rows = ranked.limit(n_tokens).collect()
     words = [row for row in rows if row.word is not None]
@@ -138,9 +137,9 @@ def _count_vocabulary(texts: DataFrame, n_tokens: int) -> tuple[Vocabulary, np.n
 def _mixed_pass(texts: DataFrame, model: MaskedModel, training: Training) -> np.ndarray:
     """Train a copy in every task, and average the copies by the number of tokens that each has learned from."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Batches) -> Batches:
         parameters, squares, n_masked = model.parameters.copy(), np.ones_like(model.parameters), 0
-        for batch in portions(batches):
+        for batch in batches:
             numbers, places = model.vocabulary.encode(tokenize(batch["text"], punctuation=True), model.network)
             random = np.random.default_rng([training.seed, len(places)])
             masked = random.choice(places, int(np.ceil(training.mask_share * len(places))), replace=False)
@@ -154,7 +153,7 @@ def _mixed_pass(texts: DataFrame, model: MaskedModel, training: Training) -> np.
             slices = pa.ListArray.from_arrays(np.append(starts, np.int32(len(parameters))), parameters)
             yield pa.record_batch({"start": starts, "weight": np.full(len(starts), float(n_masked)), "slice": slices})
 
-    copies = texts.mapInArrow(train, "start int, weight double, slice array<float>")
+    copies = map_portions(texts, train, "start int, weight double, slice array<float>")
     means = copies.groupBy("start").agg(Summarizer.mean(array_to_vector(F.col("slice")), F.col("weight"))).collect()
     return np.concatenate([mean.toArray() for _, mean in sorted(means, key=lambda row: row.start)], dtype=np.float32)
 

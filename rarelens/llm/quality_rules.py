@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.execution import materialize, scratch_scope
-from rarelens.llm.batches import annotate, portions
+from rarelens.llm.batches import Batches, annotate, map_portions
 from rarelens.llm.corpus import readable_text
 from rarelens.llm.tokens import Tokens, ngrams, tokenize
 from rarelens.operators.joins import broadcast_if_small
@@ -43,9 +43,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 10_000)
     ratios are 0.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         raw, target = np.zeros((2, n_buckets), np.int64)
-        for batch in portions(batches):
+        for batch in batches:
             is_trusted = batch["trusted"].is_valid().to_numpy(zero_copy_only=False)
             for grams, buckets in _hashed_ngrams(batch["text"], n_buckets):
                 raw += np.bincount(buckets, minlength=n_buckets)
@@ -56,7 +56,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 10_000)
     marks = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     texts = docs.select("doc_id", readable_text())
     marked = texts.join(broadcast_if_small(marks, marks.count()), "doc_id", "left").drop("doc_id")
-    sums = marked.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").sum("raw", "target")
+    sums = map_portions(marked, count, "bucket long, raw long, target long").groupBy("bucket").sum("raw", "target")
     seen, *counts = (column.to_numpy() for column in sums.toArrow().columns)
     raw, target = (np.bincount(seen, side, n_buckets) for side in counts)
 

@@ -23,7 +23,7 @@ from rarelens.llm.offsets import line_up
 from rarelens.operators.joins import join_lookup
 
 # A document's neighbours start out in up to this many cells per shard, so that they can overflow into further shards.
-CELLS_PER_SHARD = 256
+CELLS_PER_SHARD = 8
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -54,6 +54,8 @@ def assign_shards(
     Ties go to the lower shard and then by a hash of the id: the result does not depend on row order or partitioning.
     Other columns pass through unless they bear an added name, and no rows give no rows.
     """
+    if n_shards < 1:
+        raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     nodes = measured.select("doc_id", "size")
     total, mean_size = (value or 0 for value in nodes.agg(F.sum("size"), F.avg("size")).first())
     capacity = (1 + slack) * total / n_shards

@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.execution import shuffle_partitions
-from rarelens.llm.batches import portions
+from rarelens.llm.batches import BATCH_BYTES, Batches, map_portions, portions_of
 from rarelens.llm.tokens import Tokens, mix, ngrams, offsets_of, tokenize
 
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
 MAX_HOT_SHINGLES = 1_000_000
 
+# Postings are packed a whole batch at a time, for full rows, but made from less text at a time, for less memory.
+HASHED_BYTES = 2**19
+
 # How often a shingle at the border of being hot is expected among the documents that are inspected to find such ones.
 EXPECTED_SIGHTINGS = 32
 
@@ -104,13 +107,10 @@ def map_vectors(
     # Ids often come in regular steps, which only a prime number of buckets spreads evenly.
     n_homes = _prime_from(n_buckets)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, TEXT_BYTES_PER_BUCKET):
-            ids, shingles = batch["doc_id"].to_numpy(), weighting.shingles(batch["text"])
-            # One further posting, told by its negative count, carries a document's number of shingles.
-            totals = {"shingle": mix(ids), "doc": ids, "count": -shingles.counts}
-            parts = _postings(ids, shingles), _take(totals, shingles.counts > 0)
-            postings = {name: np.concatenate([part[name] for part in parts]) for name in totals}
+    def post(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = [part for some in portions_of(batch, HASHED_BYTES) for part in _all_postings(some, weighting)]
+            postings = {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
             # The postings of a hot shingle are scattered by document, as they need not meet to be counted.
             route, (salted, _) = postings["shingle"].copy(), hot.find(postings["shingle"])
             route[salted] = mix(postings["doc"][salted])
@@ -130,7 +130,8 @@ def map_vectors(
         wanted = _take(postings, ~np.isin(postings["doc"], left_out["doc_id"].to_numpy()))
         return use(_vectors(wanted, float(weighting.idf(1, n_documents))))
 
-    weighed = texts.mapInArrow(post, _POSTINGS).groupBy("bucket").applyInArrow(weigh, f"{_POSTINGS}, idf binary")
+    posted = map_portions(texts, post, _POSTINGS, BATCH_BYTES)
+    weighed = posted.groupBy("bucket").applyInArrow(weigh, f"{_POSTINGS}, idf binary")
     skipped = skipped.select(F.pmod("doc_id", F.lit(n_homes)).cast("int").alias("bucket"), "doc_id")
     return weighed.groupBy("bucket").cogroup(skipped.groupBy("bucket")).applyInArrow(gather, schema)
 
@@ -139,8 +140,8 @@ def _hot_shingles(texts: DataFrame, weighting: Weighting) -> _HotShingles:
     """Spot very frequent shingles in a share of the documents, then count them exactly in all."""
 
     def counted(rows: DataFrame, among: _HotShingles | None) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in portions(batches):
+        def count(batches: Batches) -> Batches:
+            for batch in batches:
                 shingles = weighting.shingles(batch["text"])
                 if among is not None:
                     found, _ = among.find(shingles.hashes)
@@ -148,7 +149,7 @@ def _hot_shingles(texts: DataFrame, weighting: Weighting) -> _HotShingles:
                 held = _postings(batch["doc_id"].to_numpy(), shingles)["shingle"].view(np.int64)
                 yield pa.record_batch(list(np.unique(held, return_counts=True)), ["shingle", "n"])
 
-        return rows.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+        return map_portions(rows, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
     def fetched(counts: DataFrame) -> _HotShingles:
         table = counts.toArrow()
@@ -162,6 +163,13 @@ def _hot_shingles(texts: DataFrame, weighting: Weighting) -> _HotShingles:
     return fetched(counted(texts, suspects)) if len(suspects.shingles) else suspects
 
 
+def _all_postings(batch: pa.RecordBatch, weighting: Weighting) -> tuple[Postings, Postings]:
+    """The postings of the shingles, and one more per document whose negative count is its number of shingles."""
+    ids, shingles = batch["doc_id"].to_numpy(), weighting.shingles(batch["text"])
+    totals = {"shingle": mix(ids), "doc": ids, "count": -shingles.counts.astype(np.int32)}
+    return _postings(ids, shingles), _take(totals, shingles.counts > 0)
+
+
 def _postings(ids: np.ndarray, shingles: Tokens) -> Postings:
     """Each document's distinct shingles with their counts. A document's stay together, so that its id compresses."""
     docs = np.repeat(ids, shingles.counts)

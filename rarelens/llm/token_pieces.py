@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
-from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from rarelens.llm.batches import portions, table_of
+from rarelens.llm.batches import Batches, map_portions, table_of
 from rarelens.llm.corpus import readable_text
 
 ID_BYTES = 4
@@ -22,6 +22,12 @@ MAX_REMEMBERED_WORDS = 800_000
 # A tokenizer that encodes this text word by word just as it does whole is trusted to do so with any text.
 PROBE = "  The text's  WORDS,\tand\r\n\nlines. End.Start a,b 1,234.5 (x) naïve É. wait... <|endoftext|>, Zyxqwv. "
 
+# Latin and Cyrillic letters that Unicode normalisation leaves alone, and that stay letters in lower case.
+_PLAIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+")
+
+# Byte-level models spell an unprintable byte as a character from U+0100 on, and any other as itself.
+_BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -40,11 +46,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     document, also one with a null or repeated id, and other columns are ignored. The text's file is read where
     the job is submitted, and travels with it.
     """
-    definition, piece_bytes = Path(tokenizer_path).read_text(encoding="utf-8"), capacity * ID_BYTES
+    # As a broadcast it is built once per worker. Every further instance would leave megabytes behind there.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
+    piece_bytes = capacity * ID_BYTES
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(Tokenizer.from_str(definition))
-        for batch in portions(batches):
+    def cut(batches: Batches) -> Batches:
+        encode = encoder(tokenizer.value)
+        for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encode(text) + _packed([end_id])
@@ -54,7 +62,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
             yield from table_of(rows, _PIECES).to_batches()
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().cast("binary").alias("text"))
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return map_portions(texts, cut, from_arrow_schema(_PIECES))
 
 
 def encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
@@ -86,13 +94,18 @@ class _WordIds(dict):
         return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        if self._shortcuts and word.isalpha():
-            # Plain letters need neither normalising nor splitting, which cost more than the merges themselves.
-            ids = _packed([token.id for token in self._merge(word.decode())]) if word.islower() else self[word.lower()]
-        elif self._shortcuts and word[-1] in b".," and word[:-1].decode().isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
+        letters = word[:-1] if word[-1] in b".," else word
+        spelt = letters.decode()
+        if not (self._shortcuts and (letters.isalpha() or _PLAIN_LETTERS.fullmatch(spelt))):
             ids = self.encode(word)
+        elif letters != word:
+            ids = self[letters] + self[word[-1:]]
+        elif not spelt.islower():
+            ids = self[spelt.lower().encode()]
+        else:
+            # Plain letters need neither normalising nor splitting, which cost more than the merges themselves.
+            symbols = spelt if word.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = _packed([token.id for token in self._merge(symbols)])
         if len(self) >= MAX_REMEMBERED_WORDS:
             self.clear()
         self[word] = ids

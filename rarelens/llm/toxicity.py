@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.execution import scratch_scope
-from rarelens.llm.batches import Measure, annotate, keep_texts, portions
+from rarelens.llm.batches import Batches, Measure, annotate, keep_texts, map_portions
 from rarelens.llm.calibration import Calibration, base_rate, calibrate, sigmoid
 from rarelens.llm.corpus import LABELS, label_counts, labelled_sample
 from rarelens.llm.lexicon import Matcher, fold
@@ -136,8 +136,8 @@ def _scorer(lexicon: Lexicon) -> Measure:
 def _candidate_terms(sample: DataFrame, sampled: Sequence[int], max_terms: int) -> list[str]:
     """The words and stems that occur in several toxic texts, and in a much larger share of them than of the others."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
             holders = {label: Counter() for label in LABELS}
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
                 words = set(fold(text))
@@ -147,7 +147,7 @@ def _candidate_terms(sample: DataFrame, sampled: Sequence[int], max_terms: int)
             counts = [pa.array([holders[label][term] for term in terms], pa.int64()) for label in LABELS]
             yield pa.record_batch([pa.array(terms, pa.string()), *counts], ["term", "clean", "toxic"])
 
-    counts = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
+    counts = map_portions(sample, count, "term string, clean long, toxic long").groupBy("term")
     lift = (F.sum("toxic") / sampled[1]) / ((F.sum("clean") + 1) / (sampled[0] + 1))
     leaning = counts.agg(F.sum("toxic").alias("toxic"), lift.alias("lift"))
     leaning = leaning.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("lift") >= MIN_LIFT))
