@@ -3,30 +3,17 @@
 from __future__ import annotations
 
 import os
-import re
-import struct
-from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from rarelens.llm.batches import Batches, map_portions, table_of
+from rarelens.llm.batches import BATCH_BYTES, Batches, map_portions, table_of
 from rarelens.llm.corpus import readable_text
-
-ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 800_000
-
-# A tokenizer that encodes this text word by word just as it does whole is trusted to do so with any text.
-PROBE = "  The text's  WORDS,\tand\r\n\nlines. End.Start a,b 1,234.5 (x) naïve É. wait... <|endoftext|>, Zyxqwv. "
-
-# Latin and Cyrillic letters that Unicode normalisation leaves alone, and that stay letters in lower case.
-_PLAIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+")
-
-# Byte-level models spell an unprintable byte as a character from U+0100 on, and any other as itself.
-_BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+from rarelens.llm.text_encoding import ID_TYPE, encoder
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -43,74 +30,23 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
 
     A document is the ids of its whole text, without added special tokens, and then ``end_id``. Only one of more than
     ``capacity`` ids is cut, into full pieces and a rest. A null or empty text is the end id alone. Every row is a
-    document, also one with a null or repeated id, and other columns are ignored. The text's file is read where
-    the job is submitted, and travels with it.
+    document, also one with a null or repeated id, other columns are ignored, and no rows give no pieces. The
+    tokenizer's file is read where the job is submitted, and travels with it.
     """
     # As a broadcast it is built once per worker. Every further instance would leave megabytes behind there.
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
-    piece_bytes = capacity * ID_BYTES
+    piece_bytes, end = capacity * ID_TYPE.itemsize, np.array(end_id, ID_TYPE).tobytes()
 
     def cut(batches: Batches) -> Batches:
         encode = encoder(tokenizer.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encode(text) + _packed([end_id])
+            for doc_id, of_text in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist(), strict=True):
+                ids = of_text + end
                 for piece, start in enumerate(range(0, len(ids), piece_bytes)):
                     part = ids[start : start + piece_bytes]
-                    rows.append((doc_id, piece, piece * capacity, len(part) // ID_BYTES, part))
+                    rows.append((doc_id, piece, piece * capacity, len(part) // ID_TYPE.itemsize, part))
             yield from table_of(rows, _PIECES).to_batches()
 
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text().cast("binary").alias("text"))
-    return map_portions(texts, cut, from_arrow_schema(_PIECES))
-
-
-def encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids.
-
-    A tokenizer that lower-cases and drops white space gives a word the same ids wherever it stands. With such a one,
-    each distinct word is encoded only once, which is several times faster. Any other encodes whole texts.
-    """
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    words = _WordIds(tokenizer)
-
-    def by_words(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
-
-    return by_words if by_words(PROBE.encode()) == words.encode(PROBE.encode()) else words.encode
-
-
-class _WordIds(dict):
-    """The packed ids of the words seen lately."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._shortcuts = not any(content.strip(".,").isalpha() for content in added)
-
-    def encode(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        letters = word[:-1] if word[-1] in b".," else word
-        spelt = letters.decode()
-        if not (self._shortcuts and (letters.isalpha() or _PLAIN_LETTERS.fullmatch(spelt))):
-            ids = self.encode(word)
-        elif letters != word:
-            ids = self[letters] + self[word[-1:]]
-        elif not spelt.islower():
-            ids = self[spelt.lower().encode()]
-        else:
-            # Plain letters need neither normalising nor splitting, which cost more than the merges themselves.
-            symbols = spelt if word.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
-            ids = _packed([token.id for token in self._merge(symbols)])
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text())
+    return map_portions(texts, cut, from_arrow_schema(_PIECES), BATCH_BYTES)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 from rarelens.llm import jobs
 from rarelens.llm.packing import assemble_sequences, pack_pieces
 from rarelens.llm.packing_plan import best_fit, linear_groups, plan_packing
-from rarelens.llm.token_pieces import encoder, tokenize_pieces, tokenizer_file
+from rarelens.llm.text_encoding import REMEMBERED_BYTES, encoder
+from rarelens.llm.token_pieces import tokenize_pieces, tokenizer_file
 from tests.helpers import table_rows
 from tests.llm.texts import odd_documents
 
@@ -44,13 +46,33 @@ def assert_gapless(packed, capacity):
     return ends
 
 
+def assert_encodes_alike(encode, tokenizer, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = encode(pa.array(["skipped", *texts])[1:])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()] == expected
+
+
+@pytest.mark.parametrize("memory", [REMEMBERED_BYTES, 2000])
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
-def test_encoding_gives_the_ids_of_the_tokenizer(name):
+def test_encoding_gives_the_ids_of_the_tokenizer(name, memory):
     tokenizer, dice = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
-    encode = encoder(tokenizer)
-    for text in ("".join(dice.choices(FRAGMENTS, k=dice.randrange(12))) for _ in range(20_000)):
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
+    encode = encoder(tokenizer, memory)
+    for n_texts in (0, 1, 1, 20, 20, 10_000, 10_000):
+        texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(12))) for _ in range(n_texts)]
+        assert_encodes_alike(encode, tokenizer, texts)
+
+
+def test_every_character_is_encoded_alike_within_a_word_and_at_its_end():
+    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER))
+    texts = [f"{sign} a{sign} {sign}a a{sign}a a{sign}. a.{sign}" for sign in map(chr, range(0x3100))]
+    assert_encodes_alike(encoder(tokenizer), tokenizer, texts)
+
+
+@pytest.mark.parametrize("added", ["orla", "@@", "<extra_0>"])
+def test_added_tokens_are_found_within_words(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER))
+    tokenizer.add_tokens([added])
+    assert_encodes_alike(encoder(tokenizer), tokenizer, [f"b{added} {added}, x{added}y"])
 
 
 def test_groups_hold_equally_many_pieces_and_round_up():
