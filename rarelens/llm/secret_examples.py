@@ -2,12 +2,15 @@
 
 All are made up by rule: random strings in the published formats of credentials, and the digests, identifiers, words
 and placeholders that scanners mistake for them. None is, or ever was, a real credential.
+
+The formats are data, which one small SQL expression spells out.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import count
+from dataclasses import asdict, dataclass
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,108 +22,132 @@ HEXADECIMAL = digits + "abcdef"
 ALPHANUMERIC = ascii_letters + digits
 BASE64 = ALPHANUMERIC + "+/"
 
-PATHS = ("", "", "", "src/app.py", "notes.txt", ".env", "config/prod.yaml", "tests/test_app.py", "docs/setup.md")
 OTHER_SETTINGS = ("name", "title", "id", "class", "version", "path", "note", "image")
 ASSIGNMENTS = ("=", " = ", ' = "', "='", ": ", '": "')
+PROSE = ("", "and the ", "of it. ", "see ", "with\n", "(", "was, ")
+
+# The last path and the last ending are given to false alarms only.
+PATHS = ("", "", "", "src/app.py", "notes.txt", ".env", "config/prod.yaml", "tests/test_app.py", "docs/setup.md")
+ENDINGS = ("", "\n", '"', " and the", ". The", " # example")
+
+_FORMS = "array<array<struct<options array<string>, fewest int, most int, joint string>>>"
+_KINDS = f"array<struct<label int, before {_FORMS}, value {_FORMS}, any_case boolean>>"
+
+
+@dataclass(frozen=True)
+class _Part:
+    """From ``fewest`` to ``most`` draws among the options, with the joint between them."""
+
+    options: tuple[str, ...]
+    fewest: int
+    most: int
+    joint: str
+
+
+Form = list[_Part]
+
+
+@dataclass(frozen=True)
+class _Kind:
+    """The forms of a finding's context and value. With ``any_case``, half the values are upper or title case."""
+
+    before: list[Form]
+    value: list[Form]
+    any_case: bool = False
 
 
 def starter_findings(spark: SparkSession, n_per_kind: int = 200) -> DataFrame:
     """``n_per_kind`` findings of each kind, with ``value``, ``before``, ``after``, ``path`` and ``label``."""
-    dice = _Dice()
-    kinds = [(1, *kind) for kind in _secrets(dice)] + [(0, *kind) for kind in _look_alikes(dice)]
-    findings = [
-        F.struct(
-            value.alias("value"),
-            before.alias("before"),
-            dice.pick(["", "\n", '"', " and the", ". The", *(() if label else (" # example",))]).alias("after"),
-            dice.pick(PATHS[:-1] if label else PATHS).alias("path"),
-            F.lit(label).alias("label"),
-        )
-        for label, before, value in kinds
-    ]
-    return spark.range(n_per_kind, numPartitions=2).select(F.inline(F.array(*findings)))
+    described = [asdict(kind) | {"label": 1} for kind in _secrets()]
+    described += [asdict(kind) | {"label": 0} for kind in _look_alikes()]
+    kinds = F.posexplode(F.from_json(F.lit(json.dumps(described)), _KINDS)).alias("number", "kind")
+    drawn = spark.range(n_per_kind, numPartitions=2).select("id", kinds).withColumn("value", _spelt("value"))
 
+    def one_of(options: Sequence[str], name: str) -> Column:
+        return F.lit(list(options))[_below(len(options) - F.col("kind.label"), name)].alias(name)
 
-class _Dice:
-    """Repeatable random expressions: each hashes the row's ``id`` with a salt of its own."""
+    # The first use of ``upper`` in a JVM spends many seconds on tables for all of Unicode.
+    capitals = F.translate("value", ascii_lowercase, ascii_uppercase)
+    titled = F.overlay("value", F.left(capitals, F.lit(1)), 1)
+    recased = F.elt(_below(F.lit(4), "case") + 1, "value", "value", capitals, titled)
+    value = F.when(F.col("kind.any_case"), recased).otherwise(F.col("value")).alias("value")
+    before = _spelt("before").alias("before")
+    return drawn.select(value, before, one_of(ENDINGS, "after"), one_of(PATHS, "path"), "kind.label")
 
-    def __init__(self) -> None:
-        self._salts = count()
 
-    def number(self, below: int, *also: Column) -> Column:
-        return F.pmod(F.hash("id", F.lit(next(self._salts)), *also), F.lit(below))
+def _below(bound: Column, salt: str, *also: Column) -> Column:
+    """A repeatable random number of each finding, from 0."""
+    return F.pmod(F.hash("id", "number", F.lit(salt), *also), bound)
 
-    def pick(self, options: Sequence[str], *also: Column) -> Column:
-        return F.split(F.lit("\t".join(options)), "\t")[self.number(len(options), *also)]
 
-    def either(self, *options: Column) -> Column:
-        return F.elt(self.number(len(options)) + 1, *options)
+def _spelt(field: str) -> Column:
+    """A string in one of the forms that the row's ``kind`` has for a field."""
 
-    def chain(self, parts: Sequence[str], fewest: int, most: int, separator: str = "") -> Column:
-        places = F.sequence(F.lit(1), fewest + self.number(most - fewest + 1))
-        return F.array_join(F.transform(places, lambda place: self.pick(parts, place)), separator)
+    def spelt(part: Column, number: Column) -> Column:
+        options, n_draws = part["options"], part["fewest"] + _below(part["most"] - part["fewest"] + 1, field, number)
+        places = F.sequence(F.lit(1), n_draws)
+        draws = F.transform(places, lambda place: options[_below(F.size(options), field, number, place)])
+        return F.call_function("array_join", draws, part["joint"])
 
-    def any_case(self, text: Column) -> Column:
-        return self.either(text, text, F.upper(text), F.initcap(text))
+    forms = F.col("kind")[field]
+    return F.array_join(F.transform(forms[_below(F.size(forms), field)], spelt), "")
 
-    def prose(self) -> Column:
-        return self.pick(["", "and the ", "of it. ", "see ", "with\n", "(", "was, "])
 
-    def setting(self, names: Sequence[str], joints: Sequence[str] = (*ASSIGNMENTS, " ", " is ")) -> Column:
-        return F.concat(self.prose(), self.pick(names), self.pick(joints))
+def _some(options: Sequence[str], fewest: int, most: int, joint: str = "") -> Form:
+    return [_Part(tuple(options), fewest, most, joint)]
 
 
-def _secrets(dice: _Dice) -> list[tuple[Column, Column]]:
-    """The context before, and the value, of each kind of secret."""
+def _one(*options: str) -> Form:
+    return _some(options, 1, 1)
 
-    def anywhere() -> Column:
-        return dice.either(dice.prose(), dice.prose(), dice.setting(SECRET_WORDS + OTHER_SETTINGS))
 
-    def named() -> Column:
-        return dice.setting(SECRET_WORDS)
+def _joined(joint: str, forms: Sequence[Form]) -> Form:
+    return [part for form in forms for part in _one(joint) + form][1:]
 
-    def assigned() -> Column:
-        """Short values and those with signs become candidates only in an assignment."""
-        return dice.setting(SECRET_WORDS, ASSIGNMENTS)
 
-    vendor = dice.pick(["ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza"])
-    armour = [F.lit(f"-----{end} PRIVATE KEY-----") for end in ("BEGIN", "END")]
-    return [
-        (anywhere(), F.concat(dice.pick(["AKIA", "ASIA"]), dice.chain(ascii_uppercase + "234567", 16, 16))),
-        (anywhere(), F.concat(vendor, dice.chain(ALPHANUMERIC, 20, 48))),
-        (anywhere(), F.concat(F.lit("eyJ"), F.concat_ws(".", *(dice.chain(ALPHANUMERIC, 20, 60) for _ in range(3))))),
-        (anywhere(), F.concat_ws("\n", armour[0], dice.chain(BASE64, 40, 400), armour[1])),
-        (assigned(), dice.any_case(dice.chain(HEXADECIMAL, 12, 24))),
-        (named(), dice.any_case(dice.chain(HEXADECIMAL, 24, 64))),
-        (named(), dice.chain(BASE64, 16, 64)),
-        (assigned(), dice.any_case(dice.chain(ascii_lowercase + 2 * digits + "!#$%*", 10, 24))),
-        (assigned(), dice.chain(ALPHANUMERIC + digits + "!#$%*", 10, 24)),
-    ]
+def _setting(names: Sequence[str], joints: Sequence[str] = (*ASSIGNMENTS, " ", " is ")) -> Form:
+    return _one(*PROSE) + _one(*names) + _one(*joints)
+
 
+def _secrets() -> list[_Kind]:
+    anywhere = [_one(*PROSE), _one(*PROSE), _setting(SECRET_WORDS + OTHER_SETTINGS)]
+    named = [_setting(SECRET_WORDS)]
+    # Short values and those with signs become candidates only in an assignment.
+    assigned = [_setting(SECRET_WORDS, ASSIGNMENTS)]
 
-def _look_alikes(dice: _Dice) -> list[tuple[Column, Column]]:
-    """The context before, and the value, of each kind of false alarm."""
+    vendor = _one("ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza")
+    begin, end = (_one(f"-----{end} PRIVATE KEY-----") for end in ("BEGIN", "END"))
+    return [
+        _Kind(anywhere, [_one("AKIA", "ASIA") + _some(ascii_uppercase + "234567", 16, 16)]),
+        _Kind(anywhere, [vendor + _some(ALPHANUMERIC, 20, 48)]),
+        _Kind(anywhere, [_one("eyJ") + _joined(".", [_some(ALPHANUMERIC, 20, 60)] * 3)]),
+        _Kind(anywhere, [_joined("\n", [begin, _some(BASE64, 40, 400), end])]),
+        _Kind(assigned, [_some(HEXADECIMAL, 12, 24)], any_case=True),
+        _Kind(named, [_some(HEXADECIMAL, 24, 64)], any_case=True),
+        _Kind(named, [_some(BASE64, 16, 64)]),
+        _Kind(assigned, [_some(ascii_lowercase + 2 * digits + "!#$%*", 10, 24)], any_case=True),
+        _Kind(assigned, [_some(ALPHANUMERIC + digits + "!#$%*", 10, 24)]),
+    ]
 
-    def anywhere() -> Column:
-        return dice.either(dice.prose(), dice.setting(SECRET_WORDS + OTHER_SETTINGS))
 
-    def harmless() -> Column:
-        return dice.either(dice.prose(), dice.setting(DIGEST_WORDS + OTHER_SETTINGS))
+def _look_alikes() -> list[_Kind]:
+    anywhere = [_one(*PROSE), _setting(SECRET_WORDS + OTHER_SETTINGS)]
+    harmless = [_one(*PROSE), _setting(DIGEST_WORDS + OTHER_SETTINGS)]
 
     onsets = ("", "b", "ch", "d", "g", "l", "m", "n", "nd", "p", "r", "s", "sch", "st", "t", "th")
-    long_word = dice.chain([onset + vowel for onset in onsets for vowel in "aeiou"] + list(onsets), 5, 14)
-    uuid = F.concat_ws("-", *(dice.chain(HEXADECIMAL, n, n) for n in (8, 4, 4, 4, 12)))
-    placeholder = F.concat_ws("_", dice.pick(["your", *EXAMPLE_WORDS]), dice.pick(SECRET_WORDS), F.lit("here"))
-    variable = F.concat(F.lit("${"), F.upper(dice.chain(DICTIONARY, 2, 3, "_")), F.lit("}"))
+    long_word = _some([onset + vowel for onset in onsets for vowel in "aeiou"] + list(onsets), 5, 14)
+    uuid = _joined("-", [_some(HEXADECIMAL, n, n) for n in (8, 4, 4, 4, 12)])
+    placeholder = _joined("_", [_one("your", *EXAMPLE_WORDS), _one(*SECRET_WORDS), _one("here")])
+    variable = _one("${") + _some([word.upper() for word in DICTIONARY], 2, 3, "_") + _one("}")
     return [
-        (harmless(), dice.any_case(dice.chain(HEXADECIMAL, 16, 64))),
-        (harmless(), dice.either(uuid, dice.chain(ascii_uppercase + digits, 16, 26))),
-        (harmless(), dice.chain(BASE64, 16, 200)),
-        (harmless(), dice.either(dice.chain(digits, 8, 20), dice.chain(3 * digits + "-/.", 10, 24))),
-        (dice.prose(), dice.any_case(long_word)),
-        (anywhere(), dice.any_case(long_word)),
-        (anywhere(), dice.chain([word.title() for word in DICTIONARY], 2, 5)),
-        (anywhere(), dice.any_case(dice.either(*(dice.chain(DICTIONARY, 2, 5, joint) for joint in "_-/.")))),
-        (dice.setting(SECRET_WORDS), dice.either(dice.any_case(placeholder), variable)),
-        (anywhere(), F.repeat(dice.pick("xX*0-_"), 8 + dice.number(40))),
+        _Kind(harmless, [_some(HEXADECIMAL, 16, 64)], any_case=True),
+        _Kind(harmless, [uuid, _some(ascii_uppercase + digits, 16, 26)]),
+        _Kind(harmless, [_some(BASE64, 16, 200)]),
+        _Kind(harmless, [_some(digits, 8, 20), _some(3 * digits + "-/.", 10, 24)]),
+        _Kind([_one(*PROSE)], [long_word], any_case=True),
+        _Kind(anywhere, [long_word], any_case=True),
+        _Kind(anywhere, [_some([word.title() for word in DICTIONARY], 2, 5)]),
+        _Kind(anywhere, [_some(DICTIONARY, 2, 5, joint) for joint in "_-/."], any_case=True),
+        _Kind([_setting(SECRET_WORDS)], [placeholder, variable], any_case=True),
+        _Kind(anywhere, [_some(sign, 8, 47) for sign in "xX*0-_"]),
     ]
