@@ -125,13 +125,14 @@ def _count_vocabulary(texts: DataFrame, n_tokens: int) -> tuple[Vocabulary, np.n
 
     counted = map_portions(texts, count, "word long, ending long, n long").groupBy("word", "ending")
     ranked = counted.agg(F.sum("n").alias("n")).orderBy(F.col("word").isNotNull(), F.desc("n"), "word", "ending")
-    rows = ranked.limit(n_tokens).collect()
-    words = [row for row in rows if row.word is not None]
+    # With ``collect``, the best rows of every partition would be fetched, and not only the best of all.
+    rows = ranked.limit(n_tokens).toArrow().to_pylist()
+    words = [row for row in rows if row["word"] is not None]
     counts = np.zeros(n_tokens, np.int64)
-    counts[: len(words)] = [row.n for row in words]
+    counts[: len(words)] = [row["n"] for row in words]
     for row in rows:
-        counts[len(words) + row.ending] += row.n if row.word is None else -row.n
-    return Vocabulary(np.array([row.word for row in words], np.int64).view(np.uint64), n_endings), counts
+        counts[len(words) + row["ending"]] += row["n"] if row["word"] is None else -row["n"]
+    return Vocabulary(np.array([row["word"] for row in words], np.int64).view(np.uint64), n_endings), counts
 
 
 def _mixed_pass(texts: DataFrame, model: MaskedModel, training: Training) -> np.ndarray:
