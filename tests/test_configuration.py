@@ -84,8 +84,7 @@ def test_a_scope_removes_its_own_intermediate_tables_even_from_other_threads(spa
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
-def test_a_job_with_a_small_result_leaves_only_that_result(spark, awkward_dir):
-    scratch = Path(urlparse(execution.shared_folder(spark)).path, "rarelens", "scratch")
-    before = set(scratch.glob("*"))
+def test_a_job_with_a_small_result_leaves_only_that_result(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "shared_folder", lambda _: str(tmp_path))
     result = cli.JOBS["ks_drift"](spark, awkward_dir)
-    assert len(set(scratch.glob("*")) - before) == 1 and result.count() == 29
+    assert len(list(tmp_path.glob("rarelens/scratch/*"))) == 1 and result.count() == 29
