@@ -26,5 +26,6 @@ def with_cuts_passed(rows: DataFrame, value: str, most_cuts: int) -> DataFrame:
     rows = rows.withColumn("passed", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        rows = rows.withColumn("passed", F.expr(f"passed + if(get(cuts, passed + {step - 1}) <= {value}, {step}, 0)"))
+        # The lower bits are still 0, so "or" adds, and needs no check for overflow.
+        rows = rows.withColumn("passed", F.expr(f"passed | if(get(cuts, passed | {step - 1}) <= {value}, {step}, 0)"))
     return rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.execution import materialize
@@ -17,6 +17,16 @@ def broadcast_if_small(table: DataFrame, n_rows: int, max_rows: int = MAX_BROADC
     return F.broadcast(table) if n_rows <= max_rows else table
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """Any number of grouping columns as one ``key``, which joins even where they are null."""
+    return (F.struct(*by) if by else F.lit(0)).alias("key")
+
+
+def group_columns(by: Sequence[str]) -> list[Column]:
+    """The columns that `group_key` has packed."""
+    return [F.col("key")[name].alias(name) for name in by]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

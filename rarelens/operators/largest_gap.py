@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import local_table, materialize
 from rarelens.operators.binning import with_cuts_passed
-from rarelens.operators.joins import join_lookup
+from rarelens.operators.joins import group_columns, group_key, join_lookup
 from rarelens.operators.rows import present_values
 from rarelens.operators.running_totals import running_totals
 
@@ -37,18 +37,18 @@ def largest_gaps(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
     The result has a row per group, feature ``position`` and ``sample``, with ``n_left``, ``n_right`` and ``distance``.
     The left side gets a row too, without a distance. ``rows`` is read four times, so pass a stored table.
     """
-    # A struct is a join key even where its fields are null.
-    rows = rows.select(F.struct(*by, F.lit(0)).alias("key") if by else F.lit(0).alias("key"), "sample", *features)
+    rows = rows.select(group_key(by), "sample", *features)
     pair = ["key", "position", "sample"]
-    values = _bucketed_values(rows, features)
-    cells = materialize(_bounded_cells(values))
-    gaps = cells.select(*pair, "n_left", "n_right", "gap").unionByName(_gaps_within(values, cells.where("undecided")))
+    values, grid = present_values(rows, features, ["key", "sample"]), _bucket_grid(rows, features)
+    cells = materialize(_bounded_cells(_with_buckets(values, grid)))
+    within = _gaps_within(values, grid, cells.where("undecided"))
+    gaps = cells.select(*pair, "n_left", "n_right", "gap").unionByName(within)
     found = gaps.groupBy(*pair, "n_left", "n_right").agg(F.max("gap").alias("distance"))
-    return found.select(*(F.col("key")[name].alias(name) for name in by), *found.drop("key").columns)
+    return found.select(*group_columns(by), *found.drop("key").columns)
 
 
-def _bucketed_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Every present value with its ``bucket``, which never falls as a feature's value rises."""
+def _bucket_grid(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature ``position``: the ``cuts`` between its segments, their ``starts``, and ``n_steps`` in each."""
     sizes = rows.groupBy("key").agg(*_side_counts())
     totals = sizes.selectExpr("max(least(left_here, right_here))", "sum(left_here + right_here)").first()
     smaller_side, n_rows = (total or 0 for total in totals)
@@ -60,14 +60,18 @@ def _bucketed_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         finite = seen[np.isfinite(seen)] if np.isfinite(seen).any() else [0.0]
         return np.unique(np.quantile(finite, np.linspace(0, 1, N_SEGMENTS + 1), method="nearest")).tolist()
 
-    cuts = local_table(rows.sparkSession, enumerate(map(cuts_of, features)), "position int, cuts array<double>")
-    low, high = "get(cuts, passed - 1) / 2", "get(cuts, passed) / 2"
+    grid = [(position, cuts, [None, *cuts], n_steps) for position, cuts in enumerate(map(cuts_of, features))]
+    return local_table(rows.sparkSession, grid, "position int, cuts array<double>, starts array<double>, n_steps int")
+
+
+def _with_buckets(values: DataFrame, grid: DataFrame) -> DataFrame:
+    """Add each value's ``bucket``, which never falls as a feature's value rises."""
+    start, end = "get(starts, passed) / 2", "get(cuts, passed) / 2"
     # A value at a cut may be a heavy tie, and so gets a bucket of its own.
-    step = f"ceil({n_steps} * coalesce(try_divide(value / 2 - {low}, {high} - {low}), sign(value / 2 - {low}), 0))"
-    values = present_values(rows, features, ["key", "sample"])
-    located = with_cuts_passed(values.join(F.broadcast(cuts), "position"), "value", N_SEGMENTS + 1)
+    step = f"ceil(n_steps * coalesce(try_divide(value / 2 - {start}, {end} - {start}), sign(value / 2 - {start}), 0))"
+    located = with_cuts_passed(values.join(F.broadcast(grid), "position"), "value", N_SEGMENTS + 1)
     # Declaring it never null keeps a join on the bucket from pushing a filter through the search.
-    return located.selectExpr(*values.columns, f"coalesce(passed * {n_steps + 1} + {step}, 0) as bucket")
+    return located.selectExpr(*values.columns, f"coalesce(shiftleft(bigint(passed), 32) | {step}, 0) as bucket")
 
 
 def _side_counts() -> list[Column]:
@@ -86,7 +90,8 @@ def _bounded_cells(values: DataFrame) -> DataFrame:
             "left_here": F.sum("left_here").over(bucket),
             "left_through": F.sum("left_here").over(feature.orderBy("bucket")),
             "n_left": F.sum("left_here").over(feature),
-            "varies": F.min("least").over(bucket) < F.max("greatest").over(bucket),
+            "least": F.min("least").over(bucket),
+            "greatest": F.max("greatest").over(bucket),
             "right_through": F.sum("right_here").over(sample.orderBy("bucket")),
             "n_right": F.sum("right_here").over(sample),
         }
@@ -96,17 +101,23 @@ def _bounded_cells(values: DataFrame) -> DataFrame:
         "greatest(try_divide(left_through, n_left) - try_divide(right_through - right_here, n_right),"
         " try_divide(right_through, n_right) - try_divide(left_through - left_here, n_left))"
     )
-    return cells.withColumn("undecided", F.expr("varies and left_here > 0") & (bound > F.max("gap").over(sample)))
+    is_mixed = F.expr("least < greatest and left_here > 0")
+    return cells.withColumn("undecided", is_mixed & (bound > F.max("gap").over(sample)))
 
 
-def _gaps_within(values: DataFrame, undecided: DataFrame) -> DataFrame:
+def _gaps_within(values: DataFrame, grid: DataFrame, undecided: DataFrame) -> DataFrame:
     """The gap at every distinct value of the undecided cells."""
     cell = ["key", "position", "bucket", "compared"]
     carried = ["n_left", "n_right", "left_below", "right_below"]
     wanted = undecided.withColumnRenamed("sample", "compared").withColumns(
         {f"{side}_below": F.expr(f"{side}_through - {side}_here") for side in ("left", "right")}
     )
-    inside = join_lookup(values, wanted.select(*cell, *carried), cell[:-1], n_lookup=undecided.count())
+    # The undecided cells of a feature mostly lie close together, so that few of its values need their bucket again.
+    spans = undecided.groupBy("position").agg(F.min("least"), F.max("greatest"), F.count("*").alias("n")).collect()
+    span = local_table(values.sparkSession, spans, "position int, least double, greatest double, n long")
+    near = values.join(F.broadcast(span), "position").where("value between least and greatest").select(values.columns)
+    n_wanted = sum(row.n for row in spans)
+    inside = join_lookup(_with_buckets(near, grid), wanted.select(*cell, *carried), cell[:-1], n_lookup=n_wanted)
     steps = inside.where("sample is null or sample = compared").groupBy(*cell, *carried, "value").agg(*_side_counts())
     gap = "abs((left_below + running_left_here) / n_left - (right_below + running_right_here) / n_right) as gap"
     totals = running_totals(steps, cell, "value", ["left_here", "right_here"])
