@@ -15,7 +15,7 @@ from rarelens.functions.draws import as_fraction
 from rarelens.functions.outcomes import alarm_cost, confusion_counts, confusion_rates, row_cost
 from rarelens.functions.values import double_sql
 from rarelens.operators.binning import even_cuts, with_cuts_passed
-from rarelens.operators.joins import join_lookup
+from rarelens.operators.joins import group_columns, group_key, join_lookup
 from rarelens.operators.running_totals import running_totals
 from rarelens.settings import DEFAULTS
 
@@ -130,12 +130,18 @@ def pr_auc_approx(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def threshold_at_recall(
     scored: DataFrame, by: Sequence[str] = (), target_recall: float = DEFAULTS.target_recall
 ) -> DataFrame:
-    """The highest threshold that catches at least the target share of each group's frauds, if it has any."""
+    """The highest threshold that catches at least the target share of each group's frauds, if it has any.
+
+    The frauds alone decide it, so only their scores are sorted. A second scan counts the false alarms.
+    """
     target = as_fraction(target_recall)
     needed = f"(tp + fn) * {target.numerator}"
     reaches_here = f"tp * {target.denominator} >= {needed} and (tp - frauds) * {target.denominator} < {needed}"
-    curve = threshold_curve(scored.select(*by, "score", "class"), by)
-    return curve.where(reaches_here).select(*by, "threshold", "tp", "fp", "fn", "precision", "recall")
+    keyed = scored.select(group_key(by), "score", "class").where("score is not null")
+    chosen = threshold_curve(keyed.where("class = 1"), ["key"]).where(reaches_here).select("key", "threshold")
+    counted = join_lookup(keyed, chosen, ["key"]).groupBy("key", "threshold").agg(*confusion_counts("threshold"))
+    rated = counted.withColumns(confusion_rates())
+    return rated.select(*group_columns(by), "threshold", "tp", "fp", "fn", "precision", "recall")
 
 
 def optimal_threshold(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,14 +57,16 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, of a table or a stream in which rows with equal keys are copies.
 
     A stream, unlike a table, shuffles every copy to the one task that remembers its key. So copies that arrive
-    together are thinned out first, and a row that is sent again and again cannot flood that task.
+    together are thinned out first, and a row that is sent again and again cannot flood that task. Only the keys pass
+    through Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+    def is_first_in_batch(key: pa.Array) -> pa.Array:
+        return pa.array(~pa.RecordBatch.from_struct_array(key).to_pandas().duplicated().to_numpy())
 
-    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(list(keys))
+    if rows.isStreaming:
+        rows = rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(F.struct(*keys)))
+    return rows.dropDuplicates(list(keys))
 
 
 def class_counts(rows: DataFrame) -> ClassCounts:

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rarelens.operators.curves import threshold_curve
+from rarelens.operators import curves
+from rarelens.operators.rows import drop_copies
+from rarelens.operators.running_totals import running_totals
 from rarelens.plans import evaluation, exploration, ingestion, preparation, reports, scoring
 
 
@@ -53,5 +55,26 @@ def test_one_group_with_crowded_scores_is_sorted_by_many_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     columns = "'only' as model", "1 - id * 1e-14 as score", "int(id % 30 = 0) as class"
     scored = session.range(100_000).selectExpr(*columns)
-    per_task = threshold_curve(scored, ["model"]).groupBy(F.spark_partition_id()).agg(F.count("tp").alias("count"))
+    curve = curves.threshold_curve(scored, ["model"])
+    per_task = curve.groupBy(F.spark_partition_id()).agg(F.count("tp").alias("count"))
     assert per_task.agg(F.max("count")).first()[0] < 30_000
+
+
+def test_a_recall_target_sorts_only_the_frauds_also_of_a_null_group(spark, monkeypatch):
+    n_sorted = []
+
+    def counting(steps, *arguments, **options):
+        n_sorted.append(steps.count())
+        return running_totals(steps, *arguments, **options)
+
+    monkeypatch.setattr(curves, "running_totals", counting)
+    columns = "if(id < 500, 'low', null) as model", "id / 1000 as score", "int(id % 50 = 0) as class"
+    found = curves.threshold_at_recall(spark.range(1000).selectExpr(*columns), ["model"], 0.9)
+    assert {row[:5] for row in found.collect()} == {("low", 0.05, 9, 441, 1), (None, 0.55, 9, 441, 1)}
+    assert n_sorted == [20]
+
+
+def test_a_stream_sends_only_its_keys_through_python(spark, tmp_path, capsys):
+    drop_copies(spark.readStream.schema("id long, amount double").parquet(str(tmp_path)), ["id"]).explain()
+    (in_python,) = [line for line in capsys.readouterr().out.splitlines() if "Arrow" in line]
+    assert "id#" in in_python and "amount#" not in in_python
