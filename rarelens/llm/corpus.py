@@ -60,6 +60,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(fields)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``. Rows without an id go; of rows that share one, that with the least text stays.
 

@@ -1,7 +1,8 @@
 """Benchmark decontamination: finding the documents that hold a test item.
 
 Every passage of every document is a query against a BM25 index of the items. Each item that is retrieved is verified
-by how much of its question and answer stands in the document, word for word. The corpus is never shuffled.
+by how much of its question and answer stands in the document, word for word. The corpus is only scanned,
+once for each index.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.execution import materialize
-from rarelens.llm.batches import Measure, keep_texts, measured
+from rarelens.execution import materialize, union_all
+from rarelens.llm.batches import Measure, measured
 from rarelens.llm.bm25_index import BlockMaxIndex
-from rarelens.llm.corpus import or_empty
+from rarelens.llm.corpus import or_empty, text_digest, unused_name
 from rarelens.llm.offsets import line_up
 from rarelens.llm.tokens import Tokens, ngrams, offsets_of, ranges, tokenize
+from rarelens.operators.joins import join_lookup
 
 # Items are indexed in parts of at most this many words. Passages are twice as long and overlap by half, so every
 # part that a document holds lies wholly within one passage.
@@ -61,18 +63,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     if there are no items. Only the text is read, whatever its length, so repeated rows get the same result, other
     columns pass through unless they bear an added name, and no rows give no rows.
     """
-    for number, shard in enumerate(_index_shards(items, rules)):
-        found = measured(docs.sparkSession, _LEAKS, partial(_make_measure, shard, rules))["leaks"]
-        # Storing the rows between passes keeps a task from holding several indexes at once.
-        docs = docs.withColumn("leaks", found) if number == 0 else _add_leaks(materialize(docs), found)
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
+    return _with_leaks(docs, "leaks", items, rules).withColumn("contaminated", F.size("leaks") > 0)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Keep, unchanged, the rows in which `find_leaks` finds nothing."""
-    for number, shard in enumerate(_index_shards(items, rules)):
-        docs = keep_texts(materialize(docs) if number else docs, partial(_make_test, shard, rules))
-    return docs
+    leaks = unused_name(docs, "leaks")
+    return _with_leaks(docs, leaks, items, rules).where(F.size(leaks) == 0).drop(leaks)
 
 
 def split_off_answers(items: DataFrame) -> DataFrame:
@@ -149,13 +146,24 @@ def _make_measure(items: pa.Table, rules: LeakRules) -> Measure:
     return lambda texts: [finder.leaks(texts)]
 
 
-def _make_test(items: pa.Table, rules: LeakRules) -> Callable[[pa.Array], list[bool]]:
-    finder = LeakFinder(items, rules)
-    return lambda texts: [not leaks for leaks in finder.leaks(texts)]
-
+def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add the leaks that all indexes find as the column ``name``.
 
-def _add_leaks(docs: DataFrame, found: Column) -> DataFrame:
-    return docs.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
+    A task should hold one index at a time, so each after the first gets a scan of its own. Only its finds are stored,
+    by the digest of their text, and all of those are joined back at once.
+    """
+    shards = _index_shards(items, rules)
+    searches = (measured(docs.sparkSession, _LEAKS, partial(_make_measure, shard, rules))["leaks"] for shard in shards)
+    first, digest, further = next(searches), unused_name(docs, "digest"), unused_name(docs, "further")
+    finds = [
+        materialize(docs.select(text_digest().alias(digest), F.explode(search).alias(further)).distinct())
+        for search in searches
+    ]
+    if not finds:
+        return docs.withColumn(name, first)
+    per_text = union_all(finds).groupBy(digest).agg(F.collect_list(further).alias(further))
+    joined = join_lookup(docs.withColumn(digest, text_digest()), per_text, [digest], "left")
+    return joined.withColumn(name, F.sort_array(F.concat(first, F.coalesce(further, F.array())))).drop(digest, further)
 
 
 def _index_shards(items: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:

@@ -1,10 +1,12 @@
 """Retrieval against scoring every entry, and leaks planted in made-up documents."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from rarelens.execution import local_table
-from rarelens.llm import jobs
+from rarelens.execution import local_table, materialize
+from rarelens.llm import decontamination, jobs
 from rarelens.llm.bm25_index import BlockMaxIndex, impacts
 from rarelens.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_off_answers
 from rarelens.llm.tokens import Tokens, mix, offsets_of
@@ -84,3 +86,18 @@ def test_odd_rows_are_clean_with_or_without_items(spark, items):
     docs = odd_documents(spark)
     assert drop_contaminated(docs, items).collect() == docs.collect()
     assert find_leaks(docs, items.where("false")).select("leaks", "contaminated").collect() == [([], False)] * 11
+
+
+def test_several_indexes_store_no_text_and_keep_odd_rows_as_they_are(spark, items, monkeypatch):
+    stored = set()
+
+    def recording(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    clean, leaked = odd_documents(spark), documents(spark, [prose(f"item {number}", 30) for number in range(40)] * 2)
+    docs = clean.unionByName(leaked, allowMissingColumns=True)
+    kept = drop_contaminated(docs, items, LeakRules(index_bytes=4000))
+    assert kept.dtypes == clean.dtypes and Counter(kept.collect()) == Counter(clean.collect())
+    assert stored and "text" not in stored
