@@ -27,7 +27,12 @@ PADDING_WORDS = 200
 STEM_LENGTHS = range(4, 9)
 MIN_TOXIC_TEXTS = 3
 MIN_LIFT = 4
-FIT_STEPS = 600
+
+# Each Newton step of the fit takes in so many more terms, and is worked out by so many gradient steps. The fit ends
+# when the slope of the loss is within the tolerance for every term, taken in or not.
+TERMS_PER_STEP = 100
+INNER_STEPS = 150
+FIT_TOLERANCE = 1e-3
 
 # A lighter term hardly moves any score, and would only clutter the lexicon.
 MIN_WEIGHT = 0.25
@@ -79,20 +84,19 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_per_label: int = 5_000,
-    max_terms: int = 2_000,
     penalty: float = 0.25,
 ) -> Lexicon:
     """Learn which words and stems mark toxic documents, in whatever language, and their weights.
 
     ``labels`` has a ``doc_id`` and a ``label``, 1 for toxic. The fit reads the whole, distinct texts of at most
-    ``max_per_label`` documents of each label. The ``max_terms`` terms that lean most towards toxic texts are
-    candidates. A logistic model with non-negative weights and an L1 ``penalty`` then keeps those that are needed to
+    ``max_per_label`` documents of each label. Every term that several toxic texts hold and that leans towards them is a
+    candidate. A logistic model with non-negative weights and an L1 ``penalty`` then keeps those that are needed to
     explain the labels, and so drops words that merely stand in the same texts. If either label has no example, the
     lexicon is empty and every text will score the smoothed share of toxic labels.
     """
     population, sample = label_counts(labels), labelled_sample(docs, labels, max_per_label)
     sampled = label_counts(sample)
-    terms = _candidate_terms(sample, sampled, max_terms) if all(sampled) else []
+    terms = _candidate_terms(sample, sampled) if all(sampled) else []
     if not terms:
         return Lexicon({}, exceptions, base_rate(population))
 
@@ -133,7 +137,7 @@ def _scorer(lexicon: Lexicon) -> Measure:
     return measure
 
 
-def _candidate_terms(sample: DataFrame, sampled: Sequence[int], max_terms: int) -> list[str]:
+def _candidate_terms(sample: DataFrame, sampled: Sequence[int]) -> list[str]:
     """The words and stems that occur in several toxic texts, and in a much larger share of them than of the others."""
 
     def count(batches: Batches) -> Batches:
@@ -151,27 +155,65 @@ def _candidate_terms(sample: DataFrame, sampled: Sequence[int], max_terms: int)
     lift = (F.sum("toxic") / sampled[1]) / ((F.sum("clean") + 1) / (sampled[0] + 1))
     leaning = counts.agg(F.sum("toxic").alias("toxic"), lift.alias("lift"))
     leaning = leaning.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("lift") >= MIN_LIFT))
-    strongest = leaning.orderBy(F.desc(F.col("toxic") * F.log("lift")), "term").limit(max_terms).collect()
+    found = dict(zip(*leaning.select("term", "toxic").toArrow().to_pydict().values(), strict=True))
     # A stem that finds no more toxic texts than one of its longer forms could only add false alarms.
-    needless = {(row.term[:n] + "*", row.toxic) for row in strongest for n in STEM_LENGTHS if row.term[n:] != "*"}
-    return [row.term for row in strongest if (row.term, row.toxic) not in needless]
+    needless = {(term[:n] + "*", toxic) for term, toxic in found.items() for n in STEM_LENGTHS if term[n:] != "*"}
+    return sorted(term for term, _ in found.items() - needless)
 
 
 def _sparse_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n_columns: int, penalty: float
 ) -> np.ndarray:
-    """Non-negative weights of a logistic model with an L1 penalty, by accelerated proximal gradient steps."""
+    """Non-negative weights of a logistic model with an L1 penalty, by proximal Newton steps.
+
+    A step moves the columns that have a weight and those most in want of one. All columns are looked at again after
+    each, so thousands that stand in the same texts neither slow the steps nor keep any other column out.
+    """
     # The intercept is one more column, which is neither penalised nor bounded.
     rows = np.concatenate([rows, np.arange(len(labels))])
     columns = np.concatenate([columns, np.full(len(labels), n_columns)])
     values = np.concatenate([values, np.ones(len(labels))])
-    # Each weight gets the step that a diagonal bound on the loss's curvature allows.
-    steps = 4 / np.maximum(np.bincount(columns, values * np.bincount(rows, values)[rows]), 1e-12)
-
-    weights = ahead = np.zeros(n_columns + 1)
-    for step in range(FIT_STEPS):
-        errors = sigmoid(np.bincount(rows, values * ahead[columns])) - labels
-        moved = ahead - steps * np.bincount(columns, values * errors[rows])
-        moved[:-1] = np.maximum(moved[:-1] - steps[:-1] * penalty, 0)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights[:-1]
+    penalties = np.append(np.full(n_columns, penalty), 0)
+
+    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, margins) - labels * margins) + np.sum(penalties * weights)
+
+    weights, margins = np.zeros(n_columns + 1), np.zeros(len(labels))
+    while True:
+        chances = sigmoid(margins)
+        slopes = np.bincount(columns, values * (chances - labels)[rows]) + penalties
+        moving = np.append(weights[:-1] > 0, True)
+        wanting = np.flatnonzero(~moving & (slopes < -FIT_TOLERANCE))
+        if len(wanting) == 0 and np.abs(slopes[moving]).max() <= FIT_TOLERANCE:
+            return weights[:-1]
+        moving[wanting[np.argsort(slopes[wanting], kind="stable")[:TERMS_PER_STEP]]] = True
+
+        cells, step = moving[columns], np.zeros(n_columns + 1)
+        matrix = rows[cells], (np.cumsum(moving) - 1)[columns[cells]], values[cells]
+        step[moving] = _newton_step(*matrix, np.maximum(chances * (1 - chances), 1e-9), slopes[moving], weights[moving])
+        change, before = np.bincount(rows[cells], values[cells] * step[columns[cells]]), loss(weights, margins)
+        while (after := loss(weights + step, margins + change)) > before:
+            step, change = step / 2, change / 2
+        if after == before:
+            return weights[:-1]
+        weights, margins = weights + step, margins + change
+
+
+def _newton_step(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    curvatures: np.ndarray,
+    slopes: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """Descend the loss's quadratic model by accelerated gradient steps. Only the last weight may become negative."""
+    # Each weight gets the rate that a diagonal bound on the model's curvature allows.
+    rates = 1 / np.bincount(columns, values * (curvatures * np.bincount(rows, values))[rows])
+    least = np.append(-weights[:-1], -np.inf)
+    step = ahead = np.zeros(len(weights))
+    for number in range(INNER_STEPS):
+        bent = curvatures * np.bincount(rows, values * ahead[columns])
+        moved = np.maximum(ahead - rates * (slopes + np.bincount(columns, values * bent[rows])), least)
+        step, ahead = moved, moved + number / (number + 3) * (moved - step)
+    return step

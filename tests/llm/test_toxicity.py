@@ -9,7 +9,7 @@ from rarelens.llm import jobs
 from rarelens.llm.lexicon import Matcher, fold
 from rarelens.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from rarelens.sources.tables import table_path
-from tests.llm.texts import by_id, documents, labels, odd_documents, prose
+from tests.llm.texts import by_id, documents, labels, odd_documents, prose, with_typos
 
 LEXICON = Lexicon({"idiot*": 2.0, "trash": 1.0, "shut up": 0.5, "loser": 1.0, "stupid": 1.0})
 CYRILLIC_O, GREEK_IOTA = "\N{CYRILLIC SMALL LETTER O}", "\N{GREEK CAPITAL LETTER IOTA}"
@@ -59,6 +59,17 @@ def test_learning_finds_the_insults_and_not_their_company(spark):
     assert set(learn_lexicon(docs, labels(spark, [1] * 70 + [0] * 300)).weights) == set(insults)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_push_out_the_insults(spark):
+    insults = ["blixqua", "wyrch", "quolch"]
+    toxic = [f"{prose(n)} {insults[n % 3]} {insults[n // 3 % 3]}" for n in range(60)]
+    copies = [with_typos(prose("copied", 5000) + " blixqua" * 40, n, 50) for n in range(150)]
+    docs = documents(spark, [*toxic, *copies, *map(prose, range(100, 340))])
+    lexicon = learn_lexicon(docs, labels(spark, [1] * 210 + [0] * 240))
+    assert set(insults) <= set(lexicon.weights)
+    unseen = [*map(prose, range(500, 530)), *(f"{prose(insult)} {insult} {insult}" for insult in insults), copies[0]]
+    assert sorted(by_id(drop_toxic(documents(spark, unseen), lexicon))) == list(range(30))
+
+
 def test_held_out_documents_are_classified(spark, data_dir):
     scored = jobs.toxicity_scores(spark, data_dir).toPandas().merge(pd.read_parquet(table_path(data_dir, "labels")))
     assert list(scored.predicted) == list(scored.score >= 0.3)
