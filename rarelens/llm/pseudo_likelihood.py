@@ -3,6 +3,9 @@
 Each token is hidden in turn and predicted from both sides, and a document scores the sum of those log-probabilities.
 Spark counts the vocabulary over all documents and trains by iterative parameter mixing (McDonald et al., 2010): in
 each pass, every task improves a copy of the network on its documents, and the copies are averaged.
+
+The network predicts a rare word as the class of its ending. The word's share of that class, by exact counts over the
+corpus, makes this a probability of the word itself (Brown et al., 1992).
 """
 
 from __future__ import annotations
@@ -17,16 +20,24 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.llm.batches import Batches, annotate, map_portions
-from rarelens.llm.corpus import readable_text
+from rarelens.execution import materialize
+from rarelens.llm.batches import Batches, map_portions, measured
+from rarelens.llm.corpus import readable_text, text_digest, unused_name, with_fields
 from rarelens.llm.tokens import Tokens, mix, ranges, tokenize
 from rarelens.llm.window_network import WindowNetwork
+from rarelens.operators.joins import join_lookup
 
 SCORED_AT_ONCE = 16_384
 
 # The parameters are averaged in slices of this length, so that no task sees all of every copy.
 SLICE_LENGTH = 512
 
+# Each task holds the counts of at most so many of the commonest words. The others are joined, to the same effect.
+HELD_WORDS = 500_000
+
+# A word that training has not met counts as this much of one occurrence.
+UNSEEN_COUNT = 0.5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -61,11 +72,16 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network. Its size is set by its shape, whatever the size of the corpus."""
+    """A trained network, how often each of its tokens occurs, and a table of every ``word`` with its count ``n``.
+
+    Only that table grows with the corpus. It is stored by `materialize`, and the model lasts as long as it does.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
+    token_counts: np.ndarray
+    word_counts: DataFrame
 
 
 def train_masked_model(
@@ -76,8 +92,9 @@ def train_masked_model(
     Tokens are lower-cased words and runs of punctuation. The model depends a little on how the rows are partitioned.
     """
     texts = docs.select(readable_text())
-    vocabulary, counts = _count_vocabulary(texts, network.n_tokens)
-    model = MaskedModel(vocabulary, network, network.initial_parameters(counts, training.seed))
+    word_counts = materialize(_count_words(texts, network.n_tokens // 4))
+    vocabulary, counts = _choose_vocabulary(word_counts, network.n_tokens, network.n_tokens // 4)
+    model = MaskedModel(vocabulary, network, network.initial_parameters(counts, training.seed), counts, word_counts)
     for number in range(training.n_passes if counts.any() else 0):
         model = replace(model, parameters=_mixed_pass(texts, model, replace(training, seed=training.seed + number)))
     return model
@@ -90,63 +107,102 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     whatever its length, so repeated rows score alike, other columns pass through unless they bear an added name, and
     no rows give no rows.
     """
+    vocabulary, network, parameters = model.vocabulary, model.network, model.parameters
+    held, held_counts = _commonest_words(model.word_counts)
+    # A word that is not held has the index -1, and gets its count from the join.
+    log_counts = np.append(np.log(held_counts), 0.0)
+    log_totals = np.log(np.maximum(model.token_counts, UNSEEN_COUNT))
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens = tokenize(texts, punctuation=True)
-        numbers, places = model.vocabulary.encode(tokens, model.network)
-        each = np.empty(len(places))
+        numbers, places = vocabulary.encode(tokens, network)
+        index = held.get_indexer(tokens.hashes)
+        each = log_counts[index] - log_totals[numbers[places]]
         for start in range(0, len(places), SCORED_AT_ONCE):
             part = slice(start, start + SCORED_AT_ONCE)
-            each[part] = model.network.log_probabilities(model.parameters, numbers, places[part])
-        total = tokens.sum_by_text(each)
-        perplexity = np.exp(-total / np.maximum(tokens.counts, 1))
-        return tokens.counts, total, np.ma.masked_where(tokens.counts == 0, perplexity)
+            each[part] += network.log_probabilities(parameters, numbers, places[part])
+        return tokens.counts, tokens.sum_by_text(each), tokens.sum_by_text(index < 0)
 
-    return annotate(docs, "n_tokens long, log_likelihood double, pseudo_perplexity double", lambda: measure)
+    digest, sums, mean = (unused_name(docs, name) for name in ("digest", "sums", "mean"))
+    summed = measured(docs.sparkSession, "n_tokens long, total double, n_joined double", lambda: measure)
+    means = _mean_log_counts(docs, model.word_counts, held).toDF(digest, mean)
+    joined = join_lookup(docs.withColumns({digest: text_digest(), sums: summed}), means, [digest], "left")
 
+    n_tokens = F.col(sums)["n_tokens"]
+    total = F.col(sums)["total"] + F.col(sums)["n_joined"] * F.coalesce(mean, F.lit(0.0))
+    perplexity = F.exp(F.try_divide(-total, n_tokens))
+    scores = F.struct(n_tokens.alias("n_tokens"), total.alias("log_likelihood"), perplexity.alias("pseudo_perplexity"))
+    return with_fields(joined, scores).drop(digest, sums, mean)
 
-def _count_vocabulary(texts: DataFrame, n_tokens: int) -> tuple[Vocabulary, np.ndarray]:
-    """Choose the vocabulary by exact counts over all texts, and give each token's count."""
-    n_endings = n_tokens // 4
+
+def _count_words(texts: DataFrame, n_endings: int) -> DataFrame:
+    """Every ``word`` of the texts with the class of its ``ending`` and its exact count ``n``."""
 
     def count(batches: Batches) -> Batches:
-        per_ending = np.zeros(n_endings, np.int64)
         for batch in batches:
             tokens = tokenize(batch["text"], punctuation=True)
             codes, words = pd.factorize(tokens.hashes.view(np.int64))
             endings, counts = np.empty(len(words), np.uint16), np.bincount(codes, minlength=len(words))
             endings[codes] = tokens.endings
-            classes = _ending_classes(endings, n_endings)
-            np.add.at(per_ending, classes, counts)
-            yield pa.record_batch({"word": words, "ending": classes, "n": counts})
-        # Rows without a word carry the totals of the endings.
-        no_words = pa.nulls(n_endings, pa.int64())
-        yield pa.record_batch({"word": no_words, "ending": np.arange(n_endings), "n": per_ending})
-
-    counted = map_portions(texts, count, "word long, ending long, n long").groupBy("word", "ending")
-    ranked = counted.agg(F.sum("n").alias("n")).orderBy(F.col("word").isNotNull(), F.desc("n"), "word", "ending")
+            yield pa.record_batch({"word": words, "ending": _ending_classes(endings, n_endings), "n": counts})
+
+    counted = map_portions(texts, count, "word long, ending long, n long").groupBy("word")
+    return counted.agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+
+
+def _choose_vocabulary(word_counts: DataFrame, n_tokens: int, n_endings: int) -> tuple[Vocabulary, np.ndarray]:
+    """Choose the words that are tokens of their own, and give each token's count."""
     # With ``collect``, the best rows of every partition would be fetched, and not only the best of all.
-    rows = ranked.limit(n_tokens).toArrow().to_pylist()
-    words = [row for row in rows if row["word"] is not None]
+    best = word_counts.orderBy(F.desc("n"), "word").limit(n_tokens - n_endings).toArrow()
+    words, endings, n = (best[name].to_numpy() for name in ("word", "ending", "n"))
     counts = np.zeros(n_tokens, np.int64)
-    counts[: len(words)] = [row["n"] for row in words]
-    for row in rows:
-        counts[len(words) + row["ending"]] += row["n"] if row["word"] is None else -row["n"]
-    return Vocabulary(np.array([row["word"] for row in words], np.int64).view(np.uint64), n_endings), counts
+    counts[: len(words)] = n
+    for ending, total in word_counts.groupBy("ending").sum("n").collect():
+        counts[len(words) + ending] = total
+    np.subtract.at(counts, len(words) + endings, n)
+    return Vocabulary(words.view(np.uint64), n_endings), counts
+
+
+def _commonest_words(word_counts: DataFrame) -> tuple[pd.Index, np.ndarray]:
+    """At most `HELD_WORDS` words with their counts. They include all that would crowd one task of a join."""
+    histogram = word_counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    beyond = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > HELD_WORDS]
+    held = word_counts.where(F.col("n") > int(beyond.max(initial=0))).select("word", "n").toArrow()
+    return pd.Index(held["word"].to_numpy().view(np.uint64)), held["n"].to_numpy()
+
+
+def _mean_log_counts(docs: DataFrame, word_counts: DataFrame, held: pd.Index) -> DataFrame:
+    """For each text's digest, the mean log-count of its words that are not ``held``. Copies do not change a mean."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            tokens = tokenize(batch["text"], punctuation=True)
+            rare = np.flatnonzero(held.get_indexer(tokens.hashes) < 0)
+            codes, words = pd.factorize(tokens.hashes[rare].view(np.int64))
+            pairs, times = np.unique(tokens.owners[rare] * len(words) + codes, return_counts=True)
+            rows, codes = np.divmod(pairs, len(words))
+            yield pa.record_batch({"digest": batch["digest"].take(rows), "word": words[codes], "times": times})
+
+    texts = docs.select(text_digest().alias("digest"), readable_text())
+    pairs = map_portions(texts, count, "digest binary, word long, times long")
+    counted = pairs.join(word_counts.select("word", "n").hint("merge"), "word", "left")
+    log_count = F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)))
+    return counted.groupBy("digest").agg((F.sum(F.col("times") * log_count) / F.sum("times")).alias("mean"))
 
 
 def _mixed_pass(texts: DataFrame, model: MaskedModel, training: Training) -> np.ndarray:
     """Train a copy in every task, and average the copies by the number of tokens that each has learned from."""
+    vocabulary, network, initial = model.vocabulary, model.network, model.parameters
 
     def train(batches: Batches) -> Batches:
-        parameters, squares, n_masked = model.parameters.copy(), np.ones_like(model.parameters), 0
+        parameters, squares, n_masked = initial.copy(), np.ones_like(initial), 0
         for batch in batches:
-            numbers, places = model.vocabulary.encode(tokenize(batch["text"], punctuation=True), model.network)
+            numbers, places = vocabulary.encode(tokenize(batch["text"], punctuation=True), network)
             random = np.random.default_rng([training.seed, len(places)])
             masked = random.choice(places, int(np.ceil(training.mask_share * len(places))), replace=False)
             n_masked += len(masked)
             for start in range(0, len(masked), training.batch_size):
-                gradient = model.network.gradient(parameters, numbers, masked[start : start + training.batch_size])
+                gradient = network.gradient(parameters, numbers, masked[start : start + training.batch_size])
                 squares += gradient * gradient
                 parameters -= training.learning_rate * gradient / np.sqrt(squares)
         if n_masked:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rarelens.llm import pseudo_likelihood
 from rarelens.llm.corpus import read_table
 from rarelens.llm.pseudo_likelihood import Training, score_pseudo_likelihood, train_masked_model
 from rarelens.llm.tokens import tokenize
@@ -61,6 +62,21 @@ def test_unseen_text_beats_its_shuffled_words_and_scores_the_sum_of_its_tokens(s
     assert (scored[1].n_tokens, scored[1].log_likelihood) == (40_000, pytest.approx(alone.sum(), rel=1e-4))
 
 
+@pytest.mark.parametrize("n_held", [0, 193, 1000], ids=["all joined", "some joined", "none joined"])
+def test_a_rare_word_scores_its_share_of_the_words_with_its_ending(spark, monkeypatch, n_held):
+    monkeypatch.setattr(pseudo_likelihood, "HELD_WORDS", n_held)
+    common = " ".join(f"word{number}" for number in range(192))
+    corpus = documents(spark, [*[common] * 10, "nation " * 6 + "lemon " * 3 + "baron"])
+    trained = train_masked_model(corpus.coalesce(2), SMALL, Training(n_passes=0))
+    shares = {"nation": 0.6, "lemon": 0.3, "baron": 0.1, "xqzzon": 0.05, "word7": 1.0}
+    texts, expected = [f"word1 {word} word2 {word} lemon" for word in shares], []
+    for text, share in zip(texts, shares.values(), strict=True):
+        encoded = trained.vocabulary.encode(tokenize(pa.array([text])), SMALL)
+        expected.append(SMALL.log_probabilities(trained.parameters, *encoded).sum() + math.log(share * share * 0.3))
+    scored = by_id(score_pseudo_likelihood(documents(spark, texts * 2).coalesce(2), trained))
+    assert [scored[n].log_likelihood for n in range(10)] == pytest.approx(expected * 2)
+
+
 def test_the_default_network_beats_word_frequencies_on_held_out_documents(spark, data_dir):
     docs = read_table(spark, data_dir.replace("sf0.01", "sf0.1"), "documents")
 
