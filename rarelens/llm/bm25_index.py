@@ -71,7 +71,7 @@ class BlockMaxIndex:
         self._block_of = np.array([block for _, block in keys], np.int64)
         self._maximum_of = np.array([maxima[key] for key in keys])
         self._may_be_term = np.zeros(1 << FILTER_BITS, bool)
-        self._may_be_term[self._filter_slots(self._terms)] = True
+        self._may_be_term[filter_slots(self._terms)] = True
 
     def search(self, queries: Tokens) -> Iterator[tuple[int, int, float]]:
         """Every query, entry and score that reaches the threshold, in the order of the queries."""
@@ -80,9 +80,14 @@ class BlockMaxIndex:
             for entry, score in self._wand([lists[term] for term in lists.keys() & queries.of(query).tolist()]):
                 yield query, entry, score
 
+    def score(self, query: np.ndarray, entry: int) -> float:
+        """What one query scores with one entry, however little."""
+        lists = self._blocks[entry // BLOCK_ENTRIES]
+        return math.fsum(dict(lists[term]).get(entry, 0.0) for term in lists.keys() & query.tolist())
+
     def _live_blocks(self, queries: Tokens) -> tuple[list[int], list[int]]:
         """The pairs of a query and a block in which the maxima of its terms add up to the threshold."""
-        places = np.flatnonzero(self._may_be_term[self._filter_slots(queries.hashes)])
+        places = np.flatnonzero(self._may_be_term[filter_slots(queries.hashes)])
         if len(places) == 0:
             return [], []
         terms = np.searchsorted(self._terms[:-1], queries.hashes[places])
@@ -113,6 +118,7 @@ class BlockMaxIndex:
             if score >= self._threshold:
                 yield pivot, score
 
-    @staticmethod
-    def _filter_slots(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+
+def filter_slots(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place in a table of ``2 ** FILTER_BITS`` flags, which rules most out before an exact lookup."""
+    return (hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)

@@ -1,16 +1,17 @@
 """Benchmark decontamination: finding the documents that hold a test item.
 
 Every passage of every document is a query against a BM25 index of the items. Each item that is retrieved is verified
-by how much of its question and answer stands in the document, word for word. The corpus is only scanned,
-once for each index.
+by how much of its question and answer stands in the document, word for word. Long quotes are looked up by their
+hashes, so they are found whatever they score. The corpus is only scanned, once for each index.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import materialize, union_all
 from rarelens.llm.batches import Measure, measured
-from rarelens.llm.bm25_index import BlockMaxIndex
+from rarelens.llm.bm25_index import FILTER_BITS, BlockMaxIndex, filter_slots
 from rarelens.llm.corpus import or_empty, text_digest, unused_name
 from rarelens.llm.offsets import line_up
 from rarelens.llm.tokens import Tokens, ngrams, offsets_of, ranges, tokenize
@@ -42,8 +43,9 @@ class LeakRules:
     An item is retrieved if a passage has ``min_bm25`` of the score that one of its parts would get from itself. A word
     of it is *covered* if it lies in ``run_words`` consecutive words that the document has too, or in a shorter question
     or answer that it has whole. The item has leaked if ``min_overlap`` of its words are covered, or that share of a
-    question or answer of at least ``telling_words``. Items of under ``run_words`` words cannot be told from chance,
-    and never leak.
+    question or answer of at least ``telling_words``. It has also leaked, whatever its score and overlap, if the
+    document quotes ``telling_words`` of its words in a row. Items of under ``run_words`` words cannot be told from
+    chance, and never leak.
 
     One index holds items of about ``index_bytes``; a larger benchmark takes one pass over the corpus for each index.
     """
@@ -89,21 +91,31 @@ class LeakFinder:
         parts = [(item, part) for item in range(len(items)) for part in self._parts(item)]
         self._item_of = [item for item, _ in parts]
         self._index = BlockMaxIndex([part for _, part in parts], rules.min_bm25)
+        self._quotes = _QuoteIndex(self._sides, max(rules.telling_words, rules.run_words))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, best BM25 score, question overlap and answer overlap of the items that it holds."""
         words, result = tokenize(texts), [[] for _ in range(len(texts))]
-        for text, hits in groupby(self._retrieve(words), key=lambda hit: hit[0]):
+        quoted, retrieved = self._quotes.search(words), defaultdict(dict)
+        for text, item, score in self._retrieve(words):
+            retrieved[text][item] = max(score, retrieved[text].get(item, 0.0))
+        for text in retrieved.keys() | quoted.keys():
             runs = cache(partial(_run_set, words.of(text)))
-            for item, score in dict(sorted(hit[1:] for hit in hits)).items():
+            for item in sorted(retrieved[text].keys() | quoted[text]):
                 sides = [side.of(item) for side in self._sides]
                 covered = [(self._n_covered(side, runs), len(side)) for side in sides]
                 judged = [np.sum(covered, axis=0), *(side for side in covered if side[1] >= self._rules.telling_words)]
-                if any(n_covered >= self._rules.min_overlap * n_words for n_covered, n_words in judged):
+                if item in quoted[text] or any(n >= self._rules.min_overlap * n_words for n, n_words in judged):
+                    score = retrieved[text].get(item) or self._best_score(words.of(text), item)
                     overlaps = (n_covered / n_words if n_words else None for n_covered, n_words in covered)
                     result[text].append((self._ids[item], score, *overlaps))
         return result
 
+    def _best_score(self, words: np.ndarray, item: int) -> float:
+        entries = range(bisect_left(self._item_of, item), bisect_right(self._item_of, item))
+        passages = (words[start : start + 2 * PART_WORDS] for start in range(0, len(words), PART_WORDS))
+        return max(self._index.score(passage, entry) for passage in passages for entry in entries)
+
     def _parts(self, item: int) -> Iterator[np.ndarray]:
         sides = [side.of(item) for side in self._sides]
         if min(map(len, sides)) < self._rules.telling_words:
@@ -133,6 +145,29 @@ class LeakFinder:
         return np.count_nonzero(np.convolve(found, np.ones(n)))
 
 
+class _QuoteIndex:
+    """Every run of ``n_words`` words in the items, also those that pass from a question into its answer."""
+
+    def __init__(self, sides: list[Tokens], n_words: int) -> None:
+        order = np.argsort(np.concatenate([side.owners for side in sides]), kind="stable")
+        whole = Tokens(np.concatenate([side.hashes for side in sides])[order], sum(side.offsets for side in sides))
+        runs = ngrams(whole, n_words)
+        order = np.argsort(runs.hashes)
+        self._n_words, self._runs, self._item_of = n_words, runs.hashes[order], runs.owners[order]
+        self._may_be_run = np.zeros(1 << FILTER_BITS, bool)
+        self._may_be_run[filter_slots(self._runs)] = True
+
+    def search(self, words: Tokens) -> defaultdict[int, set[int]]:
+        """For each text, the items that it shares a run with."""
+        runs, quoted = ngrams(words, self._n_words), defaultdict(set)
+        places = np.flatnonzero(self._may_be_run[filter_slots(runs.hashes)])
+        starts, stops = (np.searchsorted(self._runs, runs.hashes[places], side) for side in ("left", "right"))
+        texts = np.searchsorted(runs.offsets, places, "right") - 1
+        for text, start, stop in np.column_stack([texts, starts, stops])[starts < stops].tolist():
+            quoted[text].update(self._item_of[start:stop].tolist())
+        return quoted
+
+
 def _runs(words: np.ndarray, n: int) -> list[int]:
     return ngrams(Tokens(words, np.array([0, len(words)])), n).hashes.tolist()
 

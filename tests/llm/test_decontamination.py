@@ -59,14 +59,23 @@ def test_only_verified_overlap_counts(spark, items, rules):
         (with_typos(f"{QUESTION} {ANSWER}", 0, 5), [1]),
         (f"{ANSWER} {LONG_QUESTION[: len(LONG_QUESTION) * 2 // 3]}", [1, 2]),
         (" ".join(reversed(f"{QUESTION} {ANSWER}".split())), []),
-        (LONG_QUESTION[:300], []),
+        (LONG_QUESTION[:300], [2]),
         (prose(2, 5000) + " yes", []),
     ]
     docs = documents(spark, [text for text, _ in cases])
     found = by_id(find_leaks(docs, items, rules))
     assert [[leak.item_id for leak in found[n].leaks] for n in range(6)] == [leaked for _, leaked in cases]
     assert found[0].leaks[0][2:] == (1.0, 1.0) and found[2].leaks[1].answer_overlap is None
-    assert sorted(by_id(drop_contaminated(docs, items, rules))) == [3, 4, 5]
+    assert sorted(by_id(drop_contaminated(docs, items, rules))) == [3, 5]
+
+
+def test_a_quote_leaks_from_the_telling_length_on_wherever_it_begins(spark, items):
+    long, both = LONG_QUESTION.split(), f"{QUESTION} {ANSWER}".split()
+    starts = [*((long, start) for start in range(385)), (both, 16)]
+    texts = [f"xx {' '.join(words[start : start + n])} xx" for n in (16, 15) for words, start in starts]
+    found = by_id(find_leaks(documents(spark, texts), items))
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(772)] == [[2]] * 385 + [[1]] + [[]] * 386
+    assert 0 < min(found[n].leaks[0].bm25 for n in range(385)) < LeakRules().min_bm25
 
 
 def test_the_supplied_documents_with_an_item_are_those_flagged(spark, data_dir):
