@@ -11,6 +11,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,15 +28,35 @@ LIGHT_SHARE = 0.35
 
 FILTER_BITS = 22
 
+# Bounds may fall short of the threshold by this much, so that the order of their sums never decides a hit.
+ROUNDING = 1e-9
+
 Postings = list[tuple[int, float]]
 
 
-def impacts(entries: Sequence[np.ndarray]) -> list[dict[int, float]]:
-    """Each entry's BM25 weight per term, scaled so that a query with all its terms scores 1."""
+class Statistics(NamedTuple):
+    """How many entries a collection has, their total length, and how many of them hold each term."""
+
+    n_entries: int
+    length: int
+    holders: dict[int, int]
+
+
+def statistics_of(entries: Sequence[np.ndarray]) -> Statistics:
+    """The statistics of these entries alone."""
+    holders = Counter(term for entry in entries for term in set(entry.tolist()))
+    return Statistics(len(entries), sum(map(len, entries)), holders)
+
+
+def impacts(entries: Sequence[np.ndarray], statistics: Statistics | None = None) -> list[dict[int, float]]:
+    """Each entry's BM25 weight per term, scaled so that a query with all its terms scores 1.
+
+    Entries that are only some of a collection need the ``statistics`` of the whole.
+    """
+    n_entries, length, holders = statistics or statistics_of(entries)
     counts = [Counter(entry.tolist()) for entry in entries]
-    holders = Counter(term for terms in counts for term in terms)
-    idf = {term: math.log(1 + (len(entries) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
-    mean_length = sum(map(len, entries)) / max(len(entries), 1)
+    idf = {term: math.log(1 + (n_entries - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+    mean_length = length / max(n_entries, 1)
 
     scaled = []
     for terms in counts:
@@ -49,13 +70,13 @@ def impacts(entries: Sequence[np.ndarray]) -> list[dict[int, float]]:
 class BlockMaxIndex:
     """Entries are non-empty arrays of term hashes. A query scores the `impacts` of its distinct terms."""
 
-    def __init__(self, entries: Sequence[np.ndarray], threshold: float) -> None:
-        self._threshold = threshold
+    def __init__(self, entries: Sequence[np.ndarray], threshold: float, statistics: Statistics | None = None) -> None:
+        self._threshold, self._least_bound = threshold, threshold - ROUNDING
         n_blocks = max(-(-len(entries) // BLOCK_ENTRIES), 1)
         self._blocks: list[dict[int, Postings]] = [defaultdict(list) for _ in range(n_blocks)]
         self._light = np.zeros(n_blocks)
         maxima: dict[tuple[int, int], float] = defaultdict(float)
-        for entry, weights in enumerate(impacts(entries)):
+        for entry, weights in enumerate(impacts(entries, statistics)):
             block, so_far = entry // BLOCK_ENTRIES, 0.0
             for term, impact in sorted(weights.items(), key=lambda pair: pair[1]):
                 self._blocks[block][term].append((entry, impact))
@@ -99,7 +120,7 @@ class BlockMaxIndex:
         touched = np.repeat(query, self._n_blocks[term]) * len(self._blocks) + self._block_of[postings]
         cells, cell = np.unique(touched, return_inverse=True)
         query, block = np.divmod(cells, len(self._blocks))
-        live = np.bincount(cell, self._maximum_of[postings], len(cells)) + self._light[block] >= self._threshold
+        live = np.bincount(cell, self._maximum_of[postings], len(cells)) + self._light[block] >= self._least_bound
         return query[live].tolist(), block[live].tolist()
 
     def _wand(self, lists: list[Postings]) -> Iterator[tuple[int, float]]:
@@ -107,15 +128,15 @@ class BlockMaxIndex:
         cursors = [(postings[::-1], max(impact for _, impact in postings)) for postings in lists]
         while cursors := sorted((cursor for cursor in cursors if cursor[0]), key=lambda cursor: cursor[0][-1]):
             bounds = zip(cursors, accumulate(maximum for _, maximum in cursors), strict=True)
-            pivot = next((ahead[-1][0] for (ahead, _), bound in bounds if bound >= self._threshold), None)
+            pivot = next((ahead[-1][0] for (ahead, _), bound in bounds if bound >= self._least_bound), None)
             if pivot is None:
                 return
-            score = 0.0
+            found = []
             for ahead, _ in cursors:
                 while ahead and ahead[-1][0] <= pivot:
                     entry, impact = ahead.pop()
-                    score += impact if entry == pivot else 0.0
-            if score >= self._threshold:
+                    found.append(impact if entry == pivot else 0.0)
+            if (score := math.fsum(found)) >= self._threshold:
                 yield pivot, score
 
 

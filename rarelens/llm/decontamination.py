@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.execution import materialize, union_all
-from rarelens.llm.batches import Measure, measured
-from rarelens.llm.bm25_index import FILTER_BITS, BlockMaxIndex, filter_slots
+from rarelens.llm.batches import Batches, Measure, map_portions, measured
+from rarelens.llm.bm25_index import FILTER_BITS, BlockMaxIndex, Statistics, filter_slots, statistics_of
 from rarelens.llm.corpus import or_empty, text_digest, unused_name
 from rarelens.llm.offsets import line_up
 from rarelens.llm.tokens import Tokens, ngrams, offsets_of, ranges, tokenize
@@ -48,6 +48,7 @@ class LeakRules:
     chance, and never leak.
 
     One index holds items of about ``index_bytes``; a larger benchmark takes one pass over the corpus for each index.
+    All indexes weigh words by the whole benchmark, so the split changes no score.
     """
 
     min_bm25: float = 0.4
@@ -83,14 +84,14 @@ def split_off_answers(items: DataFrame) -> DataFrame:
 
 
 class LeakFinder:
-    """Searches texts for the items of one index."""
+    """Searches texts for the items of one index. If there are more items, it needs the ``statistics`` of all."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
+    def __init__(self, items: pa.Table, rules: LeakRules, statistics: Statistics | None = None) -> None:
         self._rules, self._ids = rules, items["item_id"].to_pylist()
-        self._sides = [tokenize(items[side].combine_chunks()) for side in ("question", "answer")]
-        parts = [(item, part) for item in range(len(items)) for part in self._parts(item)]
+        self._sides = _sides(items)
+        parts = list(_parts(self._sides, rules))
         self._item_of = [item for item, _ in parts]
-        self._index = BlockMaxIndex([part for _, part in parts], rules.min_bm25)
+        self._index = BlockMaxIndex([part for _, part in parts], rules.min_bm25, statistics)
         self._quotes = _QuoteIndex(self._sides, max(rules.telling_words, rules.run_words))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
@@ -116,14 +117,6 @@ class LeakFinder:
         passages = (words[start : start + 2 * PART_WORDS] for start in range(0, len(words), PART_WORDS))
         return max(self._index.score(passage, entry) for passage in passages for entry in entries)
 
-    def _parts(self, item: int) -> Iterator[np.ndarray]:
-        sides = [side.of(item) for side in self._sides]
-        if min(map(len, sides)) < self._rules.telling_words:
-            sides = [np.concatenate(sides)]
-        for side in sides:
-            if len(side) >= self._rules.run_words:
-                yield from np.array_split(side, -(-len(side) // PART_WORDS))
-
     def _retrieve(self, words: Tokens) -> Iterator[tuple[int, int, float]]:
         """The text, item and score of every hit of every passage, in the order of the texts."""
         n_passages = np.maximum((words.counts - 1) // PART_WORDS, 1)
@@ -168,6 +161,21 @@ class _QuoteIndex:
         return quoted
 
 
+def _sides(items: pa.Table) -> list[Tokens]:
+    return [tokenize(items[side].combine_chunks()) for side in ("question", "answer")]
+
+
+def _parts(all_sides: list[Tokens], rules: LeakRules) -> Iterator[tuple[int, np.ndarray]]:
+    """The item and the words of every part to be indexed, in the order of the items."""
+    for item in range(len(all_sides[0].counts)):
+        sides = [side.of(item) for side in all_sides]
+        if min(map(len, sides)) < max(rules.telling_words, rules.run_words):
+            sides = [np.concatenate(sides)]
+        for side in sides:
+            if len(side) >= rules.run_words:
+                yield from ((item, part) for part in np.array_split(side, -(-len(side) // PART_WORDS)))
+
+
 def _runs(words: np.ndarray, n: int) -> list[int]:
     return ngrams(Tokens(words, np.array([0, len(words)])), n).hashes.tolist()
 
@@ -176,8 +184,8 @@ def _run_set(words: np.ndarray, n: int) -> set[int]:
     return set(_runs(words, n))
 
 
-def _make_measure(items: pa.Table, rules: LeakRules) -> Measure:
-    finder = LeakFinder(items, rules)
+def _make_measure(items: pa.Table, statistics: Statistics | None, rules: LeakRules) -> Measure:
+    finder = LeakFinder(items, rules, statistics)
     return lambda texts: [finder.leaks(texts)]
 
 
@@ -188,7 +196,7 @@ def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rules: LeakRules)
     by the digest of their text, and all of those are joined back at once.
     """
     shards = _index_shards(items, rules)
-    searches = (measured(docs.sparkSession, _LEAKS, partial(_make_measure, shard, rules))["leaks"] for shard in shards)
+    searches = (measured(docs.sparkSession, _LEAKS, partial(_make_measure, *shard, rules))["leaks"] for shard in shards)
     first, digest, further = next(searches), unused_name(docs, "digest"), unused_name(docs, "further")
     finds = [
         materialize(docs.select(text_digest().alias(digest), F.explode(search).alias(further)).distinct())
@@ -201,16 +209,43 @@ def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rules: LeakRules)
     return joined.withColumn(name, F.sort_array(F.concat(first, F.coalesce(further, F.array())))).drop(digest, further)
 
 
-def _index_shards(items: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
-    """The distinct items in sets of about ``index_bytes``, measured before any is fetched; one set at least."""
+def _index_shards(items: DataFrame, rules: LeakRules) -> Iterator[tuple[pa.Table, Statistics | None]]:
+    """The distinct items in sets of about ``index_bytes``, measured before any is fetched; one set at least.
+
+    Each of several sets comes with the statistics of all items, for the terms that it holds.
+    """
     texts = (F.make_valid_utf8(or_empty(side)).alias(side) for side in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
     order = [(name, "ascending") for name in items.columns]
     size = F.octet_length("question") + F.octet_length("answer") + 1
     n_shards = -(-(items.agg(F.sum(size)).first()[0] or 0) // rules.index_bytes)
     if n_shards <= 1:
-        yield items.toArrow().sort_by(order)
+        yield items.toArrow().sort_by(order), None
         return
     placed = materialize(line_up(items, "place", [], size, ["question", "answer", "item_id"]))
+    placed = placed.withColumn("shard", F.floor(F.col("place") / rules.index_bytes))
+    counts = materialize(_count_terms(placed, rules))
+    n_parts, length = counts.agg(F.sum("n_parts"), F.sum("length")).first()
+    terms = counts.select("shard", F.inline(F.arrays_zip("term", "n")))
+    holders = materialize(terms.groupBy("term").agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards")))
     for shard in range(n_shards):
-        yield placed.where(F.floor(F.col("place") / rules.index_bytes) == shard).toArrow().sort_by(order)
+        own = holders.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
+        by_term = dict(zip(own["term"].to_numpy().view(np.uint64).tolist(), own["n"].to_pylist(), strict=True))
+        yield placed.where(F.col("shard") == shard).toArrow().sort_by(order), Statistics(n_parts, length, by_term)
+
+
+def _count_terms(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The statistics of the items' parts, in rows that each cover some items of one ``shard``."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            shards = batch["shard"].to_numpy()
+            for shard in np.unique(shards).tolist():
+                sides = _sides(pa.table(batch.filter(shards == shard)))
+                n_parts, length, holders = statistics_of([part for _, part in _parts(sides, rules)])
+                term, n = np.fromiter(holders, np.uint64).view(np.int64), np.fromiter(holders.values(), np.int64)
+                row = {"shard": shard, "n_parts": n_parts, "length": length, "term": term, "n": n}
+                yield pa.RecordBatch.from_pylist([row])
+
+    texts = items.select("shard", "question", "answer", F.concat("question", "answer").alias("text"))
+    return map_portions(texts, count, "shard long, n_parts long, length long, term array<long>, n array<long>")

@@ -78,6 +78,14 @@ def test_a_quote_leaks_from_the_telling_length_on_wherever_it_begins(spark, item
     assert 0 < min(found[n].leaks[0].bm25 for n in range(385)) < LeakRules().min_bm25
 
 
+def test_the_split_into_indexes_changes_no_score(spark, items):
+    edited = [with_typos(prose(f"item {number}", 30), number, 2) for number in range(40)]
+    docs = documents(spark, [*edited, " ".join(LONG_QUESTION.split()[23:39])]).coalesce(1)
+    whole = by_id(find_leaks(docs, items))
+    assert all(0 < row.leaks[0].bm25 < 1 for row in whole.values())
+    assert by_id(find_leaks(docs, items, LeakRules(index_bytes=4000))) == whole
+
+
 def test_the_supplied_documents_with_an_item_are_those_flagged(spark, data_dir):
     tests = [row["text"].lower() for row in table_rows(data_dir, "benchmark")]
     docs = table_rows(data_dir, "documents")
