@@ -1,5 +1,9 @@
 """Near duplicates by weighted MinHash over TF-IDF shingles, verified by weighted Jaccard similarity.
 
+Every further copy of a text lowers the IDF of its shingles, but not that of one copy's edits. By TF-IDF alone, the
+same two texts would drift apart as their group grows. So documents are also sampled and compared with their plain
+shingle counts as weights, which no other document affects, and either similarity makes a link.
+
 1. Equal texts are represented by their least id.
 2. A document whose private shingles outweigh what the threshold allows can match nothing, and is set aside.
 3. The others are sampled and banded. Documents that agree in a band share a bucket.
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +45,13 @@ MIN_FOOTPRINT = 500
 _VECTORS = pa.schema(
     {
         "doc_id": pa.int64(),
-        "shared": pa.float64(),
-        "private": pa.float64(),
+        "novelty": pa.float64(),
         "size": pa.int64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
+        "total_weights": pa.float64(),
+        "counts": pa.binary(),
+        "total_counts": pa.float64(),
         "buckets": pa.list_(pa.int64()),
     }
 )
@@ -53,7 +60,7 @@ _LINKS = pa.schema({"left": pa.int64(), "right": pa.int64(), "left_novelty": pa.
 
 @dataclass(frozen=True)
 class Matching:
-    """Documents are linked if their weighted Jaccard similarity is at least ``threshold``.
+    """Documents are linked if their weighted Jaccard similarity, by TF-IDF or by counts, is at least ``threshold``.
 
     A pair of similarity ``s`` escapes all bands with probability ``(1 - s ** band_samples) ** n_bands``: with the
     defaults, 7 in 100,000 at the threshold and 5 in ten billion at 0.9. ``tile_shingles`` sets how much one
@@ -99,20 +106,27 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 
 def _sketched_vectors(texts: DataFrame, copies: DataFrame, size: tuple[int, int], matching: Matching) -> DataFrame:
-    """The weights and ``buckets`` of each distinct text that shares enough with the corpus to have a partner."""
+    """The weights and ``buckets`` of each distinct text that shares enough with the corpus to have a partner.
+
+    Its ``novelty`` is the number of its private shingles for each shared one.
+    """
     samplers: list[WeightedSampler] = []
 
     def sketch(vectors: Iterator[Vector]) -> pa.Table:
         rows = []
-        for doc_id, shingles, weights, private in vectors:
-            shared = weights.sum(dtype=np.float64)
-            if shared < (matching.threshold - ROUNDING) * (shared + private):
+        for doc_id, shingles, weights, private, counts, n_private in vectors:
+            n_shared = counts.sum(dtype=np.float64)
+            if n_shared == 0 or n_shared < (matching.threshold - ROUNDING) * (n_shared + n_private):
                 continue
             if not samplers:
                 samplers.append(WeightedSampler(matching.n_bands * matching.band_samples))
-            features, all_weights = np.append(shingles, mix(np.array([doc_id]))), np.append(weights, private)
-            buckets = samplers[0].band_keys(features[all_weights > 0], all_weights[all_weights > 0], matching.n_bands)
-            rows.append((doc_id, shared, private, len(shingles), shingles.tobytes(), weights.tobytes(), buckets))
+            features, measures, buckets = np.append(shingles, mix(np.array([doc_id]))), [], []
+            for of_shared, of_private in ((weights, private), (counts, n_private)):
+                whole = np.append(of_shared, float(of_private))
+                measures += [of_shared.tobytes(), whole.sum(dtype=np.float64)]
+                buckets.append(samplers[0].band_keys(features[whole > 0], whole[whole > 0], matching.n_bands))
+            novelty = n_private / n_shared
+            rows.append((doc_id, novelty, len(shingles), shingles.tobytes(), *measures, np.union1d(*buckets)))
         return table_of(rows, _VECTORS)
 
     vectors = map_vectors(texts, copies, size, matching.weighting, sketch, from_arrow_schema(_VECTORS))
@@ -124,10 +138,9 @@ def _sketched_vectors(texts: DataFrame, copies: DataFrame, size: tuple[int, int]
 def _verified_links(vectors: DataFrame, matching: Matching) -> DataFrame:
     """Links that connect the same documents as all similar pairs within buckets would."""
     footprint = F.greatest("size", F.lit(MIN_FOOTPRINT)).alias("size")
-    members = vectors.select("doc_id", "shared", "private", footprint, F.explode("buckets").alias("bucket"))
-    novelty = F.col("private") / (F.col("shared") + F.col("private"))
+    members = vectors.select("doc_id", "novelty", footprint, F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.min(F.struct(novelty, "doc_id", "shared", "private")).alias("pivot"),
+        F.min(F.struct("novelty", "doc_id")).alias("pivot"),
         _n_chunks(F.sum("size"), matching).alias("n_chunks"),
         F.count("*").alias("n"),
     )
@@ -139,9 +152,8 @@ def _verified_links(vectors: DataFrame, matching: Matching) -> DataFrame:
 
 def _pivot_tiles(followers: DataFrame, matching: Matching) -> DataFrame:
     """Seat each pivot opposite the documents that share a bucket with it, a chunk of them in each tile."""
-    at_best = F.expr("least(shared, pivot.shared) / (greatest(shared, pivot.shared) + private + pivot.private)")
     pairs = (
-        followers.where(at_best >= matching.threshold - ROUNDING)
+        followers.where(_may_match(F.expr("novelty + pivot.novelty"), matching))
         .groupBy(F.col("pivot.doc_id").alias("pivot"), "doc_id")
         .agg(_chunk(F.max("n_chunks")).alias("chunk"))
     )
@@ -157,23 +169,21 @@ def _remaining_tiles(followers: DataFrame, to_pivots: DataFrame, matching: Match
     members = materialize(
         followers.where("n > 2")
         .join(parties, "doc_id", "left")
-        .select("bucket", "doc_id", "shared", "private", "size", F.coalesce("party", "doc_id").alias("party"))
+        .select("bucket", "doc_id", "novelty", "size", F.coalesce("party", "doc_id").alias("party"))
     )
     per_party = members.groupBy("bucket", "party").agg(
-        F.sum("size").alias("size"), F.min("private").alias("private"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+        F.sum("size").alias("size"), F.min("novelty").alias("novelty"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
     )
     undecided = per_party.groupBy("bucket").agg(
         F.max(F.struct("size", "party"))["party"].alias("main_party"),
         _n_chunks(F.sum("size") - F.max("size"), matching).alias("n_rows"),
         _n_chunks(F.sum("size"), matching).alias("n_columns"),
-        F.min("private").alias("least_private"),
+        F.min("novelty").alias("least_novelty"),
         F.bit_xor("roll").alias("roll"),
     )
     # Several bands often bring exactly the same documents together.
     undecided = undecided.where("n_rows > 0").dropDuplicates(["roll"])
-    hopeful = join_lookup(members, undecided, ["bucket"]).where(
-        F.expr("shared / (shared + private + least_private)") >= matching.threshold - ROUNDING
-    )
+    hopeful = join_lookup(members, undecided, ["bucket"]).where(_may_match(F.expr("novelty + least_novelty"), matching))
 
     outside = F.col("party") != F.col("main_party")
     row, column, n_columns = _chunk(F.col("n_rows")), _chunk(F.col("n_columns")), F.col("n_columns")
@@ -188,6 +198,11 @@ def _remaining_tiles(followers: DataFrame, to_pivots: DataFrame, matching: Match
     )
 
 
+def _may_match(joint_novelty: Column, matching: Matching) -> Column:
+    """Whether two documents would be linked if only private shingles, which have the highest IDF, set them apart."""
+    return 1 / (1 + joint_novelty) >= matching.threshold - ROUNDING
+
+
 def _n_chunks(n_shingles: Column, matching: Matching) -> Column:
     return F.ceil(n_shingles / matching.tile_shingles)
 
@@ -209,17 +224,20 @@ def _compare(seats: DataFrame, vectors: DataFrame, matching: Matching) -> DataFr
 
 def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int, float]]:
     """Compare a tile's left documents with its right ones, except those that it has connected already."""
-    ids, shared, private, sizes, on_left, on_right = (
-        tile[name].to_numpy() for name in ("doc_id", "shared", "private", "size", "on_left", "on_right")
+    ids, novelty, sizes, on_left, on_right = (
+        tile[name].to_numpy() for name in ("doc_id", "novelty", "size", "on_left", "on_right")
     )
-    weights = np.frombuffer(b"".join(tile["weights"].to_pylist()), np.float32)
+    measures = [
+        (np.frombuffer(b"".join(tile[name].to_pylist()), np.float32), tile[f"total_{name}"].to_numpy())
+        for name in ("counts", "weights")
+    ]
     shingles = np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64)
     distinct, places = np.unique(shingles, return_inverse=True)
-    offsets, totals = offsets_of(sizes), shared + private
-    party, spread = np.arange(len(ids)), np.zeros(len(distinct), np.float32)
+    offsets, party, spread = offsets_of(sizes), np.arange(len(ids)), np.zeros(len(distinct), np.float32)
 
-    for left in np.flatnonzero(on_left):
-        at_best = np.minimum(shared, shared[left]) / (np.maximum(shared, shared[left]) + private + private[left])
+    for left, (weights, totals) in product(np.flatnonzero(on_left), measures):
+        by_length = np.minimum(totals, totals[left]) / np.maximum(totals, totals[left])
+        at_best = np.minimum(by_length, 1 / (1 + novelty + novelty[left]))
         rights = np.flatnonzero(on_right & (party != party[left]) & (at_best >= threshold))
         if len(rights) == 0:
             continue
@@ -231,4 +249,4 @@ def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int
         similar = rights[common >= threshold * (totals[left] + totals[rights] - common)]
         joined, firsts = np.unique(party[similar], return_index=True)
         party[np.isin(party, joined)] = party[left]
-        yield from ((ids[left], ids[right], private[left] / totals[left]) for right in similar[firsts])
+        yield from ((ids[left], ids[right], novelty[left]) for right in similar[firsts])

@@ -46,7 +46,7 @@ class Weighting:
     A shingle is ``shingle_words`` consecutive lower-cased words, or all words of a shorter text. Its weight is its
     count in the text times ``1 + ln((1 + documents) / (1 + documents that hold it))``. That factor is at least
     ``idf_floor`` times that of a unique shingle; without a floor, the text that thousands of near copies share would
-    weigh so little beside their typos that the largest groups of copies were the ones to be missed.
+    weigh next to nothing beside their typos.
 
     Shingles in more than about ``hot_documents`` documents are counted ahead, which never changes a weight.
     """
@@ -66,12 +66,17 @@ class Weighting:
 
 
 class Vector(NamedTuple):
-    """A document's shingles that others hold too, their weights, and the total weight of its remaining shingles."""
+    """A document's shingles that others hold too, their weights, and the total weight of its remaining shingles.
+
+    ``counts`` and ``n_private`` are the same two without the IDF factor.
+    """
 
     doc_id: int
     shingles: np.ndarray
     weights: np.ndarray
     private: float
+    counts: np.ndarray
+    n_private: int
 
 
 class _HotShingles(NamedTuple):
@@ -186,8 +191,9 @@ def _vectors(postings: Postings, unique_idf: float) -> Iterator[Vector]:
     for members in np.split(order, _run_starts(postings["doc"][order]))[1:]:
         own = _take(postings, members[np.argsort(postings["shingle"][members])])
         shared = _take(own, own["count"] > 0)
+        counts, n_private = shared["count"].astype(np.float32), -int(own["count"].sum())
         weights = (shared["count"] * shared["idf"]).astype(np.float32)
-        yield Vector(int(own["doc"][0]), shared["shingle"], weights, -int(own["count"].sum()) * unique_idf)
+        yield Vector(int(own["doc"][0]), shared["shingle"], weights, n_private * unique_idf, counts, n_private)
 
 
 def _pack(buckets: np.ndarray, postings: Postings) -> pa.RecordBatch:

@@ -29,14 +29,16 @@ def classes_by_brute_force(texts, threshold=0.8):
         key: {hash(shingle): n * max(idf(holders[shingle]), idf(1) / 2) for shingle, n in each.items()}
         for key, each in counts.items()
     }
-    totals, classes = {key: sum(each.values()) for key, each in weights.items()}, {key: key for key in texts}
-    for a, b in combinations(texts, 2):
-        if min(totals[a], totals[b]) < threshold * max(totals[a], totals[b]):
-            continue
-        common = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in weights[a].keys() & weights[b].keys())
-        if (texts[a] or "") == (texts[b] or "") or common >= threshold * (totals[a] + totals[b] - common) > 0:
-            low, high = sorted((classes[a], classes[b]))
-            classes = {key: low if found == high else found for key, found in classes.items()}
+    classes = {key: key for key in texts}
+    for measure in (weights, {key: {hash(shingle): n for shingle, n in each.items()} for key, each in counts.items()}):
+        totals = {key: sum(each.values()) for key, each in measure.items()}
+        for a, b in combinations(texts, 2):
+            if min(totals[a], totals[b]) < threshold * max(totals[a], totals[b]):
+                continue
+            common = sum(min(measure[a][each], measure[b][each]) for each in measure[a].keys() & measure[b].keys())
+            if (texts[a] or "") == (texts[b] or "") or common >= threshold * (totals[a] + totals[b] - common) > 0:
+                low, high = sorted((classes[a], classes[b]))
+                classes = {key: low if found == high else found for key, found in classes.items()}
     return classes
 
 
@@ -78,10 +80,20 @@ def test_crowded_buckets_lose_no_link(spark, matching):
         "short, TEXT!",
     ]
     expected = classes_by_brute_force(dict(enumerate(texts)))
-    assert 60 < len(set(expected.values())) < 200
+    assert len(set(expected.values())) == 58
     assert classes_of(near_duplicate_classes(documents(spark, texts), matching)) == expected
 
 
+@pytest.mark.parametrize("n_copies", [1, 300])
+def test_a_near_copy_is_found_however_large_its_group_is(spark, n_copies):
+    original = prose("original", 200)
+    # Four typos leave at least 176 of the 196 shingles, a Jaccard similarity of 0.81.
+    group = [original, *(with_typos(original, number, 4) for number in range(n_copies))]
+    texts = [*group, with_typos(original, 9999, 20), *(prose(number) for number in range(20))]
+    expected = {key: 0 if key < len(group) else key for key in range(len(texts))}
+    assert classes_of(near_duplicate_classes(documents(spark, texts))) == expected
+
+
 def test_odd_rows_keep_their_columns_and_only_copies_go(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
