@@ -8,7 +8,8 @@ The exact search is the tree of depth zero, one cell for all. In many dimensions
 the pairs, so it takes quadratic time and suits up to some millions of rows.
 
 Either way, a crowded cell is cut into blocks of bounded size, each task multiplies one block by another, and only a
-row's best few matches leave the task.
+row's best few matches leave the task. A row is shuffled once for each block of the other side, so there are only as
+many blocks as keep the cores busy, until their size reaches its bound.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,21 +41,34 @@ TILE_SIZE = 500_000
 # Allows for the rounding of distances from a matrix product; near misses are then measured directly.
 SLACK = 1e-12
 
+# The same in single precision, which only rules out pairs that are clearly too far apart.
+ROUGH_SLACK_PER_FEATURE = 1e-6
+
+# How many stored rows a tile of visitors meets at a time.
+STRIP_ROWS = 1024
+
+# A cell is not cut into blocks of fewer rows just to occupy more cores.
+MIN_BLOCK_ROWS = 4096
+TASKS_PER_CORE = 3
+
 _CENTRES = "id bigint, point array<double>, cell bigint"
 _MATCHES = "id bigint, neighbour_id bigint, distance double"
 
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Search:
     """A row visits ``probes`` cells for each level of the tree, or all rows if that is None.
 
-    A cell has up to ``branches`` children, and those at the bottom hold about ``cell_rows`` rows.
+    A cell has up to ``branches`` children, and those at the bottom hold about ``cell_rows`` rows. A task holds two
+    blocks of up to about ``block_rows`` rows.
     """
 
     probes: int | None
     cell_rows: int = 512
     branches: int = 256
-    block_rows: int = 8192
+    block_rows: int = 200_000
 
     def depth(self, n_rows: int) -> int:
         """The number of levels that so many rows need."""
@@ -119,7 +134,9 @@ class _Grid:
 
     def match(self, visitors: DataFrame, stored: DataFrame, compare: Callable[..., pa.Table]) -> DataFrame:
         """Compare each block of a ``cell``'s visitors with each block of its stored rows."""
-        blocks = F.ceil(F.count("*") / self.block_rows)
+        side = math.ceil(math.sqrt(TASKS_PER_CORE * visitors.sparkSession.sparkContext.defaultParallelism))
+        for_the_cores = F.least(F.ceil(F.count("*") / MIN_BLOCK_ROWS), F.lit(side))
+        blocks = F.greatest(F.ceil(F.count("*") / self.block_rows), for_the_cores)
         lanes = visitors.groupBy("cell").agg(blocks.alias("lanes"))
         shards = stored.groupBy("cell").agg(blocks.alias("shards"))
         one_row_per_cell = broadcast_if_small(lanes.join(shards, "cell"), self.max_cells)
@@ -177,23 +194,61 @@ def _descend(
 
 def _closest(visitors: pa.Table, stored: pa.Table, space: _Space, k: int, skip_self: bool) -> pa.Table:
     """Each visitor's k closest stored rows, on request without the one of its own id."""
-    stored_ids, stored_points = stored["id"].to_numpy(), space.points(stored)
-    stored_scaled = space.scaled(stored_points)
-    matches = []
-    for tile in _tiles(visitors, len(stored)):
+    by_id = np.argsort(stored["id"].to_numpy())
+    stored_ids, stored_points = stored["id"].to_numpy()[by_id], space.points(stored)[by_id]
+    rough, matches = _rough(space.scaled(stored_points)), []
+    for tile in _tiles(visitors, min(len(stored), STRIP_ROWS)):
         ids, points = tile["id"].to_numpy(), space.points(tile)
-        visitor, other = _shortlist(space.scaled(points), stored_scaled, k + 1)
+        visitor, other, distance = _nearest_pairs(points, stored_points, rough, space, k + skip_self)
         if skip_self:
             distinct = ids[visitor] != stored_ids[other]
-            visitor, other = visitor[distinct], other[distinct]
-        distance = np.sqrt(np.square((points[visitor] - stored_points[other]) * space.factors).sum(axis=1))
-        by_closeness = np.lexsort((stored_ids[other], distance, visitor))
-        kept = by_closeness[np.arange(len(visitor)) - np.searchsorted(visitor, visitor) < k]
-        columns = {"id": ids[visitor[kept]], "neighbour_id": stored_ids[other[kept]], "distance": distance[kept]}
-        matches.append(pa.table(columns))
+            visitor, other, distance = _first(visitor[distinct], other[distinct], distance[distinct], k)
+        matches.append(pa.table({"id": ids[visitor], "neighbour_id": stored_ids[other], "distance": distance}))
     return pa.concat_tables(matches).combine_chunks()
 
 
+def _nearest_pairs(points: np.ndarray, others: np.ndarray, rough: np.ndarray, space: _Space, count: int) -> _Pairs:
+    """Each point's ``count`` closest others. A strip of them is searched only for those that beat the best so far."""
+    scaled = space.scaled(points)
+    probes, own_part = np.column_stack([scaled, np.ones(len(points))]).astype(np.float32), _lowered_norms(scaled)
+    found, n_unranked, limits = [], 0, np.full((len(points), 1), np.inf, np.float32)
+    # A short first strip sets the limits for the longer ones.
+    for start, end in pairwise([0, *range(STRIP_ROWS // 2, len(others), STRIP_ROWS), len(others)]):
+        near = np.flatnonzero(~(probes @ rough[start:end].T > limits)) if start else None
+        if near is None or len(near) > 8 * count * len(points):
+            point, other = _shortlist(scaled, space.scaled(others[start:end]), count)
+        else:
+            point, other = np.divmod(near, end - start)
+        distance = np.sqrt(np.square((points[point] - others[start + other]) * space.factors).sum(axis=1))
+        found.append((point, start + other, distance))
+        n_unranked += len(point)
+        if n_unranked >= count * len(points) or end == len(others):
+            found, n_unranked = [_first(*map(np.concatenate, zip(*found, strict=True)), count)], 0
+            distances = found[0][2].reshape(len(points), -1)
+            if distances.shape[1] == count:
+                limits[:, 0] = distances[:, -1] ** 2 * (1 + ROUGH_SLACK_PER_FEATURE) - own_part
+    return found[0]
+
+
+def _first(point: np.ndarray, other: np.ndarray, distance: np.ndarray, count: int) -> _Pairs:
+    """Each point's ``count`` closest pairs, in order. Ties go to the earlier other."""
+    order = np.lexsort((other, distance, point))
+    kept = order[np.arange(len(order)) - np.searchsorted(point[order], point[order]) < count]
+    return point[kept], other[kept], distance[kept]
+
+
+def _rough(scaled: np.ndarray) -> np.ndarray:
+    """Rows whose product with a point and a 1, plus the point's `_lowered_norms`, is at most their squared distance."""
+    return np.column_stack([-2 * scaled.astype(np.float32), _lowered_norms(scaled).astype(np.float32)])
+
+
+def _lowered_norms(scaled: np.ndarray) -> np.ndarray:
+    """Squared norms less what single precision may get wrong; NaN, which rules nothing out, where it would overflow."""
+    norms = _squared_norms(scaled)
+    lowered = norms * (1 - ROUGH_SLACK_PER_FEATURE * (scaled.shape[1] + 1)) - SLACK
+    return np.where(norms < np.finfo(np.float32).max / 8, lowered, np.nan)
+
+
 def _shortlist(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs, sorted by point, that surely include each point's ``count`` closest others."""
     squared = _squared_distances(points, others)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -136,3 +137,17 @@ def deliver_under_odd_names(folder, content, suffix):
     for marker in ("_SUCCESS", ".gone.crc"):
         (folder / marker).touch()
     return {f"file:{path}": reason for path, reason in paths.items()}
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Gives a list that afterwards holds the number of rows that each stage of the block wrote to a shuffle."""
+    context, written = spark.sparkContext, []
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield written
+    inner.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    written.extend(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

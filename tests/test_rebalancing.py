@@ -18,6 +18,7 @@ from tests.helpers import (
     made_up_transactions,
     modelling_frame,
     published,
+    shuffled_rows,
     to_spark,
 )
 
@@ -51,6 +52,17 @@ def test_exact_search_over_many_blocks_equals_brute_force(spark, kind):
     assert_same_rows(found.collect(), expected)
 
 
+def test_exact_search_shuffles_in_proportion_to_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    per_row = []
+    for n_rows in (15_000, 45_000):
+        rows = spark.range(n_rows).selectExpr("id", "sin(id) as v1", "sin(id * id) as amount")
+        with shuffled_rows(spark) as written:
+            assert nearest_neighbours(rows, Scaling.identity(PLANE)).count() == 5 * n_rows
+        per_row.append(sum(written) / n_rows)
+    assert 0 < per_row[1] < 1.2 * per_row[0]
+
+
 @pytest.mark.parametrize("branches", [256, 7], ids=["one level", "two levels"])
 def test_approximate_search_over_many_cells_finds_nearly_the_nearest(spark, branches):
     points = made_up_transactions(0, 3000).set_index("id")[COLUMNS]
