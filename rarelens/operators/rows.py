@@ -8,13 +8,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.execution import local_table
+from rarelens.execution import local_table, materialize
 from rarelens.functions.outcomes import is_usable_score
 from rarelens.functions.values import feature_array, is_complete, is_present
 from rarelens.schema import CLASSES, FEATURES
 
 ClassCounts = dict[int, int]
 
+# Up to so many rows, shuffling them all is quicker than finding the repeated ids first.
+MAX_SHUFFLED_ROWS = 500_000
+
+# A broadcast id takes about 60 bytes.
+MAX_REPEATED_IDS = 2_000_000
+
 
 def labelled(rows: DataFrame) -> DataFrame:
     """Keep the rows that are known to be genuine or fraud."""
@@ -26,6 +32,24 @@ def labelled_ids(rows: DataFrame) -> DataFrame:
     return labelled(rows).select("id", "class").distinct()
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The same rows as ``distinct`` gives, for a wide stored table in which few rows share their ``id``.
+
+    Only the ids are shuffled, and then the rows of the repeated ones; all rows if those are too many to broadcast.
+    """
+    if rows.count() <= MAX_SHUFFLED_ROWS:
+        return rows.distinct()
+    # Unlike the id, its hash is never null.
+    ids = rows.groupBy("id").count().where("count > 1").select(F.xxhash64("id").alias("_repeated"))
+    repeated, is_repeated = materialize(ids), F.xxhash64("id") == F.col("_repeated")
+    if repeated.count() > MAX_REPEATED_IDS:
+        return rows.distinct()
+    single, copied = (rows.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    columns = (f"`{name}` + 0 as `{name}`" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes)
+    return single.selectExpr(*columns).union(copied.distinct())
+
+
 def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The ``id`` and features of every transaction that misses no feature, copies counted once."""
     return rows.where(is_complete(features)).select("id", *features).distinct()
@@ -33,7 +57,7 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 def modelling_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The transactions that a model can learn from: labelled, missing no feature, copies counted once."""
-    return labelled(rows).where(is_complete(features)).select("id", *features, "class").distinct()
+    return labelled(distinct_rows(rows.select("id", *features, "class"))).where(is_complete(features))
 
 
 def distinct_records(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

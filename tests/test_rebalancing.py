@@ -52,6 +52,19 @@ def test_exact_search_over_many_blocks_equals_brute_force(spark, kind):
     assert_same_rows(found.collect(), expected)
 
 
+def test_exact_search_in_large_blocks_tells_apart_what_single_precision_cannot(spark):
+    rng = np.random.default_rng(5)
+    crowd, grid = 50 + 1e-6 * rng.normal(size=(1500, 2)), rng.integers(-20, 20, (1500, 2))
+    values = rng.permutation(np.vstack([crowd, grid, rng.standard_cauchy((998, 2)), [[1e25, 0], [2e25, 0]]]))
+    rows = to_spark(spark, pd.DataFrame(values, columns=PLANE).reset_index(names="id"))
+    expected = []
+    for id_, point in enumerate(values):
+        order = np.argsort(np.sqrt(np.square(values - point).sum(axis=1)), kind="stable")
+        expected += [(id_, rank, other) for rank, other in enumerate(order[order != id_][:5], 1)]
+    found = nearest_neighbours(rows, Scaling.identity(PLANE)).drop("distance")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_exact_search_shuffles_in_proportion_to_its_rows(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     per_row = []
