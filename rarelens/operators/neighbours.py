@@ -2,7 +2,8 @@
 
 The approximate search divides the rows into small cells by a tree of k-means clusterings, and compares a row only with
 the few cells nearest to it. Rows descend the tree level by level and meet only the children of the cells that they are
-in, so the work per row grows with the tree's depth and no list of all centres is gathered anywhere.
+in, so the work per row grows with the tree's depth. The few centres of the upper levels are broadcast, so that rows
+descend there without moving; further down, no list of all centres is gathered anywhere.
 
 The exact search is the tree of depth zero, one cell for all. In many dimensions no bound rules out a useful share of
 the pairs, so it takes quadratic time and suits up to some millions of rows.
@@ -22,6 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,10 @@ STRIP_ROWS = 1024
 MIN_BLOCK_ROWS = 4096
 TASKS_PER_CORE = 3
 
+# A centre takes about 250 bytes.
+MAX_BROADCAST_CENTRES = 65_536
+
+_PLACED = "id bigint, point array<double>, cells array<bigint>"
 _CENTRES = "id bigint, point array<double>, cell bigint"
 _MATCHES = "id bigint, neighbour_id bigint, distance double"
 
@@ -104,25 +110,31 @@ def nearest_neighbours(rows: DataFrame, scaling: Scaling, k: int = 5, search: Se
     Rows miss no feature. Distance is Euclidean after dividing each feature by its standard deviation in ``scaling``,
     and ties go to the smaller id. The rows are scanned several times, so pass a stored table.
     """
-    space = _Space.of(scaling)
+    spark, space = rows.sparkSession, _Space.of(scaling)
     points = rows.select("id", feature_array(scaling.features).alias("point"))
     # Of rows with equal features only the k + 1 smallest ids can be anyone's neighbours, however many there are.
     copy_number = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     candidates = materialize(points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy"))
-    stored, visitors = (table.withColumn("cell", F.lit(0).cast("long")) for table in (candidates, points))
+    stored, visitors = (table.withColumn("cells", F.expr("array(0L)")) for table in (candidates, points))
 
     depth = search.depth(candidates.count())
     for level in range(depth):
         grid = _Grid(search.block_rows, search.branches**level)
-        centres = materialize(_child_centres(stored, space, search, depth - level, k, grid.max_cells))
-        descend = partial(_descend, centres=centres, space=space, grid=grid)
+        centres = materialize(_child_centres(_by_cell(stored), space, search, depth - level, k, grid.max_cells))
+        if centres.count() <= MAX_BROADCAST_CENTRES:
+            descend = partial(_descend_in_place, centres=spark.sparkContext.broadcast(centres.toArrow()), space=space)
+        else:
+            descend = partial(_descend, centres=centres, space=space, grid=grid)
         stored, visitors = run_concurrently(
-            rows.sparkSession,
-            partial(descend, stored, candidates, 1),
-            partial(descend, visitors, points, search.probes * depth),
+            spark, partial(descend, stored, 1), partial(descend, visitors, search.probes * depth)
         )
     grid = _Grid(search.block_rows, search.branches**depth)
-    return _best(grid.match(visitors, stored, partial(_closest, space=space, k=k, skip_self=True)), k)
+    closest = partial(_closest, space=space, k=k, skip_self=True)
+    return _best(grid.match(_by_cell(visitors), _by_cell(stored), closest), k)
+
+
+def _by_cell(placed: DataFrame) -> DataFrame:
+    return placed.select("id", "point", F.explode("cells").alias("cell"))
 
 
 @dataclass(frozen=True)
@@ -184,12 +196,30 @@ def _k_means(points: np.ndarray, space: _Space, n_centres: int, min_members: int
     return centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
 
 
-def _descend(
-    placed: DataFrame, points: DataFrame, n_cells: int, centres: DataFrame, space: _Space, grid: _Grid
-) -> DataFrame:
-    """Move each point on to the nearest few among the children of the cells that it is placed in."""
-    nearest = _best(grid.match(placed, centres, partial(_closest, space=space, k=n_cells, skip_self=False)), n_cells)
-    return materialize(points.join(nearest.select("id", F.col("neighbour_id").alias("cell")), "id"))
+def _descend(placed: DataFrame, n_cells: int, centres: DataFrame, space: _Space, grid: _Grid) -> DataFrame:
+    """Move each point on to the nearest few among the children of the ``cells`` that it is placed in."""
+    matches = grid.match(_by_cell(placed), centres, partial(_closest, space=space, k=n_cells, skip_self=False))
+    nearest = _best(matches, n_cells).groupBy("id").agg(F.collect_list("neighbour_id").alias("cells"))
+    return materialize(placed.drop("cells").join(nearest, "id"))
+
+
+def _descend_in_place(placed: DataFrame, n_cells: int, centres: Broadcast[pa.Table], space: _Space) -> DataFrame:
+    """Like `_descend` without a shuffle, for a level whose centres every task can hold."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = centres.value["cell"].to_numpy()
+        for batch in batches:
+            numbered = pa.table({"id": np.arange(len(batch)), "point": batch["point"]})
+            cells, owners = batch["cells"].flatten().to_numpy(), batch["cells"].value_parent_indices().to_numpy()
+            matches = []
+            for cell in np.unique(cells):
+                inside, children = numbered.take(owners[cells == cell]), centres.value.filter(parents == cell)
+                matches.append(_closest(inside, children, space, n_cells, skip_self=False))
+            row, child, _ = _first(*(column.to_numpy() for column in pa.concat_tables(matches).columns), n_cells)
+            nearest = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(batch) + 1)), child)
+            yield batch.drop_columns("cells").append_column("cells", nearest)
+
+    return materialize(placed.mapInArrow(descend, _PLACED))
 
 
 def _closest(visitors: pa.Table, stored: pa.Table, space: _Space, k: int, skip_self: bool) -> pa.Table:

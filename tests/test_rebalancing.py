@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rarelens.operators import neighbours as neighbour_search
 from rarelens.operators.neighbours import Search, nearest_neighbours
 from rarelens.operators.rebalancing import downsample, smote
 from rarelens.operators.scaling import Scaling
@@ -94,6 +95,17 @@ def test_approximate_search_gives_every_row_five_neighbours(spark, kind):
     assert found.groupby("id").neighbour_id.nunique().to_dict() == dict.fromkeys(points.index, 5)
 
 
+def test_rows_descend_to_the_same_cells_without_being_shuffled(spark, monkeypatch):
+    rows, found, n_shuffled = to_spark(spark, made_up_transactions(0, 1500)), [], []
+    for max_centres in (neighbour_search.MAX_BROADCAST_CENTRES, 0):
+        monkeypatch.setattr(neighbour_search, "MAX_BROADCAST_CENTRES", max_centres)
+        with shuffled_rows(spark) as written:
+            found.append(sorted(nearest_neighbours(rows, Scaling.identity(), search=Search(2, 64, 7)).collect()))
+        n_shuffled.append(sum(written))
+    assert found[0] == found[1]
+    assert n_shuffled[0] < 0.6 * n_shuffled[1]
+
+
 def test_the_approximate_job_stays_near_on_many_rare_rows(spark, tmp_path):
     rows = made_up_transactions(20_500, 20_000)
     made = preparation.smote_oversample_approx(spark, folder_with_transactions(tmp_path, rows)).toPandas()
