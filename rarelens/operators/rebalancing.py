@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarelens.execution import local_table, materialize, union_all
 from rarelens.functions.draws import draw, uniform
 from rarelens.functions.values import doubles_sql, feature_array
-from rarelens.operators.joins import broadcast_if_small, join_lookup
+from rarelens.operators.joins import join_lookup
 from rarelens.operators.neighbours import EXACT, Search, nearest_neighbours
 from rarelens.operators.rows import ClassCounts, class_counts
 from rarelens.operators.running_totals import running_totals
@@ -91,13 +91,15 @@ def smote(
     rare_rows = materialize(rows.where(F.col("class") == rare).select("id", *features))
     neighbours = materialize(nearest_neighbours(rare_rows, scaling, k, search))
     pairs = _neighbour_pairs(rare_rows, n_rare, neighbours, features, seed)
-    wanted = spark.range(n_new).select(
-        (-1 - F.col("id")).alias("new_id"),
-        (F.col("id") % n_rare + 1).alias("turn"),
-        (F.pmod(draw("smote:neighbour", seed), F.lit(k)) + 1).cast("int").alias("neighbour_rank"),
-        uniform("smote:gap", seed).alias("gap"),
+    if n_rare * k <= MAX_BROADCAST_PAIRS:
+        offered = spark.range(n_new).withColumn("turn", F.col("id") % n_rare + 1).join(F.broadcast(pairs), "turn")
+    else:
+        # With so many bases, each has few rows to make, and makes them where its features already are.
+        numbers = F.sequence(F.col("turn") - 1, F.lit(n_new - 1), F.lit(n_rare))
+        offered = pairs.where(F.col("turn") <= n_new).withColumn("id", F.explode(numbers))
+    placed = offered.where(F.col("neighbour_rank") == F.pmod(draw("smote:neighbour", seed), F.lit(k)) + 1).withColumns(
+        {"new_id": -1 - F.col("id"), "gap": uniform("smote:gap", seed)}
     )
-    placed = wanted.join(broadcast_if_small(pairs, n_rare * k, MAX_BROADCAST_PAIRS), ["turn", "neighbour_rank"])
     between = (f"base[{i}] + gap * (neighbour[{i}] - base[{i}]) as `{name}`" for i, name in enumerate(features))
     return placed.selectExpr("new_id", "base_id", "neighbour_id", "gap", *between, f"{rare} as class")
 

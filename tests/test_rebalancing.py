@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rarelens.execution import session_setting
 from rarelens.operators import neighbours as neighbour_search
+from rarelens.operators import rebalancing
 from rarelens.operators.neighbours import Search, nearest_neighbours
 from rarelens.operators.rebalancing import downsample, smote
 from rarelens.operators.scaling import Scaling
@@ -150,6 +152,16 @@ def test_smote_does_not_depend_on_the_layout(spark):
     assert_same_rows(smote(rows.repartition(7), scaling).collect(), smote(rows, scaling).collect())
 
 
+@pytest.mark.parametrize("n_genuine", [50, 20_000])
+def test_smote_makes_the_same_rows_from_many_pairs_and_shuffles_none_of_them(spark, monkeypatch, n_genuine):
+    rows = to_spark(spark, made_up_transactions(n_genuine, 40, PLANE))
+    expected = sorted(smote(rows, Scaling.identity(PLANE)).collect())
+    monkeypatch.setattr(rebalancing, "MAX_BROADCAST_PAIRS", 10)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), shuffled_rows(spark) as written:
+        assert sorted(smote(rows, Scaling.identity(PLANE)).collect()) == expected
+    assert 0 < sum(written) < 5000
+
+
 def test_downsampling_keeps_all_frauds_and_as_many_genuine_rows_unchanged(spark, any_dir):
     rows, kept = modelling_frame(any_dir), preparation.downsample_majority(spark, any_dir).toPandas().set_index("id")
     assert kept.index.is_unique
