@@ -4,18 +4,20 @@ One scan counts both sides in fine buckets. That gives the gap at every border b
 inside each. Only the buckets whose bound exceeds the best gap at a border can hold the maximum, and a second scan
 sorts just their values. Equal distributions leave a gap of about ``1 / sqrt(n)``, so the buckets number some multiple
 of ``sqrt(n)``, and a few percent of the values remain to be sorted at any size.
+
+Each group gets as many buckets as its own size calls for, and its rows are brought together before they are counted.
+A task that saw a little of every group would meet most buckets only once, and pass on a row for nearly every value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelens.execution import local_table, materialize
+from rarelens.execution import local_table, materialize, shuffle_partitions
 from rarelens.operators.binning import with_cuts_passed
 from rarelens.operators.joins import group_columns, group_key, join_lookup
 from rarelens.operators.rows import present_values
@@ -26,6 +28,9 @@ N_SEGMENTS = 62
 INSPECTED_ROWS = 4_000
 BUCKETS_PER_ROOT = 8
 
+# About so many rows of a group are counted by one task.
+SLICE_ROWS = 250_000
+
 _GAP_AT = "abs(try_divide(left_through, n_left) - right_through / n_right)"
 _GAP_BELOW = "abs(try_divide(left_through - left_here, n_left) - (right_through - right_here) / n_right)"
 _GAP = f"greatest({_GAP_AT}, {_GAP_BELOW})"
@@ -35,24 +40,41 @@ def largest_gaps(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
     """Compare, within each group, the rows whose ``sample`` is null (left) with those of each sample (right).
 
     The result has a row per group, feature ``position`` and ``sample``, with ``n_left``, ``n_right`` and ``distance``.
-    The left side gets a row too, without a distance. ``rows`` is read four times, so pass a stored table.
+    The left side gets a row too, without a distance. ``rows`` is read several times, so pass a stored table.
     """
     rows = rows.select(group_key(by), "sample", *features)
     pair = ["key", "position", "sample"]
-    values, grid = present_values(rows, features, ["key", "sample"]), _bucket_grid(rows, features)
-    cells = materialize(_bounded_cells(_with_buckets(values, grid)))
+    sizes = materialize(rows.groupBy("key").agg(*_side_counts()))
+    n_groups, n_rows = sizes.selectExpr("count(*)", "coalesce(sum(left_here + right_here), 0)").first()
+    # Each value carries its group's key, and a number is much cheaper to group and join by than a struct.
+    groups = materialize(
+        sizes.select(
+            "key",
+            F.monotonically_increasing_id().alias("number"),
+            F.ceil(BUCKETS_PER_ROOT * F.sqrt(F.least("left_here", "right_here")) / N_SEGMENTS).alias("n_steps"),
+            F.ceil(F.expr("left_here + right_here") / SLICE_ROWS).alias("n_slices"),
+        )
+    )
+    sized = join_lookup(rows, groups, ["key"], n_lookup=n_groups).withColumn("key", F.col("number"))
+    gathered = _gathered(sized, features, n_rows) if n_groups > 1 else sized
+    counted, values = (present_values(each, features, ["key", "sample", "n_steps"]) for each in (gathered, sized))
+    grid = _bucket_grid(rows, features, n_rows)
+    cells = materialize(_bounded_cells(_with_buckets(counted, grid)))
     within = _gaps_within(values, grid, cells.where("undecided"))
     gaps = cells.select(*pair, "n_left", "n_right", "gap").unionByName(within)
     found = gaps.groupBy(*pair, "n_left", "n_right").agg(F.max("gap").alias("distance"))
-    return found.select(*group_columns(by), *found.drop("key").columns)
+    named = join_lookup(found.withColumnRenamed("key", "number"), groups, ["number"], n_lookup=n_groups)
+    return named.select(*group_columns(by), *found.drop("key").columns)
+
+
+def _gathered(rows: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring each group's rows together in ``n_slices`` tasks, so that a large group is still shared out."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), n_rows // SLICE_ROWS)
+    return rows.repartition(n_tasks, "key", F.pmod(F.xxhash64(*features), "n_slices"))
 
 
-def _bucket_grid(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature ``position``: the ``cuts`` between its segments, their ``starts``, and ``n_steps`` in each."""
-    sizes = rows.groupBy("key").agg(*_side_counts())
-    totals = sizes.selectExpr("max(least(left_here, right_here))", "sum(left_here + right_here)").first()
-    smaller_side, n_rows = (total or 0 for total in totals)
-    n_steps = math.ceil(BUCKETS_PER_ROOT * math.sqrt(smaller_side) / N_SEGMENTS)
+def _bucket_grid(rows: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:
+    """Per feature ``position``: the ``cuts`` between its segments, and their ``starts``."""
     inspected = rows.select(*features).sample(INSPECTED_ROWS / max(n_rows, INSPECTED_ROWS), seed=0).toArrow()
 
     def cuts_of(feature: str) -> list[float]:
@@ -60,12 +82,12 @@ def _bucket_grid(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         finite = seen[np.isfinite(seen)] if np.isfinite(seen).any() else [0.0]
         return np.unique(np.quantile(finite, np.linspace(0, 1, N_SEGMENTS + 1), method="nearest")).tolist()
 
-    grid = [(position, cuts, [None, *cuts], n_steps) for position, cuts in enumerate(map(cuts_of, features))]
-    return local_table(rows.sparkSession, grid, "position int, cuts array<double>, starts array<double>, n_steps int")
+    grid = [(position, cuts, [None, *cuts]) for position, cuts in enumerate(map(cuts_of, features))]
+    return local_table(rows.sparkSession, grid, "position int, cuts array<double>, starts array<double>")
 
 
 def _with_buckets(values: DataFrame, grid: DataFrame) -> DataFrame:
-    """Add each value's ``bucket``, which never falls as a feature's value rises."""
+    """Add each value's ``bucket``, one of ``n_steps`` in its segment. It never falls as a feature's value rises."""
     start, end = "get(starts, passed) / 2", "get(cuts, passed) / 2"
     # A value at a cut may be a heavy tie, and so gets a bucket of its own.
     step = f"ceil(n_steps * coalesce(try_divide(value / 2 - {start}, {end} - {start}), sign(value / 2 - {start}), 0))"
@@ -112,11 +134,12 @@ def _gaps_within(values: DataFrame, grid: DataFrame, undecided: DataFrame) -> Da
     wanted = undecided.withColumnRenamed("sample", "compared").withColumns(
         {f"{side}_below": F.expr(f"{side}_through - {side}_here") for side in ("left", "right")}
     )
-    # The undecided cells of a feature mostly lie close together, so that few of its values need their bucket again.
-    spans = undecided.groupBy("position").agg(F.min("least"), F.max("greatest"), F.count("*").alias("n")).collect()
-    span = local_table(values.sparkSession, spans, "position int, least double, greatest double, n long")
-    near = values.join(F.broadcast(span), "position").where("value between least and greatest").select(values.columns)
-    n_wanted = sum(row.n for row in spans)
+    # A group's undecided cells in a feature mostly lie close together, so that few values need their bucket again.
+    extent = F.min("least").alias("least"), F.max("greatest").alias("greatest"), F.count("*").alias("n")
+    spans = materialize(undecided.groupBy("key", "position").agg(*extent))
+    n_spans, n_wanted = spans.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    spanned = join_lookup(values, spans, ["key", "position"], n_lookup=n_spans)
+    near = spanned.where("value between least and greatest").select(values.columns)
     inside = join_lookup(_with_buckets(near, grid), wanted.select(*cell, *carried), cell[:-1], n_lookup=n_wanted)
     steps = inside.where("sample is null or sample = compared").groupBy(*cell, *carried, "value").agg(*_side_counts())
     gap = "abs((left_below + running_left_here) / n_left - (right_below + running_right_here) / n_right) as gap"

@@ -8,7 +8,7 @@ from rarelens.execution import materialize
 from rarelens.operators import largest_gap
 from rarelens.operators.drift import ks_distances, ks_distances_to_baseline
 from rarelens.operators.running_totals import running_totals
-from tests.helpers import to_spark
+from tests.helpers import shuffled_rows, to_spark
 
 
 def distance(left, right):
@@ -56,3 +56,16 @@ def test_groups_and_periods_are_exact_too(spark):
             name, group = features[row.position], row.group or 0
             expected = distance(left[name][(left.group == group) | whole_baseline], right[name][right.group == group])
             assert row.distance == pytest.approx(expected, abs=1e-12)
+
+
+def test_many_groups_beside_a_large_one_do_not_shuffle_a_row_per_value(spark):
+    rng, features, n_rows = np.random.default_rng(1), list("abcdefghij"), 100_000
+    rows = pd.DataFrame(rng.normal(size=(n_rows, len(features))), columns=features)
+    rows = rows.assign(on_right=rng.random(n_rows) < 0.15, group=np.maximum(rng.integers(-10, 11, n_rows), 0))
+    table = materialize(to_spark(spark, rows).repartition(8))
+    with shuffled_rows(spark) as written:
+        found = ks_distances(table, features, ["group"]).orderBy("group", "position").collect()
+    groups = [own for _, own in rows.groupby("group")]
+    expected = [distance(own[name][~own.on_right], own[name][own.on_right]) for own in groups for name in features]
+    assert [row.distance for row in found] == pytest.approx(expected, abs=1e-12)
+    assert 0 < max(written) < 0.15 * n_rows * len(features)
