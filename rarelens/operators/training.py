@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -27,6 +28,9 @@ from rarelens.operators.scaling import Scaling
 from rarelens.schema import FEATURES
 from rarelens.settings import DEFAULTS
 
+# Spark ML caches a tree model's rows at several times their stored size, and reads them again for every level.
+TREE_ROWS_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class Family:
@@ -120,6 +124,8 @@ def fit_classifier(
     counts = counts or class_counts(rows)
     if not all(counts.values()):
         raise ValueError(f"Training needs rows of both classes, but their counts are {counts}")
+    if kind.has_trees:
+        rows = _in_bounded_tasks(rows.select(*features, "class"), sum(counts.values()))
     # Declaring the number of classes and features saves Spark ML two scans to find them out.
     examples = rows.select(
         _as_vector(feature_array(features), len(features)),
@@ -132,6 +138,14 @@ def fit_classifier(
     return estimator.fit(examples)
 
 
+def _in_bounded_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal rows evenly to tasks of bounded size, equally many for each core, as every pass waits for its last task."""
+    if n_rows <= TREE_ROWS_PER_TASK:
+        return rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores * math.ceil(n_rows / (n_cores * TREE_ROWS_PER_TASK)))
+
+
 def _as_vector(values: Column, length: int) -> Column:
     return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": length}})
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from rarelens.operators.sampling import Split, holdout_split
-from rarelens.operators.training import NotConvergedError, fit_model, logistic_coefficients
+from rarelens.operators.training import FAMILIES, NotConvergedError, fit_model, logistic_coefficients
 from rarelens.plans import scoring, training
 from rarelens.schema import FEATURES
 from rarelens.sources.models import load_model, save_model, score_saved_model
@@ -54,6 +54,15 @@ def test_test_rows_never_influence_the_fit(spark, tmp_path):
     assert_same_rows(disturbed.collect(), original.collect())
 
 
+@pytest.mark.parametrize("family", ["forest", "boosted"])
+def test_trees_learn_from_all_rows_in_tasks_of_bounded_size(spark, monkeypatch, family):
+    monkeypatch.setattr("rarelens.operators.training.TREE_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(FAMILIES[family].estimator, "fit", lambda _, examples: examples)
+    examples = fit_model(to_spark(spark, made_up_transactions(2000, 50)).coalesce(1), family).classifier
+    sizes = examples.selectExpr("spark_partition_id() as task").toPandas().task.value_counts()
+    assert sizes.sum() == 2050 and sizes.max() <= 100
+
+
 def newton_minimiser(rows):
     """The true minimiser of the class-weighted, penalised log loss; the intercept comes last."""
     scaled = (rows[COLUMNS] - rows[COLUMNS].mean()) / rows[COLUMNS].std().round(12).replace(0, np.inf)
