@@ -7,12 +7,12 @@ shingle counts as weights, which no other document affects, and either similarit
 1. Equal texts are represented by their least id.
 2. A document whose private shingles outweigh what the threshold allows can match nothing, and is set aside.
 3. The others are sampled and banded. Documents that agree in a band share a bucket.
-4. Each bucket's most central document, its pivot, is compared with the others. That settles a group of true near
-   copies in time proportional to its size.
-5. Where a bucket still holds documents that are not known to be connected, those are compared with all its members,
-   in tiles of bounded size. So no bucket is capped, and no link within a bucket is lost.
+4. Each bucket's most central document, its pivot, is compared with its circle: the others in all buckets that it
+   leads. Chains of these links make parties. That settles true near copies in time proportional to their number.
+5. Where a circle holds several parties, the documents outside the largest are compared with all whose length and
+   shared weight allow a link, in tiles of bounded size. So no bucket is capped, and no link within a bucket is lost.
 
-Tasks return only the links that connect something new, never all pairs.
+Tasks return only links between different parties, never all pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ ROUNDING = 1e-6
 # A short document takes this much of a tile's room all the same, as the work there grows with its pairs of documents.
 MIN_FOOTPRINT = 500
 
+_MEASURES = ("counts", "weights")
 _VECTORS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,13 +50,15 @@ _VECTORS = pa.schema(
         "size": pa.int64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
+        "shared_weights": pa.float64(),
         "total_weights": pa.float64(),
         "counts": pa.binary(),
+        "shared_counts": pa.float64(),
         "total_counts": pa.float64(),
         "buckets": pa.list_(pa.int64()),
     }
 )
-_LINKS = pa.schema({"left": pa.int64(), "right": pa.int64(), "left_novelty": pa.float64()})
+_LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,7 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     )
 
     vectors = _sketched_vectors(texts, originals.where("doc_id != original"), (n_documents, n_bytes or 0), matching)
-    classes = connected_components(_verified_links(vectors, matching)).withColumnRenamed("doc_id", "original")
+    classes = _linked_components(vectors, matching).withColumnRenamed("doc_id", "original")
     class_id = F.coalesce("component", "original")
     return join_lookup(originals, classes, ["original"], "left", n_lookup=classes.count()).select(
         "doc_id", class_id.alias("class_id"), (F.col("doc_id") != class_id).alias("is_duplicate")
@@ -123,7 +126,7 @@ def _sketched_vectors(texts: DataFrame, copies: DataFrame, size: tuple[int, int]
             features, measures, buckets = np.append(shingles, mix(np.array([doc_id]))), [], []
             for of_shared, of_private in ((weights, private), (counts, n_private)):
                 whole = np.append(of_shared, float(of_private))
-                measures += [of_shared.tobytes(), whole.sum(dtype=np.float64)]
+                measures += [of_shared.tobytes(), of_shared.sum(dtype=np.float64), whole.sum(dtype=np.float64)]
                 buckets.append(samplers[0].band_keys(features[whole > 0], whole[whole > 0], matching.n_bands))
             novelty = n_private / n_shared
             rows.append((doc_id, novelty, len(shingles), shingles.tobytes(), *measures, np.union1d(*buckets)))
@@ -135,69 +138,98 @@ def _sketched_vectors(texts: DataFrame, copies: DataFrame, size: tuple[int, int]
         return materialize(vectors)
 
 
-def _verified_links(vectors: DataFrame, matching: Matching) -> DataFrame:
-    """Links that connect the same documents as all similar pairs within buckets would."""
-    footprint = F.greatest("size", F.lit(MIN_FOOTPRINT)).alias("size")
-    members = vectors.select("doc_id", "novelty", footprint, F.explode("buckets").alias("bucket"))
+def _linked_components(vectors: DataFrame, matching: Matching) -> DataFrame:
+    """The ``component`` of each ``doc_id`` that similar pairs within buckets connect with a lesser one."""
+    circles = materialize(_circles(vectors, matching))
+    parties = connected_components(_compare(_pivot_tiles(circles), vectors, matching))
+    undecided = materialize(_undecided(circles, parties, vectors, matching))
+    mergers = connected_components(_compare(_remaining_tiles(undecided, matching), vectors, matching))
+
+    members = parties.where("doc_id != component").toDF("member", "doc_id")
+    merged = join_lookup(members, mergers, ["doc_id"], "left", n_lookup=mergers.count())
+    return mergers.union(merged.select("member", F.coalesce("component", "doc_id")))
+
+
+def _circles(vectors: DataFrame, matching: Matching) -> DataFrame:
+    """One row per ``pivot`` and ``doc_id``, however many bands bring them together; ``n`` is their largest bucket.
+
+    No document of a bucket is less novel than its pivot, so one too novel to match the pivot matches none there.
+    """
+    members = vectors.select("doc_id", "novelty", _footprint(), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct("novelty", "doc_id")).alias("pivot"),
         _n_chunks(F.sum("size"), matching).alias("n_chunks"),
         F.count("*").alias("n"),
     )
     followers = join_lookup(members, buckets.where("n > 1"), ["bucket"]).where("doc_id != pivot.doc_id")
-
-    to_pivots = _compare(_pivot_tiles(followers, matching), vectors, matching)
-    return to_pivots.union(_compare(_remaining_tiles(followers, to_pivots, matching), vectors, matching))
-
-
-def _pivot_tiles(followers: DataFrame, matching: Matching) -> DataFrame:
-    """Seat each pivot opposite the documents that share a bucket with it, a chunk of them in each tile."""
-    pairs = (
+    return (
         followers.where(_may_match(F.expr("novelty + pivot.novelty"), matching))
         .groupBy(F.col("pivot.doc_id").alias("pivot"), "doc_id")
-        .agg(_chunk(F.max("n_chunks")).alias("chunk"))
+        .agg(_chunk(F.max("n_chunks")).alias("chunk"), F.max("n").alias("n"))
     )
+
+
+def _pivot_tiles(circles: DataFrame) -> DataFrame:
+    """Seat each pivot opposite its circle, a chunk of it in each tile. Every document is still a party of its own."""
     seats = F.expr("stack(2, pivot, true, false, doc_id, false, true) as (doc_id, on_left, on_right)")
-    return pairs.select(F.xxhash64("pivot", "chunk").alias("tile"), seats).distinct()
+    tiles = circles.select(F.xxhash64("pivot", "chunk").alias("tile"), seats).distinct()
+    return tiles.withColumn("party", F.col("doc_id"))
 
 
-def _remaining_tiles(followers: DataFrame, to_pivots: DataFrame, matching: Matching) -> DataFrame:
-    """Seat the documents outside a bucket's largest connected party opposite all its documents."""
-    parties = to_pivots.groupBy(F.col("right").alias("doc_id")).agg(
-        F.min(F.struct("left_novelty", "left"))["left"].alias("party")
-    )
-    members = materialize(
-        followers.where("n > 2")
-        .join(parties, "doc_id", "left")
-        .select("bucket", "doc_id", "novelty", "size", F.coalesce("party", "doc_id").alias("party"))
+def _undecided(circles: DataFrame, parties: DataFrame, vectors: DataFrame, matching: Matching) -> DataFrame:
+    """The documents ``outside`` a circle's largest party that may have a link there, and those ``opposite`` them.
+
+    At threshold t, two linked documents have t / (1 + t) of the sum of their totals in common. Each adds its ``need``
+    to that amount, and each must have enough shared weight to ``spare`` for the need of the other.
+    """
+    threshold, bounds, extremes = matching.threshold - ROUNDING, [], []
+    for name in _MEASURES:
+        need = F.col(f"total_{name}") * (threshold / (1 + threshold))
+        bounds += [need.alias(f"need_{name}"), (F.col(f"shared_{name}") - need).alias(f"spare_{name}")]
+        extremes += [F.min(f"need_{name}").alias(f"need_{name}"), F.max(f"spare_{name}").alias(f"spare_{name}")]
+    best = F.struct(*extremes).alias("best")
+    fits_best = F.expr(" or ".join(f"spare_{m} >= best.need_{m} and best.spare_{m} >= need_{m}" for m in _MEASURES))
+
+    described = vectors.join(parties, "doc_id", "left").select(
+        "doc_id", _footprint(), F.coalesce("component", "doc_id").alias("party"), *bounds
     )
-    per_party = members.groupBy("bucket", "party").agg(
-        F.sum("size").alias("size"), F.min("novelty").alias("novelty"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+    members = materialize(circles.where("n > 2").select("pivot", "doc_id").join(described, "doc_id"))
+    per_party = members.groupBy("pivot", "party").agg(F.sum("size").alias("size"), *extremes)
+    divided = per_party.groupBy("pivot").agg(
+        F.max(F.struct("size", "party"))["party"].alias("main_party"), F.count("*").alias("n_parties"), best
     )
-    undecided = per_party.groupBy("bucket").agg(
-        F.max(F.struct("size", "party"))["party"].alias("main_party"),
-        _n_chunks(F.sum("size") - F.max("size"), matching).alias("n_rows"),
-        _n_chunks(F.sum("size"), matching).alias("n_columns"),
-        F.min("novelty").alias("least_novelty"),
-        F.bit_xor("roll").alias("roll"),
+    hopeful = join_lookup(members, divided.where("n_parties > 1"), ["pivot"]).where(fits_best).drop("best")
+    hopeful = hopeful.withColumn("outside", F.expr("party != main_party"))
+    facing = join_lookup(hopeful, hopeful.where("outside").groupBy("pivot").agg(best), ["pivot"])
+    sides = facing.select("pivot", "doc_id", "party", "size", "outside", fits_best.alias("opposite"))
+    return sides.where("outside or opposite")
+
+
+def _remaining_tiles(undecided: DataFrame, matching: Matching) -> DataFrame:
+    """Seat the two sides of each circle in a grid of tiles, so that any two opposed documents meet once."""
+    outside, opposite = F.col("outside"), F.col("opposite")
+    grids = undecided.groupBy("pivot").agg(
+        _n_chunks(F.sum(F.when(outside, F.col("size"))), matching).alias("n_rows"),
+        _n_chunks(F.sum(F.when(opposite, F.col("size"))), matching).alias("n_columns"),
     )
-    # Several bands often bring exactly the same documents together.
-    undecided = undecided.where("n_rows > 0").dropDuplicates(["roll"])
-    hopeful = join_lookup(members, undecided, ["bucket"]).where(_may_match(F.expr("novelty + least_novelty"), matching))
-
-    outside = F.col("party") != F.col("main_party")
     row, column, n_columns = _chunk(F.col("n_rows")), _chunk(F.col("n_columns")), F.col("n_columns")
     along_column = F.sequence(column, (F.col("n_rows") - 1) * n_columns + column, n_columns)
     along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    cells = F.when(outside, F.array_union(along_row, along_column)).otherwise(along_column)
-    return hopeful.withColumn("cell", F.explode(cells)).select(
-        F.xxhash64("bucket", "cell").alias("tile"),
+    cells = F.when(~opposite, along_row).when(~outside, along_column).otherwise(F.array_union(along_row, along_column))
+    seated = join_lookup(undecided, grids.where("n_columns > 0"), ["pivot"]).withColumn("cell", F.explode(cells))
+    return seated.select(
+        F.xxhash64("pivot", "cell").alias("tile"),
         "doc_id",
+        "party",
         (outside & (F.expr("cell div n_columns") == row)).alias("on_left"),
-        (F.col("cell") % n_columns == column).alias("on_right"),
+        (opposite & (F.col("cell") % n_columns == column)).alias("on_right"),
     )
 
 
+def _footprint() -> Column:
+    return F.greatest("size", F.lit(MIN_FOOTPRINT)).alias("size")
+
+
 def _may_match(joint_novelty: Column, matching: Matching) -> Column:
     """Whether two documents would be linked if only private shingles, which have the highest IDF, set them apart."""
     return 1 / (1 + joint_novelty) >= matching.threshold - ROUNDING
@@ -222,22 +254,24 @@ def _compare(seats: DataFrame, vectors: DataFrame, matching: Matching) -> DataFr
     return materialize(seated.groupBy("tile").applyInArrow(compare, from_arrow_schema(_LINKS)))
 
 
-def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int, float]]:
-    """Compare a tile's left documents with its right ones, except those that it has connected already."""
-    ids, novelty, sizes, on_left, on_right = (
-        tile[name].to_numpy() for name in ("doc_id", "novelty", "size", "on_left", "on_right")
-    )
+def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int]]:
+    """Link the parties of a tile's left documents with those of its right ones, unless they are connected already."""
+    ids, sizes, on_left, on_right = (tile[name].to_numpy() for name in ("party", "size", "on_left", "on_right"))
     measures = [
-        (np.frombuffer(b"".join(tile[name].to_pylist()), np.float32), tile[f"total_{name}"].to_numpy())
-        for name in ("counts", "weights")
+        (
+            np.frombuffer(b"".join(tile[name].to_pylist()), np.float32),
+            tile[f"shared_{name}"].to_numpy(),
+            tile[f"total_{name}"].to_numpy(),
+        )
+        for name in _MEASURES
     ]
     shingles = np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64)
     distinct, places = np.unique(shingles, return_inverse=True)
-    offsets, party, spread = offsets_of(sizes), np.arange(len(ids)), np.zeros(len(distinct), np.float32)
+    offsets, party, spread = offsets_of(sizes), ids.copy(), np.zeros(len(distinct), np.float32)
 
-    for left, (weights, totals) in product(np.flatnonzero(on_left), measures):
-        by_length = np.minimum(totals, totals[left]) / np.maximum(totals, totals[left])
-        at_best = np.minimum(by_length, 1 / (1 + novelty + novelty[left]))
+    for left, (weights, shared, totals) in product(np.flatnonzero(on_left), measures):
+        at_most = np.minimum(shared, shared[left])
+        at_best = at_most / (totals[left] + totals - at_most)
         rights = np.flatnonzero(on_right & (party != party[left]) & (at_best >= threshold))
         if len(rights) == 0:
             continue
@@ -249,4 +283,4 @@ def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int
         similar = rights[common >= threshold * (totals[left] + totals[rights] - common)]
         joined, firsts = np.unique(party[similar], return_index=True)
         party[np.isin(party, joined)] = party[left]
-        yield from ((ids[left], ids[right], novelty[left]) for right in similar[firsts])
+        yield from ((ids[left], ids[right]) for right in similar[firsts])

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rarelens.llm import jobs
+from rarelens.llm import jobs, near_duplicates
 from rarelens.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from rarelens.llm.shingle_weights import Weighting
 from rarelens.llm.tokens import mix
@@ -94,6 +94,39 @@ def test_a_near_copy_is_found_however_large_its_group_is(spark, n_copies):
     assert classes_of(near_duplicate_classes(documents(spark, texts))) == expected
 
 
+@pytest.fixture
+def comparisons(monkeypatch):
+    """For each comparison step, how many documents it sent to tiles and how many links it returned."""
+    steps, compare = [], near_duplicates._compare
+
+    def counted(seats, vectors, matching):
+        links = compare(seats, vectors, matching)
+        steps.append((seats.count(), links.count()))
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    return steps
+
+
+def test_near_misses_are_not_paired_with_a_whole_group(spark, comparisons):
+    original = prose("original", 200)
+    texts = [original, *(with_typos(original, number, 1 if number % 3 else 6) for number in range(300))]
+    found = classes_of(near_duplicate_classes(documents(spark, texts), Matching(tile_shingles=20_000)))
+    assert found == classes_by_brute_force(dict(enumerate(texts)))
+    _, (n_seats, _) = comparisons
+    assert n_seats < len(texts)
+
+
+def test_links_within_a_connected_group_are_not_found_again(spark, comparisons):
+    original = prose("original", 200)
+    editions = [with_typos(original, number, 3) for number in range(10)]
+    texts = [original, *editions, *(with_typos(editions[number % 10], 100 + number, 2) for number in range(200))]
+    found = classes_of(near_duplicate_classes(documents(spark, texts), Matching(tile_shingles=20_000)))
+    assert found == dict.fromkeys(range(len(texts)), 0)
+    _, (_, n_links) = comparisons
+    assert n_links == 0
+
+
 def test_odd_rows_keep_their_columns_and_only_copies_go(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
