@@ -62,14 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     They go to a Parquet table in the shared folder, which survives the loss of executors, cuts the lineage and lets
     each pass read only its columns. The table is removed when the enclosing `scratch_scope` or the application ends.
     """
-    spark = rows.sparkSession
+    return write_and_reopen(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a shared folder that is removed when the enclosing `scratch_scope` or the application ends."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/rarelens/scratch", "table")
     scope = _scratch.get(None)
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return write_and_reopen(rows, f"{folder.path}/rows")
+    return folder.path
 
 
 @contextmanager

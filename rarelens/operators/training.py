@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import local_table
 from rarelens.functions.values import feature_array, is_complete
+from rarelens.operators.large_forests import can_grow, grow_forest
 from rarelens.operators.rebalancing import class_weight
 from rarelens.operators.rows import ClassCounts, class_counts
 from rarelens.operators.scaling import Scaling
@@ -31,6 +32,9 @@ from rarelens.settings import DEFAULTS
 # Spark ML caches a tree model's rows at several times their stored size, and reads them again for every level.
 TREE_ROWS_PER_TASK = 400_000
 
+# A forest on more rows than this is grown from their stored bins instead.
+MAX_CACHED_FOREST_ROWS = 400_000
+
 
 @dataclass(frozen=True)
 class Family:
@@ -124,6 +128,11 @@ def fit_classifier(
     counts = counts or class_counts(rows)
     if not all(counts.values()):
         raise ValueError(f"Training needs rows of both classes, but their counts are {counts}")
+    estimator = kind.estimator(weightCol="weight", **(kind.parameters | parameters))
+    if estimator.hasParam("seed"):
+        estimator.setSeed(seed)
+    if family == "forest" and sum(counts.values()) > MAX_CACHED_FOREST_ROWS and can_grow(estimator, len(features)):
+        return grow_forest(rows, features, counts, weighted, estimator)
     if kind.has_trees:
         rows = _in_bounded_tasks(rows.select(*features, "class"), sum(counts.values()))
     # Declaring the number of classes and features saves Spark ML two scans to find them out.
@@ -132,9 +141,6 @@ def fit_classifier(
         F.col("class").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         (class_weight(counts) if weighted else F.lit(1.0)).alias("weight"),
     )
-    estimator = kind.estimator(weightCol="weight", **(kind.parameters | parameters))
-    if estimator.hasParam("seed"):
-        estimator.setSeed(seed)
     return estimator.fit(examples)
 
 
