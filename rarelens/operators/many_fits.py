@@ -3,7 +3,8 @@
 Spark ML fits one model at a time, and each fit scans and caches its own copy of the training rows. For the fifteen
 fits of a stability study that is fifteen copies of the table. Logistic regressions can do better: a Newton step needs
 only a few sums over the rows, so one scan gathers them for all fits at once, and five to ten scans usually finish
-them, with nothing cached. The other families go through Spark ML, side by side.
+them, with nothing cached. On a large table they start from the optimum of a bounded sample, from where two or three
+scans reach that of all rows. The other families go through `fit_model`, side by side.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ RIDGE = FAMILIES["logistic"].parameters["regParam"]
 TOLERANCE = 1e-5
 MAX_SCANS = 50
 
+# Fits of more rows than this start from a guess, which is made from about so many rows of each class.
+MAX_ROWS_WITHOUT_GUESS = 200_000
+GUESS_ROWS_PER_CLASS = 30_000
+
 Scorer = Callable[[DataFrame], DataFrame]
 
 
@@ -86,9 +91,8 @@ def _fit_logistic_models(rows: DataFrame, fits: Sequence[Fit], features: Sequenc
     # Sums are taken around a typical row. That keeps them accurate, and has no effect on the models.
     typical = rows.select(*features).head(101)
     origin = np.median(typical, axis=0) if typical else np.zeros(len(features))
-    members = F.array(*(fit.learns_from for fit in fits)).alias("members")
-    examples = rows.select(*features, "class", members)
-    solvers = [_Solver(_row_weights(fit), np.zeros(1 + len(features))) for fit in fits]
+    examples, guesses = _examples(rows, fits, features), _guesses(rows, fits, features, origin)
+    solvers = [_Solver(_row_weights(fit), guess) for fit, guess in zip(fits, guesses, strict=True)]
     for _ in range(MAX_SCANS):
         unfinished = {number: solver for number, solver in enumerate(solvers) if not solver.finished}
         if not unfinished:
@@ -103,6 +107,42 @@ def _fit_logistic_models(rows: DataFrame, fits: Sequence[Fit], features: Sequenc
     return local_table(rows.sparkSession, models, f"fit int, intercept double, {weights}")
 
 
+def _examples(rows: DataFrame, fits: Sequence[Fit], features: Sequence[str]) -> DataFrame:
+    return rows.select(*features, "class", F.array(*(fit.learns_from for fit in fits)).alias("members"))
+
+
+def _arrays(examples: pa.RecordBatch, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The design matrix of some `_examples`, their labels, and which fits learn from each."""
+    *values, labels = (column.to_numpy() for column in examples.drop_columns("members").columns)
+    design = np.column_stack([np.ones(len(examples)), np.column_stack(values) - origin])
+    return design, labels, examples["members"].flatten().to_numpy(zero_copy_only=False).reshape(len(examples), -1)
+
+
+def _guesses(rows: DataFrame, fits: Sequence[Fit], features: Sequence[str], origin: np.ndarray) -> np.ndarray:
+    """The terms that each fit starts from. They decide the number of scans, never the optimum."""
+    guesses = np.zeros((len(fits), 1 + len(features)))
+    if all(sum(fit.counts.values()) <= MAX_ROWS_WITHOUT_GUESS for fit in fits):
+        return guesses
+    shares = {label: min(GUESS_ROWS_PER_CLASS / max(fit.counts[label] for fit in fits), 1.0) for label in CLASSES}
+    sample = _examples(rows.sampleBy("class", shares, 0), fits, features).where("array_contains(members, true)")
+    for batch in sample.toArrow().combine_chunks().to_batches():
+        design, labels, members = _arrays(batch, origin)
+        for number, (fit, own) in enumerate(zip(fits, members.T, strict=True)):
+            guesses[number] = _guess(fit, design[own], labels[own])
+    return guesses
+
+
+def _guess(fit: Fit, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The optimum on a sample of a fit's rows, in which each class weighs what it does in all; 0 if it lacks one."""
+    seen = np.bincount(labels, minlength=len(CLASSES))
+    class_totals = _row_weights(fit) * [fit.counts[label] for label in CLASSES]
+    solver = _Solver(class_totals / np.maximum(seen, 1), np.zeros(design.shape[1]), finished=not seen.all())
+    for _ in range(MAX_SCANS):
+        if not solver.finished:
+            solver.advance(solver.sums(design, labels))
+    return solver.terms
+
+
 @dataclass
 class _Solver:
     """Newton's method for one fit. ``terms`` are the intercept and then one weight per feature."""
@@ -115,22 +155,31 @@ class _Solver:
     last_loss: float = np.inf
 
     def sums(self, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """What some of the fit's rows add to the loss, gradient and Hessian at the present terms, as one vector."""
+        """What some of the fit's rows add to the loss, gradient and Hessian at the present terms, as one vector.
+
+        It ends with their weighted first and second moments, for as long as the scales are not known.
+        """
         weights, margins = self.row_weights[labels], design @ self.terms
         softplus = np.logaddexp(0, margins)
         chances = np.exp(margins - softplus)
         rooted = design * np.sqrt(weights * chances * (1 - chances))[:, None]
         loss, gradient = weights @ (softplus - labels * margins), (weights * (chances - labels)) @ design
-        return np.r_[loss, gradient, (rooted.T @ rooted).ravel()]
+        moments = [weights @ design, weights @ design**2] if self.scales is None else np.zeros((2, len(self.terms)))
+        return np.r_[loss, gradient, (rooted.T @ rooted).ravel(), *moments]
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a step, given the `sums` over all rows of the fit; or halve the last one if it went too far."""
         size = len(self.terms)
-        loss, gradient, hessian = sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+        loss, by_term = sums[0], sums[1:].reshape(-1, size)
+        gradient, hessian = by_term[0], by_term[1:-2]
         if self.scales is None:
-            self.scales = _scales(hessian)
+            self.scales = _scales(*by_term[-2:])
         ridge = RIDGE * np.r_[0, self.scales[1:] ** 2]
         loss += ridge @ self.terms**2 / 2
+        # Outliers that the sample missed can make a guess worse than no model, whose loss is log 2.
+        if self.last_step is None and self.terms.any() and loss > np.log(2):
+            self.terms = np.zeros(size)
+            return
         if loss > self.last_loss:
             self.last_step /= 2
             self.terms += self.last_step
@@ -145,12 +194,9 @@ class _Solver:
         self.finished = gradient @ step / 2 < TOLERANCE
 
 
-def _scales(first_hessian: np.ndarray) -> np.ndarray:
-    """1 for the intercept, then each feature's weighted standard deviation over the fit's rows, or 0 if it is constant.
-
-    While all terms are 0, the Hessian is proportional to the weighted second moments of those rows.
-    """
-    means, squares = first_hessian[0, 1:] / first_hessian[0, 0], first_hessian.diagonal()[1:] / first_hessian[0, 0]
+def _scales(first_moments: np.ndarray, second_moments: np.ndarray) -> np.ndarray:
+    """1 for the intercept, then each feature's weighted standard deviation over the fit's rows, or 0 if constant."""
+    means, squares = first_moments[1:] / first_moments[0], second_moments[1:] / first_moments[0]
     variances = squares - means**2
     return np.sqrt(np.r_[1, np.where(variances > 1e-12 * squares, variances, 0)])
 
@@ -159,11 +205,9 @@ def _scan(examples: DataFrame, origin: np.ndarray, solvers: Mapping[int, _Solver
     """Sum up the loss, gradient and Hessian of each numbered solver. A task passes on one total per entry."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(solvers), 1 + (len(origin) + 1) * (len(origin) + 2)))
+        totals = np.zeros((len(solvers), 1 + (len(origin) + 1) * (len(origin) + 4)))
         for batch in batches:
-            *values, labels = (column.to_numpy() for column in batch.drop_columns("members").columns)
-            design = np.column_stack([np.ones(len(batch)), np.column_stack(values) - origin])
-            members = batch["members"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            design, labels, members = _arrays(batch, origin)
             for total, (number, solver) in zip(totals, solvers.items(), strict=True):
                 total += solver.sums(design[members[:, number]], labels[members[:, number]])
         yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})

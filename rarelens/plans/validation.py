@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import materialize, output_folder, scratch_scope
 from rarelens.operators import checks
-from rarelens.operators.rows import labelled
+from rarelens.operators.rows import distinct_rows, labelled
 from rarelens.operators.sampling import three_way_shares, time_split_counts
 from rarelens.schema import DEFAULT_CONTRACT
 from rarelens.sources.tables import read_stored_columns, read_table
@@ -28,7 +28,8 @@ def model_validation_report(spark: SparkSession, data_dir: str, output: str | No
 
 
 def _transactions_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(read_stored_columns(spark, data_dir, "transactions").drop("source_id", "landed_at").distinct())
+    rows = read_stored_columns(spark, data_dir, "transactions").drop("source_id", "landed_at")
+    return materialize(distinct_rows(rows) if "id" in rows.columns else rows.distinct())
 
 
 def check_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:

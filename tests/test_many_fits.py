@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarelens import Contract, Settings
+from rarelens.operators import many_fits
 from rarelens.operators.many_fits import Fit, fit_and_score
 from rarelens.operators.rows import class_counts
 from rarelens.operators.training import fit_model
@@ -37,6 +38,30 @@ def test_shared_scans_match_single_fits(spark, make_rows):
         assert together[together.fit == number].set_index("id").score.to_dict() == pytest.approx(expected, abs=2e-3)
 
 
+def scores_and_scans(spark, monkeypatch, frame, guess_rows):
+    """The scores of one fit to all rows and its number of scans, from a guess if that has any rows."""
+    rows, scans, scan = to_spark(spark, frame), [], many_fits._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(many_fits, "MAX_ROWS_WITHOUT_GUESS", 0 if guess_rows else len(frame))
+        patch.setattr(many_fits, "GUESS_ROWS_PER_CLASS", guess_rows)
+        patch.setattr(many_fits, "_scan", lambda *arguments: scans.append(arguments) or scan(*arguments))
+        scored = fit_and_score(rows, [Fit(F.lit(True), class_counts(rows), F.lit(True))], SETTINGS)
+    return scored.toPandas().sort_values("id").score.to_numpy(), len(scans)
+
+
+def test_a_guess_reaches_the_same_model_in_half_the_scans(spark, monkeypatch):
+    frame = made_up_transactions(20_000, 1000, SETTINGS.features)
+    (expected, before), (found, after) = (scores_and_scans(spark, monkeypatch, frame, n) for n in (0, 5000))
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+    assert 2 * after <= before
+
+
+@pytest.mark.parametrize("make_rows", [hard_rows, separable_rows])
+def test_a_poor_guess_still_reaches_the_model_of_all_rows(spark, monkeypatch, make_rows):
+    (expected, _), (found, _) = (scores_and_scans(spark, monkeypatch, make_rows(), n) for n in (0, 10))
+    np.testing.assert_allclose(found, expected, atol=2e-3)
+
+
 def test_other_families_score_the_same_rows(spark):
     rows = to_spark(spark, separable_rows())
     halves = [F.expr("id < 800"), F.expr("id >= 800")]
