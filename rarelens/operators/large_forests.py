@@ -19,6 +19,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ class _Tree:
         return np.array([np.bincount(cells + bins.take(starts + each.take(nodes)), times, size) for each in tried])
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places of the last axis that are known to exist, which spares numpy's slow check of each."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def can_grow(estimator: RandomForestClassifier, n_features: int) -> bool:
     """Whether `grow_forest` follows every parameter that is set, and the counts of a level fit into a task."""
     known = all(parameter.name in _KNOWN_PARAMETERS for parameter in estimator.params if estimator.isSet(parameter))
@@ -97,13 +103,8 @@ def grow_forest(
     rows: DataFrame, features: Sequence[str], counts: ClassCounts, weighted: bool, estimator: RandomForestClassifier
 ) -> RandomForestClassificationModel:
     """Fit the forest that an estimator describes to all rows, with one scan of their bins for each level."""
-    spark, sizes = rows.sparkSession, np.array([counts[label] for label in CLASSES])
-    weights = sizes.sum() / (2 * sizes) if weighted else np.ones(2)
-    examples = rows.select(*(F.col(name).cast("double") for name in features), "class")
-    borders = _bin_borders(examples, sizes, weights, estimator.getSeed())
-    n_cores = spark.sparkContext.defaultParallelism
-    n_files = n_cores * math.ceil(sizes.sum() / (n_cores * ROWS_PER_FILE))
-    blocks = materialize(_binned_blocks(examples, borders).repartition(n_files))
+    weights = weights_by_class(counts, weighted)
+    borders, blocks = store_bins(rows, features, counts, weights, estimator.getSeed())
 
     trees = [_Tree.empty(estimator.getMaxDepth()) for _ in range(estimator.getNumTrees())]
     random = np.random.default_rng(estimator.getSeed() % 2**64)
@@ -116,7 +117,32 @@ def grow_forest(
             if split.gain > 0 and (node == 1 or tree.gain[node // 2] > 0):
                 tree.feature[node], tree.last_bin[node], tree.gain[node] = split.feature, split.last_bin, split.gain
                 tree.counts[2 * node], tree.counts[2 * node + 1] = split.left, tree.counts[node] - split.left
-    return _as_model(spark, [_stored_nodes(tree, borders, weights) for tree in trees], len(features), estimator)
+    stored, votes = [_stored_nodes(tree, borders, weights) for tree in trees], [1.0] * len(trees)
+    member = "classification.DecisionTreeClassificationModel"
+    return as_model(rows.sparkSession, RandomForestClassificationModel, member, stored, votes, len(features), estimator)
+
+
+def weights_by_class(counts: ClassCounts, weighted: bool) -> np.ndarray:
+    """The weight of a row of each class: 1, or when ``weighted`` what gives both classes the same total."""
+    sizes = np.array([counts[label] for label in CLASSES])
+    return sizes.sum() / (2 * sizes) if weighted else np.ones(2)
+
+
+def store_bins(
+    rows: DataFrame,
+    features: Sequence[str],
+    counts: ClassCounts,
+    weights: np.ndarray,
+    seed: int,
+    by_feature: bool = False,
+) -> tuple[list[np.ndarray], DataFrame]:
+    """The borders of each feature's bins, and all rows as stored blocks of bins: row by row, or else ``by_feature``."""
+    sizes = np.array([counts[label] for label in CLASSES])
+    examples = rows.select(*(F.col(name).cast("double") for name in features), "class")
+    borders = _bin_borders(examples, sizes, weights, seed)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files = n_cores * math.ceil(sizes.sum() / (n_cores * ROWS_PER_FILE))
+    return borders, materialize(_binned_blocks(examples, borders, by_feature).repartition(n_files))
 
 
 def _n_tried(n_trees: int, n_features: int) -> int:
@@ -139,16 +165,16 @@ def _bin_borders(examples: DataFrame, sizes: np.ndarray, weights: np.ndarray, se
     return borders
 
 
-def _binned_blocks(examples: DataFrame, borders: Sequence[np.ndarray]) -> DataFrame:
+def _binned_blocks(examples: DataFrame, borders: Sequence[np.ndarray], by_feature: bool) -> DataFrame:
     """One row per numbered ``block`` of rows, with the raw bytes of their ``bins`` and ``labels``."""
 
     def pack(batches: Batches) -> Batches:
         for some in batched(batches, BATCHES_PER_BLOCK):
             *columns, labels = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
             if not (np.isin(labels, CLASSES).all() and all(np.isfinite(column).all() for column in columns)):
-                raise ValueError("A forest learns only from labelled rows that miss no feature")
+                raise ValueError("Trees learn only from labelled rows that miss no feature")
             bins = [cuts.searchsorted(column).astype(np.uint8) for cuts, column in zip(borders, columns, strict=True)]
-            packed = {"bins": np.column_stack(bins), "labels": labels.astype(np.uint8)}
+            packed = {"bins": np.stack(bins, axis=0 if by_feature else 1), "labels": labels.astype(np.uint8)}
             yield pa.record_batch({name: [values.tobytes()] for name, values in packed.items()})
 
     return examples.mapInArrow(pack, "bins binary, labels binary").withColumn("block", F.monotonically_increasing_id())
@@ -227,25 +253,31 @@ def _stored_nodes(
     return [(*own, -1.0, -1, -1, (-1, [], -1))]
 
 
-def _as_model(
-    spark: SparkSession, trees: Sequence[list[tuple]], n_features: int, estimator: RandomForestClassifier
-) -> RandomForestClassificationModel:
+def as_model(
+    spark: SparkSession,
+    model: type[Model],
+    member: str,
+    trees: Sequence[list[tuple]],
+    tree_weights: Sequence[float],
+    n_features: int,
+    estimator: Estimator,
+) -> Model:
     """Spark ML takes finished trees only from a saved model, so they are written in its format and loaded."""
 
     def described(kind: str, parameters: dict, **sizes: int) -> str:
-        header = {"class": f"org.apache.spark.ml.classification.{kind}", "timestamp": 0, "sparkVersion": spark.version}
+        header = {"class": f"org.apache.spark.ml.{kind}", "timestamp": 0, "sparkVersion": spark.version}
         return json.dumps(header | {"uid": estimator.uid, "paramMap": parameters, "defaultParamMap": {}} | sizes)
 
     parameters = {parameter.name: value for parameter, value in estimator.extractParamMap().items()}
     sizes = {"numFeatures": n_features, "numClasses": len(CLASSES), "numTrees": len(trees)}
-    forest = described("RandomForestClassificationModel", parameters, **sizes)
-    members = ((number, described("DecisionTreeClassificationModel", {}), 1.0) for number in range(len(trees)))
+    ensemble = described(f"classification.{model.__name__}", parameters, **sizes)
+    members = ((number, described(member, {}), weight) for number, weight in enumerate(tree_weights))
     nodes = ((number, node) for number, tree in enumerate(trees) for node in tree)
     folder = scratch_folder(spark)
     for name, kind, rows, schema in (
-        ("metadata", "text", [(forest,)], "value string"),
+        ("metadata", "text", [(ensemble,)], "value string"),
         ("treesMetadata", "parquet", members, "treeID int, metadata string, weights double"),
         ("data", "parquet", nodes, _NODES),
     ):
         local_table(spark, rows, schema).coalesce(1).write.save(f"{folder}/{name}", kind)
-    return RandomForestClassificationModel.load(folder)
+    return model.load(folder)

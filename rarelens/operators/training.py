@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rarelens.execution import local_table
 from rarelens.functions.values import feature_array, is_complete
+from rarelens.operators.large_boosting import boost_trees, can_boost
 from rarelens.operators.large_forests import can_grow, grow_forest
 from rarelens.operators.rebalancing import class_weight
 from rarelens.operators.rows import ClassCounts, class_counts
@@ -32,8 +33,9 @@ from rarelens.settings import DEFAULTS
 # Spark ML caches a tree model's rows at several times their stored size, and reads them again for every level.
 TREE_ROWS_PER_TASK = 400_000
 
-# A forest on more rows than this is grown from their stored bins instead.
+# A forest or boosted trees on more rows than this are grown from their stored bins instead.
 MAX_CACHED_FOREST_ROWS = 400_000
+MAX_CACHED_BOOSTING_ROWS = 400_000
 
 
 @dataclass(frozen=True)
@@ -133,6 +135,8 @@ def fit_classifier(
         estimator.setSeed(seed)
     if family == "forest" and sum(counts.values()) > MAX_CACHED_FOREST_ROWS and can_grow(estimator, len(features)):
         return grow_forest(rows, features, counts, weighted, estimator)
+    if family == "boosted" and sum(counts.values()) > MAX_CACHED_BOOSTING_ROWS and can_boost(estimator):
+        return boost_trees(rows, features, counts, weighted, estimator)
     if kind.has_trees:
         rows = _in_bounded_tasks(rows.select(*features, "class"), sum(counts.values()))
     # Declaring the number of classes and features saves Spark ML two scans to find them out.
