@@ -76,13 +76,20 @@ class _Tree:
     def histograms(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, tried: np.ndarray) -> np.ndarray:
         """Count a block's draws by place in ``tried``, node, class and bin. ``tried`` has a column per lowest node."""
         rows, n_nodes = np.flatnonzero(draws > 0), tried.shape[1]
-        starts, nodes, times = rows * bins.shape[1], np.ones(len(rows), np.intp), draws.take(rows).astype(float)
+        starts, nodes, times = rows * bins.shape[1], np.ones(len(rows), np.intp), pick(draws, rows).astype(float)
+
+        def bins_of(features: np.ndarray) -> np.ndarray:
+            places = pick(features, nodes)
+            places += starts
+            return pick(bins.ravel(), places)
+
         for _ in range(n_nodes.bit_length() - 1):
-            goes_right = bins.take(starts + self.feature.take(nodes)) > self.last_bin.take(nodes)
-            nodes += nodes + goes_right
+            goes_right = bins_of(self.feature) > pick(self.last_bin, nodes)
+            nodes += nodes
+            nodes += goes_right
         nodes -= n_nodes
-        cells, size = (2 * nodes + labels.take(rows)) * N_BINS, n_nodes * 2 * N_BINS
-        return np.array([np.bincount(cells + bins.take(starts + each.take(nodes)), times, size) for each in tried])
+        cells, size = (2 * nodes + pick(labels, rows)) * N_BINS, n_nodes * 2 * N_BINS
+        return np.array([np.bincount(cells + bins_of(each), times, size) for each in tried])
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -191,7 +198,7 @@ def _best_splits(
         if not bootstrap:
             return np.ones(n_rows, np.uint8)
         random = np.random.default_rng(np.random.SeedSequence(seed % 2**64, spawn_key=(tree, block)))
-        return _POISSON.take(random.integers(2**16, size=n_rows, dtype=np.uint16))
+        return pick(_POISSON, random.integers(2**16, size=n_rows, dtype=np.uint16))
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros((len(trees), n_tried, n_nodes * 2 * N_BINS))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rarelens.operators.sampling import Split, holdout_split
+from rarelens.operators.sampling import Split, holdout_split, three_way_split
 from rarelens.operators.training import FAMILIES, NotConvergedError, fit_model, logistic_coefficients
 from rarelens.plans import scoring, training
 from rarelens.schema import FEATURES
@@ -104,6 +104,18 @@ def test_the_family_with_the_best_validation_score_is_saved(spark, data_dir, tar
     assert load_model(spark, target).family == read_report(spark, target, "training_report.json")["chosen"] == best
 
 
+def test_choosing_among_families_caches_no_large_table_for_trees(spark, monkeypatch, target):
+    for family, limit in (("forest", "MAX_CACHED_FOREST_ROWS"), ("boosted", "MAX_CACHED_BOOSTING_ROWS")):
+        monkeypatch.setattr(f"rarelens.operators.training.{limit}", 100)
+        monkeypatch.setattr(FAMILIES[family].estimator, "fit", lambda *_: pytest.fail("The table would be cached"))
+    # One split parts the classes of these made-up rows, so that every tree is finished early.
+    rows = made_up_transactions(300, 100)
+    rows[COLUMNS] = rows[["class"] * len(COLUMNS)].to_numpy(float)
+    comparison = train_and_select(three_way_split(to_spark(spark, rows).coalesce(1)), target, ["boosted", "forest"])
+    assert comparison.collect() == [("boosted", 280, 60, 60, 1, 1, True), ("forest", 280, 60, 60, 1, 1, False)]
+    assert load_model(spark, target).classifier.treeWeights == [1] + [0.25] * 24
+
+
 def test_an_unknown_family_is_refused_before_any_work(spark, target):
     with pytest.raises(ValueError, match="'neural'"):
         train_and_select(Split(spark.range(1), {}), target, ["logistic", "neural"])
