@@ -102,7 +102,7 @@ def _prepare(spark: SparkSession, config: RunConfig) -> tuple[Split, ProcessedSe
         explore(landed, target, settings)
     _, records = _validate(landed, config)
     with _stage("transformation", config) as target:
-        usable = records.where(is_complete(settings.features))
+        usable = records.where("complete").drop("complete")
         split = three_way_split(usable, settings.train_size, settings.val_size, settings.seed)
         sets = transform(split, target, settings)
     if not split.has_both_classes(*split.counts):
@@ -119,9 +119,14 @@ def _ingest(spark: SparkSession, config: RunConfig) -> DataFrame:
 
 
 def _validate(landed: DataFrame, config: RunConfig) -> tuple[DataFrame, DataFrame]:
-    """Return the checks, and the distinct labelled records that later stages reuse."""
+    """Return the checks, and the distinct labelled records that later stages reuse.
+
+    Whether a record is ``complete`` is stored with it, so that the many scans that need only ids read no features.
+    """
+    features = config.settings.features
     with _stage("validation", config) as target:
-        records = materialize(distinct_records(labelled(landed), config.settings.features))
+        distinct = distinct_records(labelled(landed), features)
+        records = materialize(distinct.withColumn("complete", is_complete(features)))
         return validate(landed, target, config.settings, records), records
 
 

@@ -123,6 +123,22 @@ def test_trial_figures_follow_from_the_recorded_scores(spark, data_dir, target):
     assert (saved.family, saved.threshold) == (best.family, best.threshold)
 
 
+def test_an_experiment_splits_its_complete_records_without_reading_their_features(spark, monkeypatch, capsys, tmp_path):
+    def inspect(usable, *_):
+        assert usable.columns == ["id", "delivered_id", "v1", "amount", "class"]
+        assert sorted(row.delivered_id for row in usable.collect()) == [1, 3]
+        usable.select("id", "class").explain("formatted")
+        raise InterruptedError
+
+    monkeypatch.setattr("rarelens.stages.workflow.three_way_split", inspect)
+    deliver(tmp_path / "inbox", ["id,V1,Amount,Class\n1,1,2,0\n1,1,2,0\n2,,2,0\n3,5,2,1\n4,5,2,9\n"], ".csv")
+    config = RunConfig("csv", str(tmp_path / "inbox"), str(tmp_path / "output"), Settings(CONTRACT))
+    with pytest.raises(InterruptedError):
+        run_experiment(spark, config)
+    (scanned,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
+    assert "id:bigint" in scanned and "double" not in scanned
+
+
 def test_an_experiment_refuses_unknown_names_before_it_starts(spark, target):
     for change in ({"families": ("logistic", "oracle")}, {"treatments": ("oracle",)}):
         with pytest.raises(ValueError, match="oracle"):
